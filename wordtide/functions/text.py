@@ -14,6 +14,7 @@ from wordtide.functions.arrays import bind, running_sums
 WORD_CHARACTERS = "a-zA-Z'"
 SPACE_CHARACTERS = r" \t\r\n"
 NAME_CHARACTERS = r"\p{L}\p{M}\p{N}_"
+UNSPACED_CHARACTERS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
 
 WORD_PATTERN = f"[{WORD_CHARACTERS}]+"
 # The possessive "*+" matches what "*" would, but without a stack frame per apostrophe.
@@ -52,6 +53,11 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
 
 
+def characters(text: Column) -> Column:
+    """The text's code points, each as a string."""
+    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
+
+
 def utf16_length(text: Column) -> Column:
     """Length in UTF-16 code units, in which a character beyond U+FFFF takes two."""
     wide = F.regexp_count(text, F.lit(r"[\x{10000}-\x{10FFFF}]"))
