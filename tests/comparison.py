@@ -22,7 +22,8 @@ def stated_queries() -> Iterator[tuple[Callable, str]]:
         queries = vars(importlib.import_module(f"wordtide.plans.{module}"))
         statements = vars(importlib.import_module(f"wordtide.plans.{module}_sql"))
         for name, query in queries.items():
-            if getattr(query, "__module__", None) == queries["__name__"] and name.upper() in statements:
+            defined_here = getattr(query, "__module__", None) == queries["__name__"]
+            if defined_here and name.upper() in statements:
                 yield query, statements[name.upper()]
 
 

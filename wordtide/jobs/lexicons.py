@@ -18,7 +18,7 @@ INDUCED_LEXICON = Layout("term string, tag string, occurrences bigint, confidenc
 
 
 def validate_lexicons(tables: Mapping[str, DataFrame], *, strict: bool = False) -> DataFrame:
-    """List the lexicons' problems. With ``strict``, a repeat or a conflict raises ``CheckFailed``."""
+    """List the lexicons' problems. With ``strict``, a repeat or conflict raises ``CheckFailed``."""
     problems = lexicons.lexicon_problems(tables)
     if strict:
         ambiguous = problems.where(F.col("problem").isin("repeated", "conflict"))

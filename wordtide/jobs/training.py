@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wordtide.learning import ratings, tagging, word_breaks
 from wordtide.learning.classifier import Classifier, Retrieval, accuracy, is_held_out
+from wordtide.scaling.joins import shuffled
 from wordtide.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -49,7 +50,8 @@ def fit_tagger(sentences: DataFrame, folder: str) -> Trained:
     model = _saved(sentences.sparkSession, tagging.train_tagger(training), folder)
     rows = tagging.predict_tags(held_out, model).withColumnRenamed("tag", "true_tag")
     rows = materialize(rows.select("sentence_id", "pos", "token", "true_tag", "predicted_tag"))
-    return _reported("tag accuracy", Trained(model, rows, accuracy(rows, "true_tag", "predicted_tag")))
+    quality = accuracy(rows, "true_tag", "predicted_tag")
+    return _reported("tag accuracy", Trained(model, rows, quality))
 
 
 def fit_entity_recogniser(sentences: DataFrame, folder: str) -> Trained:
@@ -57,25 +59,30 @@ def fit_entity_recogniser(sentences: DataFrame, folder: str) -> Trained:
     training, held_out = _split(sentences)
     model = _saved(sentences.sparkSession, tagging.train_entity_recogniser(training), folder)
     rows = tagging.predict_entities(held_out, model).withColumnRenamed("entity", "true_entity")
-    rows = materialize(rows.select("sentence_id", "pos", "token", "true_entity", "predicted_entity"))
+    columns = ["sentence_id", "pos", "token", "true_entity", "predicted_entity"]
+    rows = materialize(rows.select(*columns))
     quality = tagging.span_retrieval(rows, "true_entity", "predicted_entity")
     return _reported("entity spans", Trained(model, rows, quality))
 
 
 def fit_word_breaker(sentences: DataFrame, folder: str, lang: str = UNSPACED_LANGUAGE) -> Trained:
     """Train a word breaker on one language's sentences and split the held-out ones."""
-    training, held_out = _split(word_breaks.unspaced_sentences(sentences.where(F.col("lang") == lang)))
+    in_language = sentences.where(F.col("lang") == lang)
+    training, held_out = _split(word_breaks.unspaced_sentences(in_language))
     model = _saved(sentences.sparkSession, word_breaks.train_word_breaker(training), folder)
     split = word_breaks.split_words(held_out.select("sentence_id", "text"), model)
-    rows = materialize(held_out.join(split.withColumnRenamed("words", "predicted_tokens"), "sentence_id"))
+    split = split.withColumnRenamed("words", "predicted_tokens")
+    rows = materialize(held_out.join(shuffled(split), "sentence_id"))
     quality = word_breaks.break_retrieval(rows, "words", "predicted_tokens")
     return _reported("word breaks", Trained(model, rows.drop("words"), quality))
 
 
 def fit_rater(texts: DataFrame, folder: str) -> Trained:
     """Train a sentiment classifier and rate every text that it was not trained on."""
-    is_training = (~is_held_out("text_id") & F.col("rating").isin(*ratings.RATINGS)).eqNullSafe(True)
+    is_rated = F.col("rating").isin(*ratings.RATINGS).eqNullSafe(True)
+    is_training = is_rated & ~is_held_out("text_id")
     model = _saved(texts.sparkSession, ratings.train_rater(texts.where(is_training)), folder)
     rows = ratings.predict_ratings(texts.where(~is_training), model)
     rows = materialize(rows.select("text_id", "rating", "predicted_rating", "polarity"))
-    return _reported("rating accuracy", Trained(model, rows, accuracy(rows, "rating", "predicted_rating")))
+    quality = accuracy(rows, "rating", "predicted_rating")
+    return _reported("rating accuracy", Trained(model, rows, quality))

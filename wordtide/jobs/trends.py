@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from wordtide.functions import clock
 from wordtide.functions.clock import DAY, HOUR, TREND_WINDOW, TREND_ZONE
+from wordtide.operators.annotate import tokenize
 from wordtide.operators.charts import daily_rollup, hourly_rollup
 from wordtide.operators.posts import created_at, parse_posts
-from wordtide.operators.trends import term_trends, trend_rows
+from wordtide.operators.trends import keep_terms, trend_rows
 from wordtide.operators.windows import dated, in_windows
+from wordtide.operators.words import count_values
 from wordtide.scaling.groups import first_by
-from wordtide.scaling.joins import Lookup
+from wordtide.scaling.joins import Lookup, shuffled
 from wordtide.scratch import materialize
 from wordtide.sources.tables import Layout, Partitioning, Table, ensure_table
 from wordtide.sources.trend_tables import TrendTables
@@ -45,12 +47,14 @@ def backfill_trends(
     posts = parse_posts(messages, written=created_at())
     first_deliveries = first_by(posts, ["message_id"], [F.asc("delivery_id")])
     time = F.coalesce("written", "publish_time").alias("publish_time")
-    timed = materialize(first_deliveries.select(time, "text"))
+    documents = in_windows(first_deliveries.select(time, "text"), size, "text")
 
-    windows = dated(in_windows(timed, size).distinct(), zone)
-    days = windows.select(F.unix_date(F.col("date").cast("date"))).distinct().collect()
+    # Posts without a token are kept until the days are known: they cover their day too.
+    counts = count_values(tokenize(documents, keep_empty=True), "window_start", "token")
+    counts = materialize(dated(counts, zone))
+    days = counts.select(F.unix_date(F.col("date").cast("date"))).distinct().collect()
     hours = [day * HOURS_PER_DAY + hour for (day,) in days for hour in range(HOURS_PER_DAY)]
-    tables.replace(term_trends(timed, tags, size, zone), hours)
+    tables.replace(keep_terms(counts, tags), hours)
 
 
 def apply_corrections(corrections: DataFrame, tables: TrendTables) -> None:
@@ -61,7 +65,8 @@ def apply_corrections(corrections: DataFrame, tables: TrendTables) -> None:
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         keys = [name for name in stored.columns if name != "count"]
-        return stored.join(changes, keys, "left_anti").unionByName(changes.where("count > 0"))
+        unchanged = stored.join(shuffled(changes), keys, "left_anti")
+        return unchanged.unionByName(changes.where(F.col("count") > 0))
 
     counts = corrections.select("date", "tag", "term", F.col("new_count").alias("count"))
     for tag, table in tables.by_tag.items():

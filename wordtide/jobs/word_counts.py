@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wordtide.operators import corpus, quality, words
 from wordtide.operators.windows import Stamp, windowed_word_counts, word_rows
-from wordtide.scratch import materialize
+from wordtide.scratch import literal_rows, materialize
 from wordtide.sources.files import read_lines, write_lines
 from wordtide.sources.tables import Layout, Table, ensure_table, write_table
 from wordtide.streaming.runner import Subscription
@@ -79,7 +79,7 @@ def verified_word_count(
     """
     matches = words.word_filter(spark, pattern)
     if not isinstance(expected, DataFrame):
-        expected = spark.createDataFrame(list(expected), "word string, count bigint")
+        expected = literal_rows(spark, expected, "word string, count bigint")
     counts = materialize(words.count_words_and_blanks(read_lines(spark, input_path)))
     metrics = counts.agg(*quality.match_metrics(matches), quality.empty_line_metric()).first()
     log.info("Checked the words of %s: %s", input_path, metrics.asDict())

@@ -34,6 +34,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_file(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller made earlier in this run."""
     file_system, location = _resolve(spark, path)

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.scratch import materialize
+from wordtide.scratch import literal_rows, materialize
 
 # Together these bound a model's size, whatever the amount of training data.
 MAX_CLUES = 2**18
@@ -19,6 +19,8 @@ MAX_LABELS = 256
 
 HELD_OUT_ONE_IN = 5
 
+_LABELS = "labels array<string>"
+
 
 def is_held_out(row_id: str) -> Column:
     """Every fifth id is kept from training, to measure a model on what it has not seen."""
@@ -119,12 +121,11 @@ class Classifier:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder; an existing model is never overwritten."""
-        labels = F.lit(self.labels).cast("array<string>").alias("labels")
-        spark.range(1, numPartitions=1).select(labels).write.json(f"{folder}/labels")
+        literal_rows(spark, [[self.labels]], _LABELS).write.json(f"{folder}/labels")
         if self.model is not None:
             self.model.write().session(spark).save(f"{folder}/model")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Classifier:
-        labels = spark.read.schema("labels array<string>").json(f"{folder}/labels").first().labels
+        labels = spark.read.schema(_LABELS).json(f"{folder}/labels").first().labels
         return cls(labels, PipelineModel.load(f"{folder}/model") if len(labels) > 1 else None)

@@ -50,7 +50,7 @@ def _examples(series: DataFrame, size: timedelta) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> Column:
-    """The fitted prediction as an expression over ``means``; without a trend to fit, the last count."""
+    """The fitted prediction as an expression over ``means``; the last count if none varies."""
     if not examples.agg(F.var_pop("count")).first()[0]:
         return F.col("previous_count").cast("double")
     # A count's variance grows with its level; unweighted, the top noun would decide the fit alone.
@@ -74,6 +74,9 @@ def forecast_counts(
     examples = materialize(_examples(leading_series(counts, top), size))
     is_training = (F.col("progress") <= training_share) & F.col("count").isNotNull()
     prediction = _fit(examples.where(is_training)).alias("predicted_count")
-    rows = examples.where(~is_training).select("noun", "window_start", prediction, "previous_count", "count")
-    errors = (F.sqrt(F.avg((F.col(guess) - F.col("count")) ** 2)) for guess in ("predicted_count", "previous_count"))
+    rows = examples.where(~is_training).select(
+        "noun", "window_start", prediction, "previous_count", "count"
+    )
+    misses = (F.col(guess) - F.col("count") for guess in ("predicted_count", "previous_count"))
+    errors = (F.sqrt(F.avg(miss**2)) for miss in misses)
     return Forecast(rows, *rows.agg(*errors).first())

@@ -32,7 +32,8 @@ def _rating_clues() -> Column:
 def train_rater(texts: DataFrame) -> Classifier:
     """Learn from the rows of ``text`` whose ``rating`` is one of the three."""
     rated = texts.where(F.col("rating").isin(*RATINGS))
-    examples = rated.select(_rating_clues().alias("clues"), F.col("rating").cast("string").alias("label"))
+    label = F.col("rating").cast("string")
+    examples = rated.select(_rating_clues().alias("clues"), label.alias("label"))
     return Classifier.train(examples, penalty=1.0)
 
 

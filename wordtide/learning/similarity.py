@@ -28,12 +28,12 @@ MAX_QUERY_MATRIX_CELLS = 2**23
 
 
 def term_vectors(posts: DataFrame, tags: Lookup, *, min_count: int, dimensions: int) -> DataFrame:
-    """Each lower-cased noun or adjective with its ``count`` and a sparse ``vector`` of its contexts.
+    """Each lower-cased noun or adjective with its ``count`` and a sparse ``vector`` of contexts.
 
     Copies of a text count once, since they say nothing new about how a word is used.
     """
     texts = posts.select("text").distinct().select(text.tokens(F.col("text")).alias("tokens"))
-    contexts = [F.concat(F.lit(f"{offset} "), F.lower(neighbour(offset))) for offset in CONTEXT_OFFSETS]
+    contexts = [F.concat(F.lit(f"{n} "), F.lower(neighbour(n))) for n in CONTEXT_OFFSETS]
     # The empty context stands for the occurrence itself, so the same pass counts the terms.
     tokens = in_context(texts, "tokens", contexts=F.array(F.lit(""), *contexts))
     counts = materialize(
@@ -106,7 +106,8 @@ def related_terms(
                 }
             )
 
-    found = vectors.mapInPandas(best_of_each_batch, "term string, related_term string, similarity double")
+    schema = "term string, related_term string, similarity double"
+    found = vectors.mapInPandas(best_of_each_batch, schema)
     others = found.where((F.col("term") != F.col("related_term")) & (F.col("similarity") > 0))
     ranked = top_k(others, ["term"], [F.desc("similarity"), F.asc("related_term")], nearest)
     return ranked.select("term", "rank", "related_term", "similarity")

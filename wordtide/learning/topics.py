@@ -14,7 +14,7 @@ from wordtide.functions.clock import MINUTE
 from wordtide.operators.annotate import distinct_nouns
 from wordtide.operators.windows import in_windows
 from wordtide.scaling.joins import Lookup
-from wordtide.scratch import materialize
+from wordtide.scratch import literal_rows, materialize
 
 TOPIC_SHARES = "window_start timestamp, topic int, leading_nouns string, posts bigint, share double"
 
@@ -46,10 +46,12 @@ def discover_topics(
     )
     # Sorted partitions make the sampling of mini-batches repeatable.
     distinct = materialize(bags.select("nouns").distinct().sortWithinPartitions("nouns"))
-    vectorizer = CountVectorizer(inputCol="nouns", outputCol="features", vocabSize=vocabulary, minDF=2).fit(distinct)
+    vectorizer = CountVectorizer(
+        inputCol="nouns", outputCol="features", vocabSize=vocabulary, minDF=2
+    ).fit(distinct)
     known = vectorizer.vocabulary
     if not known:
-        return posts.sparkSession.createDataFrame([], TOPIC_SHARES)
+        return literal_rows(posts.sparkSession, [], TOPIC_SHARES)
 
     model = LDA(
         k=topics, maxIter=iterations, seed=seed, subsamplingRate=0.25, learningOffset=1.0

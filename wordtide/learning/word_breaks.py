@@ -64,9 +64,10 @@ def unspaced_sentences(sentences: DataFrame) -> DataFrame:
 
 def train_word_breaker(sentences: DataFrame) -> Classifier:
     """Learn from rows of ``unspaced_sentences``."""
-    marked = sentences.select("text", _break_positions(F.col("words")).alias("breaks"))
-    label = F.when(F.array_contains("breaks", F.col("pos")), BREAK).otherwise(NO_BREAK)
-    return Classifier.train(_gaps(marked, label=label).where(F.col("pos") > 0), penalty=0.2)
+    places = F.flatten(F.transform("words", lambda word: F.sequence(F.lit(1), F.length(word))))
+    label = F.when(F.get("place_in_word", "pos") == 1, BREAK).otherwise(NO_BREAK)
+    examples = _gaps(sentences.select("text", places.alias("place_in_word")), label=label)
+    return Classifier.train(examples.where(F.col("pos") > 0), penalty=0.2)
 
 
 def _split(documents: DataFrame, breaker: Classifier, may_break: Column) -> DataFrame:
@@ -76,7 +77,7 @@ def _split(documents: DataFrame, breaker: Classifier, may_break: Column) -> Data
     def cut(starts: Column) -> Column:
         def word(start: Column, index: Column) -> Column:
             end = F.coalesce(F.get(starts, index + 1), F.size("letters"))
-            return F.array_join(F.transform(F.sequence(start, end - 1), lambda i: F.get("letters", i)), "")
+            return F.array_join(F.slice("letters", start + 1, end - start), "")
 
         return F.transform(starts, word)
 

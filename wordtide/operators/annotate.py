@@ -53,9 +53,10 @@ def tag_tokens(tokens: DataFrame, tags: Lookup) -> DataFrame:
 
     Context plays no part, so counted tokens can be tagged as well as single ones.
     """
-    folded = F.lower("token")
-    guess = F.when(F.col("token").isNotNull(), guess_tag(folded))
-    return tags.attach(tokens, folded).withColumn("tag", F.coalesce("tag", guess))
+    folded = F.col("_folded")
+    guess = F.when(folded.isNotNull(), guess_tag(folded))
+    listed = tags.attach(tokens.withColumn("_folded", F.lower("token")), folded)
+    return listed.select(*tokens.columns, F.coalesce("tag", guess).alias("tag"))
 
 
 def weigh_tokens(tokens: DataFrame, weights: Lookup) -> DataFrame:
@@ -157,7 +158,8 @@ def uses_and_posts(documents: DataFrame, items: Column, once_per_post: Column) -
     keys = document_keys(documents)
 
     def tallied(values: Column, uses: int, posts: int) -> Column:
-        return F.struct(values.alias("values"), F.lit(uses).alias("uses"), F.lit(posts).alias("posts"))
+        counts = F.lit(uses).alias("uses"), F.lit(posts).alias("posts")
+        return F.struct(values.alias("values"), *counts)
 
     both = F.array(tallied(F.col("items"), 1, 0), tallied(once_per_post, 0, 1))
     return (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions import clock
 from wordtide.scaling.groups import sum_by, top_k
+from wordtide.scaling.joins import shuffled
 from wordtide.scaling.ordering import with_row_number
 from wordtide.scratch import materialize
 
@@ -22,8 +23,9 @@ def top_terms(trends: DataFrame, top: int = 10) -> DataFrame:
     trends = materialize(trends)
     totals = trends.groupBy("date", "tag").agg(F.sum("count").alias("total"))
     leaders = top_k(trends, ["date", "tag"], [F.desc("count"), F.asc("term")], top)
-    share = (F.col("count") / F.col("total")).alias("share")
-    return leaders.join(totals, ["date", "tag"]).select("date", "tag", "rank", "term", "count", share)
+    return leaders.join(shuffled(totals), ["date", "tag"]).select(
+        "date", "tag", "rank", "term", "count", (F.col("count") / F.col("total")).alias("share")
+    )
 
 
 def rank_movers(counts: DataFrame, size: timedelta, top: int = 20) -> DataFrame:
@@ -34,13 +36,18 @@ def rank_movers(counts: DataFrame, size: timedelta, top: int = 20) -> DataFrame:
     """
     order = [F.asc("window_start"), F.desc("count"), F.asc("noun")]
     numbered = with_row_number(counts, order, "number")
-    earlier = numbered.withColumn("window_start", clock.shift(F.col("window_start"), size))
+    earlier = numbered.select(
+        clock.shift(F.col("window_start"), size).alias("window_start"),
+        "noun",
+        "number",
+        F.col("count").alias("before"),
+    )
     earlier_firsts = earlier.groupBy("window_start").agg(F.min("number").alias("first"))
     leaders = top_k(numbered, ["window_start"], [F.asc("number")], top).drop("number")
     previous_rank = F.col("number") - F.col("first") + 1
     return (
-        leaders.join(earlier_firsts, "window_start", "left")
-        .join(earlier.withColumnRenamed("count", "before"), ["window_start", "noun"], "left")
+        leaders.join(shuffled(earlier_firsts), "window_start", "left")
+        .join(shuffled(earlier), ["window_start", "noun"], "left")
         .select(
             "window_start",
             F.col("rank").cast("bigint"),
@@ -64,7 +71,8 @@ def leading_series(counts: DataFrame, top: int) -> DataFrame:
         .withColumn("noun", F.explode(F.lit(leaders).cast("array<string>")))
         .withColumn("count", F.lit(0))
     )
-    return sum_by(counts.where(F.col("noun").isin(leaders)).unionByName(zeros), "noun", "window_start")
+    present = counts.where(F.col("noun").isin(leaders))
+    return sum_by(present.unionByName(zeros), "noun", "window_start")
 
 
 def noun_timeline() -> WindowSpec:
@@ -75,7 +83,9 @@ def noun_timeline() -> WindowSpec:
     return Window.partitionBy("noun").orderBy(F.unix_micros("window_start"))
 
 
-def smoothed_series(counts: DataFrame, size: timedelta, top: int = 100, span: int = 10) -> DataFrame:
+def smoothed_series(
+    counts: DataFrame, size: timedelta, top: int = 100, span: int = 10
+) -> DataFrame:
     """``leading_series`` with a ``moving_mean`` over ``span`` windows and a ``running_total``."""
     recent = noun_timeline().rangeBetween(-clock.micros((span - 1) * size), Window.currentRow)
     return leading_series(counts, top).withColumns(
@@ -93,11 +103,10 @@ def vocabulary_drift(counts: DataFrame, size: timedelta) -> DataFrame:
     ``similarity`` of the two count vectors, null if the window before is empty.
     """
     start, count, nothing = F.col("window_start"), F.col("count"), F.lit(0).cast("bigint")
+    next_start = clock.shift(start, size)
     roles = F.array(
         F.struct(start.alias("window_start"), count.alias("now"), nothing.alias("before")),
-        F.struct(
-            clock.shift(start, size).alias("window_start"), nothing.alias("now"), count.alias("before")
-        ),
+        F.struct(next_start.alias("window_start"), nothing.alias("now"), count.alias("before")),
     )
     paired = sum_by(counts.select("noun", F.inline(roles)), "window_start", "noun")
     now, before = F.col("now").cast("double"), F.col("before").cast("double")
@@ -125,7 +134,8 @@ def bursts(
     past = noun_timeline().rangeBetween(-clock.micros(history), -1)
     return (
         counts.withColumn("before", F.coalesce(F.sum("count").over(past), F.lit(0)))
-        .where((F.col("count") >= min_count) & (F.col("count") * windows >= F.col("before") * factor))
+        .where(F.col("count") >= min_count)
+        .where(F.col("count") * windows >= F.col("before") * factor)
         .select("window_start", "noun", "count", (F.col("before") / windows).alias("baseline"))
     )
 

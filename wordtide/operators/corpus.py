@@ -13,7 +13,7 @@ from wordtide.functions import text
 from wordtide.functions.arrays import collect_in_order
 from wordtide.operators.words import DEFAULT_FILTER, extract_words, word_filter
 from wordtide.scaling.groups import top_k, with_group_total, with_share
-from wordtide.scaling.joins import Lookup
+from wordtide.scaling.joins import Lookup, shuffled
 from wordtide.scaling.ordering import running_sum, with_previous, with_row_number, with_running
 from wordtide.scratch import materialize
 
@@ -88,7 +88,8 @@ def file_keywords(lines: DataFrame, top: int = 10) -> DataFrame:
         counts.dropna(subset="word"), ["word"], F.lit(1), "files", spread_by="file_path"
     ).withColumn("score", F.col("count") * F.log(all_files / F.col("files")))
     order = [F.round("score", 6).desc(), F.asc("word")]
-    return top_k(scored, ["file_path"], order, top).select("file_path", "rank", "word", "count", "score")
+    leaders = top_k(scored, ["file_path"], order, top)
+    return leaders.select("file_path", "rank", "word", "count", "score")
 
 
 def _last(words: Column, count: int) -> Column:
@@ -104,11 +105,13 @@ def concordance(lines: DataFrame, pattern: str = DEFAULT_FILTER, width: int = 5)
     with_words = lines.where(text.has_word(F.col("value")))
     numbered = with_row_number(
         with_words.select("line_id", "file_path", "line_no", "value"), _reading_order(), "number"
-    ).withColumn("words", text.words(F.col("value")))
+    )
 
+    words = text.words(F.col("value"))
     start = F.greatest(F.col("pos") - width, F.lit(0))
     hits = materialize(
-        numbered.select("*", F.posexplode_outer("words").alias("pos", "word"))
+        numbered.withColumn("words", words)
+        .select("*", F.posexplode_outer("words").alias("pos", "word"))
         .where(word_filter(lines.sparkSession, pattern))
         .withColumn("left", F.slice("words", start + 1, F.col("pos") - start))
         .withColumn("right", F.slice("words", F.col("pos") + 2, width))
@@ -119,7 +122,8 @@ def concordance(lines: DataFrame, pattern: str = DEFAULT_FILTER, width: int = 5)
     wanted = hits.select("file_path", number.alias("hit")).distinct()
     surroundings = (
         wanted.withColumn("number", F.explode(F.sequence(hit - width, hit + width)))
-        .join(numbered, ["file_path", "number"])
+        .join(shuffled(numbered), ["file_path", "number"])
+        .withColumn("words", words)
         .groupBy(hit.alias("number"))
         .agg(
             collect_in_order(_last(F.col("words"), width), number, number < hit).alias("above"),
@@ -128,7 +132,7 @@ def concordance(lines: DataFrame, pattern: str = DEFAULT_FILTER, width: int = 5)
     )
     left = _last(F.concat(F.flatten("above"), "left"), width)
     right = F.slice(F.concat("right", F.flatten("below")), 1, width)
-    return hits.join(surroundings, "number").select(
+    return hits.join(shuffled(surroundings), "number").select(
         "line_id",
         "pos",
         "file_path",

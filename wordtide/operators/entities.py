@@ -19,7 +19,9 @@ from wordtide.scaling.groups import top_k
 from wordtide.scaling.joins import Lookup
 
 
-def match_phrases(documents: DataFrame, gazetteer: Gazetteer, *, offsets: bool = False) -> DataFrame:
+def match_phrases(
+    documents: DataFrame, gazetteer: Gazetteer, *, offsets: bool = False
+) -> DataFrame:
     """Token rows with the ``length``, ``name`` and ``type`` of phrases that start at them.
 
     Only the lengths that the gazetteer lists for a token are tried, so most tokens cost a single
@@ -40,7 +42,7 @@ def match_phrases(documents: DataFrame, gazetteer: Gazetteer, *, offsets: bool =
 
 
 def collect_mentions() -> Column:
-    """Aggregate over ``match_phrases``: ``mentions``, structs of ``pos``, ``length``, ``entity``."""
+    """Aggregate over ``match_phrases``: ``mentions``, each a ``pos``, ``length`` and ``entity``."""
     match = F.struct("pos", "length", F.struct("name", "type").alias("entity"))
     matches = F.sort_array(F.collect_list(F.when(F.col("name").isNotNull(), match)))
 
@@ -88,7 +90,8 @@ def annotate(
     empty lists and zeros.
     """
     keys = document_keys(documents)
-    rows = weigh_tokens(tag_tokens(match_phrases(documents, gazetteer, offsets=True), tags), weights)
+    rows = match_phrases(documents, gazetteer, offsets=True)
+    rows = weigh_tokens(tag_tokens(rows, tags), weights)
     token = F.struct("token", "tag", "begin_offset")
     return (
         rows.groupBy(*keys)
@@ -154,7 +157,7 @@ def entity_comentions(posts: DataFrame, gazetteer: Gazetteer) -> DataFrame:
             F.max("publish_time").alias("last_seen"),
         )
     )
-    pair = [F.col(f"{side}.{part}").alias(f"{part}_{side}") for side in "ab" for part in ("name", "type")]
+    pair = [F.col(side)[part].alias(f"{part}_{side}") for side in "ab" for part in ("name", "type")]
     return (
         tiled_pairs(baskets)
         .groupBy(*pair)

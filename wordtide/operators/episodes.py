@@ -54,9 +54,9 @@ def join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
     small = fits_broadcast(episodes)
     return (
         salted_join(slotted, episodes, "hashtag", "slot", spread_by="account_id", small=small)
-        .groupBy(
-            "hashtag", F.col("start").alias("started_at"), F.col("end").alias("ended_at"), "account_id"
-        )
+        .drop("started_at", "ended_at")
+        .withColumnsRenamed({"start": "started_at", "end": "ended_at"})
+        .groupBy("hashtag", "started_at", "ended_at", "account_id")
         .agg(F.sum("posts").alias("posts"))
     )
 

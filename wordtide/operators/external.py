@@ -7,6 +7,7 @@ import time
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -64,11 +65,19 @@ def annotate_with_model(
                 time.sleep(backoff_seconds * 2**attempt)
         return model(text)
 
-    def record(model: Model, text: str) -> pa.Scalar:
+    def answer(model: Model, text: str) -> dict[str, Any]:
         try:
-            return pa.scalar({**ask(model, text), "error": None}, record_type)
+            return {**ask(model, text), "error": None}
         except Exception as error:
-            return pa.scalar({"error": ascii(error)}, record_type)
+            return {"error": ascii(error)}
+
+    def as_records(answers: list[dict[str, Any]]) -> pa.Array:
+        try:
+            return pa.array(answers, record_type)
+        except Exception as error:
+            if len(answers) == 1:
+                return pa.array([{"error": ascii(error)}], record_type)
+            return pa.concat_arrays([as_records([one]) for one in answers])
 
     def annotate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = open_model()
@@ -77,8 +86,8 @@ def annotate_with_model(
                 call_each = pool.map if concurrency > 1 else map
                 for batch in batches:
                     texts = batch["text"].fill_null("").dictionary_encode()
-                    answers = call_each(lambda text: record(model, text), texts.dictionary.to_pylist())
-                    records = pa.array(list(answers), record_type).take(texts.indices)
+                    answers = call_each(partial(answer, model), texts.dictionary.to_pylist())
+                    records = as_records(list(answers)).take(texts.indices)
                     columns = [*batch.select(keys).columns, *records.flatten()]
                     yield pa.record_batch(columns, names=[*keys, *annotation.names])
         finally:

@@ -73,13 +73,12 @@ def lateness_loss(
     )
     delays = list(dict.fromkeys(delay_seconds))
     closings = Lookup.measured(materialize(_closing_times(rows, delays, size)), "window_start")
+    received = F.col("received")
+    losses = [F.count_if(received > F.col(f"closed_{d}")).alias(f"lost_{d}") for d in delays]
     per_window = (
         closings.attach(rows, F.col("window_start"))
         .groupBy("window_start")
-        .agg(
-            F.count("*").alias("deliveries"),
-            *(F.count_if(F.col("received") > F.col(f"closed_{d}")).alias(f"lost_{d}") for d in delays),
-        )
+        .agg(F.count("*").alias("deliveries"), *losses)
     )
 
     def summary(delay: int) -> Column:
@@ -121,7 +120,7 @@ def delivery_lag(deliveries: DataFrame, size: timedelta = HOUR, accuracy: int =
 
     Each is a real delay whose rank is off by at most one part in ``accuracy``.
     """
-    collector = F.coalesce(F.try_element_at("attributes", F.lit("collector")), F.lit(UNKNOWN_COLLECTOR))
+    collector = F.coalesce(F.col("attributes")["collector"], F.lit(UNKNOWN_COLLECTOR))
     shares = [percentile / 100 for percentile in LAG_PERCENTILES]
     quantiles = F.percentile_approx(_lag_micros() / clock.micros(SECOND), shares, accuracy)
     return deliveries.groupBy(

@@ -98,7 +98,8 @@ def _problems(lexicon: DataFrame) -> DataFrame:
         F.when(~F.col("agree"), complete).alias("conflict"),
         F.when(unmatchable, complete).alias("unmatchable"),
     ]
-    problems = entries.select("entry", *affected_rows).unpivot("entry", None, "problem", "row_count")
+    wide = entries.select("entry", *affected_rows)
+    problems = wide.unpivot("entry", None, "problem", "row_count")
     return problems.where(F.col("row_count") > 0)
 
 

@@ -39,7 +39,7 @@ def is_post() -> Column:
 
 
 def parse_posts(messages: DataFrame, **fields: Column) -> DataFrame:
-    """The posts among the messages, with ``text``, ``lang`` and the fields in place of ``value``."""
+    """The posts among the messages, with ``text``, ``lang`` and the fields instead of ``value``."""
     return parse_messages(messages, **fields).where(is_post()).drop("value")
 
 
@@ -49,7 +49,7 @@ def post_messages(messages: DataFrame) -> DataFrame:
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    """The messages that ``parse_posts`` drops, unchanged, with the first ``reason`` that applies."""
+    """The messages that ``parse_posts`` drops, unchanged, with the first ``reason`` that holds."""
     value = F.col("value")
     reason = (
         F.when(member("text").isNotNull(), F.when(member("lang").isNull(), "no_lang"))

@@ -16,7 +16,7 @@ from wordtide.operators.lexicons import labelled_tokens
 from wordtide.operators.words import whole_word_pattern
 from wordtide.scaling.groups import sum_by
 from wordtide.scaling.joins import Lookup
-from wordtide.scratch import materialize
+from wordtide.scratch import literal_rows, materialize
 
 PATTERNS_PER_PASS = 200
 UNKNOWN_LANGUAGE = "unknown"
@@ -90,7 +90,7 @@ def filter_reach(
     counts = materialize(counts)
     vocabulary = counts.agg(F.count("*")).scalar()
     passes = [_reach_of(counts, chunk) for chunk in _valid_patterns(patterns, patterns_per_pass)]
-    none = spark.createDataFrame([], "pattern string, matched_words long, matched_occurrences long")
+    none = literal_rows(spark, [], "pattern string, matched_words long, matched_occurrences long")
     return patterns.join(reduce(DataFrame.unionByName, passes or [none]), "pattern", "left").select(
         "pattern_id",
         F.col("matched_words").isNotNull().alias("valid"),
@@ -113,7 +113,7 @@ def _reach_of(counts: DataFrame, patterns: dict[str, str]) -> DataFrame:
     passed = F.array(*(F.when(F.col("word").rlike(form), raw) for raw, form in patterns.items()))
     hits = counts.select(F.explode(passed).alias("pattern"), "count").dropna(subset="pattern")
     # A row without a count keeps the patterns that match nothing in the result.
-    listed = counts.sparkSession.range(1).select(F.explode(F.lit(list(patterns))).alias("pattern"))
+    listed = literal_rows(counts.sparkSession, zip(patterns), "pattern string")
     return (
         hits.unionByName(listed, allowMissingColumns=True)
         .groupBy("pattern")
@@ -156,7 +156,8 @@ def _language() -> Column:
 
 def tagger_confusion(sentences: DataFrame, tags: Lookup) -> DataFrame:
     """Per language, how the rule tagger tags the tokens of each hand-given ``true_tag``."""
-    labelled = labelled_tokens(sentences).select(_language(), F.col("tag").alias("true_tag"), "token")
+    true_tag = F.col("tag").alias("true_tag")
+    labelled = labelled_tokens(sentences).select(_language(), true_tag, "token")
     cells = (
         tag_tokens(labelled, tags)
         .groupBy("lang", "true_tag", F.col("tag").alias("predicted_tag"))
@@ -174,5 +175,8 @@ def sentiment_confusion(rated_texts: DataFrame, weights: Lookup) -> DataFrame:
     return (
         weigh_documents(rated, weights)
         .groupBy("lang", "rating", predicted)
-        .agg(F.count("*").alias("texts"), F.count_if(F.col("matches") == 0).alias("unmatched_texts"))
+        .agg(
+            F.count("*").alias("texts"),
+            F.count_if(F.col("matches") == 0).alias("unmatched_texts"),
+        )
     )

@@ -12,12 +12,12 @@ from wordtide.operators.posts import member, parse_posts
 from wordtide.scaling import graphs
 from wordtide.scaling.baskets import frequent_pairs, members, merge_equal, partner_counts
 from wordtide.scaling.groups import first_by, with_group_total, with_share
-from wordtide.scaling.joins import Lookup, fits_broadcast, salted_join
+from wordtide.scaling.joins import Lookup, fits_broadcast, salted_join, shuffled
 from wordtide.scratch import materialize
 
 
 def adjective_noun_pairs(posts: DataFrame, tags: Lookup) -> DataFrame:
-    """How often each ``adj`` stands directly before each ``noun``, and its ``share`` of the noun's."""
+    """How often each ``adj`` stands right before each ``noun``, and its ``share`` for that noun."""
     adjectives = tag_tokens(tokenize(posts.select("text"), lookahead=2), tags)
     followers = (
         adjectives.where((F.col("tag") == ADJ) & (F.size("ahead") == 2))
@@ -44,7 +44,7 @@ def _noun_baskets(posts: DataFrame, tags: Lookup) -> DataFrame:
 
 
 def noun_cooccurrence(posts: DataFrame, tags: Lookup, min_shared: int = 3) -> DataFrame:
-    """Pairs of nouns in at least ``min_shared`` of the same posts, with their ``lift`` over chance."""
+    """Pairs of nouns that share at least ``min_shared`` posts, with their ``lift`` over chance."""
     baskets = _noun_baskets(posts, tags)
     all_posts = baskets.agg(F.sum("weight")).scalar()
     support = members(baskets).groupBy("item").agg(F.sum("weight").alias("posts"))
@@ -106,7 +106,7 @@ def spread_sentiment(
     )
     return (
         graphs.spread_values(held, iterations)
-        .join(partner_counts(baskets), "item")
+        .join(shuffled(partner_counts(baskets)), "item")
         .select(
             F.col("item").alias("adj"),
             F.col("partners").alias("neighbours"),
@@ -140,20 +140,21 @@ def reply_threads(messages: DataFrame, weights: Lookup) -> DataFrame:
             F.sum("abs_weight_sum").alias("abs_reply_sum"),
         )
     )
-    parents = materialize(posts.join(replies, "node"))
-    known = parents.select(F.col("node").alias("parent"))
-    links = salted_join(
-        parents.select("node", "parent"), known, "parent", spread_by="node", small=fits_broadcast(known)
+    parents = materialize(posts.join(shuffled(replies), "node"))
+    small = fits_broadcast(parents)
+    known = parents.select(F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
+    parents = materialize(
+        salted_join(parents, known, "parent", spread_by="node", small=small, how="left")
     )
 
     def pooled(own: str, of_replies: str) -> Column:
         counted_by_no_parent = F.when(F.col("root").isNull(), F.col(own)).otherwise(0)
         return F.sum(F.col(of_replies) + counted_by_no_parent).alias(own)
 
-    roots = parents.join(links, "node", "left_anti")
-    descendants = parents.join(graphs.find_roots(links), "node")
+    climbed = graphs.find_roots(parents.where("has_parent"), small=small)
     return (
-        descendants.unionByName(roots, allowMissingColumns=True)
+        parents.join(shuffled(climbed), "node", "left")
+        .where(F.col("root").isNotNull() | F.col("has_parent").isNull())
         .groupBy(F.coalesce("root", "node").alias("root_id"))
         .agg(
             (F.sum("replies") + 1).alias("posts"),

@@ -14,7 +14,7 @@ from wordtide.operators.annotate import noun_tokens, tokenize
 from wordtide.operators.trends import keep_terms
 from wordtide.operators.windows import in_windows
 from wordtide.operators.words import extract_words
-from wordtide.scaling.joins import Lookup
+from wordtide.scaling.joins import Lookup, shuffled
 from wordtide.scratch import materialize
 
 VOCABULARY_GRAINS = {"ten_minutes": 10 * MINUTE, "hour": HOUR, "day": DAY}
@@ -138,12 +138,13 @@ def token_sketches(posts: DataFrame, size: timedelta = HOUR) -> DataFrame:
             F.sum("count").alias("total"),
         )
     )
+    last_page = COUNT_MIN_DEPTH * COUNT_MIN_PAGES - 1
     all_pages = (
         used_pages.groupBy("window_start")
         .agg(F.expr(f"sum(total) div {COUNT_MIN_DEPTH}").alias("tokens"))
-        .withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(COUNT_MIN_DEPTH * COUNT_MIN_PAGES - 1))))
+        .withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(last_page))))
     )
-    pages = all_pages.join(used_pages, ["window_start", "page"], "left")
+    pages = all_pages.join(shuffled(used_pages), ["window_start", "page"], "left")
     return pages.select("window_start", "page", "counters", "tokens")
 
 
@@ -152,7 +153,7 @@ def estimate_terms(sketches: DataFrame, terms: DataFrame) -> DataFrame:
     probes = terms.select("term").dropna().distinct().select("term", _counters_of(F.col("term")))
     counter = F.coalesce(F.try_element_at("counters", "slot"), F.lit(0))
     return (
-        sketches.join(probes, "page")
+        sketches.join(shuffled(probes), "page")
         .groupBy("window_start", "term")
         .agg(F.min(counter).alias("estimate"), F.max("tokens").alias("tokens"))
     )

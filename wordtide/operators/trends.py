@@ -103,7 +103,8 @@ def emoticon_trends(
 ) -> DataFrame:
     """Emoji and text faces per window: ``date``, ``emoticon``, ``count``."""
     found = posts.withColumn("emoticon", F.explode(text.emoticons(F.col("text"))))
-    return dated(count_values(in_windows(found, size, "emoticon"), "window_start", "emoticon"), zone)
+    counts = count_values(in_windows(found, size, "emoticon"), "window_start", "emoticon")
+    return dated(counts, zone)
 
 
 def noun_phrase_trends(posts: DataFrame, tags: Lookup, size: timedelta = HOUR) -> DataFrame:
@@ -182,7 +183,8 @@ def retag_corrections(
     One count of the tokens serves both sides, because a new tag moves a term's count as a whole.
     """
     counts = count_tokens(in_windows(posts, size, "text"))
-    retagged = tag_tokens(tag_tokens(counts, old_tags).withColumnRenamed("tag", "old_tag"), new_tags)
+    tagged = tag_tokens(counts, old_tags).withColumnRenamed("tag", "old_tag")
+    retagged = tag_tokens(tagged, new_tags)
     count, nothing = F.col("count"), F.lit(0).cast("bigint")
 
     def side(tag: str, old: Column, new: Column) -> Column:

@@ -121,7 +121,8 @@ tokens AS (
     FROM pieces
 ),
 offsets AS (
-    SELECT id, pos, (sum(width) OVER (PARTITION BY id ORDER BY pos) - width + indent)::INT AS begin_offset
+    SELECT id, pos,
+        (sum(width) OVER (PARTITION BY id ORDER BY pos) - width + indent)::INT AS begin_offset
     FROM (
         SELECT id, pos, length(piece) - length(token) AS indent,
             length(regexp_replace(piece, '[\x{{10000}}-\x{{10FFFF}}]', '..', 'g')) AS width
@@ -184,13 +185,16 @@ ANNOTATED_POSTS = annotated_posts()
 
 # After ANNOTATED_POSTS.
 TRENDS = f"""
-trends AS (SELECT {TREND_DATE} AS date, tag, token AS term, count(*) AS count FROM terms GROUP BY ALL)"""
+trends AS (
+    SELECT {TREND_DATE} AS date, tag, token AS term, count(*) AS count FROM terms GROUP BY ALL
+)"""
 
 HASHTAGS = rf"""{POSTS},
 hashtags AS (
     SELECT delivery_id, account_id, publish_time, {fold("name")} AS hashtag
     FROM (
-        SELECT *, unnest(regexp_extract_all(' ' || text, '[^\pL\pM\pN_]#([\pL\pM\pN_]+)', 1)) AS name
+        SELECT *,
+            unnest(regexp_extract_all(' ' || text, '[^\pL\pM\pN_]#([\pL\pM\pN_]+)', 1)) AS name
         FROM posts
     )
 )"""
@@ -199,4 +203,6 @@ hashtags AS (
 def noun_counts(length: str) -> str:
     """ANNOTATED_POSTS, and the ``counts`` of each noun per window."""
     return f"""{ANNOTATED_POSTS},
-counts AS (SELECT {window(length)} AS window_start, noun, count(*) AS count FROM nouns GROUP BY ALL)"""
+counts AS (
+    SELECT {window(length)} AS window_start, noun, count(*) AS count FROM nouns GROUP BY ALL
+)"""

@@ -13,8 +13,8 @@ from wordtide.sources.data_folder import DataFolder
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different nouns and adjectives are in use per ten minutes, hour and day."""
-    data = DataFolder(spark, data_dir)
-    stored = store_vocabulary_sketches(data.posts(), data.tags(), Workspace(spark).table("sketches"))
+    data, table = DataFolder(spark, data_dir), Workspace(spark).table("sketches")
+    stored = store_vocabulary_sketches(data.posts(), data.tags(), table)
     return sketches.vocabulary_sizes(stored.read())
 
 

@@ -64,7 +64,7 @@ def learned_term_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_noun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred leading nouns' predicted counts per five minutes: held-out windows and the next."""
+    """The hundred leading nouns' predicted counts per five minutes, held out and to come."""
     result = forecast.forecast_counts(noun_counts(spark, data_dir, 5 * MINUTE), 5 * MINUTE)
     log.info("Held-out forecast error: %s, against %s naively", result.error, result.naive_error)
     return result.rows

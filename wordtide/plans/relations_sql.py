@@ -32,7 +32,8 @@ edges AS MATERIALIZED (
     UNION ALL SELECT noun_b, noun_a, shared_posts FROM pairs
 ),
 nodes AS MATERIALIZED (
-    SELECT noun, sum(shared_posts)::BIGINT AS strength, count(*) OVER () AS n FROM edges GROUP BY noun
+    SELECT noun, sum(shared_posts)::BIGINT AS strength, count(*) OVER () AS n
+    FROM edges GROUP BY noun
 ),
 ranks AS (
     SELECT 0 AS step, noun, 1 / n AS centrality FROM nodes
@@ -103,7 +104,7 @@ WITH {ANNOTATED_POSTS},
 near AS (
     SELECT name, type, folded AS adj, count(*) AS count FROM mentions JOIN tagged USING (id)
     WHERE tag = 'ADJ'
-        AND (pos BETWEEN start - 5 AND start - 1 OR pos BETWEEN start + length AND start + length + 4)
+        AND (start - pos BETWEEN 1 AND 5 OR pos - (start + length - 1) BETWEEN 1 AND 5)
     GROUP BY ALL
 )
 SELECT name, type,

@@ -53,7 +53,9 @@ def watermarked_term_trends_stream(spark: SparkSession, data_dir: str) -> DataFr
 def sliding_noun_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nouns over the last five minutes, for every minute."""
     run = StreamRun(spark, data_dir, "post_messages")
-    trends.start_sliding_noun_trends(spark, run.subscription, run.data.tags(), run.table).awaitTermination()
+    trends.start_sliding_noun_trends(
+        spark, run.subscription, run.data.tags(), run.table
+    ).awaitTermination()
     return run.result("window_start, window_end, noun, count")
 
 
@@ -69,7 +71,9 @@ def late_post_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_by_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mood of the feed per language and 30 seconds."""
     run = StreamRun(spark, data_dir, "post_messages")
-    moods.start_sentiment_by_window(spark, run.subscription, run.data.weights(), run.table).awaitTermination()
+    moods.start_sentiment_by_window(
+        spark, run.subscription, run.data.weights(), run.table
+    ).awaitTermination()
     return run.result("date, lang, posts, positive_posts, negative_posts, polarity, magnitude")
 
 
@@ -92,7 +96,9 @@ def noun_burst_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_nouns_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each noun first appeared, in which post, and when it caught on."""
     run = StreamRun(spark, data_dir, "post_messages")
-    nouns.start_noun_register(spark, run.subscription, run.data.tags(), run.table).awaitTermination()
+    nouns.start_noun_register(
+        spark, run.subscription, run.data.tags(), run.table
+    ).awaitTermination()
     return run.result("noun, first_seen, first_delivery_id, caught_on_at, posts")
 
 
@@ -114,7 +120,9 @@ def post_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of current posts, after all edits and delete notices."""
     run = StreamRun(spark, data_dir, "post_messages")
     archive.start_post_archive(spark, run.subscription, run.table).awaitTermination()
-    return run.result("post_id, publish_time, created_at, screen_name, followers, reply_to, lang, text")
+    return run.result(
+        "post_id, publish_time, created_at, screen_name, followers, reply_to, lang, text"
+    )
 
 
 def windowed_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:

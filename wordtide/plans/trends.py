@@ -42,7 +42,8 @@ def retag_trend_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     old_tags = data.tags()
     tables.replace(trends.term_trends(data.posts(), old_tags))
 
-    edited = lexicons.apply_edits(lexicons.unedited(data.table("tag_lexicon")), data.table("lexicon_edits"))
+    base = lexicons.unedited(data.table("tag_lexicon"))
+    edited = lexicons.apply_edits(base, data.table("lexicon_edits"))
     new_tags = lexicons.tag_lookup(materialize(edited))
     corrections = materialize(trends.retag_corrections(data.posts(), old_tags, new_tags))
     apply_corrections(corrections, tables)

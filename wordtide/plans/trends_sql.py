@@ -89,7 +89,9 @@ FROM filled WINDOW series AS (PARTITION BY noun ORDER BY window_start)
 
 VOCABULARY_DRIFT = f"""
 WITH {noun_counts("10 minutes")},
-before AS (SELECT window_start + INTERVAL 10 MINUTE AS window_start, noun, count AS old FROM counts),
+before AS (
+    SELECT window_start + INTERVAL 10 MINUTE AS window_start, noun, count AS old FROM counts
+),
 before_sizes AS (
     SELECT window_start, count(*) AS old_nouns, sqrt(sum(old * old)) AS old_norm
     FROM before GROUP BY window_start
@@ -133,7 +135,9 @@ marked AS (
         '' ORDER BY pos) AS line
     FROM tagged GROUP BY id
 ),
-runs AS (SELECT id, unnest(regexp_extract_all(line, '(?: A[^ ]+)*(?: N[^ ]+)+')) AS run FROM marked),
+runs AS (
+    SELECT id, unnest(regexp_extract_all(line, '(?: A[^ ]+)*(?: N[^ ]+)+')) AS run FROM marked
+),
 found AS (SELECT id, regexp_replace(run, ' [AN]', ' ', 'g')[2:] AS phrase FROM runs)
 SELECT {window("1 hour")} AS window_start, phrase, count(*) AS count, count(DISTINCT id) AS posts
 FROM found JOIN posts ON delivery_id = id WHERE contains(phrase, ' ') GROUP BY ALL

@@ -35,7 +35,8 @@ def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def windowed_word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the lines per minute of writing, loaded into a schema-checked table."""
     table = Workspace(spark).table("word_counts")
-    return with_minute(word_counts.windowed_word_count(spark, _lines(spark, data_dir), table).read())
+    stored = word_counts.windowed_word_count(spark, _lines(spark, data_dir), table)
+    return with_minute(stored.read())
 
 
 def file_line_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +72,6 @@ def word_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored index from each word to its files and lines, read back whole."""
-    index = word_counts.build_word_index(_lines(spark, data_dir), Workspace(spark).table("word_index"))
+    table = Workspace(spark).table("word_index")
+    index = word_counts.build_word_index(_lines(spark, data_dir), table)
     return corpus.index_entries(index.read())

@@ -30,7 +30,9 @@ FILTER_MATCH_METRICS = f"""
 WITH {LINE_WORDS},
 counts AS (SELECT word, count(*) AS count FROM line_words GROUP BY word),
 usable AS MATERIALIZED (FROM filter_patterns WHERE try(regexp_full_match('', pattern)) IS NOT NULL),
-tested AS (SELECT pattern_id, count, regexp_full_match(word, pattern) AS passes FROM usable, counts),
+tested AS (
+    SELECT pattern_id, count, regexp_full_match(word, pattern) AS passes FROM usable, counts
+),
 reach AS (
     SELECT pattern_id, count(*) FILTER (passes) AS matched_words,
         count(*) FILTER (NOT passes) AS unmatched_words,
@@ -51,7 +53,8 @@ FROM ({DOCUMENT_WORD_COUNTS}) WINDOW ranking AS (ORDER BY count DESC, word)
 WORD_PAIR_COUNTS = f"""
 WITH {LINE_WORDS},
 pairs AS (
-    SELECT word, lead(word) OVER (PARTITION BY file_path ORDER BY line_no, line_id, pos) AS next_word
+    SELECT word,
+        lead(word) OVER (PARTITION BY file_path ORDER BY line_no, line_id, pos) AS next_word
     FROM line_words
 )
 SELECT word, next_word, count(*) AS count,

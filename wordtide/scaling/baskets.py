@@ -7,11 +7,13 @@ merged first, and long ones are never simply expanded into their pairs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.scaling.groups import sum_by, with_group_total
-from wordtide.scaling.joins import fits_broadcast, salted_join
+from wordtide.scaling.joins import fits_broadcast, salted_join, shuffle_tasks
 from wordtide.scaling.ordering import with_row_number
 from wordtide.scratch import materialize
 
@@ -28,10 +30,8 @@ def merge_equal(baskets: DataFrame) -> DataFrame:
 
 def members(baskets: DataFrame) -> DataFrame:
     """One row per basket and ``item``, with the basket's ``weight`` and ``size``."""
-    size = F.size("items").alias("size")
-    return baskets.select("basket", "weight", size, "items").select(
-        "basket", "weight", "size", F.explode("items").alias("item")
-    )
+    sized = baskets.withColumn("size", F.size("items"))
+    return sized.select("basket", "weight", "size", F.explode("items").alias("item"))
 
 
 def _pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
@@ -64,8 +64,7 @@ def tiled_pairs(baskets: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
         )
     )
     # An explicit count keeps Spark from merging partitions that are small only until expanded.
-    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _pairs(tiles.repartition(tasks, *tiles.columns), "left", "right")
+    return _pairs(tiles.repartition(shuffle_tasks(tiles), *tiles.columns), "left", "right")
 
 
 def frequent_pairs(
@@ -88,18 +87,19 @@ def frequent_pairs(
     common = in_long.where(~F.col("scarce")).groupBy("basket", "weight")
     expanded = tiled_pairs(common.agg(F.sort_array(F.collect_list("item")).alias("items")))
 
-    found = [rows.select("a", "b", "weight") for rows in (expanded, _probe(in_long, proposed))]
-    pairs = sum_by(proposed.unionByName(found[0]).unionByName(found[1]), "a", "b")
+    parts = (proposed, expanded.drop("basket"), _probe(in_long, proposed).drop("basket"))
+    pairs = sum_by(reduce(DataFrame.unionByName, parts), "a", "b")
     return pairs.where(F.col("weight") >= min_shared)
 
 
 def _probe(in_long: DataFrame, proposed: DataFrame) -> DataFrame:
     """One row per long basket and proposed pair in it that has a scarce item."""
+    small = fits_broadcast(in_long)
     partners = both_ways(proposed.select("a", "b"), "item", "partner")
+    asked = salted_join(partners, in_long.where("scarce"), "item", spread_by="partner", small=small)
     present = in_long.select("basket", F.col("item").alias("partner"))
     return (
-        partners.join(in_long.where("scarce"), "item")
-        .join(present, ["basket", "partner"], "left_semi")
+        salted_join(asked, present, "basket", "partner", spread_by="item", small=small)
         .select(
             "basket",
             "weight",
@@ -128,24 +128,25 @@ def partner_counts(baskets: DataFrame) -> DataFrame:
     held = members(baskets).select("basket", "item")
     numbers = with_row_number(held.select("item").distinct(), [F.col("item")], "number")
     word = F.shiftright("number", 6).alias("word")
-    bitmaps = materialize(
+    # Each word's items go off with a copy of the bitmap, which shares a long basket among tasks.
+    slices = (
         salted_join(held, numbers, "item", spread_by="basket", small=fits_broadcast(numbers))
         .repartition("basket")
         .groupBy("basket", word)
         .agg(
             F.bit_or(F.expr("shiftleft(1L, int(number % 64))")).alias("bits"),
-            F.collect_list("item").alias("items"),
+            F.sort_array(F.collect_list("item")).alias("items"),
         )
         .groupBy("basket")
         .agg(
             F.collect_list(F.struct("word", "bits")).alias("bitmap"),
             F.collect_list("items").alias("slices"),
         )
-        .select("bitmap", F.explode("slices").alias("items"))
-        .repartition("items")
+        .select("bitmap", F.explode("slices").alias("items"), "basket")
+        .repartition(shuffle_tasks(baskets), "basket", "items")
     )
     return (
-        bitmaps.select("bitmap", F.explode("items").alias("item"))
+        slices.select("bitmap", F.explode("items").alias("item"))
         .select("item", F.inline("bitmap"))
         .groupBy("item", "word")
         .agg(F.bit_or("bits").alias("bits"))

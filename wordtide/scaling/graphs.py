@@ -77,69 +77,69 @@ def spread_values(held: DataFrame, iterations: int) -> DataFrame:
     return _iterate(start, step, iterations)
 
 
-def find_roots(children: DataFrame) -> DataFrame:
+def find_roots(children: DataFrame, *, small: bool) -> DataFrame:
     """Follow ``node`` to ``parent`` links upwards to each node's ``root``, ``steps`` links away.
 
     A root is a parent that is no ``node`` itself. Every pass doubles the distance that pointers
     span, so a chain of a million replies takes twenty passes. A pass that brings no node to its
-    root leaves only nodes in or under a cycle, which have none and are not returned.
+    root leaves only nodes in or under a cycle, which have none and are not returned. ``small``
+    says whether the links were measured to fit a broadcast.
     """
-    pointers = children.select(
-        "node",
-        F.col("parent").alias("root"),
-        F.lit(1).cast("bigint").alias("steps"),
-        F.lit(False).alias("settled"),
+    pointers = materialize(
+        children.select(
+            "node",
+            F.col("parent").alias("root"),
+            F.lit(1).cast("bigint").alias("steps"),
+            F.lit(False).alias("settled"),
+        )
     )
-    unsettled_before = None
+    as_target = [F.col("node").alias("root"), F.struct("root", "steps", "settled").alias("onward")]
+    jumped = [
+        F.coalesce("onward.root", "root").alias("root"),
+        (F.col("steps") + F.coalesce("onward.steps", F.lit(0))).alias("steps"),
+        F.coalesce("onward.settled", F.lit(True)).alias("settled"),
+    ]
+    unsettled = None
     while True:
-        pointers = materialize(pointers)
-        unsettled, small = pointers.agg(
-            F.count_if(~F.col("settled")), within_broadcast_limit(pointers)
-        ).first()
+        targets = pointers.select(*as_target)
+        joined = salted_join(pointers, targets, "root", spread_by="node", small=small, how="left")
+        pointers = materialize(joined.select("node", *jumped))
+        unsettled_before, unsettled = unsettled, pointers.where("NOT settled").count()
         if unsettled in (0, unsettled_before):
             return pointers.where("settled").drop("settled")
-        unsettled_before = unsettled
-        onward = pointers.select(
-            F.col("node").alias("root"), F.struct("root", "steps", "settled").alias("onward")
-        )
-        climbing = pointers.where(~F.col("settled"))
-        climbed = salted_join(climbing, onward, "root", spread_by="node", small=small, how="left")
-        pointers = pointers.where("settled").unionByName(
-            climbed.select(
-                "node",
-                F.coalesce("onward.root", "root").alias("root"),
-                (F.col("steps") + F.coalesce("onward.steps", F.lit(0))).alias("steps"),
-                F.coalesce("onward.settled", F.lit(True)).alias("settled"),
-            )
-        )
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of the links ``a`` < ``b`` its component's smallest node, ``component``.
 
     Every node hooks onto its smallest smaller neighbour, the resulting trees are contracted into
-    their roots, and the same is done to the smaller graph that remains. The number of passes is
+    their roots, and the same is done to the smaller graph that remains. The number of levels is
     logarithmic in the size of a component, however long its chains are.
     """
     links = materialize(links.select("a", "b"))
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    labels = nodes.withColumn("component", F.col("node"))
-    while not links.isEmpty():
-        hooks = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
-        roots = find_roots(hooks).select("node", "root")
-        small = fits_broadcast(roots)
-        labels = materialize(_to_root(labels, "component", "node", roots, small))
-        contracted = _to_root(_to_root(links, "a", "b", roots, small), "b", "a", roots, small)
-        links = materialize(
-            contracted.where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct()
-        )
-    return labels
+    absorbed = _absorb(links, fits_broadcast(links))
+    smallest = absorbed.select(F.col("root").alias("node"), "root").distinct()
+    return absorbed.unionByName(smallest).withColumnRenamed("root", "component")
+
+
+def _absorb(links: DataFrame, small: bool) -> DataFrame:
+    """Each ``node`` but the smallest of its component, with that smallest one as ``root``."""
+    hooks = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
+    roots = find_roots(hooks, small=small).select("node", "root")
+    remaining = materialize(
+        _to_root(_to_root(links, "a", "b", roots, small), "b", "a", roots, small)
+        .where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+    if remaining.isEmpty():
+        return roots
+    higher = _absorb(remaining, small)
+    return materialize(_to_root(roots, "root", "node", higher, small).unionByName(higher))
 
 
 def _to_root(rows: DataFrame, column: str, other: str, roots: DataFrame, small: bool) -> DataFrame:
     """Replace the nodes in one column by their roots."""
-    roots = roots.withColumnRenamed("node", column)
+    roots = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
     joined = salted_join(rows, roots, column, spread_by=other, small=small, how="left")
-    return joined.withColumn(column, F.coalesce("root", column)).select(*rows.columns)
+    return joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)

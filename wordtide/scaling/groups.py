@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.scaling.joins import salt
+from wordtide.scaling.joins import salt, shuffled
 
 
 def sum_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -53,7 +53,7 @@ def with_group_total(
         )
     )
     same_part = [F.col(part).eqNullSafe(F.col(f"_of_{part}")) for part in parts]
-    return salted.join(totals, same_part, "left").select(*rows.columns, name)
+    return salted.join(shuffled(totals), same_part, "left").select(*rows.columns, name)
 
 
 def with_share(rows: DataFrame, keys: Sequence[str], count: str, *, spread_by: str) -> DataFrame:

@@ -12,6 +12,7 @@ BROADCAST_LIMIT_SETTING = "spark.wordtide.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 FIELD_OVERHEAD_BYTES = 16
 LOOKUP_COPIES = 16
+PARTS_PER_TASK = 4
 
 _NESTED_TYPES = (ArrayType, MapType, StructType, VariantType)
 
@@ -38,10 +39,22 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(within_broadcast_limit(table)).first()[0]
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salt(rows: DataFrame, *spread_by: str) -> Column:
-    """Splits a key's rows into as many parts as a shuffle has tasks, the same way on a retry."""
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(*spread_by), F.lit(parts))
+    """Splits a key's rows into a few parts per task of a shuffle, the same way on a retry."""
+    return F.pmod(F.xxhash64(*spread_by), F.lit(PARTS_PER_TASK * shuffle_tasks(rows)))
+
+
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark one side of a join between two tables that grow with the data, so neither is broadcast.
+
+    Spark's size estimates ignore ``explode``. Left to itself it may broadcast something that is
+    many times larger than it believes.
+    """
+    return table.hint("merge")
 
 
 @dataclass(frozen=True)
@@ -68,16 +81,14 @@ class Lookup:
             return rows.join(F.broadcast(table), matches, how).drop("_key")
         flat = [f.name for f in rows.schema if not isinstance(f.dataType, _NESTED_TYPES)]
         chosen = F.pmod(F.hash(*flat), F.lit(LOOKUP_COPIES)) == F.col("_copy")
-        copy = F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1)))
-        return rows.join(table.withColumn("_copy", copy), matches & chosen, how).drop(
-            "_key", "_copy"
-        )
+        copies = table.withColumn("_copy", F.explode(F.lit(list(range(LOOKUP_COPIES)))))
+        return rows.join(shuffled(copies), matches & chosen, how).drop("_key", "_copy")
 
 
 def salted_join(
     rows: DataFrame, table: DataFrame, *keys: str, spread_by: str, small: bool, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a table with one row per key that may be as large as they are.
+    """Join rows to a table with few rows per key that may be as large as they are.
 
     Unless the table was measured to be ``small``, each key's rows are split by ``spread_by``, and
     the table's row is copied only to the parts that exist: many for a hot key, one for a rare key.
@@ -86,5 +97,5 @@ def salted_join(
     if small:
         return rows.join(F.broadcast(table), list(keys), how)
     salted = rows.withColumn("_salt", salt(rows, spread_by))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    copies = salted.select(*keys, "_salt").distinct().join(shuffled(table), list(keys))
+    return salted.join(shuffled(copies), [*keys, "_salt"], how).drop("_salt")

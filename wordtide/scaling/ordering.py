@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtide.scaling.joins import shuffled
 from wordtide.scratch import materialize
 
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
@@ -73,7 +74,7 @@ def with_previous(rows: DataFrame, order: Sequence[Column], value: Column, name:
     """Add the ``value`` of the row before; null for the first row."""
     numbered = with_row_number(rows, order, "_number")
     handed_on = numbered.select((F.col("_number") + 1).alias("_number"), value.alias(name))
-    return numbered.join(handed_on, "_number", "left").drop("_number")
+    return numbered.join(shuffled(handed_on), "_number", "left").drop("_number")
 
 
 def with_running(rows: DataFrame, order: Sequence[Column], **values: Running) -> DataFrame:

@@ -13,6 +13,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A long-running stream checkpoints in every batch; let Spark drop what is no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One application has no use for a class loader per session, and without them the streaming
+    # queries and the session that starts them share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Only affects how instants are printed. No result depends on the session's zone.
     "spark.sql.session.timeZone": "UTC",
 }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordtide import jvm
 
-_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_MARKER = "_COMPLETE"
 
 
 class Journal:
@@ -24,13 +24,18 @@ class Journal:
         self._folder = folder
         self._made_folder = not jvm.exists(spark, folder)
 
-    def keep(self, step: str, rows: DataFrame) -> DataFrame:
-        """The rows as they were when this step of the batch first got this far."""
+    def keep(self, step: str, rows: DataFrame, *, empty: bool = False) -> DataFrame:
+        """The rows as they were when the batch first reached this step.
+
+        If the caller knows them to be ``empty``, that is recorded without running a job.
+        """
         attempts = f"{self._folder}/step-{quote(step, safe='')}"
-        complete = jvm.folders_holding(self._spark, attempts, "_SUCCESS")
+        complete = jvm.folders_holding(self._spark, attempts, _MARKER)
         path = complete[0] if complete else f"{attempts}/{uuid.uuid4().hex}"
         if not complete:
-            rows.write.options(**_MARK_COMPLETE).parquet(path)
+            if not empty:
+                rows.write.parquet(path)
+            jvm.make_file(self._spark, f"{path}/{_MARKER}")
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:

@@ -9,6 +9,7 @@ one writer at a time.
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -20,11 +21,14 @@ from pyspark.sql.types import DataType, StructType
 from wordtide import jvm
 from wordtide.functions import clock
 from wordtide.scaling.groups import sum_by
+from wordtide.scaling.joins import shuffled
 from wordtide.scratch import materialize, sql_string
 from wordtide.sources.journal import Journal
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+
 
 class TableMismatch(ValueError):
     """An existing table is not one that the job can write to."""
@@ -89,18 +93,24 @@ class Table:
         return sorted(row[0] for row in found)
 
     def append(self, rows: DataFrame) -> None:
-        self._arranged(rows).write.insertInto(self.name)
+        # Appends stage their files in a folder named after this setting. Under a new number, this
+        # one can't commit files that an earlier, killed one has left there.
+        previous = self.spark.conf.get(_ATTEMPT_SETTING, "0")
+        self.spark.conf.set(_ATTEMPT_SETTING, str(secrets.randbits(31)))
+        try:
+            self._arranged(rows).write.insertInto(self.name)
+        finally:
+            self.spark.conf.set(_ATTEMPT_SETTING, previous)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not in their partition yet, so that a rerun adds nothing."""
-        if not self.is_partitioned or self.partitions():
-            rows = materialize(rows)
-            stored = self.read(self.partitions_of(rows) if self.is_partitioned else None)
-            rows = rows.join(stored, list(keys), "left_anti")
+        rows, touched = self._touched_by(rows)
+        if touched != []:
+            rows = rows.join(shuffled(self.read(touched)), list(keys), "left_anti")
         self.append(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make the rows the table's whole content. They are computed before anything is replaced."""
+        """Make the rows the whole table. They are computed before anything is replaced."""
         if self.is_partitioned:
             self.replace(rows, self.partitions())
         else:
@@ -108,15 +118,18 @@ class Table:
 
     def replace(self, rows: DataFrame, partitions: Collection[int] = ()) -> None:
         """Replace the given partitions, and all in which the rows fall, by the rows."""
-        rows = materialize(rows)
         if not self.is_partitioned:
+            rows = materialize(rows.select(*self.columns))
             replaced = [*partitions, *self.partitions_of(rows)]
             others = self.read().where(~self._stored_partition().isin(replaced))
-            self.overwrite(others.unionByName(rows.select(*self.columns)))
+            self.overwrite(others.unionByName(rows))
             return
-        stale = set(partitions).intersection(self.partitions())
+        emptied = set(partitions).intersection(self.partitions())
+        if emptied:
+            rows = materialize(rows)
+            emptied.difference_update(self.partitions_of(rows))
         self._write_over(rows)
-        for partition in stale and stale.difference(self.partitions_of(rows)):
+        for partition in emptied:
             self._clear(partition)
 
     def merge(
@@ -132,25 +145,40 @@ class Table:
         A ``journal`` makes the merge safe to repeat even if ``combine`` adds things up. Say so
         with ``deletes`` if ``combine`` can drop rows, and with them the last one of a partition.
         """
-        touched = [] if self.is_partitioned else None
-        if self.is_partitioned and self.partitions():
-            changes = materialize(changes)
-            touched = self.partitions_of(changes)
-        stored = self.read(touched)
-        merged = combine(journal.keep(self.name, stored) if journal else materialize(stored), changes)
-        if not self.is_partitioned:
+        changes, touched = self._touched_by(changes)
+        merged = combine(self.snapshot(touched, journal), changes)
+        if touched is None:
             self.overwrite(merged)
-        elif deletes and touched:
-            self.replace(merged, touched)
         else:
-            self._write_over(merged)
+            self.replace(merged, touched if deletes else ())
 
     def add(self, counts: DataFrame, keys: Sequence[str], journal: Journal) -> None:
-        """Add the other columns to those of the stored row with the same key, or insert the row."""
-        self.merge(counts, lambda stored, new: sum_by(stored.unionByName(new), *keys), journal)
+        """Add counts, one row per key, to those of the stored row with that key, or insert them."""
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return sum_by(stored.unionByName(new), *keys) if stored.inputFiles() else new
+
+        self.merge(counts, combine, journal)
+
+    def snapshot(self, partitions: list[int] | None, journal: Journal | None) -> DataFrame:
+        """Like ``read``, but as the rows were before the journal's batch first changed them."""
+        rows = self.read(partitions)
+        return journal.keep(self.name, rows, empty=partitions == []) if journal else rows
+
+    def _touched_by(self, rows: DataFrame) -> tuple[DataFrame, list[int] | None]:
+        """The rows, safe to read again, and the stored partitions they meet; None means all."""
+        if not self.is_partitioned:
+            return rows, None
+        stored = self.partitions()
+        if not stored:
+            return rows, []
+        rows = materialize(rows)
+        return rows, sorted(set(stored).intersection(self.partitions_of(rows)))
 
     def _stored_partition(self) -> Column:
-        return F.col(self.partitioning.column) if self.is_partitioned else self.partitioning.derive()
+        if self.is_partitioned:
+            return F.col(self.partitioning.column)
+        return self.partitioning.derive()
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and shares a large one among many tasks."""
@@ -176,8 +204,7 @@ def ensure_table(spark: SparkSession, name: str, layout: Layout) -> Table:
     Spark's own appends would accept reordered and narrower columns.
     """
     wanted = DataType.fromDDL(layout.columns)
-    created = not spark.catalog.tableExists(name)
-    if created:
+    if not spark.catalog.tableExists(name):
         _create(spark, name, layout)
     details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
     partition_columns = details.get("partition_columns", [])
@@ -189,7 +216,7 @@ def ensure_table(spark: SparkSession, name: str, layout: Layout) -> Table:
     if jvm.exists(spark, details["location"]):
         if partition_columns:
             spark.catalog.recoverPartitions(name)
-        for file in spark.table(name).inputFiles()[:1] if created else []:
+        for (file,) in spark.table(name).select("_metadata.file_path").take(1):
             _check_columns(name, spark.read.parquet(unquote(file)).schema, wanted)
     return Table(spark, name, wanted.names, layout.partitioning, bool(partition_columns))
 

@@ -19,7 +19,7 @@ ADJ_TRENDS = Layout("date timestamp_ntz, adj string, count bigint", by_clock_hou
 
 
 class TrendTables:
-    """Both tables, created if missing. Rows go in and out as ``date``, ``tag``, ``term``, ``count``."""
+    """Both tables, created if missing, as rows of ``date``, ``tag``, ``term`` and ``count``."""
 
     def __init__(self, spark: SparkSession, noun_table: str, adj_table: str):
         self.spark = spark

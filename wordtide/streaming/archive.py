@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.operators.posts import archive_changes
 from wordtide.scaling.groups import first_by
+from wordtide.scaling.joins import shuffled
 from wordtide.scratch import materialize
 from wordtide.sources.journal import Journal
 from wordtide.sources.tables import Layout, Partitioning, ensure_table
@@ -31,7 +32,9 @@ ARCHIVE = Layout(
 DELETED_POSTS = Layout("post_id string", Partitioning("bucket", _bucket))
 
 
-def start_post_archive(spark: SparkSession, subscription: Subscription, table: str) -> StreamingQuery:
+def start_post_archive(
+    spark: SparkSession, subscription: Subscription, table: str
+) -> StreamingQuery:
     """Keep the latest version of every post that has not been deleted.
 
     Versions are ordered by ``publish_time``, then ``delivery_id``. Deleted ids are remembered in
@@ -53,7 +56,7 @@ def start_post_archive(spark: SparkSession, subscription: Subscription, table: s
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             newest_first = [F.desc("publish_time"), F.desc("delivery_id")]
             latest = first_by(stored.unionByName(new), ["post_id"], newest_first)
-            return latest.join(gone, "post_id", "left_anti")
+            return latest.join(shuffled(gone), "post_id", "left_anti")
 
         archive.merge(changes, combine, journal, deletes=True)
 

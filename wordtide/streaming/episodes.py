@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.functions import clock
+from wordtide.functions.clock import MINUTE
 from wordtide.operators.episodes import hashtag_spans, join_spans, summarize_episodes
 from wordtide.operators.posts import parse_posts
 from wordtide.scratch import materialize
@@ -28,7 +29,7 @@ EPISODE_ACCOUNTS = Layout(
 
 
 def start_hashtag_episodes(
-    spark: SparkSession, subscription: Subscription, table: str, *, gap: timedelta = 2 * clock.MINUTE
+    spark: SparkSession, subscription: Subscription, table: str, *, gap: timedelta = 2 * MINUTE
 ) -> StreamingQuery:
     """Keep one row per hashtag and stretch of posts without a pause longer than ``gap``.
 
@@ -44,7 +45,7 @@ def start_hashtag_episodes(
         if reach is None:
             return
         hours = [hour for hour in accounts.partitions() if hour >= reach]
-        stored = journal.keep(accounts.name, accounts.read(hours))
+        stored = accounts.snapshot(hours, journal)
         joined = materialize(join_spans(stored.unionByName(fresh), gap))
         accounts.replace(joined, hours)
         episodes.replace(summarize_episodes(joined), hours)

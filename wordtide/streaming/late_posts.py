@@ -62,17 +62,18 @@ class LatePostRouting:
     def summary(self) -> DataFrame:
         """Per ``date`` and ``noun``: the published ``on_time_count`` and the ``late_count``."""
         late = dated(noun_counts(parse_posts(self.late_posts.read()), self._tags, self._size))
-        on_time = self.trends.read().withColumns({"on_time_count": F.col("count"), "late_count": F.lit(0)})
-        late = late.withColumns({"on_time_count": F.lit(0), "late_count": F.col("count")})
-        return sum_by(on_time.unionByName(late).drop("count"), "date", "noun")
+        on_time = self.trends.read().withColumnRenamed("count", "on_time_count")
+        both = on_time.unionByName(late.withColumnRenamed("count", "late_count"), True)
+        return sum_by(both.fillna(0), "date", "noun")
 
     def _route(self, deliveries: DataFrame, journal: Journal) -> None:
         start = clock.window_start(F.col("publish_time"), self._size)
-        is_late = (F.col("receive_time") >= self._closing_time(start)) | self._published(start, journal)
+        received_late = F.col("receive_time") >= self._closing_time(start)
+        is_late = received_late | self._published(start, journal)
         self.late_posts.append_missing(post_messages(deliveries.where(is_late)), ["delivery_id"])
 
         fresh = noun_counts(parse_posts(deliveries.where(~is_late)), self._tags, self._size)
-        waiting = journal.keep("open windows", self.open_windows.read())
+        waiting = self.open_windows.snapshot(None, journal)
         counts = materialize(sum_by(waiting.unionByName(fresh), "window_start", "noun"))
         now = deliveries.agg(F.max(F.unix_micros("receive_time"))).first()[0]
         if now is not None:
@@ -85,9 +86,9 @@ class LatePostRouting:
 
     def _published(self, window_start: Column, journal: Journal) -> Column:
         """Whether the window is no newer than the last one published before this batch."""
-        newest_hour = self.trends.read(self.trends.partitions()[-1:])
-        newest = journal.keep("published", newest_hour.agg(F.max("date").cast("string").alias("date")))
-        date = F.lit(newest.first()[0]).cast("timestamp_ntz")
+        newest_hour = self.trends.snapshot(self.trends.partitions()[-1:], journal)
+        newest = newest_hour.agg(F.max("date").cast("string")).first()[0]
+        date = F.lit(newest).cast("timestamp_ntz")
         return F.coalesce(clock.wall_clock(window_start) <= date, F.lit(False))
 
     def _publish(self, counts: DataFrame) -> None:

@@ -65,7 +65,8 @@ def start_burst_alerts(
 
         hours, start = past.partitions(), F.col("window_start")
         feed_start = past.read(hours[:1]).agg(F.min(start)).scalar()
-        recent = past.read([hour for hour in hours if hour >= touched[0] - math.ceil(history / HOUR)])
+        needed_from = touched[0] - math.ceil(history / HOUR)
+        recent = past.read([hour for hour in hours if hour >= needed_from])
         found = bursts(recent, size, history, min_count, factor).where(
             (clock.epoch_hour(start) >= touched[0]) & (start >= clock.shift(feed_start, history))
         )
@@ -75,7 +76,12 @@ def start_burst_alerts(
 
 
 def start_noun_register(
-    spark: SparkSession, subscription: Subscription, tags: Lookup, table: str, *, caught_on: int = 10
+    spark: SparkSession,
+    subscription: Subscription,
+    tags: Lookup,
+    table: str,
+    *,
+    caught_on: int = 10,
 ) -> StreamingQuery:
     """Register each noun's first post, its number of posts, and when it reached ``caught_on``.
 
@@ -103,10 +109,9 @@ def start_noun_register(
         holders = materialize(distinct_nouns(parse_posts(messages).drop("lang"), tags))
         order = [F.col("publish_time"), F.col("delivery_id")]
         earliest = top_k(holders, ["noun"], order, caught_on)
-        changes = earliest.select("noun", F.array(F.struct(*order)).alias("first_posts")).unionByName(
-            holders.groupBy("noun").agg(F.count("*").alias("posts")), allowMissingColumns=True
-        )
-        register.merge(changes, combine, journal)
+        firsts = earliest.select("noun", F.array(F.struct(*order)).alias("first_posts"))
+        counts = holders.groupBy("noun").agg(F.count("*").alias("posts"))
+        register.merge(firsts.unionByName(counts, allowMissingColumns=True), combine, journal)
 
     return subscription.consume(spark, ["delivery_id", "publish_time", "value"], add)
 
@@ -153,7 +158,8 @@ def start_leaderboard(
 
         stored = scores.read()
         now = stored.agg(F.max("as_of")).scalar()
-        current = stored.withColumns({"score": F.col("score") * fading(F.col("as_of"), now), "as_of": now})
+        faded = F.col("score") * fading(F.col("as_of"), now)
+        current = stored.withColumns({"score": faded, "as_of": now})
         board.overwrite(top_k(current, [], [F.round("score", 6).desc(), F.asc("noun")], top))
 
     return subscription.consume(spark, ["publish_time", "value"], update)

@@ -13,6 +13,7 @@ from wordtide.functions.clock import MINUTE
 from wordtide.operators.annotate import uses_and_posts
 from wordtide.operators.windows import Stamp, windowed_word_counts, word_rows
 from wordtide.operators.words import extract_words
+from wordtide.scaling.joins import shuffled
 from wordtide.sources.journal import Journal
 from wordtide.sources.tables import Layout, by_hash, by_hour, ensure_table
 from wordtide.sources.topics import TIME_ATTRIBUTE
@@ -68,8 +69,11 @@ def start_windowed_word_count(
     def add(rows: DataFrame, journal: Journal) -> None:
         target.merge(rows, combine, journal)
 
+    def count_and_add(lines: DataFrame, journal: Journal) -> None:
+        add(count(lines), journal)
+
     if allowed_delay is None:
-        return subscription.consume(spark, columns, lambda lines, journal: add(count(lines), journal))
+        return subscription.consume(spark, columns, count_and_add)
     return subscription.start(count(subscription.read(spark, columns)), add)
 
 
@@ -89,7 +93,7 @@ def start_event_time_word_count(
     target = ensure_table(spark, table, EVENT_TIME_WORDS)
 
     def add(messages: DataFrame, journal: Journal) -> None:
-        attached = clock.from_time_attribute(F.try_element_at("attributes", F.lit(time_attribute)))
+        attached = clock.from_time_attribute(F.col("attributes")[time_attribute])
         lines = messages.select(
             clock.window_start(F.coalesce(attached, "publish_time"), size).alias("window_start"),
             attached.isNull().alias("fell_back"),
@@ -122,8 +126,8 @@ def start_replay_count(
         )
 
     def add(messages: DataFrame, journal: Journal) -> None:
-        attribute = F.try_element_at("attributes", F.lit(TIME_ATTRIBUTE))
-        counts = windowed_word_counts(messages, clock.from_time_attribute(attribute, before_epoch=True), size)
+        time = clock.from_time_attribute(F.col("attributes")[TIME_ATTRIBUTE], before_epoch=True)
+        counts = windowed_word_counts(messages, time, size)
         first_use = F.unix_millis("earliest").alias("first_event_ms")
         target.merge(counts.select("window_start", "word", "count", first_use), combine, journal)
 
@@ -141,11 +145,14 @@ def start_running_word_totals(
     totals = ensure_table(spark, table, WORD_TOTALS)
     seen = ensure_table(spark, f"{table}_seen", SEEN_MESSAGES)
 
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return _pool_totals(stored.unionByName(new))
+
     def add(messages: DataFrame, journal: Journal) -> None:
-        known = seen.read(seen.partitions_of(messages))
+        known = shuffled(seen.read(seen.partitions_of(messages)))
         unseen = messages.dropDuplicates(["message_id"]).join(known, "message_id", "left_anti")
-        unseen = journal.keep("unseen messages", unseen)
-        totals.merge(_word_totals(unseen), lambda old, new: _pool_totals(old.unionByName(new)), journal)
+        unseen = journal.keep("unseen", unseen)
+        totals.merge(_word_totals(unseen), combine, journal)
         seen.append_missing(unseen.drop("value"), ["message_id"])
 
     return subscription.consume(spark, ["message_id", "publish_time", "value"], add)
