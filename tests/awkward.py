@@ -208,7 +208,7 @@ def deliveries() -> list[tuple]:
 
 def text_lines() -> list[tuple]:
     rng = random.Random(2)
-    rows = [(0, "no words.txt", 1, None, "\u00a0"), (1, "old.txt", 1, datetime(1969, 7, 20), "moon")]
+    rows = [(0, "wordless", 1, None, "\u00a0"), (1, "old.txt", 1, datetime(1969, 7, 20), "moon")]
     for line_id in range(2, 200):
         value = rng.choice([_text(rng, 5), _text(rng, 3), _text(rng), "", " \t"])
         written = rng.choice([None, at(59.9999), at(60), at(rng.randrange(5000))])

@@ -5,16 +5,26 @@ from __future__ import annotations
 import importlib
 import math
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from wordtide.scaling.joins import BROADCAST_LIMIT_SETTING
 from wordtide.sources.data_folder import TABLES
 
 MODULES_WITH_SQL = ("words", "annotation", "feed", "lexicons", "trends", "relations", "streams")
 
+# Settings that force the paths of large inputs: nothing is broadcast and no partitions are merged.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def stated_queries() -> Iterator[tuple[Callable, str]]:
     """Each query that has a statement of the same name, in upper case, in the module beside it."""
@@ -72,3 +82,23 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     columns, expected = run_sql(statement, data_dir)
     assert frame.columns == columns
     assert_rows(frame, expected)
+
+
+def check_side_by_side(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+) -> dict[Callable, Future]:
+    """Compare with its statement each ``query`` for which the requesting module has a test to run.
+
+    On a few rows a query mostly waits for planning, so several at once take little longer than one.
+    """
+    selected = {
+        item.callspec.params.get("query")
+        for item in request.session.items
+        if item.module is request.module and hasattr(item, "callspec")
+    }
+
+    def check(query: Callable, statement: str) -> None:
+        assert_matches_sql(query(spark, data_dir), statement, data_dir)
+
+    with ThreadPoolExecutor(8) as pool:
+        return {q: pool.submit(check, q, sql) for q, sql in stated_queries() if q in selected}

@@ -8,13 +8,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
-from wordtide.scaling.joins import BROADCAST_LIMIT_SETTING
+from tests.comparison import AS_IF_LARGE
 from wordtide.scratch import Workspace
 from wordtide.session import build_session
 
-# Tests run thousands of tiny plans, for which the JVM's optimising compiler never pays off.
-QUICK_START_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -23,7 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_START_OPTIONS,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "2",
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -67,11 +64,4 @@ def settings(spark: SparkSession) -> Iterator:
 
 @pytest.fixture
 def as_if_large(settings) -> None:
-    """Take the paths of large inputs: nothing is broadcast and no partitions are merged."""
-    settings(
-        {
-            BROADCAST_LIMIT_SETTING: "0",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    settings(AS_IF_LARGE)

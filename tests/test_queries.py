@@ -2,20 +2,21 @@
 
 import pytest
 
-from tests.comparison import assert_matches_sql, stated_queries
+from tests.comparison import AS_IF_LARGE, check_side_by_side, stated_queries
 
-each_query = pytest.mark.parametrize(
-    ("query", "statement"),
-    [pytest.param(query, statement, id=query.__name__) for query, statement in stated_queries()],
-)
+STATEMENTS = dict(stated_queries())
 
 
-@each_query
-def test_on_the_sample_tables(spark, data_root, query, statement):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+@pytest.fixture(scope="module", params=["sample tables", "awkward rows without broadcasts"])
+def checks(request, spark, data_root, awkward_dir):
+    if request.param == "sample tables":
+        return check_side_by_side(request, spark, str(data_root / "sf0.001"))
+    session = spark.newSession()
+    for key, value in {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "3"}.items():
+        session.conf.set(key, value)
+    return check_side_by_side(request, session, awkward_dir)
 
 
-@each_query
-def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, as_if_large, query, statement):
-    assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(checks, query):
+    checks[query].result()

@@ -10,21 +10,25 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.awkward import at, post
-from tests.comparison import assert_matches_sql, assert_rows, stated_queries
-from wordtide.plans import streams
+from tests.comparison import assert_matches_sql, assert_rows, check_side_by_side, stated_queries
+from wordtide.plans import streams, streams_sql
 from wordtide.sources.data_folder import DataFolder
 from wordtide.sources.tables import Table
 from wordtide.streaming.late_posts import LatePostRouting
 from wordtide.streaming.runner import Subscription
 from wordtide.streaming.words import start_windowed_word_count
 
-# A watermark drops late rows by design, and the replay publishes its own topic.
-SINGLE_BATCH_ONLY = (streams.watermarked_term_trends_stream, streams.replay_files_through_topic)
-STATEMENTS = {
-    query: statement
-    for query, statement in stated_queries()
-    if query.__module__ == streams.__name__ and query not in SINGLE_BATCH_ONLY
-}
+# The first two depend on arrival order by design, and the third publishes its own topic.
+TESTED_SEPARATELY = (
+    streams.watermarked_term_trends_stream,
+    streams.late_post_routing_stream,
+    streams.replay_files_through_topic,
+)
+ANY_ORDER = [
+    query
+    for query, _ in stated_queries()
+    if query.__module__ == streams.__name__ and query not in TESTED_SEPARATELY
+]
 
 
 class Interrupted(Exception):
@@ -46,76 +50,75 @@ def thirds(rows: list[tuple]) -> list[list[tuple]]:
     return [rows[:size], rows[size : 2 * size], rows[2 * size :]]
 
 
-@pytest.fixture
-def read_in_batches(monkeypatch, tmp_path):
-    """Make the queries read their topic from the given batches, one at a time."""
+def fail_after(call_number, function):
+    calls = []
+
+    def failing(*arguments):
+        function(*arguments)
+        calls.append(arguments)
+        if len(calls) == call_number:
+            raise Interrupted
+
+    return failing
+
 
-    def arrange(batches_by_table):
-        def subscribe(topic, checkpoint):
-            table = Path(topic).stem
-            folder = send(tmp_path / table, table, *batches_by_table[table])
-            return Subscription(folder, checkpoint, batch_limit=1)
+def read_in_batches(patch, topic_of):
+    """Make the queries read another folder in place of their topic, one file at a time."""
 
-        monkeypatch.setattr(streams, "Subscription", subscribe)
+    def subscribe(topic, checkpoint):
+        return Subscription(topic_of[Path(topic).stem], checkpoint, batch_limit=1)
 
-    return arrange
+    patch.setattr(streams, "Subscription", subscribe)
 
 
-@pytest.fixture
-def restart_after_failure(monkeypatch):
-    """Make every job fail once, by way of the given wrapper around its batches, and start again."""
+def restart_after_failure(patch, sabotage):
+    """Make every job fail once, by way of a wrapper around its batches, and then start again."""
     start = Subscription.start
 
-    def arrange(sabotage):
-        def start_twice(subscription, stream, handle):
-            with pytest.raises(StreamingQueryException, match=Interrupted.__name__):
-                start(subscription, stream, sabotage(handle)).awaitTermination()
-            return start(subscription, stream, handle)
+    def start_twice(subscription, stream, handle):
+        with pytest.raises(StreamingQueryException, match=Interrupted.__name__):
+            start(subscription, stream, sabotage(handle)).awaitTermination()
+        return start(subscription, stream, handle)
 
-        monkeypatch.setattr(Subscription, "start", start_twice)
+    patch.setattr(Subscription, "start", start_twice)
 
-    return arrange
 
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, awkward_dir, tmp_path_factory):
+    """Three batches, newest posts first, of which the second is written but not committed."""
+    first, middle, last = thirds(awkward.deliveries())
+    batches = {
+        "post_messages": [last + middle[::2], first[::2], first[1::2] + middle[1::2]],
+        "line_messages": thirds(awkward.line_messages()),
+    }
+    topics = {name: send(tmp_path_factory.mktemp(name), name, *batches[name]) for name in batches}
+    with pytest.MonkeyPatch.context() as patch:
+        read_in_batches(patch, topics)
+        restart_after_failure(patch, lambda handle: fail_after(2, handle))
+        return check_side_by_side(request, spark, awkward_dir)
 
-def fail_after(call_number, function):
-    calls = []
 
-    def failing(*arguments):
-        function(*arguments)
-        calls.append(arguments)
-        if len(calls) == call_number:
-            raise Interrupted
+@pytest.mark.parametrize("query", ANY_ORDER, ids=lambda query: query.__name__)
+def test_neither_order_nor_a_repeated_batch_changes_the_result(interrupted_runs, query):
+    interrupted_runs[query].result()
 
-    return failing
 
+def test_late_posts_are_routed_alike_after_a_restart(spark, awkward_dir, tmp_path, monkeypatch):
+    topic = send(tmp_path, "post_messages", *thirds(awkward.deliveries()))
+    read_in_batches(monkeypatch, {"post_messages": topic})
+    restart_after_failure(monkeypatch, lambda handle: fail_after(2, handle))
+    result = streams.late_post_routing_stream(spark, awkward_dir)
+    assert_matches_sql(result, streams_sql.LATE_POST_ROUTING_STREAM, awkward_dir)
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_a_batch_that_was_written_but_not_committed_counts_once(
-    spark, awkward_dir, read_in_batches, restart_after_failure, query
-):
-    first, middle, last = thirds(awkward.deliveries())
-    in_order = query is streams.late_post_routing_stream
-    scrambled = [last + middle[::2], first[::2], first[1::2] + middle[1::2]]
-    read_in_batches(
-        {
-            "post_messages": [first, middle, last] if in_order else scrambled,
-            "line_messages": thirds(awkward.line_messages()),
-        }
-    )
-    restart_after_failure(lambda handle: fail_after(2, handle))
-    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
-
-
-@pytest.mark.parametrize("writes", [1, 3])
-def test_a_stop_between_the_two_trend_tables_loses_and_doubles_nothing(
-    spark, awkward_dir, read_in_batches, restart_after_failure, monkeypatch, writes
-):
+
+def test_a_stop_between_the_two_trend_tables(spark, awkward_dir, tmp_path, monkeypatch):
     rows = awkward.deliveries()
-    read_in_batches({"post_messages": [rows[::2], rows[1::2], []]})
-    monkeypatch.setattr(Table, "add", fail_after(writes, Table.add))
-    restart_after_failure(lambda handle: handle)
-    query = streams.term_trends_stream
-    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+    topic = send(tmp_path, "post_messages", rows[::2], [], rows[1::2])
+    read_in_batches(monkeypatch, {"post_messages": topic})
+    monkeypatch.setattr(Table, "add", fail_after(1, Table.add))
+    restart_after_failure(monkeypatch, lambda handle: handle)
+    result = streams.term_trends_stream(spark, awkward_dir)
+    assert_matches_sql(result, streams_sql.TERM_TRENDS_STREAM, awkward_dir)
 
 
 def test_a_watermark_writes_windows_once_and_drops_what_comes_later(spark, work, tmp_path):

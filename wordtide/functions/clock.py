@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -45,7 +46,9 @@ def _clock_epoch() -> Column:
 
 
 def _clock_micros(reading: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", _clock_epoch(), reading)
+    # timestamp_diff and date_trunc would go through the session's zone and its skipped hours.
+    seconds = (reading - _clock_epoch()).cast("decimal(19,6)")
+    return (seconds * micros(SECOND)).cast("bigint")
 
 
 def _clock_reading(microseconds: Column) -> Column:

@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions import clock
-from wordtide.functions.clock import HOUR, MINUTE, TREND_WINDOW
+from wordtide.functions.clock import HOUR, MINUTE, SECOND, TREND_WINDOW
 from wordtide.operators.posts import is_post, parse_messages
 from wordtide.scaling.joins import Lookup
 from wordtide.scaling.ordering import running_min, with_previous, with_running
 from wordtide.scratch import materialize
 
-SECOND = timedelta(seconds=1)
 CANDIDATE_DELAY_SECONDS = (0, 5, 30, 120, 600, 1800)
 LAG_PERCENTILES = (50, 95, 99)
 UNKNOWN_COLLECTOR = "unknown"

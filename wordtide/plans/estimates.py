@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.jobs.summaries import store_token_sketches, store_vocabulary_sketches
 from wordtide.operators import feed, sketches
-from wordtide.plans.words import document_lines
 from wordtide.scratch import Workspace
 from wordtide.sources.data_folder import DataFolder
 
@@ -26,7 +25,7 @@ def approx_noun_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least a thousandth of the documents."""
-    return sketches.frequent_words(document_lines(spark, data_dir))
+    return sketches.frequent_words(DataFolder(spark, data_dir).document_lines())
 
 
 def approx_term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,6 @@ from wordtide.scratch import Workspace
 from wordtide.sources.data_folder import DataFolder
 
 
-def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document as one line; line breaks inside it separate words like any other non-letter."""
-    return DataFolder(spark, data_dir).texts("documents").select(F.col("text").alias("value"))
-
-
 def with_minute(rows: DataFrame) -> DataFrame:
     """Add to stored word counts the ``window_start`` of the minute that they belong to."""
     start = clock.window_start(F.col("window_timestamp"), clock.MINUTE)
@@ -29,7 +24,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the documents."""
-    return words.count_words(document_lines(spark, data_dir))
+    return words.count_words(DataFolder(spark, data_dir).document_lines())
 
 
 def windowed_word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordtide import schemas
 from wordtide.operators.lexicons import Gazetteer, gazetteer_lookup, tag_lookup, weight_lookup
@@ -43,6 +44,10 @@ class DataFolder:
         rows = self.table(name)
         return use_all_cores(rows, rows.columns[0])
 
+    def document_lines(self) -> DataFrame:
+        """Each document as one line, in which line breaks separate words like any non-letter."""
+        return self.texts("documents").select(F.col("text").alias("value"))
+
     def posts(self) -> DataFrame:
         return parse_posts(self.texts("post_messages"))
 
