@@ -82,6 +82,12 @@ def test_running_sums_for_every_length_around_powers_of_two(evaluate):
     assert evaluate(arrays.running_sums, lists, "array<int>") == expected
 
 
+def test_bisection_finds_every_place(evaluate):
+    lists = [[0] * low + [1] * high for low in range(10) for high in range(10)]
+    counts = evaluate(lambda x: arrays.count_leading(x, lambda v: v < 1), lists, "array<int>")
+    assert counts == [values.count(0) for values in lists]
+
+
 def test_tally_counts_each_value(evaluate):
     lists = [[], ["a"], list("mississippi")]
     expected = [[{"value": v, "count": n} for v, n in sorted(Counter(x).items())] for x in lists]

@@ -13,7 +13,7 @@ from wordtide.operators import quality, words
 from wordtide.operators.corpus import index_entries, index_segments
 from wordtide.operators.lexicons import tag_lookup
 from wordtide.operators.quality import CheckFailed
-from wordtide.operators.trends import retag_corrections, term_trends
+from wordtide.operators.trends import term_trends
 from wordtide.plans import feed_sql, lexicons_sql, trends_sql, words_sql
 from wordtide.scratch import literal_rows, materialize
 from wordtide.sources.data_folder import DataFolder
@@ -141,9 +141,8 @@ def test_corrected_tables_equal_a_recount_however_often_corrected(data, work, ta
     base, edits = data.table("tag_lexicon"), data.table("lexicon_edits")
     new_tags = tag_lookup(lexicons.merge_edits(edits, work.table("lexicon"), base=base))
     tables.replace(term_trends(data.posts(), data.tags()))
-    corrections = materialize(retag_corrections(data.posts(), data.tags(), new_tags))
     for _ in range(2):
-        trends.apply_corrections(corrections, tables)
+        trends.retag_trends(data.table("post_messages"), base, edits, tables)
     assert_rows(tables.read(), rows_of(term_trends(data.posts(), new_tags)))
 
 

@@ -143,26 +143,35 @@ def test_forecasts_beat_repeating_the_last_count(spark):
     assert forecast.forecast_counts(counts.limit(1), MINUTE).rows.count() == 1
 
 
-def themed_texts(count):
+THEMES = {
+    "drinking": "tea milk juice cocoa cider water beer wine".split(),
+    "parking": "car bus van truck tram taxi bike jeep".split(),
+    "feeding": "cat dog cow hen pig goat duck horse".split(),
+    "playing": "harp drum horn flute oboe tuba cello piano".split(),
+}
+
+
+def themed_texts(per_theme):
     rng = random.Random(0)
-    themes = [("drinking", "tea milk juice cocoa cider"), ("parking", "car bus van truck tram")]
-    picks = (themes[number * 2 // count] for number in range(count))
-    return [" ".join([verb, *rng.sample(nouns.split(), 3)]) for verb, nouns in picks]
+    verbs = (verb for verb in THEMES for _ in range(per_theme))
+    return [" ".join([verb, *rng.sample(THEMES[verb], 3)]) for verb in verbs]
 
 
 def test_planted_topics_are_found_and_followed_over_time(spark, awkward):
-    found = topics.discover_topics(posts(spark, themed_texts(1200)), awkward.tags(), topics=2)
-    rows = found.orderBy("window_start").collect()
-    assert [(row.posts, row.share) for row in rows] == [(600, 1.0)] * 2
-    assert "tea" in rows[0].leading_nouns.split() and "bus" in rows[1].leading_nouns.split()
+    found = topics.discover_topics(posts(spark, themed_texts(600)), awkward.tags(), topics=12)
+    leading = found.orderBy("window_start", F.desc("share")).collect()
+    for window, nouns in zip(sorted({row.window_start for row in leading}), THEMES.values()):
+        rows = [row for row in leading if row.window_start == window]
+        assert sum(row.posts for row in rows) == 600
+        assert set(rows[0].leading_nouns.split()) <= set(nouns)
     assert topics.discover_topics(posts(spark, ["the"]), awkward.tags()).dtypes == found.dtypes
 
 
 def test_related_terms_equal_a_brute_force_search(spark, awkward, as_if_large):
-    themed = posts(spark, themed_texts(200))
-    related = similarity.related_terms(themed, awkward.tags(), nearest=4).collect()
+    themed = posts(spark, themed_texts(100))
+    related = similarity.related_terms(themed, awkward.tags(), nearest=7).collect()
     like_tea = {row.related_term for row in related if row.term == "tea"}
-    assert like_tea == {"milk", "juice", "cocoa", "cider"}
+    assert like_tea == set(THEMES["drinking"]) - {"tea"}
 
     stored = similarity.term_vectors(themed, awkward.tags(), min_count=3, dimensions=2048)
     vectors = {row.term: Counter(dict(row.vector)) for row in stored.collect()}

@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
@@ -128,14 +129,18 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_publishing_skips_only_empty_lines_and_keeps_earlier_messages(spark, work):
+@pytest.mark.parametrize("scheme", ["", "json:"])
+def test_publishing_skips_only_empty_lines_and_keeps_earlier_messages(spark, work, scheme):
+    topic = scheme + work.path("lines")
     rows = [("a", datetime(2024, 1, 1, 0, 0, 0, 999)), ("", EARLY), (" ", None)]
     lines = literal_rows(spark, rows, "value string, at timestamp")
-    topics.publish_messages(topics.as_messages(lines, "t", F.col("at")), work.path("topic"))
-    topics.publish_messages(topics.as_messages(lines), work.path("topic"))
-    stored = topics.stored_messages(spark, work.path("topic")).dropna(subset="publish_time")
+    topics.publish_messages(topics.as_messages(lines, "t", F.col("at")), topic)
+    topics.publish_messages(topics.as_messages(lines), topic)
+    stored = topics.stored_messages(spark, topic).dropna(subset="publish_time")
     expected = [("a", [("t", "1704067200000")]), (" ", []), ("a", []), (" ", [])]
     assert_rows(stored.select("value", "attributes"), expected)
+    with pytest.raises(PySparkException, match="needs a message_id"):
+        topics.stored_messages(spark, topic, schemas.BROKER_MESSAGE).collect()
 
 
 def test_messages_survive_the_trip_through_kafka_records(spark):

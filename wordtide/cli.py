@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wordtide import schemas
 from wordtide.functions.clock import TREND_WINDOW, TREND_ZONE
 from wordtide.jobs import lexicons, messages, training, trends, word_counts
+from wordtide.learning.classifier import Classifier
 from wordtide.operators.lexicons import gazetteer_lookup, tag_lookup, weight_lookup
 from wordtide.operators.quality import CheckFailed
 from wordtide.operators.words import DEFAULT_FILTER
@@ -25,6 +26,8 @@ from wordtide.session import build_session
 from wordtide.sources.topics import stored_messages
 from wordtide.sources.trend_tables import TrendTables
 from wordtide.streaming import archive, episodes, moods, nouns, words
+from wordtide.streaming.late_posts import LatePostRouting
+from wordtide.streaming.learned_trends import start_learned_term_trends
 from wordtide.streaming.runner import Subscription
 from wordtide.streaming.trends import start_sliding_noun_trends, start_term_trends
 
@@ -197,6 +200,41 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     start(spark, _subscription(args, args.topic), *lookups, args.table).awaitTermination()
 
 
+@_job(
+    *_required("--topic", "--tag-lexicon", "--table", "--late-table"),
+    _option("--last-run", action="store_true", help="the feed has ended; close all windows"),
+    *_PACE,
+)
+def route_late_posts(spark: SparkSession, args: Arguments) -> None:
+    """Publish noun counts once per window, and set late posts aside."""
+    tags = tag_lookup(_table(spark, args.tag_lexicon))
+    routing = LatePostRouting(spark, tags, args.table, args.late_table)
+    routing.start(_subscription(args, args.topic)).awaitTermination()
+    if args.last_run:
+        routing.close_open_windows()
+
+
+@_job(*_required("--topic", "--word-breaks", "--tagger", "--noun-table", "--adj-table"), *_PACE)
+def learned_term_trends(spark: SparkSession, args: Arguments) -> None:
+    """Run the trend job with two models that 'train' has saved, in place of a lexicon."""
+    models = (Classifier.load(spark, folder) for folder in (args.word_breaks, args.tagger))
+    start_learned_term_trends(
+        spark, _subscription(args, args.topic), *models, args.noun_table, args.adj_table
+    ).awaitTermination()
+
+
+@_job(*_required("--topic", "--tag-lexicon", "--edits", "--noun-table", "--adj-table"))
+def retag(spark: SparkSession, args: Arguments) -> None:
+    """Correct the trend tables for edits to the lexicon with which they were counted."""
+    corrections = trends.retag_trends(
+        stored_messages(spark, args.topic),
+        _table(spark, args.tag_lexicon),
+        _table(spark, args.edits),
+        TrendTables(spark, args.noun_table, args.adj_table),
+    )
+    print(f"corrections={corrections.count()}")
+
+
 @_job(*_TRENDS)
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the trend tables for the days that a stored topic covers."""

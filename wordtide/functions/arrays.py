@@ -13,6 +13,19 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def once(value: Column) -> Column:
+    """A generator of one row, for a costly column that later steps use several times.
+
+    The optimizer copies an expression into every filter that names it, but not past a generator.
+    """
+    return F.explode(F.array(value))
+
+
+def _top_level(values: Column) -> Column:
+    """The exponent of the highest power of two in the array's size; 0 for an empty array."""
+    return F.length(F.bin(F.size(values))) - 1
+
+
 def running_sums(numbers: Column) -> Column:
     """For each element, the sum of all elements before it.
 
@@ -27,30 +40,48 @@ def running_sums(numbers: Column) -> Column:
         return F.zip_with(sums, shifted(sums, F.pow(2, level).cast("int")), lambda a, b: a + b)
 
     def scan(values: Column) -> Column:
-        levels = F.floor(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")
-        return F.aggregate(F.sequence(F.lit(0), levels), shifted(values, F.lit(1)), add_shifted)
+        levels = F.sequence(F.lit(0), _top_level(values))
+        return F.aggregate(levels, shifted(values, F.lit(1)), add_shifted)
 
     return bind(numbers, scan)
 
 
-def tally(values: Column) -> Column:
-    """The distinct elements in ascending order, as structs of ``value`` and ``count``."""
+def count_leading(values: Column, holds: Callable[[Column], Column]) -> Column:
+    """By bisection, how many elements pass a test that is true up to some place and then false."""
 
-    def runs(ordered: Column) -> Column:
-        places = F.transform(ordered, lambda _, place: place)
-        starts = F.filter(places, lambda i: (i == 0) | (F.get(ordered, i) != F.get(ordered, i - 1)))
+    def advance(count: Column, level: Column) -> Column:
+        further = count + F.pow(2, level).cast("int")
+        passes = (further <= F.size(values)) & holds(F.get(values, further - 1))
+        return F.when(passes, further).otherwise(count)
 
-        def measure(starts: Column) -> Column:
+    return F.aggregate(F.sequence(_top_level(values), F.lit(0)), F.lit(0), advance)
+
+
+def split_into_runs(values: Column, breaks_between: Callable[[Column, Column], Column]) -> Column:
+    """Cut an array into non-empty arrays, wherever ``breaks_between`` holds for two neighbours."""
+
+    def split(values: Column) -> Column:
+        def opens_run(place: Column) -> Column:
+            return (place == 0) | breaks_between(F.get(values, place - 1), F.get(values, place))
+
+        def cut_at(starts: Column) -> Column:
             def run(start: Column, index: Column) -> Column:
-                end = F.coalesce(F.get(starts, index + 1), F.size(ordered))
-                count = (end - start).cast("bigint")
-                return F.struct(F.get(ordered, start).alias("value"), count.alias("count"))
+                end = F.coalesce(F.get(starts, index + 1), F.size(values))
+                return F.slice(values, start + 1, end - start)
 
             return F.transform(starts, run)
 
-        return bind(starts, measure)
+        return bind(F.filter(F.transform(values, lambda _, place: place), opens_run), cut_at)
 
-    return bind(F.sort_array(values), runs)
+    return bind(values, split)
+
+
+def tally(values: Column) -> Column:
+    """The distinct elements in ascending order, as structs of ``value`` and ``count``."""
+    return F.transform(
+        split_into_runs(F.sort_array(values), lambda a, b: a != b),
+        lambda run: F.struct(run[0].alias("value"), F.size(run).cast("bigint").alias("count")),
+    )
 
 
 def collect_in_order(value: Column, position: Column, where: Column | None = None) -> Column:

@@ -77,7 +77,8 @@ def token_offsets(text: Column) -> Column:
 
 def hashtags(text: Column) -> Column:
     """The hashtags in lower case, without "#". A "#" inside a name, as in "x#y", starts none."""
-    return F.transform(F.regexp_extract_all(text, F.lit(HASHTAG_PATTERN), 1), F.lower)
+    worth_searching = F.when(text.contains("#"), text).otherwise("")
+    return F.transform(F.regexp_extract_all(worth_searching, F.lit(HASHTAG_PATTERN), 1), F.lower)
 
 
 def emoticons(text: Column) -> Column:

@@ -11,8 +11,9 @@ from wordtide.functions import clock
 from wordtide.functions.clock import DAY, HOUR, TREND_WINDOW, TREND_ZONE
 from wordtide.operators.annotate import tokenize
 from wordtide.operators.charts import daily_rollup, hourly_rollup
+from wordtide.operators.lexicons import apply_edits, tag_lookup, unedited
 from wordtide.operators.posts import created_at, parse_posts
-from wordtide.operators.trends import keep_terms, trend_rows
+from wordtide.operators.trends import keep_terms, retag_corrections, trend_rows
 from wordtide.operators.windows import dated, in_windows
 from wordtide.operators.words import count_values
 from wordtide.scaling.groups import first_by
@@ -57,6 +58,21 @@ def backfill_trends(
     tables.replace(keep_terms(counts, tags), hours)
 
 
+def retag_trends(
+    deliveries: DataFrame, tag_lexicon: DataFrame, edits: DataFrame, tables: TrendTables
+) -> DataFrame:
+    """Correct tables that were counted from the deliveries before the lexicon was edited.
+
+    Returns the corrections. The deliveries must be complete for every window that they touch.
+    """
+    edited = materialize(apply_edits(unedited(tag_lexicon), edits))
+    corrections = materialize(
+        retag_corrections(parse_posts(deliveries), tag_lookup(tag_lexicon), tag_lookup(edited))
+    )
+    apply_corrections(corrections, tables)
+    return corrections
+
+
 def apply_corrections(corrections: DataFrame, tables: TrendTables) -> None:
     """Set the stored counts to the ``new_count`` of ``retag_corrections``; 0 deletes the row.
 

@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.functions.arrays import once
 from wordtide.scratch import literal_rows, materialize
 
 # Together these bound a model's size, whatever the amount of training data.
@@ -106,9 +107,8 @@ class Classifier:
         if self.model is None:
             scored = rows.withColumn("probabilities", F.array_repeat(F.lit(1.0), len(self.labels)))
         else:
-            scored = self.model.transform(rows).withColumn(
-                "probabilities", F.explode(F.array(vector_to_array(F.col("_probabilities"))))
-            )
+            probabilities = once(vector_to_array(F.col("_probabilities")))
+            scored = self.model.transform(rows).withColumn("probabilities", probabilities)
         best = F.array_position("probabilities", F.array_max("probabilities")).cast("int") - 1
         predicted = F.get(F.lit(self.labels).cast("array<string>"), best)
         kept = [name for name in rows.columns if name != "clues"]

@@ -1,4 +1,9 @@
-"""Finding topics among the posts' nouns, without labels."""
+"""Finding topics among the posts' nouns, without labels.
+
+A post has too few nouns to learn topics from. Each noun therefore gets a document of its own, made
+of the nouns that it shares posts with, and latent Dirichlet allocation runs on those (Zuo, Zhao
+and Xu, 2016). The training set is then bounded by the vocabulary, however many posts there are.
+"""
 
 from __future__ import annotations
 
@@ -10,53 +15,75 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtide.functions.arrays import once
 from wordtide.functions.clock import MINUTE
 from wordtide.operators.annotate import distinct_nouns
 from wordtide.operators.windows import in_windows
+from wordtide.scaling.baskets import both_ways, frequent_pairs, members, merge_equal
 from wordtide.scaling.joins import Lookup
 from wordtide.scratch import literal_rows, materialize
 
+# Nouns are company for each other as far as they meet more than this many times as often as chance.
+MIN_LIFT = 2
+
 TOPIC_SHARES = "window_start timestamp, topic int, leading_nouns string, posts bigint, share double"
 
 
+def _company(bags: DataFrame, vocabulary: int, min_shared: int) -> DataFrame:
+    """For each of the commonest nouns, the ``items`` that go with it, repeated by how strongly.
+
+    Posts with the same nouns count once, so that a flood of copies doesn't buy a topic.
+    """
+    baskets = merge_equal(bags).withColumn("weight", F.lit(1))
+    common = members(baskets).groupBy("item").count().orderBy(F.desc("count"), "item")
+    common = Lookup.measured(materialize(common.limit(vocabulary)), "item")
+    pairs = frequent_pairs(baskets, min_shared)
+    for side in "ab":
+        pairs = common.attach(pairs, F.col(side), "inner").withColumnRenamed("count", f"n_{side}")
+    by_chance = F.col("n_a") / baskets.agg(F.count("*")).scalar() * F.col("n_b")
+    excess = F.col("weight") - MIN_LIFT * by_chance
+    repeated = F.array_repeat("partner", F.ceil(F.log2(1 + F.col("excess"))).cast("int"))
+    return (
+        both_ways(pairs.withColumn("excess", excess).where("excess > 0"), "noun", "partner")
+        .groupBy("noun")
+        .agg(F.flatten(F.collect_list(repeated)).alias("items"))
+    )
+
+
 def discover_topics(
     posts: DataFrame,
     tags: Lookup,
     *,
-    topics: int = 12,
+    topics: int = 30,
     size: timedelta = 10 * MINUTE,
     name_length: int = 5,
     vocabulary: int = 20_000,
-    iterations: int = 20,
+    min_shared: int = 3,
+    iterations: int = 10,
     seed: int = 0,
 ) -> DataFrame:
     """Per window and ``topic``: its ``leading_nouns``, and its ``posts`` and their ``share``.
 
-    Topics come from online latent Dirichlet allocation (Hoffman, Blei and Bach, 2010) over the
-    ``vocabulary`` commonest nouns in lower case. Posts with the same nouns are learned from once,
-    so that a flood of copies doesn't buy a topic. Every post with a noun of the vocabulary then
-    counts for its likeliest topic.
+    Topics are made of the ``vocabulary`` commonest nouns, in lower case. Every post that holds a
+    noun of any topic counts for its likeliest one.
     """
     nouns = distinct_nouns(in_windows(posts, size, "delivery_id", "text"), tags)
     bags = materialize(
         nouns.groupBy("delivery_id", "window_start")
-        .agg(F.sort_array(F.collect_set(F.lower("noun"))).alias("nouns"))
-        .groupBy("nouns", "window_start")
+        .agg(F.sort_array(F.collect_set(F.lower("noun"))).alias("items"))
+        .groupBy("items", "window_start")
         .agg(F.count("*").alias("posts"))
     )
-    # Sorted partitions make the sampling of mini-batches repeatable.
-    distinct = materialize(bags.select("nouns").distinct().sortWithinPartitions("nouns"))
-    vectorizer = CountVectorizer(
-        inputCol="nouns", outputCol="features", vocabSize=vocabulary, minDF=2
-    ).fit(distinct)
-    known = vectorizer.vocabulary
-    if not known:
+    # A fixed order of the documents makes the fit repeatable.
+    company = materialize(_company(bags, vocabulary, min_shared).sortWithinPartitions("noun"))
+    if company.isEmpty():
         return literal_rows(posts.sparkSession, [], TOPIC_SHARES)
 
+    vectorizer = CountVectorizer(inputCol="items", outputCol="features").fit(company)
     model = LDA(
-        k=topics, maxIter=iterations, seed=seed, subsamplingRate=0.25, learningOffset=1.0
-    ).fit(vectorizer.transform(distinct))
-    described = sorted(model.describeTopics(name_length).collect())
+        k=topics, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0
+    ).fit(vectorizer.transform(company))
+    known, described = vectorizer.vocabulary, sorted(model.describeTopics(name_length).collect())
     names = [" ".join(known[index] for index in row.termIndices) for row in described]
 
     mixture = F.col("mixture")
@@ -65,7 +92,7 @@ def discover_topics(
     all_posts = F.sum("posts").over(Window.partitionBy("window_start"))
     return (
         model.transform(vectorizer.transform(bags))
-        .withColumn("mixture", F.explode(F.array(vector_to_array(F.col("topicDistribution")))))
+        .withColumn("mixture", once(vector_to_array(F.col("topicDistribution"))))
         .where(F.array_max(mixture) > 0)
         .groupBy("window_start", topic.alias("topic"))
         .agg(F.sum("posts").alias("posts"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.arrays import bind, collect_in_order, running_sums
+from wordtide.functions.arrays import collect_in_order, running_sums, split_into_runs
 from wordtide.functions.text import UNSPACED_CHARACTERS, characters
 from wordtide.learning.classifier import Classifier, Retrieval, clues
 from wordtide.learning.context import in_context, neighbour
@@ -71,24 +71,13 @@ def train_word_breaker(sentences: DataFrame) -> Classifier:
 
 
 def _split(documents: DataFrame, breaker: Classifier, may_break: Column) -> DataFrame:
-    keys = document_keys(documents)
-    opens = (F.col("pos") == 0) | (F.col("may_break") & (F.col("predicted") == BREAK))
-
-    def cut(starts: Column) -> Column:
-        def word(start: Column, index: Column) -> Column:
-            end = F.coalesce(F.get(starts, index + 1), F.size("letters"))
-            return F.array_join(F.slice("letters", start + 1, end - start), "")
-
-        return F.transform(starts, word)
-
+    opens_word = F.col("may_break") & F.col("predicted").eqNullSafe(BREAK)
+    letters = collect_in_order(F.struct("element.letter", opens_word.alias("opens")), F.col("pos"))
+    runs = split_into_runs(letters, lambda _, letter: letter["opens"])
     return (
         breaker.predict(_gaps(documents, may_break=may_break))
-        .groupBy(*keys)
-        .agg(
-            collect_in_order(F.col("element.letter"), F.col("pos")).alias("letters"),
-            F.sort_array(F.collect_list(F.when(opens, F.col("pos")))).alias("starts"),
-        )
-        .select(*keys, bind(F.col("starts"), cut).alias("words"))
+        .groupBy(*document_keys(documents))
+        .agg(F.transform(runs, lambda run: F.array_join(run["letter"], "")).alias("words"))
     )
 
 

@@ -9,12 +9,12 @@ leave the task that made them, so the shuffle carries one row per document.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wordtide.functions import sentiment as measures
 from wordtide.functions import text
-from wordtide.functions.arrays import collect_in_order
+from wordtide.functions.arrays import collect_in_order, once
 from wordtide.functions.tags import ADJ, NOUN, guess_tag, is_noun
 from wordtide.scaling.joins import Lookup
 
@@ -56,7 +56,7 @@ def tag_tokens(tokens: DataFrame, tags: Lookup) -> DataFrame:
     folded = F.col("_folded")
     guess = F.when(folded.isNotNull(), guess_tag(folded))
     listed = tags.attach(tokens.withColumn("_folded", F.lower("token")), folded)
-    return listed.select(*tokens.columns, F.coalesce("tag", guess).alias("tag"))
+    return listed.select(*tokens.columns, once(F.coalesce("tag", guess)).alias("tag"))
 
 
 def weigh_tokens(tokens: DataFrame, weights: Lookup) -> DataFrame:
@@ -76,6 +76,16 @@ def distinct_nouns(documents: DataFrame, tags: Lookup) -> DataFrame:
     return noun_tokens(documents.withColumn("token", token).drop("text"), tags)
 
 
+def per_document(documents: DataFrame, tokens: DataFrame, relevant: Column) -> GroupedData:
+    """Group the documents' tokens back by document, leaving out those that aren't ``relevant``.
+
+    Spark sorts the rows that go into a list or set, so thinning them out first saves most of the
+    work. Each document's first row stays, which keeps the document in the result.
+    """
+    is_first = F.coalesce("pos", F.lit(0)) == 0
+    return tokens.where(is_first | relevant).groupBy(*document_keys(documents))
+
+
 def _term_lists() -> list[Column]:
     return [
         collect_in_order(F.col("token"), F.col("pos"), F.col("tag") == tag).alias(name)
@@ -86,7 +96,7 @@ def _term_lists() -> list[Column]:
 def collect_terms(documents: DataFrame, tags: Lookup) -> DataFrame:
     """Each document's ``nouns`` and ``adjs`` in reading order, repeats and noise included."""
     tagged = tag_tokens(tokenize(documents, keep_empty=True), tags)
-    return tagged.groupBy(*document_keys(documents)).agg(*_term_lists())
+    return per_document(documents, tagged, F.col("tag").isin(NOUN, ADJ)).agg(*_term_lists())
 
 
 def terms_by_tag(documents: DataFrame, tags: Lookup) -> DataFrame:
@@ -133,13 +143,12 @@ def analyze(documents: DataFrame, tags: Lookup, weights: Lookup) -> DataFrame:
     ``emoticons`` is a reserved field of the record and always empty; ``trends.emoticon_trends``
     is what counts them.
     """
-    keys = document_keys(documents)
     tokens = weigh_tokens(tag_tokens(tokenize(documents, keep_empty=True), tags), weights)
     return (
-        tokens.groupBy(*keys)
+        per_document(documents, tokens, F.col("tag").isin(NOUN, ADJ) | F.col("weight").isNotNull())
         .agg(*_term_lists(), *measures.weight_sums(F.col("weight")))
         .select(
-            *keys,
+            *document_keys(documents),
             "nouns",
             "adjs",
             F.array().cast("array<string>").alias("emoticons"),
@@ -148,22 +157,21 @@ def analyze(documents: DataFrame, tags: Lookup, weights: Lookup) -> DataFrame:
     )
 
 
-def uses_and_posts(documents: DataFrame, items: Column, once_per_post: Column) -> DataFrame:
-    """Rows of ``item``, ``uses`` and ``posts`` whose sums count occurrences and documents.
+def uses_and_posts(rows: DataFrame, distinct_items: Column | None = None) -> DataFrame:
+    """Turn each post's array of ``items`` into rows of ``item``, ``uses`` and ``posts``.
 
-    ``items`` is an array made from the text, and ``once_per_post`` its distinct values, in terms
-    of the column ``items``. Settling distinctness inside the row lets both be plain sums; counting
-    distinct ids instead would shuffle a row per document and item.
+    Summing them counts an item's occurrences and the posts that hold it. Distinctness is settled
+    inside the row, by default with ``array_distinct``; counting distinct ids instead would shuffle
+    a row per post and item.
     """
-    keys = document_keys(documents)
+    keys = [name for name in rows.columns if name != "items"]
+    if distinct_items is None:
+        distinct_items = F.array_distinct("items")
 
     def tallied(values: Column, uses: int, posts: int) -> Column:
         counts = F.lit(uses).alias("uses"), F.lit(posts).alias("posts")
         return F.struct(values.alias("values"), *counts)
 
-    both = F.array(tallied(F.col("items"), 1, 0), tallied(once_per_post, 0, 1))
-    return (
-        documents.select(*keys, items.alias("items"))
-        .select(*keys, F.inline(both))
-        .select(*keys, F.explode("values").alias("item"), "uses", "posts")
-    )
+    both = F.array(tallied(F.col("items"), 1, 0), tallied(distinct_items, 0, 1))
+    lists = rows.select(*keys, F.inline(both))
+    return lists.select(*keys, F.explode("values").alias("item"), "uses", "posts")

@@ -100,7 +100,7 @@ def concordance(lines: DataFrame, pattern: str = DEFAULT_FILTER, width: int = 5)
     """Every occurrence of the matching words, with ``width`` words of context on either side.
 
     Context crosses line ends but not files. Lines with words are numbered in reading order, so
-    the context of a hit lies within ``width`` numbers of its line and is fetched by equality.
+    a hit that lacks n words finds them within n numbers of its line and fetches them by equality.
     """
     with_words = lines.where(text.has_word(F.col("value")))
     numbered = with_row_number(
@@ -119,9 +119,12 @@ def concordance(lines: DataFrame, pattern: str = DEFAULT_FILTER, width: int = 5)
     )
 
     number, hit = F.col("number"), F.col("hit")
-    wanted = hits.select("file_path", number.alias("hit")).distinct()
+    wanted = hits.groupBy("file_path", number.alias("hit")).agg(
+        F.min(number - width + F.size("left")).alias("first"),
+        F.max(number + width - F.size("right")).alias("last"),
+    )
     surroundings = (
-        wanted.withColumn("number", F.explode(F.sequence(hit - width, hit + width)))
+        wanted.withColumn("number", F.explode(F.sequence("first", "last")))
         .join(shuffled(numbered), ["file_path", "number"])
         .withColumn("words", words)
         .groupBy(hit.alias("number"))

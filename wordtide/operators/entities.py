@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions import sentiment as measures
-from wordtide.functions.arrays import bind, collect_in_order, tally
+from wordtide.functions.arrays import bind, collect_in_order, count_leading, tally
 from wordtide.functions.tags import ADJ
 from wordtide.operators.annotate import document_keys, tag_tokens, tokenize, weigh_tokens
 from wordtide.operators.lexicons import Gazetteer
@@ -67,12 +67,11 @@ def entities(
     Salience is the entity's share of the document's mentions. With ``weights``, each row also
     carries the weight sums of its document, found in the same pass.
     """
-    rows = match_phrases(documents, gazetteer)
-    if weights is None:
-        rows, sums = rows.where(F.col("name").isNotNull()), []
-    else:
+    rows, relevant, sums = match_phrases(documents, gazetteer), F.col("name").isNotNull(), []
+    if weights is not None:
         rows, sums = weigh_tokens(rows, weights), measures.weight_sums(F.col("weight"))
-    found = rows.groupBy(*document_keys(documents)).agg(collect_mentions(), *sums)
+        relevant |= F.col("weight").isNotNull()
+    found = rows.where(relevant).groupBy(*document_keys(documents)).agg(collect_mentions(), *sums)
     kept = [name for name in found.columns if name != "mentions"]
     return (
         found.withColumn("total", F.size("mentions"))
@@ -111,24 +110,29 @@ def annotate(
     )
 
 
+def _described(mention: Column, reach: int) -> Column:
+    """The mention's entity with those of the row's sorted ``adjectives`` that are ``near`` it."""
+    adjectives, start, end = F.col("adjectives"), mention["pos"], mention["pos"] + mention["length"]
+    skipped = count_leading(adjectives, lambda word: word["pos"] < start - reach)
+    near = F.filter(
+        F.slice(adjectives, skipped + 1, mention["length"] + 2 * reach),
+        lambda word: (word["pos"] < start) | word["pos"].between(end, end + reach - 1),
+    )
+    return mention["entity"].withField("near", near["adj"])
+
+
 def entity_descriptors(
     documents: DataFrame, tags: Lookup, gazetteer: Gazetteer, *, reach: int = 5, top: int = 5
 ) -> DataFrame:
     """Each entity's ``top`` adjectives, by how often they stand within ``reach`` of a mention."""
-    rows = tag_tokens(match_phrases(documents, gazetteer), tags)
-    adjective = F.when(F.col("tag") == ADJ, F.lower("token"))
-    by_position = collect_in_order(adjective, F.col("pos"), F.col("token").isNotNull())
-
-    def surroundings(mention: Column) -> Column:
-        start = F.greatest(mention["pos"] - reach, F.lit(0))
-        before = F.slice("adjectives", start + 1, mention["pos"] - start)
-        after = F.slice("adjectives", mention["pos"] + mention["length"] + 1, reach)
-        return mention["entity"].withField("near", F.array_compact(F.concat(before, after)))
-
+    is_adjective = F.col("tag") == ADJ
+    adjective = F.when(is_adjective, F.struct("pos", F.lower("token").alias("adj")))
     counts = (
-        rows.groupBy(*document_keys(documents))
-        .agg(by_position.alias("adjectives"), collect_mentions())
-        .select(F.inline(F.transform("mentions", surroundings)))
+        tag_tokens(match_phrases(documents, gazetteer), tags)
+        .where(is_adjective | F.col("name").isNotNull())
+        .groupBy(*document_keys(documents))
+        .agg(F.sort_array(F.collect_list(adjective)).alias("adjectives"), collect_mentions())
+        .select(F.inline(F.transform("mentions", lambda mention: _described(mention, reach))))
         .select("name", "type", F.explode("near").alias("adj"))
         .groupBy("name", "type", "adj")
         .count()

@@ -21,7 +21,7 @@ from wordtide.scratch import materialize
 def hashtag_spans(posts: DataFrame, gap: timedelta) -> DataFrame:
     """Spans within windows one ``gap`` long, inside which there can be no break."""
     hashtag = F.explode(F.array_distinct(text.hashtags(F.col("text"))))
-    uses = posts.where(F.col("text").contains("#")).withColumn("hashtag", hashtag)
+    uses = posts.withColumn("hashtag", hashtag)
     return (
         in_windows(uses, gap, "hashtag", "account_id", "publish_time")
         .groupBy("window_start", "hashtag", "account_id")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions import clock
+from wordtide.functions.arrays import once
 from wordtide.functions.json_members import integer_member, is_object, string_member
 from wordtide.functions.text import SPACE_CHARACTERS
 
@@ -25,9 +26,7 @@ def parse_messages(messages: DataFrame, **fields: Column) -> DataFrame:
 
     JSON must be strictly valid and repeat no name; anything after it is ignored.
     """
-    # Filters are copied below projections, which would parse a message once per condition.
-    # They don't pass a generator, so exploding a one-element array parses it exactly once.
-    parsed = messages.withColumn("body", F.explode(F.array(F.try_parse_json("value"))))
+    parsed = messages.withColumn("body", once(F.try_parse_json("value")))
     wanted = {"text": member("text"), "lang": member("lang"), **fields}
     record = F.struct(*(value.alias(name) for name, value in wanted.items()))
     return parsed.select(*messages.columns, F.inline(F.array(record)))

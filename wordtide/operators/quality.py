@@ -130,7 +130,7 @@ def unknown_terms(posts: DataFrame, tags: Lookup) -> DataFrame:
     Numbers, punctuation and links are left out, since no lexicon needs to list them.
     """
     folded_once = F.array_distinct(F.transform("items", F.lower))
-    found = uses_and_posts(posts.select("text"), text.tokens(F.col("text")), folded_once)
+    found = uses_and_posts(posts.select(text.tokens(F.col("text")).alias("items")), folded_once)
     usual = F.min(F.struct(-F.col("uses"), "item"))["item"]
     terms = (
         sum_by(found, "item")

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from wordtide.functions import sentiment as measures
 from wordtide.functions.tags import ADJ, is_noun
-from wordtide.operators.annotate import noun_tokens, tag_tokens, tokenize, weigh_documents
+from wordtide.operators.annotate import (
+    noun_tokens,
+    per_document,
+    tag_tokens,
+    tokenize,
+    weigh_documents,
+)
 from wordtide.operators.posts import member, parse_posts
 from wordtide.scaling import graphs
 from wordtide.scaling.baskets import frequent_pairs, members, merge_equal, partner_counts
@@ -34,8 +40,10 @@ def adjective_noun_pairs(posts: DataFrame, tags: Lookup) -> DataFrame:
 
 def _baskets(posts: DataFrame, tags: Lookup, item: Column) -> DataFrame:
     """Each post's distinct ``items``; posts without any give an empty basket."""
-    tokens = tag_tokens(tokenize(posts.select("delivery_id", "text"), keep_empty=True), tags)
-    return tokens.groupBy("delivery_id").agg(F.sort_array(F.collect_set(item)).alias("items"))
+    documents = posts.select("delivery_id", "text")
+    tokens = tag_tokens(tokenize(documents, keep_empty=True), tags)
+    items = F.sort_array(F.collect_set(item)).alias("items")
+    return per_document(documents, tokens, item.isNotNull()).agg(items)
 
 
 def _noun_baskets(posts: DataFrame, tags: Lookup) -> DataFrame:

@@ -102,6 +102,8 @@ def frequent_words(lines: DataFrame, share: float = 0.001, error: float = 0.0002
         .withColumn("merge_group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("words"))
+        # Unlike a global aggregate, a grouped one emits no blank sketch, which Spark can't merge.
+        .groupBy(F.lit(True))
         .agg(F.expr(merged).alias("sketch"), F.sum("words").alias("total_words"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")), "total_words")
         .where(F.col("count") >= (share - error) * F.col("total_words"))

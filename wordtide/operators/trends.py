@@ -7,17 +7,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions import clock, text
 from wordtide.functions import sentiment as measures
-from wordtide.functions.arrays import collect_in_order
+from wordtide.functions.arrays import bind, split_into_runs
 from wordtide.functions.clock import HOUR, MINUTE, TREND_WINDOW, TREND_ZONE
-from wordtide.functions.tags import ADJ, NOUN, is_noun, is_term
+from wordtide.functions.tags import NOUN, is_noun, is_term
 from wordtide.operators.annotate import (
     document_keys,
     noun_tokens,
+    per_document,
     tag_tokens,
     tokenize,
     uses_and_posts,
@@ -86,9 +87,9 @@ def sliding_counts(counts: DataFrame, size: timedelta, slide: timedelta) -> Data
 
 def hashtag_trends(posts: DataFrame, size: timedelta = 5 * MINUTE) -> DataFrame:
     """Whole hashtags per window, with their ``uses`` and the ``posts`` and ``accounts`` behind."""
-    documents = in_windows(posts.where(F.col("text").contains("#")), size, "account_id", "text")
+    tagged = posts.withColumn("items", text.hashtags(F.col("text")))
     return (
-        uses_and_posts(documents, text.hashtags(F.col("text")), F.array_distinct("items"))
+        uses_and_posts(in_windows(tagged, size, "account_id", "items"))
         .groupBy("window_start", F.col("item").alias("hashtag"))
         .agg(
             F.sum("uses").alias("uses"),
@@ -112,29 +113,32 @@ def noun_phrase_trends(posts: DataFrame, tags: Lookup, size: timedelta = HOUR) -
 
     A phrase is a run of nouns with the adjectives directly before it, two tokens or more in all.
     """
-    tokens = tag_tokens(tokenize(in_windows(posts, size, "delivery_id", "text")), tags)
-    reading_order = Window.partitionBy("delivery_id").orderBy("pos")
-    adjacent = F.lag("pos").over(reading_order) == F.col("pos") - 1
-    adjective_after_noun = (F.col("tag") == ADJ) & (F.lag("tag").over(reading_order) == NOUN)
-    phrases = (
-        tokens.where(is_term(F.col("tag"), F.col("token")))
-        .withColumn("opens_run", F.when(adjacent & ~adjective_after_noun, 0).otherwise(1))
-        .withColumn("run", F.sum("opens_run").over(reading_order))
-        .groupBy("delivery_id", "window_start", "run")
-        .agg(
-            collect_in_order(F.lower("token"), F.col("pos")).alias("words"),
-            F.bool_or(F.col("tag") == NOUN).alias("has_noun"),
-        )
-        .where(F.col("has_noun") & (F.size("words") > 1))
+    documents = in_windows(posts, size, "delivery_id", "text")
+    term = F.struct("pos", (F.col("tag") == NOUN).alias("is_noun"), F.lower("term").alias("word"))
+    term_lists = (
+        keep_terms(tokenize(documents), tags)
+        .groupBy(*document_keys(documents))
+        .agg(F.sort_array(F.collect_list(term)).alias("terms"))
     )
+    phrases = term_lists.select("window_start", bind(F.col("terms"), _phrases).alias("items"))
     return (
-        phrases.groupBy("delivery_id", "window_start", F.array_join("words", " ").alias("phrase"))
-        .count()
-        .groupBy("window_start", "phrase")
-        .agg(F.sum("count").alias("count"), F.count("*").alias("posts"))
+        uses_and_posts(phrases)
+        .groupBy("window_start", F.col("item").alias("phrase"))
+        .agg(F.sum("uses").alias("count"), F.sum("posts").alias("posts"))
     )
 
 
+def _phrases(terms: Column) -> Column:
+    def breaks_between(before: Column, term: Column) -> Column:
+        return (term["pos"] > before["pos"] + 1) | (before["is_noun"] & ~term["is_noun"])
+
+    def is_phrase(run: Column) -> Column:
+        return (F.size(run) > 1) & F.array_contains(run["is_noun"], True)
+
+    runs = F.filter(split_into_runs(terms, breaks_between), is_phrase)
+    return F.transform(runs, lambda run: F.array_join(run["word"], " "))
+
+
 def account_concentration(
     posts: DataFrame, tags: Lookup, size: timedelta = 10 * MINUTE
 ) -> DataFrame:
@@ -156,11 +160,11 @@ def noun_sentiment(
     posts: DataFrame, tags: Lookup, weights: Lookup, size: timedelta = HOUR
 ) -> DataFrame:
     """Per window and noun: the posts that hold it, each once, and which way they lean."""
-    tokens = tokenize(in_windows(posts, size, "delivery_id", "text"))
+    documents = in_windows(posts, size, "delivery_id", "text")
+    tokens = weigh_tokens(tag_tokens(tokenize(documents), tags), weights)
     noun = F.when(is_noun(F.col("tag"), F.col("token")), F.col("token"))
     return (
-        weigh_tokens(tag_tokens(tokens, tags), weights)
-        .groupBy("delivery_id", "window_start")
+        per_document(documents, tokens, noun.isNotNull() | F.col("weight").isNotNull())
         .agg(F.collect_set(noun).alias("nouns"), *measures.weight_sums(F.col("weight")))
         .withColumn("noun", F.explode("nouns"))
         .groupBy("window_start", "noun")

@@ -7,9 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.functions.clock import MINUTE
-from wordtide.jobs.trends import apply_corrections, backfill_trends, roll_up_trends
-from wordtide.operators import charts, lexicons, samples, trends
-from wordtide.scratch import Workspace, materialize
+from wordtide.jobs.trends import backfill_trends, retag_trends, roll_up_trends
+from wordtide.operators import charts, samples, trends
+from wordtide.scratch import Workspace
 from wordtide.sources.data_folder import DataFolder
 from wordtide.sources.trend_tables import TrendTables
 
@@ -39,15 +39,10 @@ def trend_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def retag_trend_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changes in the stored trend tables when the lexicon's edits are applied to them."""
     data, tables = DataFolder(spark, data_dir), _new_trend_tables(spark, Workspace(spark))
-    old_tags = data.tags()
-    tables.replace(trends.term_trends(data.posts(), old_tags))
-
-    base = lexicons.unedited(data.table("tag_lexicon"))
-    edited = lexicons.apply_edits(base, data.table("lexicon_edits"))
-    new_tags = lexicons.tag_lookup(materialize(edited))
-    corrections = materialize(trends.retag_corrections(data.posts(), old_tags, new_tags))
-    apply_corrections(corrections, tables)
-    return corrections
+    tables.replace(term_trends(spark, data_dir))
+    return retag_trends(
+        data.texts("post_messages"), data.table("tag_lexicon"), data.table("lexicon_edits"), tables
+    )
 
 
 def trend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
-"""Message topics: a shared folder of Parquet files, or Kafka where its connector is installed.
+"""Message topics, named in one of three ways.
 
-A topic is named by a path, or by an address of the form ``kafka://host:port/name``.
+* ``PATH``: a shared folder of Parquet files.
+* ``json:PATH``: a shared folder of files with one JSON envelope per line.
+* ``kafka://host:port/name``: a Kafka topic, where Spark's connector is installed.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql.types import DataType
 from wordtide import jvm, schemas
 from wordtide.functions import clock
 
+JSON_SCHEME = "json:"
 KAFKA_SCHEME = "kafka://"
 KAFKA_PARTITION_BITS = 16
 TIME_ATTRIBUTE = "event_ms"
@@ -54,10 +57,22 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     return messages.select("value", headers.alias("headers"))
 
 
+def _format_and_folder(topic: str) -> tuple[str, str]:
+    return "json" if topic.startswith(JSON_SCHEME) else "parquet", topic.removeprefix(JSON_SCHEME)
+
+
+def _requiring_ids(messages: DataFrame) -> DataFrame:
+    """Fail a job that uses an id which the files lack; it would take all messages for one."""
+    ids = (name for name in ("delivery_id", "message_id") if name in messages.columns)
+    return messages.withColumns(
+        {name: F.coalesce(name, F.raise_error(f"The job needs a {name}")) for name in ids}
+    )
+
+
 def create_topic(spark: SparkSession, topic: str) -> None:
     """Make a folder topic readable before its first message. Kafka topics are the broker's job."""
     if not is_kafka(topic):
-        jvm.make_folder(spark, topic)
+        jvm.make_folder(spark, _format_and_folder(topic)[1])
 
 
 def read_messages(
@@ -70,12 +85,14 @@ def read_messages(
     if is_kafka(topic):
         limit = {"maxOffsetsPerTrigger": batch_limit} if batch_limit else {}
         reader = spark.readStream.format("kafka").options(**kafka_options(topic, "subscribe"))
-        return from_kafka(reader.options(startingOffsets="earliest", **limit).load(), schema)
-    if jvm.is_file(spark, topic):
+        return from_kafka(reader.load(startingOffsets="earliest", **limit), schema)
+    file_format, path = _format_and_folder(topic)
+    if jvm.is_file(spark, path):
         # The file source takes folders and patterns only, so one file is named by a pattern.
-        topic = f"{topic[:-1]}[{topic[-1]}]"
+        path = f"{path[:-1]}[{path[-1]}]"
     limit = {"maxFilesPerTrigger": batch_limit} if batch_limit else {}
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(topic)
+    stream = spark.readStream.load(path, file_format, schema, recursiveFileLookup=True, **limit)
+    return _requiring_ids(stream)
 
 
 def stored_messages(spark: SparkSession, topic: str, schema: str = schemas.MESSAGE) -> DataFrame:
@@ -83,7 +100,8 @@ def stored_messages(spark: SparkSession, topic: str, schema: str = schemas.MESSA
     if is_kafka(topic):
         reader = spark.read.format("kafka").options(**kafka_options(topic, "subscribe"))
         return from_kafka(reader.load(), schema)
-    return spark.read.schema(schema).parquet(topic, recursiveFileLookup=True)
+    file_format, path = _format_and_folder(topic)
+    return _requiring_ids(spark.read.load(path, file_format, schema, recursiveFileLookup=True))
 
 
 def as_messages(
@@ -110,4 +128,5 @@ def publish_messages(messages: DataFrame, topic: str) -> None:
         to_kafka(messages).write.format("kafka").options(**kafka_options(topic, "topic")).save()
     else:
         # Writers that share a folder also share its staging area, so each gets a folder of its own.
-        messages.write.parquet(f"{topic}/{uuid.uuid4().hex}")
+        file_format, folder = _format_and_folder(topic)
+        messages.write.save(f"{folder}/{uuid.uuid4().hex}", file_format)

@@ -159,8 +159,8 @@ def start_running_word_totals(
 
 
 def _word_totals(messages: DataFrame) -> DataFrame:
-    documents = messages.select("publish_time", F.col("value").alias("text"))
-    uses = uses_and_posts(documents, text.words(F.col("text")), F.array_distinct("items"))
+    words = text.words(F.col("value")).alias("items")
+    uses = uses_and_posts(messages.select("publish_time", words))
     return _pool_totals(
         uses.withColumnsRenamed({"item": "word", "uses": "count", "posts": "messages"}).withColumns(
             {"first_seen": F.col("publish_time"), "last_seen": F.col("publish_time")}
