@@ -74,7 +74,7 @@ class Classifier:
     model: PipelineModel | None
 
     @classmethod
-    def train(cls, examples: DataFrame, *, penalty: float, iterations: int = 40) -> Classifier:
+    def train(cls, examples: DataFrame, *, penalty: float, iterations: int = 20) -> Classifier:
         """Fit the labelled examples. ``penalty`` weighs the L2 term against their summed loss."""
         labelled = examples.select("clues", "label").dropna(subset="label")
         labelled = materialize(labelled.hint("rebalance"))

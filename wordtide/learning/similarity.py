@@ -52,13 +52,15 @@ def term_vectors(posts: DataFrame, tags: Lookup, *, min_count: int, dimensions:
     smoothed = F.pow("seen", CONTEXT_SMOOTHING)
     all_smoothed = pairs.agg(F.sum(smoothed * together / F.col("seen"))).scalar()
     given_term = together / (F.col("count") * len(CONTEXT_OFFSETS))
+    # Mutual information alone favours contexts that were met once or that belong to one term.
+    evidence = F.log1p(together) * F.log(F.col("seen") / together)
     digest = F.xxhash64("context")
     return (
         terms.attach(pairs.where(F.col("seen") > together), F.col("term"), "inner")
         .withColumn("information", F.log(given_term * all_smoothed / smoothed))
         .where(F.col("information") > 0)
         .groupBy("term", "count", F.pmod(digest, F.lit(dimensions)).alias("axis"))
-        .agg(F.sum(F.signum(digest) * F.col("information")).alias("value"))
+        .agg(F.sum(F.signum(digest) * F.col("information") * evidence).alias("value"))
         .groupBy("term", "count")
         .agg(F.collect_list(F.struct("axis", "value")).alias("vector"))
     )

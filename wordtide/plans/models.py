@@ -14,7 +14,6 @@ from wordtide.plans.streams import StreamRun
 from wordtide.plans.trends import noun_counts
 from wordtide.scratch import Workspace
 from wordtide.sources.data_folder import DataFolder
-from wordtide.sources.trend_tables import TrendTables
 from wordtide.streaming.learned_trends import start_learned_term_trends
 
 log = logging.getLogger(__name__)
@@ -56,11 +55,8 @@ def learned_term_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     unspaced = sentences.where(F.col("lang") == training.UNSPACED_LANGUAGE)
     breaker = word_breaks.train_word_breaker(word_breaks.unspaced_sentences(unspaced))
     tagger = tagging.train_tagger(sentences)
-
     run = StreamRun(spark, data_dir, "post_messages")
-    tables = run.work.table("nouns"), run.work.table("adjectives")
-    start_learned_term_trends(spark, run.subscription, breaker, tagger, *tables).awaitTermination()
-    return TrendTables(spark, *tables).read()
+    return run.trends_of(start_learned_term_trends, breaker, tagger)
 
 
 def forecast_noun_counts(spark: SparkSession, data_dir: str) -> DataFrame:

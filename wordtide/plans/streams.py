@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.jobs.messages import replay_lines
 from wordtide.jobs.word_counts import windowed_word_count
 from wordtide.plans.words import with_minute
 from wordtide.scratch import Workspace
 from wordtide.sources.data_folder import DataFolder
+from wordtide.sources.tables import BUCKET_COLUMN, HOUR_COLUMN
 from wordtide.sources.trend_tables import TrendTables
 from wordtide.streaming import archive, episodes, moods, nouns, trends, words
 from wordtide.streaming.late_posts import LatePostRouting
@@ -25,44 +29,45 @@ class StreamRun:
         self.data = DataFolder(spark, data_dir)
         self.work = Workspace(spark)
         self.subscription = Subscription(self.data.path(topic), self.work.path("checkpoint"))
-        self.table = self.work.table("output")
 
-    def result(self, columns: str) -> DataFrame:
-        return self.spark.table(self.table).select(*columns.split(", "))
+    def output_of(self, start: Callable[..., StreamingQuery], *lookups: object) -> DataFrame:
+        """Run a job to the end of the topic and read its table, without the partition column."""
+        table = self.work.table("output")
+        start(self.spark, self.subscription, *lookups, table).awaitTermination()
+        return self.spark.table(table).drop(HOUR_COLUMN, BUCKET_COLUMN)
 
-
-def _term_trends(spark: SparkSession, data_dir: str, allowed_delay: timedelta | None) -> DataFrame:
-    run = StreamRun(spark, data_dir, "post_messages")
-    tables = run.work.table("nouns"), run.work.table("adjectives")
-    trends.start_term_trends(
-        spark, run.subscription, run.data.tags(), *tables, allowed_delay=allowed_delay
-    ).awaitTermination()
-    return TrendTables(spark, *tables).read()
+    def trends_of(self, start: Callable[..., StreamingQuery], *taggers: object) -> DataFrame:
+        """The same for a job that fills a noun table and an adjective table."""
+        tables = self.work.table("nouns"), self.work.table("adjectives")
+        stored = TrendTables(self.spark, *tables)
+        start(self.spark, self.subscription, *taggers, *tables).awaitTermination()
+        return stored.read()
 
 
 def term_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's noun and adjective tables: counts per 30 seconds, late posts included."""
-    return _term_trends(spark, data_dir, None)
+    run = StreamRun(spark, data_dir, "post_messages")
+    return run.trends_of(trends.start_term_trends, run.data.tags())
 
 
 def watermarked_term_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same under a two-minute watermark, which holds the newest windows back."""
-    return _term_trends(spark, data_dir, timedelta(minutes=2))
+    run = StreamRun(spark, data_dir, "post_messages")
+    start = partial(trends.start_term_trends, allowed_delay=timedelta(minutes=2))
+    return run.trends_of(start, run.data.tags())
 
 
 def sliding_noun_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nouns over the last five minutes, for every minute."""
     run = StreamRun(spark, data_dir, "post_messages")
-    trends.start_sliding_noun_trends(
-        spark, run.subscription, run.data.tags(), run.table
-    ).awaitTermination()
-    return run.result("window_start, window_end, noun, count")
+    return run.output_of(trends.start_sliding_noun_trends, run.data.tags())
 
 
 def late_post_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Noun counts that were published on time, beside those of the posts set aside as late."""
     run = StreamRun(spark, data_dir, "post_messages")
-    routing = LatePostRouting(spark, run.data.tags(), run.table, run.work.table("late_posts"))
+    tables = run.work.table("nouns"), run.work.table("late_posts")
+    routing = LatePostRouting(spark, run.data.tags(), *tables)
     routing.start(run.subscription).awaitTermination()
     routing.close_open_windows()
     return routing.summary()
@@ -71,78 +76,60 @@ def late_post_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_by_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mood of the feed per language and 30 seconds."""
     run = StreamRun(spark, data_dir, "post_messages")
-    moods.start_sentiment_by_window(
-        spark, run.subscription, run.data.weights(), run.table
-    ).awaitTermination()
-    return run.result("date, lang, posts, positive_posts, negative_posts, polarity, magnitude")
+    stored = run.output_of(moods.start_sentiment_by_window, run.data.weights())
+    return stored.drop("weight_sum", "abs_weight_sum")
 
 
 def entity_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which entities are mentioned per five minutes, and in what tone."""
     run = StreamRun(spark, data_dir, "post_messages")
-    moods.start_entity_trends(
-        spark, run.subscription, run.data.gazetteer(), run.data.weights(), run.table
-    ).awaitTermination()
-    return run.result("window_start, name, type, mentions, posts, mean_salience, polarity")
+    stored = run.output_of(moods.start_entity_trends, run.data.gazetteer(), run.data.weights())
+    return stored.drop("salience_sum", "weight_sum", "abs_weight_sum")
 
 
 def noun_burst_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for nouns that are suddenly used far more than in the half hour before."""
     run = StreamRun(spark, data_dir, "post_messages")
-    nouns.start_burst_alerts(spark, run.subscription, run.data.tags(), run.table).awaitTermination()
-    return run.result("window_start, noun, count, baseline")
+    return run.output_of(nouns.start_burst_alerts, run.data.tags())
 
 
 def new_nouns_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each noun first appeared, in which post, and when it caught on."""
     run = StreamRun(spark, data_dir, "post_messages")
-    nouns.start_noun_register(
-        spark, run.subscription, run.data.tags(), run.table
-    ).awaitTermination()
-    return run.result("noun, first_seen, first_delivery_id, caught_on_at, posts")
+    return run.output_of(nouns.start_noun_register, run.data.tags()).drop("first_posts")
 
 
 def decayed_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred hottest nouns, with mentions fading at a half-life of ten minutes."""
     run = StreamRun(spark, data_dir, "post_messages")
-    nouns.start_leaderboard(spark, run.subscription, run.data.tags(), run.table).awaitTermination()
-    return run.result("rank, noun, score, as_of")
+    return run.output_of(nouns.start_leaderboard, run.data.tags())
 
 
 def hashtag_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hashtag's episodes, separated by more than two minutes of silence."""
-    run = StreamRun(spark, data_dir, "post_messages")
-    episodes.start_hashtag_episodes(spark, run.subscription, run.table).awaitTermination()
-    return run.result("hashtag, started_at, ended_at, posts, accounts")
+    return StreamRun(spark, data_dir, "post_messages").output_of(episodes.start_hashtag_episodes)
 
 
 def post_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of current posts, after all edits and delete notices."""
     run = StreamRun(spark, data_dir, "post_messages")
-    archive.start_post_archive(spark, run.subscription, run.table).awaitTermination()
-    return run.result(
-        "post_id, publish_time, created_at, screen_name, followers, reply_to, lang, text"
-    )
+    return run.output_of(archive.start_post_archive).drop("delivery_id")
 
 
 def windowed_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the line topic per minute of publication."""
     run = StreamRun(spark, data_dir, "line_messages")
-    return with_minute(windowed_word_count(spark, run.subscription, run.table).read())
+    return with_minute(windowed_word_count(spark, run.subscription, run.work.table("words")).read())
 
 
 def event_time_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the line topic per minute of the time that the publisher attached."""
-    run = StreamRun(spark, data_dir, "line_messages")
-    words.start_event_time_word_count(spark, run.subscription, run.table).awaitTermination()
-    return run.result("window_start, word, count, fallback_count")
+    return StreamRun(spark, data_dir, "line_messages").output_of(words.start_event_time_word_count)
 
 
 def running_word_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time word totals of the line topic, without redeliveries."""
-    run = StreamRun(spark, data_dir, "line_messages")
-    words.start_running_word_totals(spark, run.subscription, run.table).awaitTermination()
-    return run.result("word, count, messages, first_seen, last_seen")
+    return StreamRun(spark, data_dir, "line_messages").output_of(words.start_running_word_totals)
 
 
 def replay_files_through_topic(spark: SparkSession, data_dir: str) -> DataFrame:

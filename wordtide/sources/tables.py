@@ -27,6 +27,9 @@ from wordtide.sources.journal import Journal
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+HOUR_COLUMN = "epoch_hour"
+BUCKET_COLUMN = "bucket"
+
 _ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
 
@@ -43,15 +46,15 @@ class Partitioning:
 
 
 def by_hour(instant: str) -> Partitioning:
-    return Partitioning("epoch_hour", lambda: clock.epoch_hour(F.col(instant)))
+    return Partitioning(HOUR_COLUMN, lambda: clock.epoch_hour(F.col(instant)))
 
 
 def by_clock_hour(reading: str) -> Partitioning:
-    return Partitioning("epoch_hour", lambda: clock.clock_epoch_hour(F.col(reading)))
+    return Partitioning(HOUR_COLUMN, lambda: clock.clock_epoch_hour(F.col(reading)))
 
 
 def by_hash(key: str, buckets: int = 8) -> Partitioning:
-    return Partitioning("bucket", lambda: F.pmod(F.hash(key), F.lit(buckets)))
+    return Partitioning(BUCKET_COLUMN, lambda: F.pmod(F.hash(key), F.lit(buckets)))
 
 
 @dataclass(frozen=True)

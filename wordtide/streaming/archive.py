@@ -11,7 +11,7 @@ from wordtide.scaling.groups import first_by
 from wordtide.scaling.joins import shuffled
 from wordtide.scratch import materialize
 from wordtide.sources.journal import Journal
-from wordtide.sources.tables import Layout, Partitioning, ensure_table
+from wordtide.sources.tables import BUCKET_COLUMN, Layout, Partitioning, ensure_table
 from wordtide.streaming.runner import Subscription
 
 ARCHIVE_BUCKETS = 1024
@@ -27,9 +27,9 @@ def _bucket() -> Column:
 ARCHIVE = Layout(
     "post_id string, publish_time timestamp, created_at timestamp, screen_name string, "
     "followers bigint, reply_to string, lang string, text string, delivery_id bigint",
-    Partitioning("bucket", _bucket),
+    Partitioning(BUCKET_COLUMN, _bucket),
 )
-DELETED_POSTS = Layout("post_id string", Partitioning("bucket", _bucket))
+DELETED_POSTS = Layout("post_id string", Partitioning(BUCKET_COLUMN, _bucket))
 
 
 def start_post_archive(
