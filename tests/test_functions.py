@@ -76,10 +76,10 @@ def test_tags_are_guessed_by_characters_and_endings(evaluate):
     check(evaluate, tags.guess_tag, cases | {"useless": "ADJ", "42\n": "NOUN", "tea": "NOUN"})
 
 
-def test_running_sums_for_every_length_around_powers_of_two(evaluate):
-    lists = [random.Random(size).choices(range(9), k=size) for size in (*range(19), 64, 65, 513)]
-    expected = [[0, *accumulate(numbers)][:-1] for numbers in lists]
-    assert evaluate(arrays.running_sums, lists, "array<int>") == expected
+def test_pieces_start_where_those_before_them_end(evaluate):
+    lists = [random.Random(size).choices(range(1, 9), k=size) for size in (0, 1, 2, 500)]
+    expected = [[0, *accumulate(lengths)][:-1] for lengths in lists]
+    assert evaluate(arrays.start_positions, lists, "array<int>") == expected
 
 
 def test_bisection_finds_every_place(evaluate):

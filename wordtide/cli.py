@@ -12,11 +12,11 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide import schemas
-from wordtide.functions.clock import TREND_WINDOW, TREND_ZONE
+from wordtide.functions.clock import TREND_WINDOW, TREND_ZONE, spread_before
 from wordtide.jobs import lexicons, messages, training, trends, word_counts
 from wordtide.learning.classifier import Classifier
 from wordtide.operators.lexicons import gazetteer_lookup, tag_lookup, weight_lookup
@@ -92,6 +92,12 @@ def _expected_count(text: str) -> tuple[str, int]:
     return word, int(count)
 
 
+def _event_time(expression: str | None) -> Column | None:
+    if expression == "spread":
+        return spread_before(F.current_timestamp(), F.col("value"))
+    return F.expr(expression) if expression else None
+
+
 def _table(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(name) if "/" in name else spark.table(name)
 
@@ -140,7 +146,7 @@ def verify(spark: SparkSession, args: Arguments) -> None:
     *_required("--input", "--table"),
     _option("--unbounded", action="store_true", help="the input is a topic rather than files"),
     _option("--window-minutes", type=float, default=1),
-    _option("--event-time", help="SQL expression that times a file's lines"),
+    _option("--event-time", help="SQL that times a line, or 'spread' over the last two hours"),
     _option("--stamp", choices=["earliest", "start", "end"], default="earliest"),
     _DELAY,
     *_PACE,
@@ -152,7 +158,7 @@ def windowed_word_count(spark: SparkSession, args: Arguments) -> None:
         _subscription(args, args.input) if args.unbounded else args.input,
         args.table,
         window_minutes=args.window_minutes,
-        event_time=F.expr(args.event_time) if args.event_time else None,
+        event_time=_event_time(args.event_time),
         stamp=args.stamp,
         allowed_delay=args.allowed_delay,
     )

@@ -21,29 +21,17 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _top_level(values: Column) -> Column:
-    """The exponent of the highest power of two in the array's size; 0 for an empty array."""
-    return F.length(F.bin(F.size(values))) - 1
+def start_positions(lengths: Column) -> Column:
+    """Where each piece starts, from 0, when pieces of these positive lengths are laid end to end.
 
-
-def running_sums(numbers: Column) -> Column:
-    """For each element, the sum of all elements before it.
-
-    Adds the array to itself shifted by 1, 2, 4... places (Hillis and Steele, 1986). Growing the
-    result one element at a time would copy it n times.
+    Every unit is numbered within its piece and the firsts are picked out. Building up a running
+    sum instead would copy the result once per piece.
     """
 
-    def shifted(values: Column, places: Column) -> Column:
-        return F.slice(F.concat(F.array_repeat(F.lit(0), places), values), 1, F.size(values))
-
-    def add_shifted(sums: Column, level: Column) -> Column:
-        return F.zip_with(sums, shifted(sums, F.pow(2, level).cast("int")), lambda a, b: a + b)
-
-    def scan(values: Column) -> Column:
-        levels = F.sequence(F.lit(0), _top_level(values))
-        return F.aggregate(levels, shifted(values, F.lit(1)), add_shifted)
+    def firsts(places: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), F.size(places)), lambda at: F.get(places, at) == 1)
 
-    return bind(numbers, scan)
+    return bind(F.flatten(F.transform(lengths, lambda n: F.sequence(F.lit(1), n))), firsts)
 
 
 def count_leading(values: Column, holds: Callable[[Column], Column]) -> Column:
@@ -54,7 +42,8 @@ def count_leading(values: Column, holds: Callable[[Column], Column]) -> Column:
         passes = (further <= F.size(values)) & holds(F.get(values, further - 1))
         return F.when(passes, further).otherwise(count)
 
-    return F.aggregate(F.sequence(_top_level(values), F.lit(0)), F.lit(0), advance)
+    highest_bit = F.length(F.bin(F.size(values))) - 1
+    return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), advance)
 
 
 def split_into_runs(values: Column, breaks_between: Callable[[Column, Column], Column]) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wordtide.functions.arrays import bind, running_sums
+from wordtide.functions.arrays import start_positions
 
 WORD_CHARACTERS = "a-zA-Z'"
 SPACE_CHARACTERS = r" \t\r\n"
@@ -69,10 +69,8 @@ def token_offsets(text: Column) -> Column:
     # One space is put in front, so that the first piece is always the leading white space.
     piece = rf"\A[{SPACE_CHARACTERS}]+|(?:{TOKEN_PATTERN})[{SPACE_CHARACTERS}]*"
     pieces = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(piece), 0)
-    return bind(
-        running_sums(F.transform(pieces, utf16_length)),
-        lambda starts: F.transform(F.slice(starts, 2, F.size(starts)), lambda start: start - 1),
-    )
+    starts = F.array_remove(start_positions(F.transform(pieces, utf16_length)), 0)
+    return F.transform(starts, lambda start: start - 1)
 
 
 def hashtags(text: Column) -> Column:

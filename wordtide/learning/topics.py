@@ -64,8 +64,8 @@ def discover_topics(
 ) -> DataFrame:
     """Per window and ``topic``: its ``leading_nouns``, and its ``posts`` and their ``share``.
 
-    Topics are made of the ``vocabulary`` commonest nouns, in lower case. Every post that holds a
-    noun of any topic counts for its likeliest one.
+    Topics are made of the ``vocabulary`` commonest nouns, in lower case. Every post with a noun
+    counts for its likeliest topic, or for a null topic if none of its nouns belongs to any.
     """
     nouns = distinct_nouns(in_windows(posts, size, "delivery_id", "text"), tags)
     bags = materialize(
@@ -87,13 +87,13 @@ def discover_topics(
     names = [" ".join(known[index] for index in row.termIndices) for row in described]
 
     mixture = F.col("mixture")
-    topic = (F.array_position(mixture, F.array_max(mixture)) - 1).cast("int")
+    likeliest = F.array_position(mixture, F.array_max(mixture)) - 1
+    topic = F.when(F.array_max(mixture) > 0, likeliest.cast("int"))
     # A window has one row per topic, so a plain window function is safe here.
     all_posts = F.sum("posts").over(Window.partitionBy("window_start"))
     return (
         model.transform(vectorizer.transform(bags))
         .withColumn("mixture", once(vector_to_array(F.col("topicDistribution"))))
-        .where(F.array_max(mixture) > 0)
         .groupBy("window_start", topic.alias("topic"))
         .agg(F.sum("posts").alias("posts"))
         .select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.arrays import collect_in_order, running_sums, split_into_runs
+from wordtide.functions.arrays import collect_in_order, split_into_runs, start_positions
 from wordtide.functions.text import UNSPACED_CHARACTERS, characters
 from wordtide.learning.classifier import Classifier, Retrieval, clues
 from wordtide.learning.context import in_context, neighbour
@@ -49,7 +49,7 @@ def _gaps(documents: DataFrame, **columns: Column) -> DataFrame:
 
 
 def _break_positions(words: Column) -> Column:
-    return F.array_remove(running_sums(F.transform(words, F.length)), 0)
+    return F.array_remove(start_positions(F.transform(words, F.length)), 0)
 
 
 def unspaced_sentences(sentences: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from wordtide.plans.words import with_minute
 from wordtide.scratch import Workspace
 from wordtide.sources.data_folder import DataFolder
 from wordtide.sources.tables import BUCKET_COLUMN, HOUR_COLUMN
-from wordtide.sources.trend_tables import TrendTables
+from wordtide.sources.trend_tables import as_trends
 from wordtide.streaming import archive, episodes, moods, nouns, trends, words
 from wordtide.streaming.late_posts import LatePostRouting
 from wordtide.streaming.runner import Subscription
@@ -39,9 +39,8 @@ class StreamRun:
     def trends_of(self, start: Callable[..., StreamingQuery], *taggers: object) -> DataFrame:
         """The same for a job that fills a noun table and an adjective table."""
         tables = self.work.table("nouns"), self.work.table("adjectives")
-        stored = TrendTables(self.spark, *tables)
         start(self.spark, self.subscription, *taggers, *tables).awaitTermination()
-        return stored.read()
+        return as_trends(*map(self.spark.table, tables))
 
 
 def term_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,11 @@ def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.count_words(DataFolder(spark, data_dir).document_lines())
 
 
+def filtered_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts of the default filter's words; other words are dropped before the shuffle."""
+    return words.filter_words(words.count_words(_lines(spark, data_dir)))
+
+
 def windowed_word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the lines per minute of writing, loaded into a schema-checked table."""
     table = Workspace(spark).table("word_counts")

@@ -7,6 +7,12 @@ WITH {DOCUMENT_WORDS}
 SELECT word, count(*) AS count FROM document_words GROUP BY word
 """
 
+FILTERED_WORD_COUNTS = f"""
+WITH {LINE_WORDS}
+SELECT word, count(*) AS count FROM line_words
+WHERE regexp_full_match(word, 'Flourish|stomach') GROUP BY word
+"""
+
 WINDOWED_WORD_COUNT_BATCH = f"""
 WITH {LINE_WORDS}
 SELECT word, count(*) AS count, min(written_at) AS window_timestamp,

@@ -94,12 +94,14 @@ def frequent_pairs(
 
 def _probe(in_long: DataFrame, proposed: DataFrame) -> DataFrame:
     """One row per long basket and proposed pair in it that has a scarce item."""
-    small = fits_broadcast(in_long)
-    partners = both_ways(proposed.select("a", "b"), "item", "partner")
-    asked = salted_join(partners, in_long.where("scarce"), "item", spread_by="partner", small=small)
+    scarce = in_long.where("scarce").select("item", "basket", "weight")
     present = in_long.select("basket", F.col("item").alias("partner"))
+    all_small = fits_broadcast(in_long)
+    scarce_small = all_small or fits_broadcast(scarce)
+    partners = both_ways(proposed.select("a", "b"), "item", "partner")
+    asked = salted_join(partners, scarce, "item", spread_by="partner", small=scarce_small)
     return (
-        salted_join(asked, present, "basket", "partner", spread_by="item", small=small)
+        salted_join(asked, present, "basket", "partner", spread_by="item", small=all_small)
         .select(
             "basket",
             "weight",

@@ -31,6 +31,9 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("strength")))
     count, small = nodes.agg(F.count("*"), within_broadcast_limit(nodes)).first()
     even_share = 1 / max(count, 1)
+    if small:
+        # A broadcast join keeps this arrangement, so the iterations share one shuffle.
+        edges = edges.repartition("neighbour")
 
     def step(ranks: DataFrame) -> DataFrame:
         offers = ranks.select("node", (F.col("rank") / F.col("strength")).alias("offer"))
@@ -63,6 +66,8 @@ def spread_values(held: DataFrame, iterations: int) -> DataFrame:
     )
     start = materialize(free.select("item").distinct().withColumn("value", F.lit(0.0)))
     small = fits_broadcast(start)
+    if small:
+        free = free.repartition("basket")
 
     def step(values: DataFrame) -> DataFrame:
         others = F.col("seeded") + F.sum("value").over(basket) - F.col("value")

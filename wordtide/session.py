@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The legacy encoding of timestamps has no statistics by which readers could skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Only affects how instants are printed. No result depends on the session's zone.
     "spark.sql.session.timeZone": "UTC",
 }

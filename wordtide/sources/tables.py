@@ -98,12 +98,13 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         # Appends stage their files in a folder named after this setting. Under a new number, this
         # one can't commit files that an earlier, killed one has left there.
-        previous = self.spark.conf.get(_ATTEMPT_SETTING, "0")
-        self.spark.conf.set(_ATTEMPT_SETTING, str(secrets.randbits(31)))
+        settings = rows.sparkSession.conf
+        previous = settings.get(_ATTEMPT_SETTING, "0")
+        settings.set(_ATTEMPT_SETTING, str(secrets.randbits(31)))
         try:
             self._arranged(rows).write.insertInto(self.name)
         finally:
-            self.spark.conf.set(_ATTEMPT_SETTING, previous)
+            settings.set(_ATTEMPT_SETTING, previous)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not in their partition yet, so that a rerun adds nothing."""
@@ -213,10 +214,13 @@ def ensure_table(spark: SparkSession, name: str, layout: Layout) -> Table:
     partition_columns = details.get("partition_columns", [])
     if partition_columns:
         _check_partitioning(name, layout, partition_columns, details.get("storage_properties", {}))
+    is_new = not jvm.exists(spark, details["location"])
+    if is_new:
+        jvm.make_folder(spark, details["location"])
     _check_columns(name, spark.table(name).drop(*partition_columns).schema, wanted)
 
     # A catalog without a metastore forgets its tables between runs, but their files remain.
-    if jvm.exists(spark, details["location"]):
+    if not is_new:
         if partition_columns:
             spark.catalog.recoverPartitions(name)
         for (file,) in spark.table(name).select("_metadata.file_path").take(1):

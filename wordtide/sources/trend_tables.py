@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,16 @@ NOUN_TRENDS = Layout("date timestamp_ntz, noun string, count bigint", by_clock_h
 ADJ_TRENDS = Layout("date timestamp_ntz, adj string, count bigint", by_clock_hour("date"))
 
 
+def as_trends(nouns: DataFrame, adjectives: DataFrame) -> DataFrame:
+    """Rows of both tables in one shape: ``date``, ``tag``, ``term`` and ``count``."""
+
+    def tagged(rows: DataFrame, tag: str) -> DataFrame:
+        term = F.col(tag.lower()).alias("term")
+        return rows.select("date", F.lit(tag).alias("tag"), term, "count")
+
+    return tagged(nouns, NOUN).unionByName(tagged(adjectives, ADJ))
+
+
 class TrendTables:
     """Both tables, created if missing, as rows of ``date``, ``tag``, ``term`` and ``count``."""
 
@@ -29,13 +38,7 @@ class TrendTables:
         }
 
     def read(self, hours: Collection[int] | None = None) -> DataFrame:
-        parts = (
-            table.read(hours).select(
-                "date", F.lit(tag).alias("tag"), F.col(tag.lower()).alias("term"), "count"
-            )
-            for tag, table in self.by_tag.items()
-        )
-        return reduce(DataFrame.unionByName, parts)
+        return as_trends(self.by_tag[NOUN].read(hours), self.by_tag[ADJ].read(hours))
 
     def hours(self) -> list[int]:
         """The wall-clock hours that either table has been written to."""
