@@ -80,16 +80,16 @@ well_formed AS MATERIALIZED (
     WHERE json_valid(candidate) AND NOT regexp_matches(
         regexp_replace(candidate, '{JSON_STRING}', '0', 'g'), '(?i),\s*[\]}}]|nan|inf')
 ),
-repeated_names AS (
-    SELECT delivery_id FROM well_formed, json_tree(body) AS node
-    GROUP BY delivery_id, node.parent, node.key HAVING count(*) > 1
+objects AS (
+    FROM well_formed WHERE list_bool_and([
+        len(names) = list_unique(names) FOR names IN [json_keys(body)] || json_keys(body, '$.**')
+    ])
 ),
 messages AS (
     SELECT delivery_id, message_id, account_id, value, body,
         {utc("publish_time")} AS publish_time, {utc("receive_time")} AS receive_time,
         {string_at("text")} AS text, {string_at("lang")} AS lang
-    FROM post_messages
-    LEFT JOIN (FROM well_formed ANTI JOIN repeated_names USING (delivery_id)) USING (delivery_id)
+    FROM post_messages LEFT JOIN objects USING (delivery_id)
 ),
 posts AS (FROM messages WHERE text IS NOT NULL AND lang IS NOT NULL)"""
 
@@ -153,11 +153,14 @@ phrases AS (
     WHERE phrase IS NOT NULL AND name IS NOT NULL AND type IS NOT NULL
     GROUP BY phrase HAVING count(DISTINCT (name, type)) = 1
 ),
+attempts AS (
+    SELECT id, pos AS start, parts, name, type, unnest(parts) AS folded,
+        pos + generate_subscripts(parts, 1) - 1 AS pos
+    FROM tokens JOIN phrases ON folded = parts[1]
+),
 phrase_matches AS (
-    SELECT id, pos - place AS start, len(parts) AS length, name, type
-    FROM tokens JOIN (
-        SELECT *, unnest(parts) AS folded, generate_subscripts(parts, 1) - 1 AS place FROM phrases
-    ) USING (folded)
+    SELECT id, start, len(parts) AS length, name, type
+    FROM attempts JOIN tokens USING (id, pos, folded)
     GROUP BY id, start, parts, name, type HAVING count(*) = len(parts)
 ),
 mentions AS (
