@@ -183,3 +183,13 @@ def test_the_command_line_runs_the_trend_job(spark, data, work, tables):
     arguments = [f"{key}={value}" for key, value in options.items()]
     assert cli.main(["term-trends", *arguments], spark) == 0
     assert_matches_sql(tables.read(), trends_sql.TERM_TRENDS, data.folder)
+
+
+def test_the_command_line_lists_and_runs_ready_made_queries(spark, data, work, capsys):
+    assert cli.main(["list-queries"], spark) == 0
+    assert "file_line_metrics: Each file's lines" in capsys.readouterr().out
+    options = ["--data", data.folder, "--output", work.path("result")]
+    assert cli.main(["query", "unheard_of", *options], spark) == 1
+    assert cli.main(["query", "file_line_metrics", *options], spark) == 0
+    written = spark.read.parquet(work.path("result"))
+    assert_matches_sql(written, words_sql.FILE_LINE_METRICS, data.folder)

@@ -49,8 +49,8 @@ def assert_well_formed_spans(predictions):
 
 
 def test_tagger_accuracy(tagger):
-    judged = [row for row in tagger.predictions.collect() if row.true_tag is not None]
-    right = sum(row.predicted_tag == row.true_tag for row in judged) / len(judged)
+    labelled = [row for row in tagger.predictions.collect() if row.true_tag is not None]
+    right = sum(row.predicted_tag == row.true_tag for row in labelled) / len(labelled)
     assert tagger.quality == pytest.approx(right) and right >= 0.93
 
 

@@ -94,6 +94,14 @@ def test_a_giant_basket_is_probed_instead_of_expanded(spark):
     assert_rows(baskets.frequent_pairs(merged(spark, sets), 3), [(1, 2, 3)])
 
 
+def test_near_copies_of_a_long_basket_are_expanded_once(spark):
+    """One by one they would give a billion pairs."""
+    items = F.array_append(F.sequence(F.lit(0), F.lit(1999)).cast("array<bigint>"), F.col("id"))
+    near_copies = baskets.merge_equal(spark.range(2000, 2500).select(items.alias("items")))
+    weights = baskets.frequent_pairs(near_copies, 3).groupBy("weight").count()
+    assert_rows(weights, [(500, 2000 * 1999 // 2)])
+
+
 def test_tiles_cover_each_pair_once(spark):
     sets = [[], [1], list(range(4)), list(range(11))]
     pairs = baskets.tiled_pairs(literal_rows(spark, zip(sets), "items array<bigint>"), 4)

@@ -6,16 +6,18 @@ Inputs that are tables are named by a catalog name, or by a Parquet path if they
 from __future__ import annotations
 
 import argparse
-import importlib
+import inspect
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from importlib import import_module
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide import schemas
+from wordtide import plans, schemas
 from wordtide.functions.clock import TREND_WINDOW, TREND_ZONE, spread_before
 from wordtide.jobs import lexicons, messages, training, trends, word_counts
 from wordtide.learning.classifier import Classifier
@@ -290,11 +292,31 @@ def train(spark: SparkSession, args: Arguments) -> None:
     print(MODELS[args.model](_table(spark, args.examples), args.output).quality)
 
 
+def _ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    modules = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        and not name.startswith("_")
+    }
+
+
+@_job()
+def list_queries(spark: SparkSession, args: Arguments) -> None:
+    """List the ready-made queries with what each returns."""
+    for name, function in _ready_made_queries().items():
+        print(f"{name}: {function.__doc__}")
+
+
 @_job(_option("name"), *_required("--data"), _option("--output", help="new folder for the result"))
 def query(spark: SparkSession, args: Arguments) -> None:
-    """Run a ready-made query, such as trends.top_terms_per_window, on a folder of tables."""
-    module, _, function = args.name.partition(".")
-    rows = getattr(importlib.import_module(f"wordtide.plans.{module}"), function)(spark, args.data)
+    """Run a ready-made query on a folder of Parquet tables."""
+    queries = _ready_made_queries()
+    if args.name not in queries:
+        raise ValueError(f"There is no query {args.name!r}; see list-queries")
+    rows = queries[args.name](spark, args.data)
     if args.output:
         rows.write.parquet(args.output)
     else:

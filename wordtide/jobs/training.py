@@ -22,7 +22,7 @@ UNSPACED_LANGUAGE = "ja"
 class Trained:
     """A model as loaded back from its folder, what it predicts for unseen rows, and how well.
 
-    ``quality`` is an accuracy, None if no row could be judged, or a ``Retrieval``.
+    ``quality`` is an accuracy, None if no row has a known truth, or a ``Retrieval``.
     """
 
     model: Classifier

@@ -13,7 +13,7 @@ from wordtide.functions import text
 from wordtide.functions.arrays import collect_in_order
 from wordtide.operators.words import DEFAULT_FILTER, extract_words, word_filter
 from wordtide.scaling.groups import top_k, with_group_total, with_share
-from wordtide.scaling.joins import Lookup, shuffled
+from wordtide.scaling.joins import Lookup, broadcast_if_small, shuffled
 from wordtide.scaling.ordering import running_sum, with_previous, with_row_number, with_running
 from wordtide.scratch import materialize
 
@@ -123,9 +123,9 @@ def concordance(lines: DataFrame, pattern: str = DEFAULT_FILTER, width: int = 5)
         F.min(number - width + F.size("left")).alias("first"),
         F.max(number + width - F.size("right")).alias("last"),
     )
+    wanted = wanted.select("file_path", hit, F.explode(F.sequence("first", "last")).alias("number"))
     surroundings = (
-        wanted.withColumn("number", F.explode(F.sequence("first", "last")))
-        .join(shuffled(numbered), ["file_path", "number"])
+        numbered.join(broadcast_if_small(wanted), ["file_path", "number"])
         .withColumn("words", words)
         .groupBy(hit.alias("number"))
         .agg(

@@ -101,7 +101,7 @@ def annotate_with_model(
 def surface_model() -> Callable[[], Model]:
     """An ``open_model`` that needs no files or network, as an example and for dry runs.
 
-    It judges by appearance alone: tags by endings, sentiment by smiling and sad faces, and
+    It goes by appearance alone: tags by endings, sentiment by smiling and sad faces, and
     entities by runs of capitalised words.
     """
     endings = dict(TAGS_BY_ENDING)

@@ -26,6 +26,10 @@ def sample_trend_posts(
     leaders = counts.orderBy(F.desc("posts"), "noun").limit(top)
     lot = F.xxhash64(F.lit(seed), "noun", "delivery_id")
     candidates = holders.join(F.broadcast(leaders), "noun")
-    drawn = top_k(candidates, ["noun"], [lot, F.col("delivery_id")], per_noun)
-    winners = parse_posts(messages.join(F.broadcast(drawn), "delivery_id"))
-    return winners.select("noun", "delivery_id", "posts", "text")
+    drawn = materialize(top_k(candidates, ["noun"], [lot, F.col("delivery_id")], per_noun))
+
+    # As a list of literals the ids reach the scan, which then skips nearly all of the messages.
+    ids = [row.delivery_id for row in drawn.take(top * per_noun)]
+    winners = parse_posts(messages.where(F.col("delivery_id").isin(ids)))
+    texts = winners.join(F.broadcast(drawn), "delivery_id")
+    return texts.select("noun", "delivery_id", "posts", "text")

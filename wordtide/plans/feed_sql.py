@@ -51,11 +51,11 @@ WITH arrivals AS (
         ) AS frontier
     FROM post_messages
 ),
-judged AS (
+outcomes AS (
     SELECT delay_seconds, window_end, frontier - to_seconds(delay_seconds) >= window_end AS is_lost
     FROM (SELECT unnest([0, 5, 30, 120, 600, 1800]) AS delay_seconds) LEFT JOIN arrivals ON true
 )
 SELECT delay_seconds, count(window_end) AS deliveries, count(*) FILTER (is_lost) AS lost,
     count(DISTINCT window_end) FILTER (is_lost) AS windows_hit
-FROM judged GROUP BY delay_seconds
+FROM outcomes GROUP BY delay_seconds
 """

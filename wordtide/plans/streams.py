@@ -50,7 +50,7 @@ def term_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermarked_term_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same under a two-minute watermark, which holds the newest windows back."""
+    """The main job's tables under a two-minute watermark, which holds the newest windows back."""
     run = StreamRun(spark, data_dir, "post_messages")
     start = partial(trends.start_term_trends, allowed_delay=timedelta(minutes=2))
     return run.trends_of(start, run.data.tags())

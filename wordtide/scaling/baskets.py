@@ -84,10 +84,15 @@ def frequent_pairs(
     in_long = with_group_total(in_long, ["item"], F.col("weight"), "total", spread_by="basket")
     in_long = materialize(in_long.withColumn("scarce", F.col("total") < min_shared))
 
-    common = in_long.where(~F.col("scarce")).groupBy("basket", "weight")
-    expanded = tiled_pairs(common.agg(F.sort_array(F.collect_list("item")).alias("items")))
+    # Near copies often differ in scarce items only, so what is left is merged once more.
+    common = (
+        in_long.where(~F.col("scarce"))
+        .groupBy("basket", "weight")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    )
+    expanded = tiled_pairs(sum_by(common.drop("basket"), "items"))
 
-    parts = (proposed, expanded.drop("basket"), _probe(in_long, proposed).drop("basket"))
+    parts = (proposed, expanded, _probe(in_long, proposed).drop("basket"))
     pairs = sum_by(reduce(DataFrame.unionByName, parts), "a", "b")
     return pairs.where(F.col("weight") >= min_shared)
 

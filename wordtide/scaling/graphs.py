@@ -117,7 +117,7 @@ def find_roots(children: DataFrame, *, small: bool) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of the links ``a`` < ``b`` its component's smallest node, ``component``.
 
-    Every node hooks onto its smallest smaller neighbour, the resulting trees are contracted into
+    Every node hooks onto its smallest smaller neighbour, the resulting trees are collapsed into
     their roots, and the same is done to the smaller graph that remains. The number of levels is
     logarithmic in the size of a component, however long its chains are.
     """

@@ -57,6 +57,11 @@ def shuffled(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark one side of a join on keys that are never hot, after measuring it."""
+    return F.broadcast(table) if fits_broadcast(table) else shuffled(table)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key, far smaller than the rows that are looked up in it."""

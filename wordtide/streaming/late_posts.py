@@ -86,9 +86,9 @@ class LatePostRouting:
 
     def _published(self, window_start: Column, journal: Journal) -> Column:
         """Whether the window is no newer than the last one published before this batch."""
-        newest_hour = self.trends.snapshot(self.trends.partitions()[-1:], journal)
-        newest = newest_hour.agg(F.max("date").cast("string")).first()[0]
-        date = F.lit(newest).cast("timestamp_ntz")
+        newest_hour = self.trends.partitions()[-1:]
+        newest = self.trends.read(newest_hour).agg(F.max("date").alias("date"))
+        date = journal.keep("published", newest, empty=not newest_hour).scalar()
         return F.coalesce(clock.wall_clock(window_start) <= date, F.lit(False))
 
     def _publish(self, counts: DataFrame) -> None:

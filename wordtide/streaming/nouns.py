@@ -49,7 +49,7 @@ def start_burst_alerts(
 ) -> StreamingQuery:
     """Keep a table of the windows in which a noun is used far more than just before.
 
-    Counts are kept in ``<table>_history``. Each batch judges anew from its earliest hour on, so a
+    Counts are kept in ``<table>_history``. Each batch looks again from its earliest hour on, so a
     late post can raise or withdraw an alert, and none appears twice. Nothing is raised until the
     feed is ``history`` old, when every noun would still look new.
     """
