@@ -25,6 +25,9 @@ from wordtide.scratch import literal_rows, materialize
 
 # Nouns are company for each other as far as they meet more than this many times as often as chance.
 MIN_LIFT = 2
+# The fit tunes this prior as it goes. Starting from Spark's much sparser one, documents settle on
+# a topic in the first pass, by chance, and unrelated themes stay merged.
+INITIAL_CONCENTRATION = 0.7
 
 TOPIC_SHARES = "window_start timestamp, topic int, leading_nouns string, posts bigint, share double"
 
@@ -81,7 +84,12 @@ def discover_topics(
 
     vectorizer = CountVectorizer(inputCol="items", outputCol="features").fit(company)
     model = LDA(
-        k=topics, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0
+        k=topics,
+        maxIter=iterations,
+        seed=seed,
+        subsamplingRate=1.0,
+        learningOffset=1.0,
+        docConcentration=[INITIAL_CONCENTRATION],
     ).fit(vectorizer.transform(company))
     known, described = vectorizer.vocabulary, sorted(model.describeTopics(name_length).collect())
     names = [" ".join(known[index] for index in row.termIndices) for row in described]
