@@ -130,3 +130,7 @@ def test_components_of_shuffled_chains(spark):
     links = [sorted(pair) for chain in chains for pair in zip(chain, chain[1:])]
     found = graphs.connected_components(literal_rows(spark, links, "a bigint, b bigint"))
     assert_rows(found, [(node, min(chain)) for chain in chains for node in chain])
+
+    # An estimate that compounds from pass to pass would stall the planning of longer chains.
+    estimate = found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(str(estimate)) < 2**100

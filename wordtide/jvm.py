@@ -1,9 +1,9 @@
-"""The few things that only the session's JVM can answer: file systems and Java patterns."""
+"""The few things that PySpark has no API for, gathered in the one module that calls the JVM."""
 
 from __future__ import annotations
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -52,3 +52,10 @@ def is_valid_pattern(spark: SparkSession, pattern: str) -> bool:
     except IllegalArgumentException:
         return False
     return True
+
+
+def without_size_estimate(rows: DataFrame) -> DataFrame:
+    """The same rows as a new source, about whose size the optimizer assumes nothing."""
+    spark = rows.sparkSession
+    source = spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema())
+    return DataFrame(source, spark)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtide import jvm
 from wordtide.scaling.baskets import both_ways
 from wordtide.scaling.joins import fits_broadcast, salted_join, within_broadcast_limit
 from wordtide.scratch import materialize
@@ -82,6 +83,15 @@ def spread_values(held: DataFrame, iterations: int) -> DataFrame:
     return _iterate(start, step, iterations)
 
 
+def _end_pass(state: DataFrame) -> DataFrame:
+    """Materialize the state of a loop that joins it to itself.
+
+    A checkpoint inherits its plan's size estimate, and each self-join squares that. After some
+    twenty passes the number has millions of digits and planning takes minutes.
+    """
+    return jvm.without_size_estimate(materialize(state))
+
+
 def find_roots(children: DataFrame, *, small: bool) -> DataFrame:
     """Follow ``node`` to ``parent`` links upwards to each node's ``root``, ``steps`` links away.
 
@@ -108,7 +118,7 @@ def find_roots(children: DataFrame, *, small: bool) -> DataFrame:
     while True:
         targets = pointers.select(*as_target)
         joined = salted_join(pointers, targets, "root", spread_by="node", small=small, how="left")
-        pointers = materialize(joined.select("node", *jumped))
+        pointers = _end_pass(joined.select("node", *jumped))
         unsettled_before, unsettled = unsettled, pointers.where("NOT settled").count()
         if unsettled in (0, unsettled_before):
             return pointers.where("settled").drop("settled")
@@ -131,7 +141,7 @@ def _absorb(links: DataFrame, small: bool) -> DataFrame:
     """Each ``node`` but the smallest of its component, with that smallest one as ``root``."""
     hooks = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
     roots = find_roots(hooks, small=small).select("node", "root")
-    remaining = materialize(
+    remaining = _end_pass(
         _to_root(_to_root(links, "a", "b", roots, small), "b", "a", roots, small)
         .where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -140,7 +150,7 @@ def _absorb(links: DataFrame, small: bool) -> DataFrame:
     if remaining.isEmpty():
         return roots
     higher = _absorb(remaining, small)
-    return materialize(_to_root(roots, "root", "node", higher, small).unionByName(higher))
+    return _end_pass(_to_root(roots, "root", "node", higher, small).unionByName(higher))
 
 
 def _to_root(rows: DataFrame, column: str, other: str, roots: DataFrame, small: bool) -> DataFrame:
