@@ -172,17 +172,45 @@ def test_the_command_line_replays_files_and_resumes_without_input(spark, files,
     assert_rows(spark.table(work.table("words")).agg(F.sum("count")), [(9,)])
 
 
-def test_the_command_line_runs_the_trend_job(spark, data, work, tables):
+def run_job(spark, *arguments, **options):
+    flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+    return cli.main([*arguments, *flags], spark)
+
+
+def test_the_command_line_runs_and_maintains_the_trends(spark, data, work, tables):
+    names = {"noun_table": work.table("nouns"), "adj_table": work.table("adjectives")}
+    inputs = {"topic": data.path("post_messages"), "tag_lexicon": data.path("tag_lexicon"), **names}
+
+    assert run_job(spark, "term-trends", checkpoint=work.path("checkpoint"), **inputs) == 0
+    assert_matches_sql(tables.read(), trends_sql.TERM_TRENDS, data.folder)
+    assert run_job(spark, "roll-up", table=work.table("rollup"), **names) == 0
+    rollup = spark.table(work.table("rollup")).drop("epoch_day")
+    assert_matches_sql(rollup, trends_sql.TREND_ROLLUP, data.folder)
+    assert run_job(spark, "retag", edits=data.path("lexicon_edits"), **inputs) == 0
+    assert_rows(tables.read().where("term = 'tea'").select("tag").distinct(), [("ADJ",)])
+    assert run_job(spark, "backfill", **inputs) == 0
+    assert_matches_sql(tables.read(), trends_sql.TREND_BACKFILL, data.folder)
+
+
+def test_the_command_line_hands_a_stream_the_lexicons_it_needs(spark, data, work):
     options = {
-        "--topic": data.path("post_messages"),
-        "--tag-lexicon": data.path("tag_lexicon"),
-        "--noun-table": work.table("nouns"),
-        "--adj-table": work.table("adjectives"),
-        "--checkpoint": work.path("checkpoint"),
+        "topic": data.path("post_messages"),
+        "table": work.table("entities"),
+        "checkpoint": work.path("checkpoint"),
+        "gazetteer": data.path("gazetteer"),
     }
-    arguments = [f"{key}={value}" for key, value in options.items()]
-    assert cli.main(["term-trends", *arguments], spark) == 0
-    assert_matches_sql(tables.read(), trends_sql.TERM_TRENDS, data.folder)
+    assert run_job(spark, "stream", "entities", **options) == 1
+    options["sentiment_lexicon"] = data.path("sentiment_lexicon")
+    assert run_job(spark, "stream", "entities", **options) == 0
+    assert not spark.table(work.table("entities")).where("name = 'New York'").isEmpty()
+
+
+def test_the_command_line_turns_a_faulty_lexicon_into_a_clean_one(spark, data, work):
+    faulty, clean = data.path("tag_lexicon"), work.table("lexicon")
+    assert run_job(spark, "validate", "--strict", faulty) == 1
+    edits = data.path("lexicon_edits")
+    assert run_job(spark, "merge-edits", edits=edits, base=faulty, table=clean) == 0
+    assert run_job(spark, "validate", "--strict", clean) == 0
 
 
 def test_the_command_line_lists_and_runs_ready_made_queries(spark, data, work, capsys):
