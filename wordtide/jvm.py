@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The path as Spark resolves it, with its scheme and with special characters escaped."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.isFile(location)
