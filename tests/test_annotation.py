@@ -73,9 +73,10 @@ def test_analysis_records(spark, tags, weights):
 
 def test_noise_is_removed_from_nouns_only(spark):
     lists = [("NOUN", ["#", "#tag", "httpd", "HTTPD", "cat", "cat"]), ("ADJ", ["#", "httpish"])]
-    term_lists = literal_rows(spark, lists, "tag string, terms array<string>")
-    assert_rows(annotate.noun_terms(term_lists), [("#tag",), ("HTTPD",), ("cat",), ("cat",)])
-    assert_rows(annotate.adjective_terms(term_lists), [("#",), ("httpish",)])
+    rows = [(tag, token) for tag, tokens in lists for token in tokens]
+    tagged = literal_rows(spark, rows, "tag string, token string")
+    assert_rows(annotate.noun_terms(tagged), [("#tag",), ("HTTPD",), ("cat",), ("cat",)])
+    assert_rows(annotate.adjective_terms(tagged), [("#",), ("httpish",)])
 
 
 def test_the_longest_match_wins_at_each_start_and_overlaps_count(spark, gazetteer):
@@ -131,7 +132,7 @@ def test_the_example_model_fills_the_columns_of_the_built_in_annotation(
     spark, tags, weights, gazetteer
 ):
     texts = documents(spark, "🎉 joyful New York")
-    annotated = external.annotate_with_model(texts, external.surface_model(), concurrency=4)
+    annotated = external.annotate_with_model(texts, external.open_surface_model, concurrency=4)
     built_in = entities.annotate(texts, tags, weights, gazetteer)
     assert annotated.drop("error").dtypes == built_in.dtypes
     row = annotated.first()

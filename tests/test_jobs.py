@@ -17,8 +17,11 @@ from wordtide.operators.trends import term_trends
 from wordtide.plans import feed_sql, lexicons_sql, trends_sql, words_sql
 from wordtide.scratch import literal_rows, materialize
 from wordtide.sources.data_folder import DataFolder
+from wordtide.sources.files import read_lines
 from wordtide.sources.tables import TableMismatch
 from wordtide.sources.trend_tables import TrendTables
+from wordtide.streaming.runner import Subscription
+from wordtide.streaming.words import start_running_word_totals
 
 
 @pytest.fixture
@@ -58,8 +61,28 @@ def test_word_count_needs_somewhere_to_write(spark, files):
 def test_verification_reports_metrics_and_names_differences(spark, files):
     passed = word_counts.verified_word_count(spark, files, "tea|two", [("two", 3), ("tea", 2)])
     assert (passed.matched_words, passed.unmatched_words, passed.empty_lines) == (2, 3, 2)
-    with pytest.raises(CheckFailed, match="'word': 'tea', 'count': 5, 'status': 'missing'"):
+    with pytest.raises(CheckFailed, match="'word': 'tea', 'count': 5, [^}]*'missing'"):
         word_counts.verified_word_count(spark, files, "tea|two", [("two", 3), ("tea", 5)])
+    with pytest.raises(CheckFailed, match="'expected_count': 2, 'actual_count': 1"):
+        word_counts.verified_word_count(spark, files, "tea", [("tea", 2)] * 2)
+
+
+def test_files_that_spark_would_skip_are_named(spark, tmp_path):
+    for name in ("a.txt", "_b.txt", "_SUCCESS", ".old.crc"):
+        (tmp_path / name).write_text("tea")
+    for path in ("*.txt", "_b.txt", "*"):
+        with pytest.raises(ValueError, match=r"rename them: [^,]*/_b\.txt$"):
+            read_lines(spark, f"{tmp_path}/{path}")
+    assert read_lines(spark, f"{tmp_path}/a*").count() == 1
+
+
+def test_published_lines_can_be_totalled(spark, files, work):
+    for _ in range(2):
+        messages.publish_lines(spark, files, work.path("topic"))
+    subscription = Subscription(work.path("topic"), work.path("checkpoint"))
+    start_running_word_totals(spark, subscription, work.table("totals")).awaitTermination()
+    totals = spark.table(work.table("totals")).where("word = 'two'")
+    assert_rows(totals.select("count", "messages"), [(6, 6)])
 
 
 def test_saved_filters_follow_java_syntax_over_several_passes(spark):
@@ -87,6 +110,10 @@ def test_windowed_count_times_lines_as_the_caller_says(spark, files, work, stamp
     assert_rows(table.read().where("word = 'two'"), [("two", 3, expected)])
     with pytest.raises(TableMismatch, match="already holds rows"):
         word_counts.windowed_word_count(spark, files, table.name, **options)
+    assert spark.table(table.name).columns == ["word", "count", "window_timestamp"]
+    spark.sql(f"DROP TABLE {table.name}")
+    table = word_counts.windowed_word_count(spark, files, table.name, **options)
+    assert_rows(table.read().where("word = 'two'"), [("two", 3, expected)])
 
 
 def test_index_segments_join_up_and_can_be_looked_up(data, work):
@@ -192,6 +219,21 @@ def test_the_command_line_runs_and_maintains_the_trends(spark, data, work, table
     assert_matches_sql(tables.read(), trends_sql.TREND_BACKFILL, data.folder)
 
 
+def test_the_command_line_runs_the_other_kinds_of_trends(spark, data, work):
+    def run(job, *flags, **options):
+        nouns = work.table(f"nouns_{len(flags)}")
+        names = {"noun_table": nouns, "adj_table": f"{nouns}_adj", "checkpoint": work.path(nouns)}
+        options["topic"] = data.path("post_messages")
+        assert run_job(spark, job, *flags, **names, **options) == 0
+        return spark.table(nouns).agg(F.sum("count")).first()[0]
+
+    lexicon = {"tag_lexicon": data.path("tag_lexicon")}
+    watermarked = run("term-trends", "--last-run", "--allowed-delay=60", **lexicon)
+    assert watermarked == run("trend-ledger", "--last-run", **lexicon)
+    model = "wordtide.operators.external:open_surface_model"
+    assert run("model-trends", model=model, failed_table=work.table("failed")) > 0
+
+
 def test_the_command_line_hands_a_stream_the_lexicons_it_needs(spark, data, work):
     options = {
         "topic": data.path("post_messages"),
@@ -221,3 +263,7 @@ def test_the_command_line_lists_and_runs_ready_made_queries(spark, data, work, c
     assert cli.main(["query", "file_line_metrics", *options], spark) == 0
     written = spark.read.parquet(work.path("result"))
     assert_matches_sql(written, words_sql.FILE_LINE_METRICS, data.folder)
+    options[2:] = ["--append-to", work.table("log")]
+    for _ in range(2):
+        assert cli.main(["query", "file_line_metrics", *options], spark) == 0
+    assert_rows(spark.table(work.table("log")), 2 * rows_of(written))

@@ -6,6 +6,7 @@ import pytest
 
 from wordtide.operators import annotate, entities, trends
 from wordtide.operators.posts import parse_posts
+from wordtide.plans import annotation as annotation_queries
 from wordtide.plans import trends as trend_queries
 from wordtide.sources.data_folder import DataFolder
 
@@ -41,6 +42,28 @@ def test_full_annotation_scans_and_shuffles_the_documents_once(data, plan_of):
     assert "SortMergeJoin" not in plan and "Python" not in plan
 
 
+@pytest.fixture(scope="module")
+def many_files(data, tmp_path_factory):
+    """The tables in more files than there are cores, so that no query spreads its input first."""
+    folder = DataFolder(data.spark, str(tmp_path_factory.mktemp("many_files")))
+    for name in ("documents", "post_messages", "tag_lexicon", "sentiment_lexicon", "gazetteer"):
+        data.table(name).repartition(4).write.parquet(folder.path(name))
+    return folder.folder
+
+
+@pytest.mark.parametrize("name", ["annotate_documents", "analyze_posts", "terms_by_tag"])
+def test_texts_are_shuffled_and_token_lists_are_not(spark, many_files, plan_of, name):
+    plan = plan_of(getattr(annotation_queries, name)(spark, many_files))
+    (exchange,) = re.finditer(r"Exchange hashpartitioning\((doc|delivery)_id", plan)
+    assert plan.index("regexp_extract_all") < exchange.start()
+
+
+@pytest.mark.parametrize("name", ["noun_terms", "adjective_terms"])
+def test_terms_need_no_shuffle_of_posts(spark, many_files, plan_of, name):
+    plan = plan_of(getattr(annotation_queries, name)(spark, many_files))
+    assert not re.search(r"Exchange hashpartitioning\((?!term)", plan)
+
+
 def test_an_oversized_lexicon_is_not_broadcast(data, plan_of, as_if_large):
     tokens = annotate.tokenize(data.table("documents"))
     assert "Broadcast" not in plan_of(annotate.tag_tokens(tokens, data.tags()))

@@ -11,6 +11,7 @@ from wordtide import schemas
 from wordtide.scratch import literal_rows, shared_folder
 from wordtide.sources import topics
 from wordtide.sources.journal import Journal
+from wordtide.sources.sinks import MergedLayout, open_sink, summed
 from wordtide.sources.tables import (
     Layout,
     TableMismatch,
@@ -21,6 +22,7 @@ from wordtide.sources.tables import (
 )
 
 LAYOUT = Layout("word string, count bigint, at timestamp", by_hour("at"))
+COUNTS = MergedLayout(LAYOUT.columns, summed("word, at", "count"), LAYOUT.partitioning)
 EARLY, LATE = datetime(2024, 1, 1, 1), datetime(2024, 1, 1, 2)
 ROWS = [("a", 1, EARLY), ("b", 2, LATE)]
 
@@ -68,14 +70,20 @@ def test_only_an_empty_table_is_filled(spark, work, frame):
         write_table(frame(*ROWS), work.table("words"), LAYOUT)
 
 
-def test_a_table_that_the_catalog_forgot_is_found_again(spark, work, frame):
+def test_a_dropped_table_starts_empty(spark, work, frame):
     name = append_table(frame(*ROWS), work.table("words"), LAYOUT).name
     spark.sql(f"DROP TABLE {name}")
-    assert_rows(ensure_table(spark, name, LAYOUT).read(), ROWS)
-    spark.sql(f"DROP TABLE {name}")
-    for _ in range(2):
-        with pytest.raises(TableMismatch):
-            ensure_table(spark, name, Layout("term string, at timestamp", by_hour("at")))
+    assert ensure_table(spark, name, LAYOUT, adopt=True).read().isEmpty()
+
+
+def test_files_that_the_catalog_forgot_are_adopted_only_on_request(spark, work, frame):
+    name = work.table("words")
+    frame(ROWS[0]).write.parquet(work.path("tables/words/epoch_hour=473353"))
+    with pytest.raises(TableMismatch, match="adopt or remove"):
+        ensure_table(spark, name, LAYOUT)
+    with pytest.raises(TableMismatch, match="not struct<term"):
+        ensure_table(spark, name, Layout("term string, at timestamp", by_hour("at")), adopt=True)
+    assert_rows(ensure_table(spark, name, LAYOUT, adopt=True).read(), ROWS[:1])
 
 
 def test_files_of_a_killed_append_are_never_committed(spark, work, frame):
@@ -98,21 +106,53 @@ def test_replace_leaves_other_partitions_and_can_empty_one(table, frame):
     assert_rows(table.read(), [("c", 3, LATE)])
 
 
-def test_a_repeated_batch_is_added_once(spark, work, table, frame):
+def test_a_repeated_batch_is_appended_once(spark, work, table, frame):
+    for batch in ("first", "first", "second"):
+        table.append_once(frame(("c", 3, LATE)), Journal(spark, work.path(batch)))
+    assert_rows(table.read(), [*ROWS, ("c", 3, LATE), ("c", 3, LATE)])
+
+
+@pytest.mark.parametrize("existing", [None, LAYOUT, Layout(LAYOUT.columns)])
+def test_a_repeated_batch_is_added_once(spark, work, frame, existing):
+    if existing:
+        ensure_table(spark, work.table("words"), existing)
+    sink = open_sink(spark, work.table("words"), COUNTS)
+    sink.add(frame(*ROWS))
     new_hour = ("c", 1, datetime(2024, 1, 1, 3))
     for batch in ("first", "first", "second"):
-        journal = Journal(spark, work.path(batch))
-        table.add(frame(("a", 10, EARLY), new_hour), ["word", "at"], journal)
-    assert_rows(table.read(), [("a", 21, EARLY), ROWS[1], ("c", 2, new_hour[2])])
+        sink.add(frame(("a", 10, EARLY), new_hour), Journal(spark, work.path(batch)))
+    assert_rows(sink.read(), [("a", 21, EARLY), ROWS[1], ("c", 2, new_hour[2])])
+    assert_rows(sink.read(COUNTS.hours_of(frame(ROWS[1]))), ROWS[1:])
 
 
 def test_an_update_does_not_rewrite_other_partitions(spark, work, frame):
     table = append_table(frame(*ROWS), work.table("words"), LAYOUT)
     before = set(table.read().inputFiles())
-    table.add(frame(("a", 1, EARLY)), ["word", "at"], Journal(spark, work.path("journal")))
+    open_sink(spark, table.name, COUNTS).add(frame(("a", 1, EARLY)))
     assert len(before & set(table.read().inputFiles())) == 1
 
 
+def test_readers_see_the_declared_columns_and_no_unfinished_part(spark, tmp_path, frame):
+    spark.sql(f"CREATE DATABASE oddly_placed LOCATION '{tmp_path}/a b,c'")
+    sink = open_sink(spark, "oddly_placed.words", COUNTS)
+    assert spark.table(sink.name).dtypes == frame().dtypes and spark.table(sink.name).isEmpty()
+    frame(*ROWS).write.parquet(f"{sink.folder}/1-1-killed")
+    for _ in range(2):
+        sink.add(frame(*ROWS))
+    assert spark.table(sink.name).dtypes == frame().dtypes
+    assert_rows(spark.table(sink.name), [("a", 2, EARLY), ("b", 4, LATE)])
+    with pytest.raises(TableMismatch):
+        open_sink(spark, sink.name, MergedLayout("word string, count int", summed("word", "count")))
+
+
+def test_a_view_of_someone_else_is_refused(spark, work):
+    spark.sql(f"CREATE VIEW {work.table('words')} AS SELECT 'a' word, 1L count, now() at")
+    with pytest.raises(TableMismatch):
+        open_sink(spark, work.table("words"), COUNTS)
+    with pytest.raises(TableMismatch):
+        ensure_table(spark, work.table("words"), LAYOUT)
+
+
 def test_a_journal_removes_only_what_its_own_run_made(spark, tmp_path: Path, frame):
     folder = tmp_path / "journal"
     first = Journal(spark, str(folder))
@@ -139,12 +179,20 @@ def test_publishing_skips_only_empty_lines_and_keeps_earlier_messages(spark, wor
     stored = topics.stored_messages(spark, topic).dropna(subset="publish_time")
     expected = [("a", [("t", "1704067200000")]), (" ", []), ("a", []), (" ", [])]
     assert_rows(stored.select("value", "attributes"), expected)
+    deliveries = topics.stored_messages(spark, topic, schemas.DELIVERY).collect()
+    assert len({row.message_id for row in deliveries}) == 4
+    assert all(row.receive_time == row.publish_time for row in deliveries)
+
+
+def test_foreign_messages_without_ids_fail_a_job_that_needs_them(spark, work):
+    literal_rows(spark, [("a", EARLY, None)], schemas.MESSAGE).write.parquet(work.path("topic"))
     with pytest.raises(PySparkException, match="needs a message_id"):
-        topics.stored_messages(spark, topic, schemas.BROKER_MESSAGE).collect()
+        topics.stored_messages(spark, work.path("topic"), schemas.BROKER_MESSAGE).collect()
 
 
 def test_messages_survive_the_trip_through_kafka_records(spark):
-    messages = literal_rows(spark, [("café", EARLY, {"t": "1"})], schemas.MESSAGE)
+    rows = [("café", EARLY, {"t": "1"}), ("logged", EARLY, {"receive_ms": "5000"})]
+    messages = literal_rows(spark, rows, schemas.MESSAGE)
     records = topics.to_kafka(messages).select(
         F.lit(b"17").alias("key"),
         F.col("value").cast("binary"),
@@ -153,8 +201,14 @@ def test_messages_survive_the_trip_through_kafka_records(spark):
         F.timestamp_seconds(F.lit(0)).alias("timestamp"),
         F.concat("headers", "headers").alias("headers"),
     )
-    deliveries = topics.from_kafka(records, schemas.DELIVERY).drop("receive_time")
-    assert_rows(deliveries, [(131075, 131075, 17, datetime(1970, 1, 1), [("t", "1")], "café")])
+    sent, logged = datetime(1970, 1, 1), datetime(1970, 1, 1, 0, 0, 5)
+    assert_rows(
+        topics.from_kafka(records, schemas.DELIVERY),
+        [
+            (131075, 131075, 17, sent, sent, [("t", "1")], "café"),
+            (131075, 131075, 17, sent, logged, [("receive_ms", "5000")], "logged"),
+        ],
+    )
     assert topics.kafka_options("kafka://a:1,b:2/posts", "subscribe")["subscribe"] == "posts"
     with pytest.raises(ValueError):
         topics.kafka_options("kafka://a:1", "subscribe")

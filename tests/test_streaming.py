@@ -1,27 +1,35 @@
 """Streaming results don't depend on batch sizes, arrival order or restarts."""
 
-import os
-from dataclasses import replace
+import time
 from datetime import timedelta
-from pathlib import Path
+from functools import partial
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.awkward import at, post
 from tests.comparison import assert_matches_sql, assert_rows, check_side_by_side, stated_queries
+from tests.feeds import fail_after, read_in_batches, restart_after_failure, send, send_posts, thirds
+from wordtide.operators.lexicons import tag_lookup
 from wordtide.plans import streams, streams_sql
+from wordtide.scratch import literal_rows
 from wordtide.sources.data_folder import DataFolder
+from wordtide.sources.sinks import MergedTable
 from wordtide.sources.tables import Table
+from wordtide.streaming.episodes import start_hashtag_episodes
 from wordtide.streaming.late_posts import LatePostRouting
+from wordtide.streaming.ledger import TrendLedger
+from wordtide.streaming.model_trends import start_model_trends
+from wordtide.streaming.nouns import start_burst_alerts
 from wordtide.streaming.runner import Subscription
+from wordtide.streaming.trends import start_term_trends
 from wordtide.streaming.words import start_windowed_word_count
 
-# The first two depend on arrival order by design, and the third publishes its own topic.
+# The first three depend on arrival order by design, and the last publishes its own topic.
 TESTED_SEPARATELY = (
     streams.watermarked_term_trends_stream,
     streams.late_post_routing_stream,
+    streams.trend_ledger_stream,
     streams.replay_files_through_topic,
 )
 ANY_ORDER = [
@@ -31,56 +39,22 @@ ANY_ORDER = [
 ]
 
 
-class Interrupted(Exception):
-    pass
-
-
-def send(topic: Path, table: str, *batches: list[tuple]) -> str:
-    """Add one file per batch, with rising modification times so that they are read in order."""
-    topic.mkdir(exist_ok=True)
-    for batch in batches:
-        number = len(list(topic.iterdir()))
-        awkward.write_rows(topic / f"{number}.parquet", table, batch)
-        os.utime(topic / f"{number}.parquet", (1_700_000_000 + number,) * 2)
-    return str(topic)
-
-
-def thirds(rows: list[tuple]) -> list[list[tuple]]:
-    size = len(rows) // 3 + 1
-    return [rows[:size], rows[size : 2 * size], rows[2 * size :]]
-
-
-def fail_after(call_number, function):
-    calls = []
-
-    def failing(*arguments):
-        function(*arguments)
-        calls.append(arguments)
-        if len(calls) == call_number:
-            raise Interrupted
-
-    return failing
-
-
-def read_in_batches(patch, topic_of):
-    """Make the queries read another folder in place of their topic, one file at a time."""
-
-    def subscribe(topic, checkpoint):
-        return Subscription(topic_of[Path(topic).stem], checkpoint, batch_limit=1)
-
-    patch.setattr(streams, "Subscription", subscribe)
+@pytest.fixture(scope="module")
+def tags(spark, awkward_dir):
+    return DataFolder(spark, awkward_dir).tags()
 
 
-def restart_after_failure(patch, sabotage):
-    """Make every job fail once, by way of a wrapper around its batches, and then start again."""
-    start = Subscription.start
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The rows of every part that a merged table writes, compactions included."""
+    parts, write = [], MergedTable._write
 
-    def start_twice(subscription, stream, handle):
-        with pytest.raises(StreamingQueryException, match=Interrupted.__name__):
-            start(subscription, stream, sabotage(handle)).awaitTermination()
-        return start(subscription, stream, handle)
+    def recording(table, rows, part):
+        write(table, rows, part)
+        parts.append(table._rows_of([part]).collect())
 
-    patch.setattr(Subscription, "start", start_twice)
+    monkeypatch.setattr(MergedTable, "_write", recording)
+    return parts
 
 
 @pytest.fixture(scope="module")
@@ -103,19 +77,43 @@ def test_neither_order_nor_a_repeated_batch_changes_the_result(interrupted_runs,
     interrupted_runs[query].result()
 
 
-def test_late_posts_are_routed_alike_after_a_restart(spark, awkward_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("name", "stop_after"),
+    [("late_post_routing_stream", 4), ("trend_ledger_stream", 3), ("trend_ledger_stream", 6)],
+)
+def test_a_stop_between_appends_loses_and_doubles_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, name, stop_after
+):
     topic = send(tmp_path, "post_messages", *thirds(awkward.deliveries()))
     read_in_batches(monkeypatch, {"post_messages": topic})
-    restart_after_failure(monkeypatch, lambda handle: fail_after(2, handle))
-    result = streams.late_post_routing_stream(spark, awkward_dir)
-    assert_matches_sql(result, streams_sql.LATE_POST_ROUTING_STREAM, awkward_dir)
+    monkeypatch.setattr(Table, "append", fail_after(stop_after, Table.append))
+    restart_after_failure(monkeypatch, lambda handle: handle)
+    result = getattr(streams, name)(spark, awkward_dir)
+    assert_matches_sql(result, getattr(streams_sql, name.upper()), awkward_dir)
+
+
+def test_without_late_posts_a_watermark_loses_no_window(spark, awkward_dir, tmp_path, monkeypatch):
+    in_order = sorted(awkward.deliveries(), key=lambda delivery: delivery[3])
+    topic = send(tmp_path, "post_messages", *thirds(in_order))
+    read_in_batches(monkeypatch, {"post_messages": topic})
+    monkeypatch.setattr(Table, "append", fail_after(5, Table.append))
+    restart_after_failure(monkeypatch, lambda handle: handle)
+    result = streams.watermarked_term_trends_stream(spark, awkward_dir)
+    assert_matches_sql(result, streams_sql.TERM_TRENDS_STREAM, awkward_dir)
+
+
+def test_a_replay_that_stops_within_its_batch(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(MergedTable, "_write", fail_after(1, MergedTable._write))
+    restart_after_failure(monkeypatch, lambda handle: handle)
+    result = streams.replay_files_through_topic(spark, awkward_dir)
+    assert_matches_sql(result, streams_sql.REPLAY_FILES_THROUGH_TOPIC, awkward_dir)
 
 
 def test_a_stop_between_the_two_trend_tables(spark, awkward_dir, tmp_path, monkeypatch):
     rows = awkward.deliveries()
     topic = send(tmp_path, "post_messages", rows[::2], [], rows[1::2])
     read_in_batches(monkeypatch, {"post_messages": topic})
-    monkeypatch.setattr(Table, "add", fail_after(1, Table.add))
+    monkeypatch.setattr(MergedTable, "add", fail_after(1, MergedTable.add))
     restart_after_failure(monkeypatch, lambda handle: handle)
     result = streams.term_trends_stream(spark, awkward_dir)
     assert_matches_sql(result, streams_sql.TERM_TRENDS_STREAM, awkward_dir)
@@ -125,15 +123,133 @@ def test_a_watermark_writes_windows_once_and_drops_what_comes_later(spark, work,
     batches = [[(1, "a"), (29, "a")], [(65, "b")], [(66, "b")], [(3, "late"), (95, "open")]]
     rows = ([(0, at(second), None, word) for second, word in batch] for batch in batches)
     topic = send(tmp_path / "topic", "line_messages", *rows)
-    start_windowed_word_count(
-        spark,
-        Subscription(topic, work.path("checkpoint"), batch_limit=1),
-        work.table("words"),
-        size=timedelta(seconds=30),
-        allowed_delay=timedelta(0),
-    ).awaitTermination()
-    written = spark.table(work.table("words")).drop("epoch_hour")
-    assert_rows(written, [("a", 2, at(1)), ("b", 2, at(65))])
+    subscription = Subscription(topic, work.path("checkpoint"), batch_limit=1)
+    options = {"size": timedelta(seconds=30), "allowed_delay": timedelta(0)}
+    start = partial(start_windowed_word_count, spark, subscription, work.table("words"), **options)
+    start().awaitTermination()
+    closed = [("a", 2, at(1)), ("b", 2, at(65))]
+    assert_rows(spark.table(work.table("words")), closed)
+    files = set(spark.table(work.table("words")).inputFiles())
+    subscription.finish(spark, start)
+    assert_rows(spark.table(work.table("words")), [*closed, ("open", 1, at(95))])
+    assert files < set(spark.table(work.table("words")).inputFiles())
+
+
+def test_twenty_batches_in_one_hour_write_little_more_than_they_hold(
+    spark, work, tmp_path, written
+):
+    batches = ([(n, at(5 * n), None, f"tea milk {'o' * (n + 1)}")] for n in range(20))
+    topic = send(tmp_path, "line_messages", *batches)
+    subscription = Subscription(topic, work.path("checkpoint"), batch_limit=1)
+    start_windowed_word_count(spark, subscription, work.table("words")).awaitTermination()
+    assert sum(map(len, written)) <= 2 * 20 * 3
+    words = spark.table(work.table("words"))
+    assert words.count() == 24 and len(words.inputFiles()) == 2 + 4
+    assert_rows(words.where("word = 'tea'"), [("tea", 12, at(0)), ("tea", 8, at(60))])
+
+
+def test_a_missing_table_is_resumed_by_its_checkpoint_and_else_starts_empty(spark, work, tmp_path):
+    def count(checkpoint, *new_lines, **options):
+        topic = send(tmp_path, "line_messages", *([(0, at(0), None, line)] for line in new_lines))
+        subscription = Subscription(topic, work.path(checkpoint), **options)
+        start_windowed_word_count(spark, subscription, work.table("words")).awaitTermination()
+        (row,) = spark.table(work.table("words")).collect()
+        spark.sql(f"DROP VIEW {work.table('words')}")
+        return row["count"]
+
+    assert count("first", "tea") == 1
+    assert count("second") == 1
+    assert count("second", "tea") == 2
+    assert count("third", adopt_tables=True) == 4
+
+
+def test_replacing_the_lexicon_does_not_disturb_a_running_job(spark, work, tmp_path):
+    def write_lexicon(tag):
+        lexicon = literal_rows(spark, [("tea", tag)], "term string, tag string")
+        lexicon.write.parquet(work.path("lexicon"), mode="overwrite")
+
+    write_lexicon("ADJ")
+    subscription = Subscription(str(tmp_path), work.path("checkpoint"), timedelta(milliseconds=50))
+    lookup = tag_lookup(spark.read.parquet(work.path("lexicon")))
+    query = start_term_trends(spark, subscription, lookup, work.table("nouns"), work.table("adjs"))
+    try:
+        for second in (1, 2):
+            send_posts(tmp_path, [(second, "tea")])
+            query.processAllAvailable()
+            write_lexicon("NOUN")
+    finally:
+        query.stop()
+    assert_rows(spark.table(work.table("adjs")).drop("date"), [("tea", 2)])
+
+
+def test_an_old_post_changes_only_the_alerts_it_can_affect(spark, tags, work, tmp_path, written):
+    feed = [(0, "cup"), *((3600 * hour, "tea milk " * 5) for hour in (1, 2, 3))]
+    topic = send_posts(tmp_path, feed, [(3000, "tea " * 4), (3300, "tea " * 4)])
+    subscription = Subscription(topic, work.path("checkpoint"), batch_limit=1)
+    start_burst_alerts(spark, subscription, tags, work.table("alerts")).awaitTermination()
+    assert [(row.noun, row["count"]) for row in written[-1] if row.noun] == [("tea", -5)]
+    assert spark.table(work.table("alerts")).count() == 5
+
+
+def test_an_old_post_changes_only_the_episodes_beside_it(spark, work, tmp_path, written):
+    feed = [(second, "#tea #milk") for second in (0, 200, 4000, 9000)]
+    topic = send_posts(tmp_path, feed, [(100, "#tea")])
+    subscription = Subscription(topic, work.path("checkpoint"), batch_limit=1)
+    start_hashtag_episodes(spark, subscription, work.table("episodes")).awaitTermination()
+    changes = sorted((row.hashtag, row.posts) for row in written[-1])
+    assert changes == [("tea", -1), ("tea", -1), ("tea", 3)]
+    assert spark.table(work.table("episodes")).count() == 7
+
+
+def test_trends_from_a_model_that_fails_and_hangs(spark, work, tmp_path, monkeypatch):
+    call_log = tmp_path / "calls"
+
+    def model(text):
+        with call_log.open("a") as calls:
+            calls.write(f"{text}\n")
+        time.sleep(60 * (text == "hang"))
+        pairs = (word.split("/") for word in text.split())
+        return {"tokens": [{"token": token, "tag": tag} for token, tag in pairs]}
+
+    batches = [
+        [(1, "hot/ADJ tea/NOUN #/NOUN is/VERB"), (2, "hang")],
+        [(31, "tea/NOUN httpd/NOUN"), (3, "tea/NOUN Tea/NOUN #/ADJ"), (32, "tea/NOUN untagged")],
+    ]
+    topic = send_posts(tmp_path / "topic", *batches)
+    monkeypatch.setattr(MergedTable, "add", fail_after(3, MergedTable.add))
+    restart_after_failure(monkeypatch, lambda handle: handle)
+    subscription = Subscription(topic, work.path("checkpoint"), batch_limit=1)
+    names = [work.table(name) for name in ("nouns", "adjs", "failed")]
+    options = {"timeout_seconds": 2, "attempts": 1}
+    start_model_trends(spark, subscription, lambda: model, *names, **options).awaitTermination()
+
+    nouns, adjectives, failed = map(spark.table, names)
+    first, second = (at(start) + timedelta(hours=9) for start in (0, 30))
+    assert_rows(nouns, [(first, "tea", 2), (first, "Tea", 1), (second, "tea", 1)])
+    assert_rows(adjectives, [(first, "hot", 1), (first, "#", 1)])
+    errors = [(row.text, row.error.partition("(")[0]) for row in failed.orderBy("text").collect()]
+    assert errors == [("hang", "TimeoutError"), ("tea/NOUN untagged", "ValueError")]
+    assert len(call_log.read_text().splitlines()) == 5
+
+
+def test_a_ledger_appends_rows_as_they_fall_due(spark, tags, work, tmp_path):
+    subscription = Subscription(str(tmp_path), work.path("checkpoint"))
+    ledger = TrendLedger(spark, subscription, tags, work.table("nouns"), work.table("adjs"))
+
+    def receive(*times):
+        rows = [(got, got, 1, at(sent), at(got), {}, post("tea")) for sent, got in times]
+        send(tmp_path, "post_messages", rows)
+        ledger.start().awaitTermination()
+        return ledger.read().select("due_at", "count")
+
+    assert_rows(receive((1, 2), (61, 28), (3, 29)), [])
+    assert_rows(receive((4, 30)), [(at(30), 2)])
+    files = set(ledger.read().inputFiles())
+    assert_rows(receive((5, 6)), [(at(30), 2)])
+    for _ in range(2):
+        ledger.append_pending()
+    assert_rows(ledger.read().select("due_at", "count"), [(at(30), 2), (at(60), 2), (at(90), 1)])
+    assert files < set(ledger.read().inputFiles())
 
 
 def test_a_running_job_picks_up_new_messages_and_frees_old_journals(spark, work, tmp_path):
@@ -146,19 +262,18 @@ def test_a_running_job_picks_up_new_messages_and_frees_old_journals(spark, work,
             query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(spark.table(work.table("words")).drop("epoch_hour"), [("a", 2, at(2))])
+    assert_rows(spark.table(work.table("words")), [("a", 2, at(2))])
     assert [path.name for path in (tmp_path / "checkpoint" / "journal").iterdir()] == ["1"]
 
 
-def test_published_counts_never_change(spark, awkward_dir, work, tmp_path):
-    tags = DataFolder(spark, awkward_dir).tags()
-    routing = LatePostRouting(spark, tags, work.table("trends"), work.table("late"))
-    subscription = Subscription("", work.path("checkpoint"))
+def test_published_counts_never_change(spark, tags, work, tmp_path):
+    subscription = Subscription(str(tmp_path), work.path("checkpoint"))
+    routing = LatePostRouting(spark, subscription, tags, work.table("trends"), work.table("late"))
 
     def receive(*times):
         rows = [(got, got, 1, at(sent), at(got), {}, post("tea")) for sent, got in times]
-        topic = send(tmp_path / "topic", "post_messages", rows)
-        routing.start(replace(subscription, topic=topic)).awaitTermination()
+        send(tmp_path, "post_messages", rows)
+        routing.start().awaitTermination()
         return sorted(row["count"] for row in routing.trends.read().collect())
 
     assert receive((1, 2), (29, 39)) == []

@@ -12,6 +12,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +26,14 @@ from wordtide.operators.lexicons import gazetteer_lookup, tag_lookup, weight_loo
 from wordtide.operators.quality import CheckFailed
 from wordtide.operators.words import DEFAULT_FILTER
 from wordtide.session import build_session
+from wordtide.sources.tables import Layout, append_table
 from wordtide.sources.topics import stored_messages
 from wordtide.sources.trend_tables import TrendTables
 from wordtide.streaming import archive, episodes, moods, nouns, words
 from wordtide.streaming.late_posts import LatePostRouting
 from wordtide.streaming.learned_trends import start_learned_term_trends
+from wordtide.streaming.ledger import TrendLedger
+from wordtide.streaming.model_trends import start_model_trends
 from wordtide.streaming.runner import Subscription
 from wordtide.streaming.trends import start_sliding_noun_trends, start_term_trends
 
@@ -107,20 +111,27 @@ def _table(spark: SparkSession, name: str) -> DataFrame:
 def _subscription(args: Arguments, topic: str) -> Subscription:
     if not args.checkpoint:
         raise ValueError("A streaming job needs --checkpoint")
-    return Subscription(topic, args.checkpoint, args.every, args.batch_limit)
+    return Subscription(topic, args.checkpoint, args.every, args.batch_limit, args.adopt_tables)
+
+
+def _stored_trends(spark: SparkSession, args: Arguments) -> TrendTables:
+    return TrendTables(spark, args.noun_table, args.adj_table, adopt=True)
 
 
 _PACE = [
     _option("--checkpoint", help="shared folder in which a streaming job keeps its place"),
     _option("--every", type=_seconds, help="run on at this interval in seconds; else run once"),
     _option("--batch-limit", type=int, help="most files or Kafka records per micro-batch"),
+    _option("--adopt-tables", action="store_true", help="go on with files of forgotten tables"),
 ]
+_LAST_RUN = _option("--last-run", action="store_true", help="the feed has ended; close all windows")
 _DELAY = _option("--allowed-delay", type=_seconds, help="drop rows later than this many seconds")
-_TRENDS = [
-    *_required("--topic", "--tag-lexicon", "--noun-table", "--adj-table"),
+_TREND_OUTPUT = [
+    *_required("--noun-table", "--adj-table"),
     _option("--window", type=_seconds, default=TREND_WINDOW, help="window length in seconds"),
     _option("--zone", default=TREND_ZONE),
 ]
+_TRENDS = [*_required("--topic", "--tag-lexicon"), *_TREND_OUTPUT]
 
 
 @_job(*_required("--input"), _option("--output"), _option("--staging"))
@@ -151,6 +162,7 @@ def verify(spark: SparkSession, args: Arguments) -> None:
     _option("--event-time", help="SQL that times a line, or 'spread' over the last two hours"),
     _option("--stamp", choices=["earliest", "start", "end"], default="earliest"),
     _DELAY,
+    _LAST_RUN,
     *_PACE,
 )
 def windowed_word_count(spark: SparkSession, args: Arguments) -> None:
@@ -163,6 +175,7 @@ def windowed_word_count(spark: SparkSession, args: Arguments) -> None:
         event_time=_event_time(args.event_time),
         stamp=args.stamp,
         allowed_delay=args.allowed_delay,
+        last_run=args.last_run,
     )
 
 
@@ -178,18 +191,65 @@ def replay(spark: SparkSession, args: Arguments) -> None:
     messages.replay_lines(spark, args.input, _subscription(args, args.topic), args.table)
 
 
-@_job(*_TRENDS, _DELAY, *_PACE)
+@_job(*_TRENDS, _DELAY, _LAST_RUN, *_PACE)
 def term_trends(spark: SparkSession, args: Arguments) -> None:
     """Count the nouns and adjectives of a topic of JSON posts into two tables."""
-    start_term_trends(
+    subscription = _subscription(args, args.topic)
+    start = partial(
+        start_term_trends,
         spark,
-        _subscription(args, args.topic),
+        subscription,
         tag_lookup(_table(spark, args.tag_lexicon)),
         args.noun_table,
         args.adj_table,
         size=args.window,
         zone=args.zone,
         allowed_delay=args.allowed_delay,
+    )
+    if args.last_run and args.allowed_delay is not None:
+        subscription.finish(spark, start)
+    else:
+        start().awaitTermination()
+
+
+@_job(*_TRENDS, _LAST_RUN, *_PACE)
+def trend_ledger(spark: SparkSession, args: Arguments) -> None:
+    """Publish the trends by plain appends, with further rows for late posts."""
+    ledger = TrendLedger(
+        spark,
+        _subscription(args, args.topic),
+        tag_lookup(_table(spark, args.tag_lexicon)),
+        args.noun_table,
+        args.adj_table,
+        size=args.window,
+        zone=args.zone,
+    )
+    ledger.start().awaitTermination()
+    if args.last_run:
+        ledger.append_pending()
+
+
+@_job(
+    *_required("--topic", "--failed-table"),
+    _option("--model", required=True, help="MODULE:FUNCTION that opens your model in a task"),
+    _option("--timeout", type=float, default=60, help="seconds after which a call is given up"),
+    _option("--concurrency", type=int, default=1, help="calls that each task makes at once"),
+    *_TREND_OUTPUT,
+    *_PACE,
+)
+def model_trends(spark: SparkSession, args: Arguments) -> None:
+    """Run the trend job with your own model or service, setting aside the posts it fails on."""
+    start_model_trends(
+        spark,
+        _subscription(args, args.topic),
+        pkgutil.resolve_name(args.model),
+        args.noun_table,
+        args.adj_table,
+        args.failed_table,
+        size=args.window,
+        zone=args.zone,
+        timeout_seconds=args.timeout,
+        concurrency=args.concurrency,
     ).awaitTermination()
 
 
@@ -208,16 +268,13 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     start(spark, _subscription(args, args.topic), *lookups, args.table).awaitTermination()
 
 
-@_job(
-    *_required("--topic", "--tag-lexicon", "--table", "--late-table"),
-    _option("--last-run", action="store_true", help="the feed has ended; close all windows"),
-    *_PACE,
-)
+@_job(*_required("--topic", "--tag-lexicon", "--table", "--late-table"), _LAST_RUN, *_PACE)
 def route_late_posts(spark: SparkSession, args: Arguments) -> None:
     """Publish noun counts once per window, and set late posts aside."""
     tags = tag_lookup(_table(spark, args.tag_lexicon))
-    routing = LatePostRouting(spark, tags, args.table, args.late_table)
-    routing.start(_subscription(args, args.topic)).awaitTermination()
+    subscription = _subscription(args, args.topic)
+    routing = LatePostRouting(spark, subscription, tags, args.table, args.late_table)
+    routing.start().awaitTermination()
     if args.last_run:
         routing.close_open_windows()
 
@@ -238,7 +295,7 @@ def retag(spark: SparkSession, args: Arguments) -> None:
         stored_messages(spark, args.topic),
         _table(spark, args.tag_lexicon),
         _table(spark, args.edits),
-        TrendTables(spark, args.noun_table, args.adj_table),
+        _stored_trends(spark, args),
     )
     print(f"corrections={corrections.count()}")
 
@@ -249,7 +306,7 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
     trends.backfill_trends(
         stored_messages(spark, args.topic, schemas.DELIVERY),
         tag_lookup(_table(spark, args.tag_lexicon)),
-        TrendTables(spark, args.noun_table, args.adj_table),
+        _stored_trends(spark, args),
         size=args.window,
         zone=args.zone,
     )
@@ -261,8 +318,7 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 )
 def roll_up(spark: SparkSession, args: Arguments) -> None:
     """Update the hourly and daily totals from the trend tables."""
-    tables = TrendTables(spark, args.noun_table, args.adj_table)
-    trends.roll_up_trends(tables, args.table, args.since)
+    trends.roll_up_trends(_stored_trends(spark, args), args.table, args.since)
 
 
 @_job(*_required("--topic", "--table"))
@@ -310,7 +366,12 @@ def list_queries(spark: SparkSession, args: Arguments) -> None:
         print(f"{name}: {function.__doc__}")
 
 
-@_job(_option("name"), *_required("--data"), _option("--output", help="new folder for the result"))
+@_job(
+    _option("name"),
+    *_required("--data"),
+    _option("--output", help="new folder for the result"),
+    _option("--append-to", help="table to which the result is added; created if missing"),
+)
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     queries = _ready_made_queries()
@@ -319,6 +380,8 @@ def query(spark: SparkSession, args: Arguments) -> None:
     rows = queries[args.name](spark, args.data)
     if args.output:
         rows.write.parquet(args.output)
+    elif args.append_to:
+        append_table(rows, args.append_to, Layout(rows.schema.toNullable().toDDL()))
     else:
         rows.show()
 

@@ -32,7 +32,7 @@ def merge_edits(edits: DataFrame, table: str, *, base: DataFrame | None = None)
     ``base`` is a hand-kept lexicon to start from, whose entries rank below every edit. Edits may
     come in any order and any batches, and more than once.
     """
-    stored = ensure_table(edits.sparkSession, table, EDITED_LEXICON)
+    stored = ensure_table(edits.sparkSession, table, EDITED_LEXICON, adopt=True)
     changes = edits.select(*stored.columns)
     if base is not None:
         changes = changes.unionByName(lexicons.unedited(base))
@@ -42,6 +42,6 @@ def merge_edits(edits: DataFrame, table: str, *, base: DataFrame | None = None)
 
 def induce_lexicon(sentences: DataFrame, table: str) -> Table:
     """Replace a table's content by the tag lexicon that the labelled sentences imply."""
-    target = ensure_table(sentences.sparkSession, table, INDUCED_LEXICON)
+    target = ensure_table(sentences.sparkSession, table, INDUCED_LEXICON, adopt=True)
     target.overwrite(lexicons.induce_tag_lexicon(sentences))
     return target

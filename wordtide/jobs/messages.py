@@ -12,6 +12,7 @@ from wordtide.operators.posts import rejected_messages
 from wordtide.operators.quality import diff_rows, require_none
 from wordtide.sources import topics
 from wordtide.sources.files import read_lines
+from wordtide.sources.sinks import Sink
 from wordtide.sources.tables import Layout, Table, by_hour, ensure_table
 from wordtide.streaming.runner import Subscription
 from wordtide.streaming.words import REPLAYED_WORDS, start_replay_count
@@ -47,13 +48,13 @@ def replay_lines(
     table: str,
     *,
     size: timedelta = 10 * MINUTE,
-) -> Table:
+) -> Sink:
     """Run the unbounded word count from end to end: set up, publish the lines, and count them.
 
     Without a ``source`` nothing is published, which is how a stopped counter is resumed.
     """
     topics.create_topic(spark, subscription.topic)
-    target = ensure_table(spark, table, REPLAYED_WORDS)
+    target = subscription.sink(spark, table, REPLAYED_WORDS)
     if source is not None:
         publish_lines(spark, source, subscription.topic, time_attribute=topics.TIME_ATTRIBUTE)
     start_replay_count(spark, subscription, table, size=size).awaitTermination()
@@ -76,7 +77,7 @@ def reconcile_lines(lines: DataFrame, messages: DataFrame, *, strict: bool = Fal
 
 def quarantine_messages(deliveries: DataFrame, table: str) -> Table:
     """Store every delivery that is no post, with the reason. A rerun adds no rows."""
-    quarantine = ensure_table(deliveries.sparkSession, table, QUARANTINE)
+    quarantine = ensure_table(deliveries.sparkSession, table, QUARANTINE, adopt=True)
     rejected = rejected_messages(deliveries.select("delivery_id", "publish_time", "value"))
     quarantine.append_missing(rejected, ["delivery_id"])
     return quarantine

@@ -23,13 +23,13 @@ TOKEN_SKETCHES = Layout(
 
 def store_vocabulary_sketches(posts: DataFrame, tags: Lookup, table: str) -> Table:
     """Summaries for ``sketches.vocabulary_sizes``: at most 16 KB per ten minutes and tag."""
-    target = ensure_table(posts.sparkSession, table, VOCABULARY_SKETCHES)
+    target = ensure_table(posts.sparkSession, table, VOCABULARY_SKETCHES, adopt=True)
     target.replace(sketches.vocabulary_sketches(posts, tags))
     return target
 
 
 def store_token_sketches(posts: DataFrame, table: str) -> Table:
     """Summaries for ``sketches.estimate_terms``: a fixed number of counters per hour."""
-    target = ensure_table(posts.sparkSession, table, TOKEN_SKETCHES)
+    target = ensure_table(posts.sparkSession, table, TOKEN_SKETCHES, adopt=True)
     target.replace(sketches.token_sketches(posts))
     return target

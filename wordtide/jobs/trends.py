@@ -13,14 +13,14 @@ from wordtide.operators.annotate import tokenize
 from wordtide.operators.charts import daily_rollup, hourly_rollup
 from wordtide.operators.lexicons import apply_edits, tag_lookup, unedited
 from wordtide.operators.posts import created_at, parse_posts
-from wordtide.operators.trends import keep_terms, retag_corrections, trend_rows
+from wordtide.operators.trends import keep_terms, retag_corrections
 from wordtide.operators.windows import dated, in_windows
 from wordtide.operators.words import count_values
 from wordtide.scaling.groups import first_by
-from wordtide.scaling.joins import Lookup, shuffled
+from wordtide.scaling.joins import Lookup
 from wordtide.scratch import materialize
 from wordtide.sources.tables import Layout, Partitioning, Table, ensure_table
-from wordtide.sources.trend_tables import TrendTables
+from wordtide.sources.trend_tables import NOUN_TRENDS, TrendTables
 
 HOURS_PER_DAY = DAY // HOUR
 
@@ -78,15 +78,7 @@ def apply_corrections(corrections: DataFrame, tables: TrendTables) -> None:
 
     Counts are set rather than adjusted, so applying the same corrections again changes nothing.
     """
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        keys = [name for name in stored.columns if name != "count"]
-        unchanged = stored.join(shuffled(changes), keys, "left_anti")
-        return unchanged.unionByName(changes.where(F.col("count") > 0))
-
-    counts = corrections.select("date", "tag", "term", F.col("new_count").alias("count"))
-    for tag, table in tables.by_tag.items():
-        table.merge(trend_rows(counts, tag), combine, deletes=True)
+    tables.set_counts(corrections.select("date", "tag", "term", F.col("new_count").alias("count")))
 
 
 def roll_up_trends(tables: TrendTables, rollup_table: str, since: datetime | None = None) -> Table:
@@ -95,14 +87,13 @@ def roll_up_trends(tables: TrendTables, rollup_table: str, since: datetime | Non
     ``since`` is a reading of the tables' wall clock. The hours that it touches are recounted from
     the trend tables and their days from the hourly rows, so a rerun doubles nothing.
     """
-    rollup = ensure_table(tables.spark, rollup_table, TREND_ROLLUP)
-    hours = tables.hours()
-    if since is not None:
-        hours = [hour for hour in hours if hour >= (since - datetime(1970, 1, 1)) // HOUR]
+    rollup = ensure_table(tables.spark, rollup_table, TREND_ROLLUP, adopt=True)
+    windows = tables.read(since=since and (since - datetime(1970, 1, 1)) // HOUR)
+    hours = NOUN_TRENDS.hours_of(windows)
     days = {hour // HOURS_PER_DAY for hour in hours}
     untouched = rollup.read(days).where(
         (F.col("grain") == "hour") & ~clock.clock_epoch_hour(F.col("period_start")).isin(hours)
     )
-    hourly = materialize(untouched.unionByName(hourly_rollup(tables.read(hours))))
+    hourly = materialize(untouched.unionByName(hourly_rollup(windows)))
     rollup.replace(hourly.unionByName(daily_rollup(hourly)), days)
     return rollup

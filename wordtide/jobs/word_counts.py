@@ -6,6 +6,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from wordtide.operators import corpus, quality, words
 from wordtide.operators.windows import Stamp, windowed_word_counts, word_rows
 from wordtide.scratch import literal_rows, materialize
 from wordtide.sources.files import read_lines, write_lines
-from wordtide.sources.tables import Layout, Table, ensure_table, write_table
+from wordtide.sources.sinks import Sink, open_sink
+from wordtide.sources.tables import Layout, Table, require_empty, write_table
 from wordtide.streaming.runner import Subscription
-from wordtide.streaming.words import WINDOWED_WORDS, start_windowed_word_count
+from wordtide.streaming.words import start_windowed_word_count, windowed_words
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +78,7 @@ def verified_word_count(
     """Count words, keep those that match the pattern, and compare them with the expected counts.
 
     Unless ``strict`` is off, any difference raises ``CheckFailed`` and is named in the message.
+    That includes a row which is expected more than once.
     """
     matches = words.word_filter(spark, pattern)
     if not isinstance(expected, DataFrame):
@@ -83,10 +86,11 @@ def verified_word_count(
     counts = materialize(words.count_words_and_blanks(read_lines(spark, input_path)))
     metrics = counts.agg(*quality.match_metrics(matches), quality.empty_line_metric()).first()
     log.info("Checked the words of %s: %s", input_path, metrics.asDict())
-    rows = quality.verify_rows(expected.select("word", "count"), counts.where(matches))
+    sides = expected.select("word", "count"), counts.where(matches)
     if strict:
-        quality.require_none(rows.where(F.col("status") != "matched"), "Word counts differ")
-    return Verification(rows, **metrics.asDict())
+        differences = quality.diff_rows(*sides).replace("surplus", "unexpected", "status")
+        quality.require_none(differences, "Word counts differ")
+    return Verification(quality.verify_rows(*sides), **metrics.asDict())
 
 
 def windowed_word_count(
@@ -98,25 +102,32 @@ def windowed_word_count(
     event_time: Column | None = None,
     stamp: Stamp = "earliest",
     allowed_delay: timedelta | None = None,
-) -> Table:
+    last_run: bool = False,
+) -> Sink:
     """Count words per window into a table of ``word``, ``count`` and ``window_timestamp``.
 
     A path or a DataFrame of lines is bounded input. Its lines are timed by ``event_time``, by
     default ``written_at``, and the table must be missing or empty. A ``Subscription`` is unbounded
-    input: it is timed by publication and adds to the table for as long as it runs.
+    input: it is timed by publication and adds to the table for as long as it runs. Under an
+    ``allowed_delay`` the newest windows stay open, unless this is the ``last_run`` of the feed.
     """
     size = timedelta(minutes=window_minutes)
     if isinstance(source, Subscription):
         if event_time is not None:
             raise ValueError("A topic's lines are timed by their publication")
-        start_windowed_word_count(
-            spark, source, table, size=size, stamp=stamp, allowed_delay=allowed_delay
-        ).awaitTermination()
-        return ensure_table(spark, table, WINDOWED_WORDS)
+        options = {"size": size, "stamp": stamp, "allowed_delay": allowed_delay}
+        start = partial(start_windowed_word_count, spark, source, table, **options)
+        if last_run and allowed_delay is not None:
+            source.finish(spark, start)
+        else:
+            start().awaitTermination()
+        return open_sink(spark, table, windowed_words(size), final=allowed_delay is not None)
     lines = read_lines(spark, source) if isinstance(source, str) else source
     time = F.col("written_at") if event_time is None else event_time
-    rows = word_rows(windowed_word_counts(lines, time, size), size, stamp)
-    return write_table(rows, table, WINDOWED_WORDS)
+    target = open_sink(spark, table, windowed_words(size), final=True)
+    require_empty(table, target.read())
+    target.add(word_rows(windowed_word_counts(lines, time, size), size, stamp))
+    return target
 
 
 def build_word_index(lines: DataFrame, table: str) -> Table:

@@ -35,6 +35,26 @@ def folders_holding(spark: SparkSession, parent: str, name: str) -> list[str]:
     return [folder for folder in folders if exists(spark, f"{folder}/{name}")]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if it is missing."""
+    file_system, location = _resolve(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """The non-empty files that a path or wildcard names and whose names start with "_" or "."."""
+    file_system, location = _resolve(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    pattern = hadoop.GlobPattern(location.getName())
+    hidden = hadoop.Path(file_system.makeQualified(location).getParent() or location, "[_.]*")
+    return sorted(
+        entry.getPath().toString()
+        for entry in file_system.globStatus(hidden) or []
+        if entry.isFile() and entry.getLen() and pattern.matches(entry.getPath().getName())
+    )
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)

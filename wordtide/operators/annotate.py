@@ -4,7 +4,7 @@ A *document* is a row with a ``text``. Its other columns are passed on; for oper
 one row per document they must identify it, and Spark must be able to group by them.
 
 Texts are exploded into tokens, joined to the lexicons and folded back. A document's tokens never
-leave the task that made them, so the shuffle carries one row per document.
+leave the task that made them: the shuffle carries its text, or a few numbers about it.
 """
 
 from __future__ import annotations
@@ -16,13 +16,22 @@ from wordtide.functions import sentiment as measures
 from wordtide.functions import text
 from wordtide.functions.arrays import collect_in_order, once
 from wordtide.functions.tags import ADJ, NOUN, guess_tag, is_noun
-from wordtide.scaling.joins import Lookup
+from wordtide.scaling.joins import Lookup, shuffle_tasks
 
 
 def document_keys(documents: DataFrame) -> list[str]:
     return [name for name in documents.columns if name != "text"]
 
 
+def by_document(documents: DataFrame) -> DataFrame:
+    """Shuffle the texts now, so that the much larger lists made from them need not be.
+
+    Documents that are already arranged this way are left where they are.
+    """
+    tasks = max(shuffle_tasks(documents), documents.sparkSession.sparkContext.defaultParallelism)
+    return documents.repartition(tasks, *document_keys(documents))
+
+
 def tokenize(
     documents: DataFrame, *, offsets: bool = False, lookahead: int = 0, keep_empty: bool = False
 ) -> DataFrame:
@@ -95,7 +104,7 @@ def _term_lists() -> list[Column]:
 
 def collect_terms(documents: DataFrame, tags: Lookup) -> DataFrame:
     """Each document's ``nouns`` and ``adjs`` in reading order, repeats and noise included."""
-    tagged = tag_tokens(tokenize(documents, keep_empty=True), tags)
+    tagged = tag_tokens(tokenize(by_document(documents), keep_empty=True), tags)
     return per_document(documents, tagged, F.col("tag").isin(NOUN, ADJ)).agg(*_term_lists())
 
 
@@ -105,19 +114,18 @@ def terms_by_tag(documents: DataFrame, tags: Lookup) -> DataFrame:
     return lists.unpivot(document_keys(documents), [NOUN, ADJ], "tag", "terms")
 
 
-def _flatten(term_lists: DataFrame, tag: str) -> DataFrame:
-    return term_lists.where(F.col("tag") == tag).withColumn("term", F.explode("terms"))
+def _as_terms(tagged: DataFrame) -> DataFrame:
+    return tagged.drop("pos", "tag").withColumnRenamed("token", "term")
 
 
-def noun_terms(term_lists: DataFrame) -> DataFrame:
-    """One row per ``term`` in the NOUN lists of ``terms_by_tag``, without the noise."""
-    nouns = _flatten(term_lists, NOUN).where(is_noun(F.col("tag"), F.col("term")))
-    return nouns.drop("tag", "terms")
+def noun_terms(tagged: DataFrame) -> DataFrame:
+    """The tagged tokens that are nouns and no noise, each as a ``term``. Needs no shuffle."""
+    return _as_terms(tagged.where(is_noun(F.col("tag"), F.col("token"))))
 
 
-def adjective_terms(term_lists: DataFrame) -> DataFrame:
-    """One row per ``term`` in the ADJ lists of ``terms_by_tag``. Adjectives are never noise."""
-    return _flatten(term_lists, ADJ).drop("tag", "terms")
+def adjective_terms(tagged: DataFrame) -> DataFrame:
+    """The tagged tokens that are adjectives, each as a ``term``. Adjectives are never noise."""
+    return _as_terms(tagged.where(F.col("tag") == ADJ))
 
 
 def weigh_documents(documents: DataFrame, weights: Lookup) -> DataFrame:
@@ -143,7 +151,8 @@ def analyze(documents: DataFrame, tags: Lookup, weights: Lookup) -> DataFrame:
     ``emoticons`` is a reserved field of the record and always empty; ``trends.emoticon_trends``
     is what counts them.
     """
-    tokens = weigh_tokens(tag_tokens(tokenize(documents, keep_empty=True), tags), weights)
+    tokens = tokenize(by_document(documents), keep_empty=True)
+    tokens = weigh_tokens(tag_tokens(tokens, tags), weights)
     return (
         per_document(documents, tokens, F.col("tag").isin(NOUN, ADJ) | F.col("weight").isNotNull())
         .agg(*_term_lists(), *measures.weight_sums(F.col("weight")))

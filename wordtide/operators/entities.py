@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from wordtide.functions import sentiment as measures
 from wordtide.functions.arrays import bind, collect_in_order, count_leading, tally
 from wordtide.functions.tags import ADJ
-from wordtide.operators.annotate import document_keys, tag_tokens, tokenize, weigh_tokens
+from wordtide.operators.annotate import (
+    by_document,
+    document_keys,
+    tag_tokens,
+    tokenize,
+    weigh_tokens,
+)
 from wordtide.operators.lexicons import Gazetteer
 from wordtide.scaling.baskets import tiled_pairs
 from wordtide.scaling.groups import top_k
@@ -89,7 +95,7 @@ def annotate(
     empty lists and zeros.
     """
     keys = document_keys(documents)
-    rows = match_phrases(documents, gazetteer, offsets=True)
+    rows = match_phrases(by_document(documents), gazetteer, offsets=True)
     rows = weigh_tokens(tag_tokens(rows, tags), weights)
     token = F.struct("token", "tag", "begin_offset")
     return (

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+import threading
 import time
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 from typing import Any
 
@@ -38,6 +39,7 @@ def annotate_with_model(
     backoff_seconds: float = 0.2,
     retry_on: tuple[type[Exception], ...] = (OSError,),
     concurrency: int = 1,
+    timeout_seconds: float | None = 60.0,
 ) -> DataFrame:
     """Annotate every ``text`` with the user's model, giving the columns of ``entities.annotate``.
 
@@ -46,9 +48,11 @@ def annotate_with_model(
     that function has a ``close`` method, it is called when the task ends. Up to ``concurrency``
     calls run at once per task, and equal texts in one Arrow batch share a call.
 
-    Errors in ``retry_on`` (by default those of connections and timeouts) are retried with doubling
-    pauses. A text that still fails, or whose result has the wrong shape, gets nulls and an
-    ``error``; the job goes on. Spark may run a task twice, so calls must be safe to repeat.
+    A call that takes longer than ``timeout_seconds`` is abandoned with a ``TimeoutError``; it may
+    go on in the background. Errors in ``retry_on`` (by default those of connections and timeouts)
+    are retried with doubling pauses. A text that still fails, or whose result has the wrong shape,
+    gets nulls and an ``error``; the job goes on. Spark may run a task twice, so calls must be safe
+    to repeat.
     """
     if attempts < 1 or concurrency < 1:
         raise ValueError("attempts and concurrency must be at least 1")
@@ -57,13 +61,32 @@ def annotate_with_model(
     record_type = to_arrow_type(annotation)
 
     # The functions are nested so that they travel by value: executors need not have this package.
+    def call_in_time(model: Model, text: str) -> Mapping[str, Any]:
+        if timeout_seconds is None:
+            return model(text)
+        outcome = Future()
+
+        def call() -> None:
+            try:
+                outcome.set_result(model(text))
+            except Exception as error:
+                outcome.set_exception(error)
+
+        # A thread can't be stopped, but as a daemon a hung one holds up neither task nor worker.
+        caller = threading.Thread(target=call, daemon=True)
+        caller.start()
+        caller.join(timeout_seconds)
+        if not outcome.done():
+            raise TimeoutError(f"no answer within {timeout_seconds} seconds")
+        return outcome.result()
+
     def ask(model: Model, text: str) -> Mapping[str, Any]:
         for attempt in range(attempts - 1):
             try:
-                return model(text)
+                return call_in_time(model, text)
             except retry_on:
                 time.sleep(backoff_seconds * 2**attempt)
-        return model(text)
+        return call_in_time(model, text)
 
     def answer(model: Model, text: str) -> dict[str, Any]:
         try:
@@ -98,11 +121,11 @@ def annotate_with_model(
     return documents.mapInArrow(annotate_batches, schema)
 
 
-def surface_model() -> Callable[[], Model]:
-    """An ``open_model`` that needs no files or network, as an example and for dry runs.
+def _surface_model() -> Callable[[], Model]:
+    """Make an ``open_model`` that needs no files or network, for examples and dry runs.
 
     It goes by appearance alone: tags by endings, sentiment by smiling and sad faces, and
-    entities by runs of capitalised words.
+    entities by runs of capitalised words. Like many services, it refuses a blank text.
     """
     endings = dict(TAGS_BY_ENDING)
     faces = dict(FACE_WEIGHTS)
@@ -114,6 +137,8 @@ def surface_model() -> Callable[[], Model]:
         return NUM if token.isdigit() else next(by_ending, NOUN)
 
     def annotate(text: str) -> Mapping[str, Any]:
+        if not text.strip():
+            raise ValueError("the text is blank")
         tokens, offset = [], 0
         for piece in re.findall(r"https?://\S+|\w+(?:'\w+)*|\s+|\S", text):
             if not piece.isspace():
@@ -134,3 +159,6 @@ def surface_model() -> Callable[[], Model]:
         }
 
     return lambda: annotate
+
+
+open_surface_model = _surface_model()

@@ -53,6 +53,10 @@ class Gazetteer:
     lengths_by_first_token: Lookup
     longest: int
 
+    def snapshot(self) -> Gazetteer:
+        lengths = self.lengths_by_first_token.snapshot()
+        return Gazetteer(self.phrases.snapshot(), lengths, self.longest)
+
 
 def gazetteer_lookup(gazetteer: DataFrame) -> Gazetteer:
     """Prepare a table of ``phrase`` (lower-case tokens joined by spaces), ``name`` and ``type``."""

@@ -35,13 +35,13 @@ def terms_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def noun_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts' noun lists flattened, without hash signs and links."""
-    return annotate.noun_terms(terms_by_tag(spark, data_dir))
+    """Every noun of every post, without hash signs and links."""
+    return annotate.noun_terms(tag_tokens(spark, data_dir))
 
 
 def adjective_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts' adjective lists flattened."""
-    return annotate.adjective_terms(terms_by_tag(spark, data_dir))
+    """Every adjective of every post."""
+    return annotate.adjective_terms(tag_tokens(spark, data_dir))
 
 
 def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +71,4 @@ def annotate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def external_model_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post annotated by a plugged-in model, here the built-in example."""
     posts = _post_texts(DataFolder(spark, data_dir))
-    return external.annotate_with_model(posts, external.surface_model())
+    return external.annotate_with_model(posts, external.open_surface_model)

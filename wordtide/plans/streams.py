@@ -7,17 +7,22 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wordtide.functions.clock import TREND_WINDOW
 from wordtide.jobs.messages import replay_lines
 from wordtide.jobs.word_counts import windowed_word_count
+from wordtide.operators.external import open_surface_model
+from wordtide.operators.windows import dated, in_windows
 from wordtide.plans.words import with_minute
 from wordtide.scratch import Workspace
 from wordtide.sources.data_folder import DataFolder
-from wordtide.sources.tables import BUCKET_COLUMN, HOUR_COLUMN
 from wordtide.sources.trend_tables import as_trends
 from wordtide.streaming import archive, episodes, moods, nouns, trends, words
 from wordtide.streaming.late_posts import LatePostRouting
+from wordtide.streaming.ledger import TrendLedger
+from wordtide.streaming.model_trends import start_model_trends
 from wordtide.streaming.runner import Subscription
 
 
@@ -31,10 +36,10 @@ class StreamRun:
         self.subscription = Subscription(self.data.path(topic), self.work.path("checkpoint"))
 
     def output_of(self, start: Callable[..., StreamingQuery], *lookups: object) -> DataFrame:
-        """Run a job to the end of the topic and read its table, without the partition column."""
+        """Run a job to the end of the topic and read its table."""
         table = self.work.table("output")
         start(self.spark, self.subscription, *lookups, table).awaitTermination()
-        return self.spark.table(table).drop(HOUR_COLUMN, BUCKET_COLUMN)
+        return self.spark.table(table)
 
     def trends_of(self, start: Callable[..., StreamingQuery], *taggers: object) -> DataFrame:
         """The same for a job that fills a noun table and an adjective table."""
@@ -50,10 +55,31 @@ def term_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermarked_term_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job's tables under a two-minute watermark, which holds the newest windows back."""
+    """The main job's tables under a two-minute watermark, each window appended once it closes."""
     run = StreamRun(spark, data_dir, "post_messages")
-    start = partial(trends.start_term_trends, allowed_delay=timedelta(minutes=2))
-    return run.trends_of(start, run.data.tags())
+    tables = run.work.table("nouns"), run.work.table("adjectives")
+    start = partial(trends.start_term_trends, spark, run.subscription, run.data.tags(), *tables)
+    run.subscription.finish(spark, partial(start, allowed_delay=timedelta(minutes=2)))
+    return as_trends(*map(spark.table, tables))
+
+
+def trend_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trends as appended rows: each window when it closes, and more for its late posts."""
+    run = StreamRun(spark, data_dir, "post_messages")
+    tables = run.work.table("nouns"), run.work.table("adjectives")
+    ledger = TrendLedger(spark, run.subscription, run.data.tags(), *tables)
+    ledger.start().awaitTermination()
+    ledger.append_pending()
+    return ledger.read()
+
+
+def external_model_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trends by a plugged-in model, here the built-in example, and its failures per window."""
+    run = StreamRun(spark, data_dir, "post_messages")
+    set_aside = run.work.table("failed_posts")
+    counts = run.trends_of(partial(start_model_trends, failed_table=set_aside), open_surface_model)
+    failures = dated(in_windows(spark.table(set_aside), TREND_WINDOW)).groupBy("date").count()
+    return counts.unionByName(failures.withColumns({"tag": F.lit("FAILED"), "term": F.lit("")}))
 
 
 def sliding_noun_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +92,8 @@ def late_post_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Noun counts that were published on time, beside those of the posts set aside as late."""
     run = StreamRun(spark, data_dir, "post_messages")
     tables = run.work.table("nouns"), run.work.table("late_posts")
-    routing = LatePostRouting(spark, run.data.tags(), *tables)
-    routing.start(run.subscription).awaitTermination()
+    routing = LatePostRouting(spark, run.subscription, run.data.tags(), *tables)
+    routing.start().awaitTermination()
     routing.close_open_windows()
     return routing.summary()
 

@@ -8,7 +8,6 @@ from wordtide.plans.common_sql import (
     POLARITY,
     POSTS,
     TREND_DATE,
-    TRENDS,
     WORD,
     noun_counts,
     seoul,
@@ -28,13 +27,14 @@ message_words AS (
 TERM_TRENDS_STREAM = TERM_TRENDS
 
 # Holds when the whole topic is read as one micro-batch, in which no post counts as late.
-WATERMARKED_TERM_TRENDS_STREAM = f"""
-WITH {ANNOTATED_POSTS},{TRENDS},
-watermark AS (
-    SELECT {seoul("max(publish_time)")} - INTERVAL 2 MINUTE FROM posts
-    WHERE delivery_id IN (SELECT id FROM tokens)
-)
-SELECT date, tag, term, count FROM trends WHERE date + INTERVAL 30 SECOND <= (FROM watermark)
+WATERMARKED_TERM_TRENDS_STREAM = TERM_TRENDS
+
+TREND_LEDGER_STREAM = f"""
+WITH {ANNOTATED_POSTS}
+SELECT {TREND_DATE} AS date, tag, token AS term,
+    {window("30 seconds", "greatest(publish_time, receive_time)")} + INTERVAL 30 SECOND AS due_at,
+    count(*) AS count
+FROM terms GROUP BY ALL
 """
 
 SLIDING_NOUN_TRENDS_STREAM = f"""

@@ -39,7 +39,7 @@ def trend_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def retag_trend_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changes in the stored trend tables when the lexicon's edits are applied to them."""
     data, tables = DataFolder(spark, data_dir), _new_trend_tables(spark, Workspace(spark))
-    tables.replace(term_trends(spark, data_dir))
+    tables.add(term_trends(spark, data_dir))
     return retag_trends(
         data.texts("post_messages"), data.table("tag_lexicon"), data.table("lexicon_edits"), tables
     )
@@ -49,7 +49,7 @@ def trend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trend tables rolled up to hours and days, with each term's peak."""
     work = Workspace(spark)
     tables = _new_trend_tables(spark, work)
-    tables.replace(term_trends(spark, data_dir))
+    tables.add(term_trends(spark, data_dir))
     return roll_up_trends(tables, work.table("rollup")).read()
 
 

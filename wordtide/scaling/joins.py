@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
+from wordtide.scratch import materialize
+
 BROADCAST_LIMIT_SETTING = "spark.wordtide.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 FIELD_OVERHEAD_BYTES = 16
@@ -64,7 +66,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, far smaller than the rows that are looked up in it."""
+    """A table with one row per key that doesn't grow with the data. Others need ``salted_join``."""
 
     table: DataFrame
     key: str
@@ -74,6 +76,10 @@ class Lookup:
     def measured(cls, table: DataFrame, key: str) -> Lookup:
         return cls(table, key, fits_broadcast(table))
 
+    def snapshot(self) -> Lookup:
+        """The table as it is now, for a job that must outlast changes to the files behind it."""
+        return replace(self, table=materialize(self.table))
+
     def attach(self, rows: DataFrame, on: Column, how: str = "left") -> DataFrame:
         """Add the table's other columns to the rows whose ``on`` equals its key.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide import jvm
+
 
 def use_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Shuffle freshly read rows if they come in fewer splits than there are cores.
@@ -19,7 +21,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a file, folder or wildcard path, blank lines included.
 
     Beside the line's ``value`` there is ``written_at``, the time at which its file last changed.
+    Spark can't read files whose names start with "_" or ".". Inside a folder they count as hidden,
+    but a path that names one is refused rather than silently read in part.
     """
+    hidden = jvm.hidden_files(spark, path)
+    if skipped := [name for name in hidden if not name.endswith(("/_SUCCESS", ".crc"))]:
+        raise ValueError(f"Spark would skip these files; rename them: {', '.join(skipped)}")
     written_at = F.col("_metadata.file_modification_time").alias("written_at")
     return use_all_cores(spark.read.text(path).select("value", written_at))
 

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordtide import jvm
 
-_MARKER = "_COMPLETE"
+COMPLETE = "_COMPLETE"
 
 
 class Journal:
-    """The stored rows that one micro-batch builds on, saved before it changes anything.
+    """What one micro-batch builds on and is about to write, saved before it changes anything.
 
     Spark repeats a batch that was interrupted. The repeat then starts from the saved rows rather
-    than from a half-updated table, so it writes the same result and adds nothing twice.
+    than from a half-updated table, and knows which writes to look for, so it adds nothing twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,14 +30,21 @@ class Journal:
         If the caller knows them to be ``empty``, that is recorded without running a job.
         """
         attempts = f"{self._folder}/step-{quote(step, safe='')}"
-        complete = jvm.folders_holding(self._spark, attempts, _MARKER)
+        complete = jvm.folders_holding(self._spark, attempts, COMPLETE)
         path = complete[0] if complete else f"{attempts}/{uuid.uuid4().hex}"
         if not complete:
             if not empty:
                 rows.write.parquet(path)
-            jvm.make_file(self._spark, f"{path}/{_MARKER}")
+            jvm.make_file(self._spark, f"{path}/{COMPLETE}")
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def note(self, step: str, name: str) -> None:
+        """Record a name for later attempts at this batch."""
+        jvm.make_file(self._spark, f"{self._folder}/notes-{quote(step, safe='')}/{name}")
+
+    def notes(self, step: str) -> list[str]:
+        return jvm.names_in(self._spark, f"{self._folder}/notes-{quote(step, safe='')}")
+
     def discard(self) -> None:
         """Free the space once the batch is committed. A journal from an earlier run is left."""
         if self._made_folder:

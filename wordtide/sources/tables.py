@@ -1,9 +1,9 @@
 """Schema-checked Parquet tables in Spark's catalog.
 
-Parquet files can't be updated in place, so a table that receives updates is created with one
+Parquet files can't be updated in place, so a table that batch jobs update is created with one
 extra, derived partition column, and an update overwrites only the partitions that it touches. An
-existing table without that column is accepted too, but is then rewritten as a whole. A table takes
-one writer at a time.
+existing table without that column is accepted too, but is then rewritten as a whole. For the many
+small updates of a stream there are the tables of ``sinks``. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql.types import DataType, StructType
 
 from wordtide import jvm
 from wordtide.functions import clock
-from wordtide.scaling.groups import sum_by
 from wordtide.scaling.joins import shuffled
 from wordtide.scratch import materialize, sql_string
 from wordtide.sources.journal import Journal
@@ -105,6 +104,17 @@ class Table:
             self._arranged(rows).write.insertInto(self.name)
         finally:
             settings.set(_ATTEMPT_SETTING, previous)
+        # A stream writes through a session of its own, whose changes this one doesn't notice.
+        self.spark.catalog.refreshTable(self.name)
+
+    def append_once(self, rows: DataFrame, journal: Journal | None) -> None:
+        """Append a batch's rows, which hold no nulls. Only a repeated batch reads the table."""
+        if journal and journal.notes(self.name):
+            self.append_missing(rows, self.columns)
+            return
+        if journal:
+            journal.note(self.name, "appending")
+        self.append(rows)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not in their partition yet, so that a rerun adds nothing."""
@@ -156,14 +166,6 @@ class Table:
         else:
             self.replace(merged, touched if deletes else ())
 
-    def add(self, counts: DataFrame, keys: Sequence[str], journal: Journal) -> None:
-        """Add counts, one row per key, to those of the stored row with that key, or insert them."""
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return sum_by(stored.unionByName(new), *keys) if stored.inputFiles() else new
-
-        self.merge(counts, combine, journal)
-
     def snapshot(self, partitions: list[int] | None, journal: Journal | None) -> DataFrame:
         """Like ``read``, but as the rows were before the journal's batch first changed them."""
         rows = self.read(partitions)
@@ -202,49 +204,55 @@ class Table:
         )
 
 
-def ensure_table(spark: SparkSession, name: str, layout: Layout) -> Table:
+def ensure_table(spark: SparkSession, name: str, layout: Layout, *, adopt: bool = False) -> Table:
     """Create the database and table if missing; refuse one whose columns differ in any way.
 
-    Spark's own appends would accept reordered and narrower columns.
+    Spark's own appends would accept reordered and narrower columns. Dropping a table that was
+    created here deletes its rows. A catalog without a metastore forgets its tables between runs,
+    though their files remain; those are refused too, unless you ``adopt`` them.
     """
-    wanted = DataType.fromDDL(layout.columns)
     if not spark.catalog.tableExists(name):
-        _create(spark, name, layout)
+        _create(spark, name, layout, adopt)
     details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
+    if "location" not in details:
+        raise TableMismatch(f"{name} is a view, and the job needs an ordinary table")
     partition_columns = details.get("partition_columns", [])
     if partition_columns:
         _check_partitioning(name, layout, partition_columns, details.get("storage_properties", {}))
-    is_new = not jvm.exists(spark, details["location"])
-    if is_new:
-        jvm.make_folder(spark, details["location"])
-    _check_columns(name, spark.table(name).drop(*partition_columns).schema, wanted)
-
-    # A catalog without a metastore forgets its tables between runs, but their files remain.
-    if not is_new:
-        if partition_columns:
-            spark.catalog.recoverPartitions(name)
-        for (file,) in spark.table(name).select("_metadata.file_path").take(1):
-            _check_columns(name, spark.read.parquet(unquote(file)).schema, wanted)
-    return Table(spark, name, wanted.names, layout.partitioning, bool(partition_columns))
-
-
-def _create(spark: SparkSession, name: str, layout: Layout) -> None:
-    database, _, folder = name.rpartition(".")
+    schema = spark.table(name).drop(*partition_columns).schema
+    check_columns(name, schema, layout.columns)
+    if partition_columns and jvm.names_in(spark, details["location"]):
+        spark.catalog.recoverPartitions(name)
+    return Table(spark, name, schema.names, layout.partitioning, bool(partition_columns))
+
+
+def default_folder(spark: SparkSession, name: str) -> str:
+    """Where the catalog keeps a table of that name. Its database is created if missing."""
+    database, _, table = name.rpartition(".")
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    partitioned = ""
-    if layout.partitioning:
-        partitioned = (
-            f"PARTITIONED BY ({layout.partitioning.column} int) "
-            "OPTIONS (partitionOverwriteMode 'dynamic')"
-        )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({layout.columns}) USING parquet {partitioned} "
-        f"LOCATION {sql_string(folder.strip('`').lower())}"
-    )
+    described = spark.sql(f"DESCRIBE DATABASE {database or spark.catalog.currentDatabase()}")
+    return f"{dict(described.collect())['Location']}/{table.strip('`').lower()}"
 
 
-def _check_columns(name: str, found: StructType, wanted: StructType) -> None:
+def _create(spark: SparkSession, name: str, layout: Layout, adopt: bool) -> None:
+    clauses = []
+    if layout.partitioning:
+        clauses.append(f"PARTITIONED BY ({layout.partitioning.column} int)")
+        clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
+    folder = default_folder(spark, name)
+    if jvm.names_in(spark, folder):
+        if not adopt:
+            raise TableMismatch(f"{folder} holds files of a forgotten table; adopt or remove it")
+        files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+        for file in files.inputFiles()[:1]:
+            check_columns(name, spark.read.parquet(unquote(file)).schema, layout.columns)
+        clauses.append(f"LOCATION {sql_string(folder)}")
+    spark.sql(f"CREATE TABLE {name} ({layout.columns}) USING parquet {' '.join(clauses)}")
+
+
+def check_columns(name: str, found: StructType, columns: str) -> None:
+    wanted = DataType.fromDDL(columns)
     if found.simpleString() != wanted.simpleString():
         raise TableMismatch(f"{name} holds {found.simpleString()}, not {wanted.simpleString()}")
 
@@ -261,6 +269,11 @@ def _check_partitioning(
         )
 
 
+def require_empty(name: str, rows: DataFrame) -> None:
+    if not rows.isEmpty():
+        raise TableMismatch(f"{name} already holds rows")
+
+
 def append_table(rows: DataFrame, name: str, layout: Layout) -> Table:
     """Append to a table, creating it if missing."""
     table = ensure_table(rows.sparkSession, name, layout)
@@ -271,7 +284,6 @@ def append_table(rows: DataFrame, name: str, layout: Layout) -> Table:
 def write_table(rows: DataFrame, name: str, layout: Layout) -> Table:
     """Fill a table that is missing or empty, and refuse one that already holds rows."""
     table = ensure_table(rows.sparkSession, name, layout)
-    if not table.read().isEmpty():
-        raise TableMismatch(f"{name} already holds rows")
+    require_empty(name, table.read())
     table.append(rows)
     return table

@@ -7,6 +7,7 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ JSON_SCHEME = "json:"
 KAFKA_SCHEME = "kafka://"
 KAFKA_PARTITION_BITS = 16
 TIME_ATTRIBUTE = "event_ms"
+RECEIVE_ATTRIBUTE = "receive_ms"
 
 
 def is_kafka(topic: str) -> bool:
@@ -34,18 +36,24 @@ def kafka_options(topic: str, name_option: str) -> dict[str, str]:
 
 
 def from_kafka(records: DataFrame, schema: str) -> DataFrame:
-    """Kafka records as messages. Partition and offset make the ids, and the key is the account."""
+    """Kafka records as messages. Partition and offset make the ids, and the key is the account.
+
+    ``receive_time`` comes from the header ``receive_ms``, or else is the record's own time. It is
+    never the time of reading, so a backlog gives the same results as a live feed.
+    """
     position = F.shiftleft("offset", KAFKA_PARTITION_BITS) + F.col("partition")
     first_of_each_name = F.filter(
         "headers", lambda header, i: F.array_position("headers.key", header["key"]) == i + 1
     )
+    attributes = F.map_from_entries(first_of_each_name).cast("map<string,string>")
+    received = clock.from_time_attribute(attributes[RECEIVE_ATTRIBUTE])
     fields = {
         "delivery_id": position,
         "message_id": position,
         "account_id": F.col("key").cast("string").try_cast("bigint"),
         "publish_time": F.col("timestamp"),
-        "receive_time": F.current_timestamp(),
-        "attributes": F.map_from_entries(first_of_each_name).cast("map<string,string>"),
+        "receive_time": F.coalesce(received, "timestamp"),
+        "attributes": attributes,
         "value": F.col("value").cast("string"),
     }
     return records.select(*(fields[name].alias(name) for name in DataType.fromDDL(schema).names))
@@ -122,6 +130,20 @@ def as_messages(
     )
 
 
+def _as_deliveries(messages: DataFrame) -> DataFrame:
+    """Add what a broker would and the messages lack: the ids, and the time of receipt.
+
+    Ids count up from a random start, so publishers need not know of each other.
+    """
+    position = F.lit(secrets.randbits(62)) + F.monotonically_increasing_id()
+    added = {
+        "message_id": position,
+        "delivery_id": position,
+        "receive_time": F.col("publish_time"),
+    }
+    return messages.withColumns({k: v for k, v in added.items() if k not in messages.columns})
+
+
 def publish_messages(messages: DataFrame, topic: str) -> None:
     """Add messages to the topic, at least once: a rerun sends them again and loses none."""
     if is_kafka(topic):
@@ -129,4 +151,4 @@ def publish_messages(messages: DataFrame, topic: str) -> None:
     else:
         # Writers that share a folder also share its staging area, so each gets a folder of its own.
         file_format, folder = _format_and_folder(topic)
-        messages.write.save(f"{folder}/{uuid.uuid4().hex}", file_format)
+        _as_deliveries(messages).write.save(f"{folder}/{uuid.uuid4().hex}", file_format)

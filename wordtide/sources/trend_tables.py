@@ -9,49 +9,65 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.tags import ADJ, NOUN
 from wordtide.operators.trends import trend_rows
+from wordtide.scaling.groups import sum_by
+from wordtide.scaling.joins import shuffled
 from wordtide.scratch import materialize
 from wordtide.sources.journal import Journal
-from wordtide.sources.tables import Layout, by_clock_hour, ensure_table
+from wordtide.sources.sinks import MergedLayout, negated, open_sink, summed
+from wordtide.sources.tables import by_clock_hour
 
-NOUN_TRENDS = Layout("date timestamp_ntz, noun string, count bigint", by_clock_hour("date"))
-ADJ_TRENDS = Layout("date timestamp_ntz, adj string, count bigint", by_clock_hour("date"))
+NOUN_TRENDS, ADJ_TRENDS = (
+    MergedLayout(
+        f"date timestamp_ntz, {term} string, count bigint",
+        summed(f"date, {term}", "count"),
+        by_clock_hour("date"),
+    )
+    for term in ("noun", "adj")
+)
+
+_KEY = ["date", "tag", "term"]
 
 
 def as_trends(nouns: DataFrame, adjectives: DataFrame) -> DataFrame:
-    """Rows of both tables in one shape: ``date``, ``tag``, ``term`` and ``count``."""
+    """Rows of both tables in one shape: ``date``, ``tag``, ``term`` and the columns after it."""
 
     def tagged(rows: DataFrame, tag: str) -> DataFrame:
         term = F.col(tag.lower()).alias("term")
-        return rows.select("date", F.lit(tag).alias("tag"), term, "count")
+        return rows.select("date", F.lit(tag).alias("tag"), term, *rows.columns[2:])
 
     return tagged(nouns, NOUN).unionByName(tagged(adjectives, ADJ))
 
 
 class TrendTables:
-    """Both tables, created if missing, as rows of ``date``, ``tag``, ``term`` and ``count``."""
+    """Both tables as rows of ``date``, ``tag``, ``term`` and ``count``; see ``open_sink``."""
 
-    def __init__(self, spark: SparkSession, noun_table: str, adj_table: str):
+    def __init__(self, spark: SparkSession, noun_table: str, adj_table: str, **options: bool):
         self.spark = spark
         self.by_tag = {
-            NOUN: ensure_table(spark, noun_table, NOUN_TRENDS),
-            ADJ: ensure_table(spark, adj_table, ADJ_TRENDS),
+            NOUN: open_sink(spark, noun_table, NOUN_TRENDS, **options),
+            ADJ: open_sink(spark, adj_table, ADJ_TRENDS, **options),
         }
 
-    def read(self, hours: Collection[int] | None = None) -> DataFrame:
-        return as_trends(self.by_tag[NOUN].read(hours), self.by_tag[ADJ].read(hours))
-
-    def hours(self) -> list[int]:
-        """The wall-clock hours that either table has been written to."""
-        return sorted({hour for table in self.by_tag.values() for hour in table.partitions()})
+    def read(self, hours: Collection[int] | None = None, *, since: int | None = None) -> DataFrame:
+        return as_trends(*(table.read(hours, since=since) for table in self.by_tag.values()))
 
-    def add(self, trends: DataFrame, journal: Journal) -> None:
+    def add(self, trends: DataFrame, journal: Journal | None = None) -> None:
         """Add counts to both tables. They are computed once, not once per table."""
         trends = materialize(trends)
         for tag, table in self.by_tag.items():
-            table.add(trend_rows(trends, tag), ["date", tag.lower()], journal)
+            table.add(trend_rows(trends, tag), journal)
 
     def replace(self, trends: DataFrame, hours: Collection[int] = ()) -> None:
-        """Replace the given hours, and those in which the rows fall, in both tables."""
+        """Replace the given wall-clock hours, and those in which the rows fall, in both tables."""
         trends = materialize(trends)
-        for tag, table in self.by_tag.items():
-            table.replace(trend_rows(trends, tag), hours)
+        self._exchange(self.read({*hours, *NOUN_TRENDS.hours_of(trends)}), trends)
+
+    def set_counts(self, trends: DataFrame) -> None:
+        """Replace the stored rows that have the keys of these. A count of 0 deletes the row."""
+        trends = materialize(trends)
+        stored = self.read(NOUN_TRENDS.hours_of(trends))
+        self._exchange(stored.join(shuffled(trends), _KEY, "left_semi"), trends)
+
+    def _exchange(self, old: DataFrame, new: DataFrame) -> None:
+        """Only the differences are written, so doing the same again writes nothing."""
+        self.add(sum_by(new.unionByName(negated(old)), *_KEY).where(F.col("count") != 0))

@@ -1,7 +1,9 @@
 """Streaming jobs from a topic into tables. Each ``start_...`` returns its ``StreamingQuery``.
 
-A watermark bounds state by dropping late rows, and no watermark lets state grow for ever. These
-jobs do neither: each micro-batch is aggregated by itself and merged into the partitions of the
-output table that it touches. The tables are the state, a row may be as late as it likes, and the
+A watermark bounds state by dropping late rows, and no watermark lets state grow for ever. By
+default these jobs do neither: each micro-batch is aggregated by itself and added to a table that
+merges rows of the same key. The tables are the state, a row may be as late as it likes, and the
 result does not depend on arrival order, batch sizes or restarts.
+
+Lexicons are read when a job starts. Changing them takes effect at the next start.
 """

@@ -2,34 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.operators.posts import archive_changes
-from wordtide.scaling.groups import first_by
-from wordtide.scaling.joins import shuffled
 from wordtide.scratch import materialize
 from wordtide.sources.journal import Journal
-from wordtide.sources.tables import BUCKET_COLUMN, Layout, Partitioning, ensure_table
+from wordtide.sources.sinks import MergedLayout
 from wordtide.streaming.runner import Subscription
 
-ARCHIVE_BUCKETS = 1024
-FINE_ID_DIGITS = 14
-
-
-def _bucket() -> Column:
-    """Post ids rise with time, so by their leading digits a batch meets few of the buckets."""
-    leading_digits = F.left("post_id", F.length("post_id") - FINE_ID_DIGITS)
-    return F.pmod(F.hash(leading_digits), F.lit(ARCHIVE_BUCKETS))
-
-
-ARCHIVE = Layout(
+# A delete notice is a row with nothing but the id. It outranks every version and is never shown.
+ARCHIVE = MergedLayout(
     "post_id string, publish_time timestamp, created_at timestamp, screen_name string, "
     "followers bigint, reply_to string, lang string, text string, delivery_id bigint",
-    Partitioning(BUCKET_COLUMN, _bucket),
+    """
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY post_id
+            ORDER BY delivery_id IS NULL DESC, publish_time DESC, delivery_id DESC
+        ) AS rank
+        FROM parts
+    ) WHERE rank = 1
+    """,
+    visible="delivery_id IS NOT NULL",
 )
-DELETED_POSTS = Layout("post_id string", Partitioning(BUCKET_COLUMN, _bucket))
 
 
 def start_post_archive(
@@ -37,27 +34,16 @@ def start_post_archive(
 ) -> StreamingQuery:
     """Keep the latest version of every post that has not been deleted.
 
-    Versions are ordered by ``publish_time``, then ``delivery_id``. Deleted ids are remembered in
-    ``<table>_deleted``, so a post stays out even if it arrives after the notice.
+    Versions are ordered by ``publish_time``, then ``delivery_id``. Notices are remembered, so a
+    post stays out even if it arrives after its notice. A batch writes only its own changes.
     """
-    archive = ensure_table(spark, table, ARCHIVE)
-    deleted = ensure_table(spark, f"{table}_deleted", DELETED_POSTS)
+    archive = subscription.sink(spark, table, ARCHIVE)
 
     def update(messages: DataFrame, journal: Journal) -> None:
         parsed = materialize(archive_changes(messages))
-        notices = parsed.select(F.col("deleted_id").alias("post_id")).dropna().distinct()
-        deleted.append_missing(notices, ["post_id"])
-
-        # Notices go along with the versions so that their buckets are rewritten too.
-        versions = parsed.dropna(subset="post_id").select(*archive.columns)
+        versions = parsed.dropna(subset="post_id").select(*ARCHIVE.names)
+        notices = parsed.select(F.col("deleted_id").alias("post_id")).dropna()
         changes = versions.unionByName(notices, allowMissingColumns=True)
-        gone = deleted.read(deleted.partitions_of(changes))
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            newest_first = [F.desc("publish_time"), F.desc("delivery_id")]
-            latest = first_by(stored.unionByName(new), ["post_id"], newest_first)
-            return latest.join(shuffled(gone), "post_id", "left_anti")
-
-        archive.merge(changes, combine, journal, deletes=True)
+        archive.add(ARCHIVE.merged(changes), journal)
 
     return subscription.consume(spark, ["delivery_id", "publish_time", "value"], update)

@@ -12,21 +12,44 @@ from wordtide.functions import clock
 from wordtide.functions.clock import MINUTE
 from wordtide.operators.episodes import hashtag_spans, join_spans, summarize_episodes
 from wordtide.operators.posts import parse_posts
+from wordtide.scaling.joins import broadcast_if_small
 from wordtide.scratch import materialize
 from wordtide.sources.journal import Journal
-from wordtide.sources.tables import Layout, by_hour, ensure_table
+from wordtide.sources.sinks import MergedLayout, negated
+from wordtide.sources.tables import by_hour
 from wordtide.streaming.runner import Subscription
 
-# Partitioned by their end, episodes that finished long ago are out of every batch's way.
-EPISODES = Layout(
+# An episode that has changed is withdrawn by a copy with negative posts.
+EPISODES = MergedLayout(
     "hashtag string, started_at timestamp, ended_at timestamp, posts bigint, accounts bigint",
+    """
+    SELECT hashtag, started_at, ended_at, sum(posts) AS posts, accounts FROM parts
+    GROUP BY hashtag, started_at, ended_at, accounts HAVING sum(parts.posts) != 0
+    """,
     by_hour("ended_at"),
 )
-EPISODE_ACCOUNTS = Layout(
-    "hashtag string, started_at timestamp, ended_at timestamp, account_id bigint, posts bigint",
+HASHTAG_SPANS = MergedLayout(
+    "hashtag string, slot bigint, account_id bigint, started_at timestamp, ended_at timestamp, "
+    "posts bigint",
+    """
+    SELECT hashtag, slot, account_id,
+        min(started_at) AS started_at, max(ended_at) AS ended_at, sum(posts) AS posts
+    FROM parts GROUP BY ALL
+    """,
     by_hour("ended_at"),
 )
 
+_PLACE = ["hashtag", "slot"]
+
+
+def _with_slots(rows: DataFrame, gap: timedelta, margin: int = 0) -> DataFrame:
+    """One row per ``slot``, a numbered window one gap long, that a span or episode reaches into."""
+    first, last = (
+        (F.unix_micros(clock.window_start(F.col(bound), gap)) / clock.micros(gap)).cast("bigint")
+        for bound in ("started_at", "ended_at")
+    )
+    return rows.withColumn("slot", F.explode(F.sequence(first - margin, last + margin)))
+
 
 def start_hashtag_episodes(
     spark: SparkSession, subscription: Subscription, table: str, *, gap: timedelta = 2 * MINUTE
@@ -34,20 +57,29 @@ def start_hashtag_episodes(
     """Keep one row per hashtag and stretch of posts without a pause longer than ``gap``.
 
     Running episodes are included, and a late post may join two into one. Who took part is kept in
-    ``<table>_accounts``, so that an account in both halves is still counted once.
+    ``<table>_accounts``, so that an account in both halves is still counted once. A batch counts
+    again only the episodes that lie next to one of its posts, however old that is.
     """
-    episodes = ensure_table(spark, table, EPISODES)
-    accounts = ensure_table(spark, f"{table}_accounts", EPISODE_ACCOUNTS)
+    episodes = subscription.sink(spark, table, EPISODES)
+    spans = subscription.sink(spark, f"{table}_accounts", HASHTAG_SPANS)
+
+    def first_hour(rows: DataFrame) -> int | None:
+        return rows.agg(clock.epoch_hour(clock.shift(F.min("started_at"), -2 * gap))).first()[0]
 
     def update(messages: DataFrame, journal: Journal) -> None:
-        fresh = materialize(hashtag_spans(parse_posts(messages), gap))
-        reach = fresh.agg(clock.epoch_hour(clock.shift(F.min("started_at"), -gap))).first()[0]
-        if reach is None:
+        fresh = materialize(_with_slots(hashtag_spans(parse_posts(messages), gap), gap))
+        since = first_hour(fresh)
+        if since is None:
             return
-        hours = [hour for hour in accounts.partitions() if hour >= reach]
-        stored = accounts.snapshot(hours, journal)
-        joined = materialize(join_spans(stored.unionByName(fresh), gap))
-        accounts.replace(joined, hours)
-        episodes.replace(summarize_episodes(joined), hours)
+        spans.add(fresh, journal)
+
+        nearby = broadcast_if_small(_with_slots(fresh, gap, margin=1).select(*_PLACE).distinct())
+        met = _with_slots(episodes.read(since=since), gap).join(nearby, _PLACE, "left_semi")
+        old = materialize(met.drop("slot").distinct())
+        affected = _with_slots(old, gap).unionByName(fresh, allowMissingColumns=True)
+        places = broadcast_if_small(affected.select(*_PLACE).distinct())
+        their_spans = spans.read(since=first_hour(affected)).join(places, _PLACE, "left_semi")
+        new = summarize_episodes(join_spans(their_spans, gap))
+        episodes.add(EPISODES.merged(new.unionByName(negated(old, "posts"))), journal)
 
     return subscription.consume(spark, ["account_id", "publish_time", "value"], update)

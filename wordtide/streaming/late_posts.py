@@ -18,10 +18,11 @@ from wordtide.scaling.groups import sum_by
 from wordtide.scaling.joins import Lookup
 from wordtide.scratch import materialize
 from wordtide.sources.journal import Journal
-from wordtide.sources.tables import Layout, by_hour, ensure_table
+from wordtide.sources.tables import Layout, by_hour
 from wordtide.sources.trend_tables import NOUN_TRENDS
 from wordtide.streaming.runner import Subscription
 
+PUBLISHED_TRENDS = Layout(NOUN_TRENDS.columns, NOUN_TRENDS.hours)
 LATE_POSTS = Layout(schemas.DELIVERY, by_hour("publish_time"))
 OPEN_WINDOWS = Layout("window_start timestamp, noun string, count bigint")
 
@@ -38,6 +39,7 @@ class LatePostRouting:
     def __init__(
         self,
         spark: SparkSession,
+        subscription: Subscription,
         tags: Lookup,
         trend_table: str,
         late_table: str,
@@ -45,18 +47,19 @@ class LatePostRouting:
         size: timedelta = TREND_WINDOW,
         grace: timedelta = timedelta(seconds=10),
     ):
-        self.trends = ensure_table(spark, trend_table, NOUN_TRENDS)
-        self.late_posts = ensure_table(spark, late_table, LATE_POSTS)
-        self.open_windows = ensure_table(spark, f"{trend_table}_open", OPEN_WINDOWS)
-        self._spark, self._tags, self._size, self._grace = spark, tags, size, grace
+        self.trends = subscription.table(spark, trend_table, PUBLISHED_TRENDS)
+        self.late_posts = subscription.table(spark, late_table, LATE_POSTS)
+        self.open_windows = subscription.table(spark, f"{trend_table}_open", OPEN_WINDOWS)
+        self._spark, self._subscription, self._size, self._grace = spark, subscription, size, grace
+        self._tags = tags.snapshot()
 
-    def start(self, subscription: Subscription) -> StreamingQuery:
-        return subscription.consume(self._spark, self.late_posts.columns, self._route)
+    def start(self) -> StreamingQuery:
+        return self._subscription.consume(self._spark, self.late_posts.columns, self._route)
 
     def close_open_windows(self) -> None:
         """Publish the last windows. Call this when the feed has ended and the query has stopped."""
         waiting = self.open_windows.read()
-        self._publish(waiting)
+        self.trends.append_missing(dated(waiting), ["date", "noun"])
         self.open_windows.overwrite(waiting.where(F.lit(False)))
 
     def summary(self) -> DataFrame:
@@ -78,7 +81,7 @@ class LatePostRouting:
         now = deliveries.agg(F.max(F.unix_micros("receive_time"))).first()[0]
         if now is not None:
             is_closed = F.unix_micros(self._closing_time(F.col("window_start"))) <= now
-            self._publish(counts.where(is_closed))
+            self.trends.append_once(dated(counts.where(is_closed)), journal)
             self.open_windows.overwrite(counts.where(~is_closed))
 
     def _closing_time(self, window_start: Column) -> Column:
@@ -90,6 +93,3 @@ class LatePostRouting:
         newest = self.trends.read(newest_hour).agg(F.max("date").alias("date"))
         date = journal.keep("published", newest, empty=not newest_hour).scalar()
         return F.coalesce(clock.wall_clock(window_start) <= date, F.lit(False))
-
-    def _publish(self, counts: DataFrame) -> None:
-        self.trends.append_missing(dated(counts), ["date", "noun"])

@@ -18,7 +18,6 @@ from wordtide.operators.posts import parse_posts
 from wordtide.operators.windows import dated, in_windows
 from wordtide.scratch import materialize
 from wordtide.sources.journal import Journal
-from wordtide.sources.trend_tables import TrendTables
 from wordtide.streaming.runner import Subscription
 
 
@@ -48,7 +47,7 @@ def start_learned_term_trends(
     adj_table: str,
 ) -> StreamingQuery:
     """Add ``learned_term_trends`` of every batch to the noun and adjective tables."""
-    tables = TrendTables(spark, noun_table, adj_table)
+    tables = subscription.trend_tables(spark, noun_table, adj_table)
 
     def add(messages: DataFrame, journal: Journal) -> None:
         tables.add(learned_term_trends(parse_posts(messages), breaker, tagger), journal)

@@ -18,24 +18,41 @@ from wordtide.operators.entities import entities
 from wordtide.operators.lexicons import Gazetteer
 from wordtide.operators.posts import parse_posts
 from wordtide.operators.windows import dated, in_windows
-from wordtide.scaling.groups import sum_by
 from wordtide.scaling.joins import Lookup
 from wordtide.sources.journal import Journal
-from wordtide.sources.tables import Layout, by_clock_hour, by_hour, ensure_table
+from wordtide.sources.sinks import MergedLayout
+from wordtide.sources.tables import by_clock_hour, by_hour
 from wordtide.streaming.runner import Subscription
 
-WINDOW_MOODS = Layout(
+_POOLED_WEIGHTS = """
+    coalesce(try_divide(sum(weight_sum), sum(abs_weight_sum)), 0D) AS polarity,
+    sum(weight_sum) AS weight_sum, sum(abs_weight_sum) AS abs_weight_sum
+"""
+
+WINDOW_MOODS = MergedLayout(
     "date timestamp_ntz, lang string, posts bigint, positive_posts bigint, negative_posts bigint, "
     "polarity double, magnitude double, weight_sum bigint, abs_weight_sum bigint",
+    f"""
+    SELECT date, lang, sum(posts) AS posts,
+        sum(positive_posts) AS positive_posts, sum(negative_posts) AS negative_posts,
+        sum(abs_weight_sum) / {measures.FULL_WEIGHT} AS magnitude, {_POOLED_WEIGHTS}
+    FROM parts GROUP BY ALL
+    """,
     by_clock_hour("date"),
 )
 
 # Decimals add up to the same value in any order, which doubles don't.
 SALIENCE_SUM_TYPE = "decimal(38,18)"
-ENTITY_TRENDS = Layout(
+ENTITY_TRENDS = MergedLayout(
     "window_start timestamp, name string, type string, mentions bigint, posts bigint, "
     f"mean_salience double, polarity double, salience_sum {SALIENCE_SUM_TYPE}, "
     "weight_sum bigint, abs_weight_sum bigint",
+    f"""
+    SELECT window_start, name, type, sum(mentions) AS mentions, sum(posts) AS posts,
+        double(sum(salience_sum)) / sum(posts) AS mean_salience,
+        sum(salience_sum) AS salience_sum, {_POOLED_WEIGHTS}
+    FROM parts GROUP BY ALL
+    """,
     by_hour("window_start"),
 )
 
@@ -50,16 +67,12 @@ def start_sentiment_by_window(
     zone: str = TREND_ZONE,
 ) -> StreamingQuery:
     """Per window and language: how many posts lean which way, and their pooled sentiment."""
-    target = ensure_table(spark, table, WINDOW_MOODS)
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        sums = sum_by(stored.select(*new.columns).unionByName(new), "date", "lang")
-        return sums.select("*", measures.polarity(), measures.magnitude())
+    target, weights = subscription.sink(spark, table, WINDOW_MOODS), weights.snapshot()
 
     def add(messages: DataFrame, journal: Journal) -> None:
         posts = in_windows(parse_posts(messages), size, "delivery_id", "lang", "text")
         moods = weigh_documents(posts, weights).groupBy("window_start", "lang")
-        target.merge(dated(moods.agg(*measures.mood_sums()), zone), combine, journal)
+        target.add(WINDOW_MOODS.merged(dated(moods.agg(*measures.mood_sums()), zone)), journal)
 
     return subscription.consume(spark, ["delivery_id", "publish_time", "value"], add)
 
@@ -74,24 +87,18 @@ def start_entity_trends(
     size: timedelta = 5 * MINUTE,
 ) -> StreamingQuery:
     """Per window and entity: mentions, posts, mean salience and the polarity of those posts."""
-    target = ensure_table(spark, table, ENTITY_TRENDS)
-    keys = ["window_start", "name", "type"]
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        sums = sum_by(stored.select(*new.columns).unionByName(new), *keys)
-        mean_salience = F.col("salience_sum").cast("double") / F.col("posts")
-        return sums.select("*", mean_salience.alias("mean_salience"), measures.polarity())
+    target = subscription.sink(spark, table, ENTITY_TRENDS)
+    gazetteer, weights = gazetteer.snapshot(), weights.snapshot()
 
     def add(messages: DataFrame, journal: Journal) -> None:
         posts = in_windows(parse_posts(messages), size, "delivery_id", "text")
         found = entities(posts, gazetteer, weights).select(
-            *keys,
-            "mentions",
+            *("window_start", "name", "type", "mentions"),
             F.lit(1).alias("posts"),
             F.col("salience").cast(SALIENCE_SUM_TYPE).alias("salience_sum"),
             "weight_sum",
             "abs_weight_sum",
         )
-        target.merge(sum_by(found, *keys), combine, journal)
+        target.add(ENTITY_TRENDS.merged(found), journal)
 
     return subscription.consume(spark, ["delivery_id", "publish_time", "value"], add)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,25 +17,69 @@ from wordtide.operators.posts import parse_posts
 from wordtide.operators.trends import noun_counts
 from wordtide.operators.windows import in_windows
 from wordtide.scaling.groups import top_k
-from wordtide.scaling.joins import Lookup
+from wordtide.scaling.joins import Lookup, broadcast_if_small
 from wordtide.scratch import materialize
 from wordtide.sources.journal import Journal
-from wordtide.sources.tables import Layout, by_hash, by_hour, ensure_table
+from wordtide.sources.sinks import MergedLayout, negated, summed
+from wordtide.sources.tables import Layout, by_hour
 from wordtide.streaming.runner import Subscription
 
-NOUN_HISTORY = Layout("window_start timestamp, noun string, count bigint", by_hour("window_start"))
-BURST_ALERTS = Layout(
-    "window_start timestamp, noun string, count bigint, baseline double", by_hour("window_start")
+NOUN_HISTORY = MergedLayout(
+    "window_start timestamp, noun string, count bigint",
+    summed("window_start, noun", "count"),
+    by_hour("window_start"),
 )
-NOUN_REGISTER = Layout(
-    "noun string, first_seen timestamp, first_delivery_id bigint, caught_on_at timestamp, "
-    "posts bigint, first_posts array<struct<publish_time:timestamp,delivery_id:bigint>>",
-    by_hash("noun"),
-)
-NOUN_SCORES = Layout("noun string, score double, as_of timestamp", by_hash("noun"))
 LEADERBOARD = Layout("rank int, noun string, score double, as_of timestamp")
 
 
+def _burst_alerts(history: timedelta) -> MergedLayout:
+    """An alert that has changed is withdrawn by a copy with a negative count.
+
+    A row without a noun marks the first window of a batch, and the earliest of them the start of
+    the feed. Alerts within ``history`` of that are stored but hidden.
+    """
+    return MergedLayout(
+        "window_start timestamp, noun string, count bigint, baseline double",
+        summed("window_start, noun, baseline", "count"),
+        by_hour("window_start"),
+        visible=f"""
+            noun IS NOT NULL AND unix_micros(window_start)
+            >= (SELECT unix_micros(min(window_start)) + {clock.micros(history)} FROM parts)
+        """,
+    )
+
+
+def _noun_register(caught_on: int) -> MergedLayout:
+    return MergedLayout(
+        "noun string, first_seen timestamp, first_delivery_id bigint, caught_on_at timestamp, "
+        "posts bigint, first_posts array<struct<publish_time:timestamp,delivery_id:bigint>>",
+        f"""
+        SELECT *, get(first_posts, 0).publish_time AS first_seen,
+            get(first_posts, 0).delivery_id AS first_delivery_id,
+            get(first_posts, {caught_on - 1}).publish_time AS caught_on_at
+        FROM (
+            SELECT noun, sum(posts) AS posts,
+                slice(sort_array(flatten(collect_list(first_posts))), 1, {caught_on}) AS first_posts
+            FROM parts GROUP BY noun
+        )
+        """,
+    )
+
+
+def _noun_scores(half_life: timedelta) -> MergedLayout:
+    return MergedLayout(
+        "noun string, score double, as_of timestamp",
+        f"""
+        SELECT noun, sum(score * pow(0.5D, age / {clock.micros(half_life)})) AS score,
+            max(as_of) AS as_of
+        FROM (
+            SELECT *, unix_micros(max(as_of) OVER (PARTITION BY noun)) - unix_micros(as_of) AS age
+            FROM parts
+        ) GROUP BY noun
+        """,
+    )
+
+
 def start_burst_alerts(
     spark: SparkSession,
     subscription: Subscription,
@@ -49,28 +93,31 @@ def start_burst_alerts(
 ) -> StreamingQuery:
     """Keep a table of the windows in which a noun is used far more than just before.
 
-    Counts are kept in ``<table>_history``. Each batch looks again from its earliest hour on, so a
-    late post can raise or withdraw an alert, and none appears twice. Nothing is raised until the
-    feed is ``history`` old, when every noun would still look new.
+    Counts are kept in ``<table>_history``. A batch looks again at its own nouns, in its own hours
+    and those up to ``history`` later, so a late post can raise or withdraw an alert, and none
+    appears twice. Nothing is raised until the feed is ``history`` old, when every noun would still
+    look new.
     """
-    alerts = ensure_table(spark, table, BURST_ALERTS)
-    past = ensure_table(spark, f"{table}_history", NOUN_HISTORY)
+    layout = _burst_alerts(history)
+    alerts = subscription.sink(spark, table, layout)
+    past = subscription.sink(spark, f"{table}_history", NOUN_HISTORY)
+    tags, reach = tags.snapshot(), range(math.ceil(history / HOUR) + 1)
 
     def update(messages: DataFrame, journal: Journal) -> None:
         counts = materialize(noun_counts(parse_posts(messages), tags, size))
-        touched = past.partitions_of(counts)
-        if not touched:
+        affected = {hour + ahead for hour in NOUN_HISTORY.hours_of(counts) for ahead in reach}
+        if not affected:
             return
-        past.add(counts, ["window_start", "noun"], journal)
-
-        hours, start = past.partitions(), F.col("window_start")
-        feed_start = past.read(hours[:1]).agg(F.min(start)).scalar()
-        needed_from = touched[0] - math.ceil(history / HOUR)
-        recent = past.read([hour for hour in hours if hour >= needed_from])
-        found = bursts(recent, size, history, min_count, factor).where(
-            (clock.epoch_hour(start) >= touched[0]) & (start >= clock.shift(feed_start, history))
-        )
-        alerts.replace(found, [hour for hour in hours if hour >= touched[0]])
+        past.add(counts, journal)
+
+        nouns, start = broadcast_if_small(counts.select("noun").distinct()), F.col("window_start")
+        needed = past.read({hour - back for hour in affected for back in reach})
+        new = bursts(needed.join(nouns, "noun", "left_semi"), size, history, min_count, factor)
+        new = new.where(clock.epoch_hour(start).isin(list(affected)))
+        old = alerts.read(affected).join(nouns, "noun", "left_semi")
+        first_window = counts.agg(F.min(start).alias("window_start"), F.count("*").alias("count"))
+        changes = new.unionByName(negated(old)).unionByName(first_window, allowMissingColumns=True)
+        alerts.add(layout.merged(changes), journal)
 
     return subscription.consume(spark, ["publish_time", "value"], update)
 
@@ -87,23 +134,8 @@ def start_noun_register(
 
     A row keeps that many earliest posts, which is all it takes to correct it for a late one.
     """
-    register = ensure_table(spark, table, NOUN_REGISTER)
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        earliest = F.slice(F.sort_array(F.flatten(F.collect_list("first_posts"))), 1, caught_on)
-        return (
-            stored.select(*new.columns)
-            .unionByName(new)
-            .groupBy("noun")
-            .agg(F.sum("posts").alias("posts"), earliest.alias("first_posts"))
-            .withColumns(
-                {
-                    "first_seen": F.get("first_posts", 0)["publish_time"],
-                    "first_delivery_id": F.get("first_posts", 0)["delivery_id"],
-                    "caught_on_at": F.get("first_posts", caught_on - 1)["publish_time"],
-                }
-            )
-        )
+    layout = _noun_register(caught_on)
+    register, tags = subscription.sink(spark, table, layout), tags.snapshot()
 
     def add(messages: DataFrame, journal: Journal) -> None:
         holders = materialize(distinct_nouns(parse_posts(messages).drop("lang"), tags))
@@ -111,7 +143,7 @@ def start_noun_register(
         earliest = top_k(holders, ["noun"], order, caught_on)
         firsts = earliest.select("noun", F.array(F.struct(*order)).alias("first_posts"))
         counts = holders.groupBy("noun").agg(F.count("*").alias("posts"))
-        register.merge(firsts.unionByName(counts, allowMissingColumns=True), combine, journal)
+        register.add(layout.merged(firsts.unionByName(counts, allowMissingColumns=True)), journal)
 
     return subscription.consume(spark, ["delivery_id", "publish_time", "value"], add)
 
@@ -130,21 +162,13 @@ def start_leaderboard(
     ``<table>_scores`` holds each noun's score as of its latest use. Fading is a multiplication, so
     scores from any two moments can be brought to the later one and added.
     """
-    board = ensure_table(spark, table, LEADERBOARD)
-    scores = ensure_table(spark, f"{table}_scores", NOUN_SCORES)
+    layout = _noun_scores(half_life)
+    board = subscription.table(spark, table, LEADERBOARD)
+    scores, tags = subscription.sink(spark, f"{table}_scores", layout), tags.snapshot()
 
     def fading(since: Column, until: Column) -> Column:
         return F.pow(0.5, (F.unix_micros(until) - F.unix_micros(since)) / clock.micros(half_life))
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        latest = F.max("as_of").over(Window.partitionBy("noun"))
-        return (
-            stored.unionByName(new)
-            .withColumn("score", F.col("score") * fading(F.col("as_of"), latest))
-            .groupBy("noun")
-            .agg(F.sum("score").alias("score"), F.max("as_of").alias("as_of"))
-        )
-
     def update(messages: DataFrame, journal: Journal) -> None:
         # Within one half-life the weights stay between 1 and 2, so their sum can't overflow.
         start, published = F.col("window_start"), F.col("publish_time")
@@ -154,7 +178,7 @@ def start_leaderboard(
             .groupBy(start, "token")
             .agg(score.alias("score"), F.max(published).alias("as_of"))
         )
-        scores.merge(noun_tokens(partial.drop("window_start"), tags), combine, journal)
+        scores.add(layout.merged(noun_tokens(partial.drop("window_start"), tags)), journal)
 
         stored = scores.read()
         now = stored.agg(F.max("as_of")).scalar()

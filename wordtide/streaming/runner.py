@@ -4,19 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wordtide import schemas
+from wordtide import jvm, schemas
 from wordtide.functions import clock
+from wordtide.scratch import literal_rows
 from wordtide.sources.files import use_all_cores
 from wordtide.sources.journal import Journal
-from wordtide.sources.topics import read_messages
+from wordtide.sources.sinks import MergedLayout, Sink, open_sink
+from wordtide.sources.tables import Layout, Table, ensure_table
+from wordtide.sources.topics import create_topic, publish_messages, read_messages
+from wordtide.sources.trend_tables import TrendTables
 
 BatchHandler = Callable[[DataFrame, Journal], None]
 
+# Both a post and a line of words, from so far ahead that it takes any watermark past all windows.
+_END_OF_FEED = ('{"text": "end", "lang": "en"}', datetime(9999, 1, 1), None)
+
 
 @dataclass(frozen=True)
 class Subscription:
@@ -26,17 +33,59 @@ class Subscription:
     job continues where it stopped. With an ``interval`` the job runs until it is stopped; without
     one it works through what is on the topic and ends. ``batch_limit`` caps the files, or Kafka
     records, per micro-batch.
+
+    If the catalog lacks one of the job's tables, a restarted job takes over the files that are left
+    of it. A job with a new checkpoint does so only with ``adopt_tables``.
     """
 
     topic: str
     checkpoint: str
     interval: timedelta | None = None
     batch_limit: int | None = None
+    adopt_tables: bool = False
+
+    def adopts(self, spark: SparkSession) -> bool:
+        return self.adopt_tables or jvm.exists(spark, f"{self.checkpoint}/metadata")
+
+    def table(self, spark: SparkSession, name: str, layout: Layout) -> Table:
+        return ensure_table(spark, name, layout, adopt=self.adopts(spark))
+
+    def sink(
+        self, spark: SparkSession, name: str, layout: MergedLayout, *, final: bool = False
+    ) -> Sink:
+        return open_sink(spark, name, layout, adopt=self.adopts(spark), final=final)
+
+    def trend_tables(
+        self, spark: SparkSession, nouns: str, adjectives: str, *, final: bool = False
+    ) -> TrendTables:
+        return TrendTables(spark, nouns, adjectives, adopt=self.adopts(spark), final=final)
 
     def read(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
         """The topic as a stream. Only the named columns of the delivery schema need to exist."""
         return read_messages(spark, self.topic, schemas.DELIVERY, self.batch_limit).select(*columns)
 
+    def read_to_the_end(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+        """Like ``read``, for a job with a watermark: it also gets the message of ``finish``."""
+        create_topic(spark, self._end_topic)
+        end = read_messages(spark, self._end_topic).select(*columns)
+        return self.read(spark, columns).unionByName(end)
+
+    def finish(self, spark: SparkSession, start: Callable[[], StreamingQuery]) -> None:
+        """Run a job with a watermark through a feed that has ended, then close its open windows.
+
+        A watermark only moves with data, so the job is sent a last message that moves it past
+        everything. Whatever comes under the same checkpoint after that is late.
+        """
+        if self.interval is not None:
+            raise ValueError("A job that runs on at an interval has no last run")
+        start().awaitTermination()
+        publish_messages(literal_rows(spark, [_END_OF_FEED], schemas.MESSAGE), self._end_topic)
+        start().awaitTermination()
+
+    @property
+    def _end_topic(self) -> str:
+        return f"{self.checkpoint}/end_of_feed"
+
     def consume(
         self, spark: SparkSession, columns: Sequence[str], handle: BatchHandler
     ) -> StreamingQuery:

@@ -15,12 +15,13 @@ from wordtide.operators.trends import keep_terms, noun_counts, sliding_counts, t
 from wordtide.operators.windows import dated, windowed_counts, with_event_time
 from wordtide.scaling.joins import Lookup
 from wordtide.sources.journal import Journal
-from wordtide.sources.tables import Layout, by_hour, ensure_table
-from wordtide.sources.trend_tables import TrendTables
+from wordtide.sources.sinks import MergedLayout, summed
+from wordtide.sources.tables import by_hour
 from wordtide.streaming.runner import Subscription
 
-SLIDING_NOUN_TRENDS = Layout(
+SLIDING_NOUN_TRENDS = MergedLayout(
     "window_start timestamp, window_end timestamp, noun string, count bigint",
+    summed("window_start, window_end, noun", "count"),
     by_hour("window_start"),
 )
 
@@ -40,10 +41,12 @@ def start_term_trends(
 
     Each post is parsed and tagged once for both. By default a window is visible at once and a
     late post corrects it. With ``allowed_delay``, Spark holds each window in its state store and
-    writes it once, when the watermark passes its end; posts later than that are dropped.
+    appends it once, when the watermark passes its end; posts later than that are dropped. When
+    such a feed ends, ``Subscription.finish`` closes the last windows.
     """
-    tables = TrendTables(spark, noun_table, adj_table)
-    columns = ["publish_time", "value"]
+    final = allowed_delay is not None
+    tables = subscription.trend_tables(spark, noun_table, adj_table, final=final)
+    tags, columns = tags.snapshot(), ["publish_time", "value"]
 
     def add_messages(messages: DataFrame, journal: Journal) -> None:
         tables.add(term_trends(parse_posts(messages), tags, size, zone), journal)
@@ -53,7 +56,8 @@ def start_term_trends(
 
     if allowed_delay is None:
         return subscription.consume(spark, columns, add_messages)
-    posts = with_event_time(parse_posts(subscription.read(spark, columns)), F.col("publish_time"))
+    messages = subscription.read_to_the_end(spark, columns)
+    posts = with_event_time(parse_posts(messages), F.col("publish_time"))
     counts = windowed_counts(tokenize(posts), ["token"], size, allowed_delay)
     return subscription.start(counts, add_closed_windows)
 
@@ -68,10 +72,10 @@ def start_sliding_noun_trends(
     slide: timedelta = MINUTE,
 ) -> StreamingQuery:
     """Count nouns in overlapping windows, which give smoother trends than fixed ones."""
-    target = ensure_table(spark, table, SLIDING_NOUN_TRENDS)
+    target, tags = subscription.sink(spark, table, SLIDING_NOUN_TRENDS), tags.snapshot()
 
     def add(messages: DataFrame, journal: Journal) -> None:
         counts = sliding_counts(noun_counts(parse_posts(messages), tags, slide), size, slide)
-        target.add(counts, ["window_start", "window_end", "noun"], journal)
+        target.add(counts, journal)
 
     return subscription.consume(spark, ["publish_time", "value"], add)

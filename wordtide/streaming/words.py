@@ -14,29 +14,50 @@ from wordtide.operators.annotate import uses_and_posts
 from wordtide.operators.windows import Stamp, windowed_word_counts, word_rows
 from wordtide.operators.words import extract_words
 from wordtide.scaling.joins import shuffled
+from wordtide.scratch import materialize
 from wordtide.sources.journal import Journal
-from wordtide.sources.tables import Layout, by_hash, by_hour, ensure_table
+from wordtide.sources.sinks import MergedLayout, summed
+from wordtide.sources.tables import Layout, by_hour
 from wordtide.sources.topics import TIME_ATTRIBUTE
 from wordtide.streaming.runner import Subscription
 
-WINDOWED_WORDS = Layout(
-    "word string, count bigint, window_timestamp timestamp", by_hour("window_timestamp")
-)
-EVENT_TIME_WORDS = Layout(
+EVENT_TIME_WORDS = MergedLayout(
     "window_start timestamp, word string, count bigint, fallback_count bigint",
+    summed("window_start, word", "count", "fallback_count"),
     by_hour("window_start"),
 )
-REPLAYED_WORDS = Layout(
+REPLAYED_WORDS = MergedLayout(
     "window_start timestamp, word string, count bigint, first_event_ms bigint",
+    """
+    SELECT window_start, word, sum(count) AS count, min(first_event_ms) AS first_event_ms
+    FROM parts GROUP BY ALL
+    """,
     by_hour("window_start"),
 )
-WORD_TOTALS = Layout(
+WORD_TOTALS = MergedLayout(
     "word string, count bigint, messages bigint, first_seen timestamp, last_seen timestamp",
-    by_hash("word"),
+    """
+    SELECT word, sum(count) AS count, sum(messages) AS messages,
+        min(first_seen) AS first_seen, max(last_seen) AS last_seen
+    FROM parts GROUP BY word
+    """,
 )
 SEEN_MESSAGES = Layout("message_id bigint, publish_time timestamp", by_hour("publish_time"))
 
 
+def windowed_words(size: timedelta) -> MergedLayout:
+    """The table of word counts per window of that size, which a row's timestamp lies in."""
+    micros = "unix_micros(parts.window_timestamp)"
+    return MergedLayout(
+        "word string, count bigint, window_timestamp timestamp",
+        f"""
+        SELECT word, sum(count) AS count, min(window_timestamp) AS window_timestamp
+        FROM parts GROUP BY word, {micros} - pmod({micros}, {clock.micros(size)})
+        """,
+        by_hour("window_timestamp"),
+    )
+
+
 def start_windowed_word_count(
     spark: SparkSession,
     subscription: Subscription,
@@ -48,33 +69,27 @@ def start_windowed_word_count(
 ) -> StreamingQuery:
     """Count words per window of ``publish_time``.
 
-    By default late lines correct their window. With ``allowed_delay``, a window is written once,
+    By default late lines correct their window. With ``allowed_delay``, a window is appended once,
     when the watermark passes its end, and lines later than that are dropped.
     """
-    target = ensure_table(spark, table, WINDOWED_WORDS)
+    target = subscription.sink(spark, table, windowed_words(size), final=allowed_delay is not None)
     columns = ["publish_time", "value"]
 
     def count(lines: DataFrame) -> DataFrame:
         counts = windowed_word_counts(lines, F.col("publish_time"), size, allowed_delay)
         return word_rows(counts, size, stamp)
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        window = clock.window_start(F.col("window_timestamp"), size).alias("window_start")
-        return (
-            stored.unionByName(new)
-            .groupBy(window, "word")
-            .agg(F.sum("count").alias("count"), F.min("window_timestamp").alias("window_timestamp"))
-        )
-
-    def add(rows: DataFrame, journal: Journal) -> None:
-        target.merge(rows, combine, journal)
+    def add_lines(lines: DataFrame, journal: Journal) -> None:
+        target.add(count(lines), journal)
 
-    def count_and_add(lines: DataFrame, journal: Journal) -> None:
-        add(count(lines), journal)
+    def add_closed_windows(rows: DataFrame, journal: Journal) -> None:
+        # Spark's state only advances if the batch is computed, even when it is a repeat.
+        target.add(materialize(rows), journal)
 
     if allowed_delay is None:
-        return subscription.consume(spark, columns, count_and_add)
-    return subscription.start(count(subscription.read(spark, columns)), add)
+        return subscription.consume(spark, columns, add_lines)
+    lines = subscription.read_to_the_end(spark, columns)
+    return subscription.start(count(lines), add_closed_windows)
 
 
 def start_event_time_word_count(
@@ -90,7 +105,7 @@ def start_event_time_word_count(
     A message without a readable time falls back on ``publish_time``; ``fallback_count`` says how
     much of a count that concerns.
     """
-    target = ensure_table(spark, table, EVENT_TIME_WORDS)
+    target = subscription.sink(spark, table, EVENT_TIME_WORDS)
 
     def add(messages: DataFrame, journal: Journal) -> None:
         attached = clock.from_time_attribute(F.col("attributes")[time_attribute])
@@ -104,7 +119,7 @@ def start_event_time_word_count(
             .groupBy("window_start", "word")
             .agg(F.count("*").alias("count"), F.count_if("fell_back").alias("fallback_count"))
         )
-        target.add(counts, ["window_start", "word"], journal)
+        target.add(counts, journal)
 
     return subscription.consume(spark, ["publish_time", "attributes", "value"], add)
 
@@ -116,20 +131,13 @@ def start_replay_count(
 
     The time of a replay says nothing about a line, so messages without a time are left out.
     """
-    target = ensure_table(spark, table, REPLAYED_WORDS)
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(new)
-            .groupBy("window_start", "word")
-            .agg(F.sum("count").alias("count"), F.min("first_event_ms").alias("first_event_ms"))
-        )
+    target = subscription.sink(spark, table, REPLAYED_WORDS)
 
     def add(messages: DataFrame, journal: Journal) -> None:
         time = clock.from_time_attribute(F.col("attributes")[TIME_ATTRIBUTE], before_epoch=True)
         counts = windowed_word_counts(messages, time, size)
         first_use = F.unix_millis("earliest").alias("first_event_ms")
-        target.merge(counts.select("window_start", "word", "count", first_use), combine, journal)
+        target.add(counts.select("window_start", "word", "count", first_use), journal)
 
     return subscription.consume(spark, ["attributes", "value"], add)
 
@@ -142,18 +150,15 @@ def start_running_word_totals(
     The ids are remembered in ``<table>_seen``. A redelivery has the ``publish_time`` of the
     original, so a batch only needs to look at the hours that it holds itself.
     """
-    totals = ensure_table(spark, table, WORD_TOTALS)
-    seen = ensure_table(spark, f"{table}_seen", SEEN_MESSAGES)
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return _pool_totals(stored.unionByName(new))
+    totals = subscription.sink(spark, table, WORD_TOTALS)
+    seen = subscription.table(spark, f"{table}_seen", SEEN_MESSAGES)
 
     def add(messages: DataFrame, journal: Journal) -> None:
         known = shuffled(seen.read(seen.partitions_of(messages)))
         unseen = messages.dropDuplicates(["message_id"]).join(known, "message_id", "left_anti")
         unseen = journal.keep("unseen", unseen)
-        totals.merge(_word_totals(unseen), combine, journal)
-        seen.append_missing(unseen.drop("value"), ["message_id"])
+        totals.add(_word_totals(unseen), journal)
+        seen.append_once(unseen, journal)
 
     return subscription.consume(spark, ["message_id", "publish_time", "value"], add)
 
@@ -161,17 +166,8 @@ def start_running_word_totals(
 def _word_totals(messages: DataFrame) -> DataFrame:
     words = text.words(F.col("value")).alias("items")
     uses = uses_and_posts(messages.select("publish_time", words))
-    return _pool_totals(
+    return WORD_TOTALS.merged(
         uses.withColumnsRenamed({"item": "word", "uses": "count", "posts": "messages"}).withColumns(
             {"first_seen": F.col("publish_time"), "last_seen": F.col("publish_time")}
         )
     )
-
-
-def _pool_totals(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("word").agg(
-        F.sum("count").alias("count"),
-        F.sum("messages").alias("messages"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    )
