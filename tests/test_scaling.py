@@ -88,6 +88,12 @@ def test_frequent_pairs_are_exact(spark, item_sets, min_shared):
     assert_rows(baskets.frequent_pairs(merged(spark, item_sets), min_shared, 5), expected)
 
 
+def test_rare_items_are_left_out_before_any_pair_is_formed(spark):
+    supported = baskets.with_support(merged(spark, [[1, 2, 7], [1, 2], [1, 2], [1, 8, 9]]), 3)
+    kept = supported.select("weight", "items.item", "items.support")
+    assert_rows(kept, [(1, [1, 2], [4, 3]), (2, [1, 2], [4, 3])])
+
+
 def test_a_giant_basket_is_probed_instead_of_expanded(spark):
     """Its five billion pairs would never finish."""
     sets = [list(range(100_000)), [1, 2, 3], [1, 2], [2, 99_999, 100_000], [99_999, 100_000]]

@@ -13,7 +13,7 @@ from wordtide.functions import text
 from wordtide.functions.arrays import collect_in_order
 from wordtide.operators.words import DEFAULT_FILTER, extract_words, word_filter
 from wordtide.scaling.groups import top_k, with_group_total, with_share
-from wordtide.scaling.joins import Lookup, broadcast_if_small, shuffled
+from wordtide.scaling.joins import broadcast_if_small, fits_broadcast, salted_join, shuffled
 from wordtide.scaling.ordering import running_sum, with_previous, with_row_number, with_running
 from wordtide.scratch import materialize
 
@@ -159,7 +159,9 @@ def index_segments(lines: DataFrame, segment_lines: int = LINES_PER_INDEX_SEGMEN
         .agg(F.count("*").alias("count"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
     )
     spread = materialize(segments.groupBy("word").agg(F.count_distinct("file_path").alias("files")))
-    return Lookup.measured(spread, "word").attach(segments, F.col("word"))
+    placed = segments.withColumn("place", F.xxhash64("file_path", "segment"))
+    joined = salted_join(placed, spread, "word", spread_by="place", small=fits_broadcast(spread))
+    return joined.drop("place")
 
 
 def index_entries(segments: DataFrame) -> DataFrame:

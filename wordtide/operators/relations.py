@@ -16,7 +16,13 @@ from wordtide.operators.annotate import (
 )
 from wordtide.operators.posts import member, parse_posts
 from wordtide.scaling import graphs
-from wordtide.scaling.baskets import frequent_pairs, members, merge_equal, partner_counts
+from wordtide.scaling.baskets import (
+    frequent_pairs,
+    members,
+    merge_equal,
+    partner_counts,
+    with_support,
+)
 from wordtide.scaling.groups import first_by, with_group_total, with_share
 from wordtide.scaling.joins import Lookup, fits_broadcast, salted_join, shuffled
 from wordtide.scratch import materialize
@@ -55,18 +61,13 @@ def noun_cooccurrence(posts: DataFrame, tags: Lookup, min_shared: int = 3) -> Da
     """Pairs of nouns that share at least ``min_shared`` posts, with their ``lift`` over chance."""
     baskets = _noun_baskets(posts, tags)
     all_posts = baskets.agg(F.sum("weight")).scalar()
-    support = members(baskets).groupBy("item").agg(F.sum("weight").alias("posts"))
-    support = Lookup.measured(materialize(support), "item")
-    pairs = frequent_pairs(baskets, min_shared)
-    for side in "ab":
-        pairs = support.attach(pairs, F.col(side)).withColumnRenamed("posts", f"posts_{side}")
-    expected = F.col("posts_a").cast("double") * F.col("posts_b")
-    return pairs.select(
-        F.col("a").alias("noun_a"),
-        F.col("b").alias("noun_b"),
+    expected = F.col("a.support").cast("double") * F.col("b.support")
+    return frequent_pairs(with_support(baskets, min_shared), min_shared).select(
+        F.col("a.item").alias("noun_a"),
+        F.col("b.item").alias("noun_b"),
         F.col("weight").alias("shared_posts"),
-        "posts_a",
-        "posts_b",
+        F.col("a.support").alias("posts_a"),
+        F.col("b.support").alias("posts_b"),
         (F.col("weight").cast("double") * all_posts / expected).alias("lift"),
     )
 
@@ -75,7 +76,8 @@ def noun_centrality(
     posts: DataFrame, tags: Lookup, min_shared: int = 3, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Weighted PageRank of the nouns, over links between those that share ``min_shared`` posts."""
-    links = frequent_pairs(_noun_baskets(posts, tags), min_shared)
+    pairs = frequent_pairs(with_support(_noun_baskets(posts, tags), min_shared), min_shared)
+    links = pairs.withColumns({side: F.col(side)["item"] for side in "ab"})
     ranks = graphs.page_rank(links, iterations, damping)
     return ranks.select(F.col("node").alias("noun"), "strength", F.col("rank").alias("centrality"))
 

@@ -34,6 +34,23 @@ def members(baskets: DataFrame) -> DataFrame:
     return sized.select("basket", "weight", "size", F.explode("items").alias("item"))
 
 
+def with_support(baskets: DataFrame, min_support: int) -> DataFrame:
+    """Turn the ``items`` into structs of ``item`` and ``support``, the weight of all its baskets.
+
+    Items below ``min_support`` are left out. They can be in no pair that weighs that much, so for
+    ``frequent_pairs`` this changes nothing but the work.
+    """
+    held = members(baskets)
+    support = held.groupBy("item").agg(F.sum("weight").alias("support"))
+    support = materialize(support.where(F.col("support") >= min_support))
+    return materialize(
+        salted_join(held, support, "item", spread_by="basket", small=fits_broadcast(support))
+        .groupBy("basket", "weight")
+        .agg(F.sort_array(F.collect_list(F.struct("item", "support"))).alias("items"))
+        .where(F.size("items") > 1)
+    )
+
+
 def _pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
     others = [name for name in rows.columns if name not in (left, right)]
     return (
