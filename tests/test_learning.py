@@ -2,19 +2,24 @@
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import at
 from tests.comparison import assert_rows, rows_of
+from tests.feeds import fail_after, restart_after_failure, send_posts
 from wordtide.functions.clock import MINUTE
 from wordtide.jobs import training
 from wordtide.learning import forecast, similarity, tagging, topics, word_breaks
 from wordtide.learning.classifier import Classifier, Retrieval, is_held_out
-from wordtide.scratch import Workspace, literal_rows
+from wordtide.plans import models
+from wordtide.scratch import Workspace, literal_rows, materialize
 from wordtide.sources.data_folder import DataFolder
-from wordtide.streaming.learned_trends import learned_term_trends
+from wordtide.streaming.learned_trends import learned_term_trends, start_learned_term_trends
+from wordtide.streaming.runner import Subscription
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +109,14 @@ def test_a_classifier_with_nothing_to_tell_apart(spark, work, label, predicted):
     assert_rows(predictions.select("predicted"), [(predicted,)])
 
 
+def test_the_rarest_of_very_many_clues_still_counts(spark):
+    common = F.transform(F.sequence(F.lit(1), F.lit(300)), lambda n: F.concat_ws(" ", "id", n))
+    noise = spark.range(1000).select(common.alias("clues"), F.explode(F.lit(["a", "b"])))
+    rare = literal_rows(spark, [(["x"], "a"), (["y"], "b")], "clues array<string>, label string")
+    model = Classifier.train(rare.union(noise), penalty=0.1)
+    assert_rows(model.predict(rare).select("label", "predicted"), [("a", "a"), ("b", "b")])
+
+
 def test_spans_must_agree_in_start_end_and_type(spark):
     truth = ["B-A", "I-A", "B-A", "O", "B-B", "I-B", "I-A"]
     guess = ["B-A", "I-A", "B-B", "O", "B-B", "O", "B-A"]
@@ -129,6 +142,17 @@ def test_learned_trends_find_nouns_inside_unspaced_text(spark, breaker, tagger):
     assert_rows(trends.drop("date"), [*nouns, ("ADJ", "holdiftish", 1), ("ADJ", "bad", 1)])
 
 
+def test_learned_trends_survive_a_restart(spark, breaker, tagger, work, tmp_path, monkeypatch):
+    text = "The holdiftish briskep is bad."
+    topic = send_posts(tmp_path, [(1, text)], [(2, text)])
+    restart_after_failure(monkeypatch, lambda handle: fail_after(2, handle))
+    subscription = Subscription(topic, work.path("checkpoint"), batch_limit=1)
+    tables = work.table("nouns"), work.table("adjectives")
+    query = start_learned_term_trends(spark, subscription, breaker.model, tagger.model, *tables)
+    query.awaitTermination()
+    assert_rows(spark.table(tables[0]).drop("date"), [("briskep", 2)])
+
+
 def test_forecasts_beat_repeating_the_last_count(spark):
     rng = random.Random(0)
     rows = [
@@ -167,6 +191,31 @@ def test_planted_topics_are_found_and_followed_over_time(spark, awkward):
     assert topics.discover_topics(posts(spark, ["the"]), awkward.tags()).dtypes == found.dtypes
 
 
+def test_a_topic_of_the_rarest_of_very_many_nouns_is_found(spark, awkward):
+    commoner = [f"noun{n} noun{(n + step) % 21_000}" for n in range(21_000) for step in (1, 2)]
+    texts = [*commoner, *(f"harp drum oboe extra{n}" for n in range(3)), "extra1"]
+    found = topics.discover_topics(posts(spark, texts), awkward.tags(), topics=2)
+    named = found.dropna(subset="topic").collect()
+    assert sum(row.posts for row in named) == 4
+    assert all(row.leading_nouns.startswith("drum harp oboe") for row in named)
+
+
+def test_every_frequent_term_finds_most_of_its_true_neighbours(data):
+    stored = similarity.term_vectors(data.posts(), data.tags(), min_count=3, dimensions=2048)
+    stored = materialize(stored)
+    rows = stored.collect()
+    matrix = np.zeros((len(rows), 2048))
+    for dense, row in zip(matrix, rows):
+        axes, values = zip(*row.vector)
+        dense[list(axes)] = values / np.linalg.norm(values)
+    cosines = matrix @ matrix.T - np.eye(len(rows))
+    tenth = dict(zip((row.term for row in rows), np.sort(cosines)[:, -10]))
+    found = similarity.nearest_terms(stored, bucket_size=200).collect()
+    right = sum(row.similarity >= tenth[row.term] - 1e-8 for row in found)
+    assert len({row.term for row in found}) > max(1000, 0.99 * len(rows))
+    assert right >= 0.9 * np.minimum((cosines > 1e-8).sum(axis=1), 10).sum()
+
+
 def test_related_terms_equal_a_brute_force_search(spark, awkward, as_if_large):
     themed = posts(spark, themed_texts(100))
     related = similarity.related_terms(themed, awkward.tags(), nearest=7).collect()
@@ -183,3 +232,23 @@ def test_related_terms_equal_a_brute_force_search(spark, awkward, as_if_large):
         others = (other for other in vectors if other != term)
         cosines = sorted(dot(term, o) / (dot(term, term) * dot(o, o)) ** 0.5 for o in others)
         assert value == pytest.approx(cosines[-rank])
+
+
+MODEL_QUERIES = {
+    models.learned_tagger: "sentence_id pos token true_tag predicted_tag",
+    models.learned_entity_spans: "sentence_id pos token true_entity predicted_entity",
+    models.learned_word_breaks: "sentence_id text predicted_tokens",
+    models.learned_sentiment: "text_id rating predicted_rating polarity",
+    models.learned_term_trends_stream: "date tag term count",
+    models.forecast_noun_counts: "window_start noun count",
+    models.discover_topics: "window_start topic leading_nouns posts share",
+    models.related_terms: "term rank related_term similarity",
+}
+
+
+def test_the_ready_made_queries_run(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    with ThreadPoolExecutor(4) as pool:
+        results = pool.map(lambda query: query(spark, data_dir).toArrow(), MODEL_QUERIES)
+    for rows, columns in zip(results, MODEL_QUERIES.values()):
+        assert len(rows) > 0 and set(columns.split()) <= set(rows.column_names)

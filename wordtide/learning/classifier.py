@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from wordtide.functions.arrays import once
 from wordtide.scratch import literal_rows, materialize
 
-# Together these bound a model's size, whatever the amount of training data.
-MAX_CLUES = 2**18
+# Clues are hashed into slots. More than a model has room for share slots; none is dropped.
+MODEL_WEIGHTS = 2**20
+SLOTS_PER_CLUE = 4
 MAX_LABELS = 256
 
 HELD_OUT_ONE_IN = 5
@@ -74,8 +75,18 @@ class Classifier:
     model: PipelineModel | None
 
     @classmethod
-    def train(cls, examples: DataFrame, *, penalty: float, iterations: int = 20) -> Classifier:
-        """Fit the labelled examples. ``penalty`` weighs the L2 term against their summed loss."""
+    def train(
+        cls,
+        examples: DataFrame,
+        *,
+        penalty: float,
+        iterations: int = 20,
+        weights: int = MODEL_WEIGHTS,
+    ) -> Classifier:
+        """Fit the labelled examples. ``penalty`` weighs the L2 term against their summed loss.
+
+        ``weights`` bounds the model's size, whatever the number of different clues.
+        """
         labelled = examples.select("clues", "label").dropna(subset="label")
         labelled = materialize(labelled.hint("rebalance"))
         counts = dict(labelled.groupBy("label").count().take(MAX_LABELS + 1))
@@ -85,9 +96,9 @@ class Classifier:
         if len(labels) < 2:
             return cls(labels, None)
 
-        vectorizer = CountVectorizer(
-            inputCol="clues", outputCol="_vector", vocabSize=MAX_CLUES, binary=True
-        ).fit(labelled)
+        different = labelled.select(F.explode("clues")).agg(F.approx_count_distinct("col"))
+        slots = max(min(SLOTS_PER_CLUE * different.first()[0], weights // len(labels)), 1)
+        hashing = HashingTF(inputCol="clues", outputCol="_vector", numFeatures=slots, binary=True)
         regression = LogisticRegression(
             featuresCol="_vector",
             probabilityCol="_probabilities",
@@ -99,8 +110,8 @@ class Classifier:
             maxIter=iterations,
         )
         number = F.array_position(F.lit(labels), F.col("label")) - 1
-        fitted = regression.fit(vectorizer.transform(labelled.withColumn("label", number)))
-        return cls(labels, PipelineModel([vectorizer, fitted]))
+        fitted = regression.fit(hashing.transform(labelled.withColumn("label", number)))
+        return cls(labels, PipelineModel([hashing, fitted]))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``clues`` by ``probabilities``, in the order of ``labels``, and ``predicted``."""

@@ -7,24 +7,22 @@ has to fit on one machine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions import text
 from wordtide.learning.context import in_context, neighbour
 from wordtide.operators.trends import keep_terms
 from wordtide.scaling.groups import top_k, with_group_total
-from wordtide.scaling.joins import Lookup
+from wordtide.scaling.joins import Lookup, fits_broadcast, salted_join, shuffle_tasks, shuffled
 from wordtide.scratch import materialize
 
 CONTEXT_OFFSETS = (-2, -1, 1, 2)
 # Raising context frequencies to this power keeps rare contexts from looking informative.
 CONTEXT_SMOOTHING = 0.75
-MAX_QUERY_MATRIX_CELLS = 2**23
 
 
 def term_vectors(posts: DataFrame, tags: Lookup, *, min_count: int, dimensions: int) -> DataFrame:
@@ -45,7 +43,7 @@ def term_vectors(posts: DataFrame, tags: Lookup, *, min_count: int, dimensions:
     )
     together = F.col("together")
     terms = counts.where((F.col("context") == "") & (together >= min_count))
-    terms = Lookup.measured(terms.select("term", together.alias("count")), "term")
+    terms = terms.select("term", together.alias("count"))
     pairs = counts.where(F.col("context") != "")
     pairs = materialize(with_group_total(pairs, ["context"], together, "seen", spread_by="term"))
 
@@ -55,8 +53,9 @@ def term_vectors(posts: DataFrame, tags: Lookup, *, min_count: int, dimensions:
     # Mutual information alone favours contexts that were met once or that belong to one term.
     evidence = F.log1p(together) * F.log(F.col("seen") / together)
     digest = F.xxhash64("context")
+    shared = pairs.where(F.col("seen") > together)
     return (
-        terms.attach(pairs.where(F.col("seen") > together), F.col("term"), "inner")
+        salted_join(shared, terms, "term", spread_by="context", small=fits_broadcast(terms))
         .withColumn("information", F.log(given_term * all_smoothed / smoothed))
         .where(F.col("information") > 0)
         .groupBy("term", "count", F.pmod(digest, F.lit(dimensions)).alias("axis"))
@@ -66,50 +65,73 @@ def term_vectors(posts: DataFrame, tags: Lookup, *, min_count: int, dimensions:
     )
 
 
-def related_terms(
-    posts: DataFrame,
-    tags: Lookup,
-    *,
-    frequent: int = 1000,
-    nearest: int = 10,
-    min_count: int = 3,
-    dimensions: int = 2048,
+def _into_buckets(vectors: DataFrame, probes: int, bucket_size: int) -> DataFrame:
+    """Put each vector into a ``bucket`` for each of its ``probes`` heaviest axes.
+
+    A crowded bucket is split by its members' heaviest other axis, which keeps like with like, and
+    whatever is crowded even then is split evenly.
+    """
+
+    def by_weight(entry: Column) -> Column:
+        half_axis = 2 * entry["axis"] + (entry["value"] > 0).cast("int")
+        return F.struct(F.abs(entry["value"]).alias("weight"), half_axis.alias("half_axis"))
+
+    entries = F.sort_array(F.transform("vector", by_weight), asc=False)
+    other = F.get("heaviest", (F.col("place") == 0).cast("int"))
+    places = (
+        vectors.select("term", F.slice(entries["half_axis"], 1, probes).alias("heaviest"))
+        .select("term", "heaviest", F.posexplode("heaviest").alias("place", "bucket"))
+        .select("term", "bucket", other.alias("other"))
+    )
+    for splitter in ("other", "term"):
+        sized = with_group_total(places, ["bucket"], F.lit(1), "size", spread_by="term")
+        part = F.pmod(F.xxhash64(splitter, "bucket"), F.ceil(F.col("size") / bucket_size))
+        places = materialize(sized.withColumn("bucket", F.xxhash64("bucket", part)).drop("size"))
+    members = places.join(shuffled(vectors), "term")
+    return members.select("bucket", "term", "vector.axis", "vector.value")
+
+
+def nearest_terms(
+    vectors: DataFrame, nearest: int = 10, probes: int = 16, bucket_size: int = 1024
 ) -> DataFrame:
-    """For each of the ``frequent`` commonest terms, the ``nearest`` by cosine ``similarity``.
+    """For every row of ``term_vectors``, the ``nearest`` others by cosine ``similarity``.
 
-    The search is exact over all terms used ``min_count`` times or more. The frequent terms'
-    vectors, a matrix of fixed size, go to every task, which scores its share of the vocabulary
-    against them and passes on only its own best.
+    Similar vectors are heavy on the same axes, so only those that share a bucket are compared, and
+    the work grows in step with the vocabulary. Similarities are exact, but a neighbour may be
+    missed; more ``probes`` miss fewer. The vectors are read more than once.
     """
-    if frequent * dimensions > MAX_QUERY_MATRIX_CELLS:
-        raise ValueError("Ask for fewer frequent terms or fewer dimensions")
-    vectors = term_vectors(posts, tags, min_count=min_count, dimensions=dimensions)
-    vectors = materialize(vectors.select("term", "count", "vector.axis", "vector.value"))
-    leaders = vectors.orderBy(F.desc("count"), "term").limit(frequent).toArrow().to_pandas()
-    shared_leaders = posts.sparkSession.sparkContext.broadcast(leaders)
-
-    def unit_rows(frame: pd.DataFrame) -> np.ndarray:
-        matrix = np.zeros((len(frame), dimensions))
-        for row, axes, values in zip(matrix, frame["axis"], frame["value"]):
-            row[axes] = values / (np.linalg.norm(values) or 1.0)
-        return matrix
-
-    def best_of_each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms, queries = shared_leaders.value["term"].to_numpy(), unit_rows(shared_leaders.value)
-        for batch in batches:
-            batch = batch.sort_values("term")
-            scores = (queries @ unit_rows(batch).T).round(9)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, : nearest + 1]
-            yield pd.DataFrame(
-                {
-                    "term": np.repeat(terms, best.shape[1]),
-                    "related_term": batch["term"].to_numpy()[best.ravel()],
-                    "similarity": np.take_along_axis(scores, best, axis=1).ravel(),
-                }
-            )
-
-    schema = "term string, related_term string, similarity double"
-    found = vectors.mapInPandas(best_of_each_batch, schema)
-    others = found.where((F.col("term") != F.col("related_term")) & (F.col("similarity") > 0))
-    ranked = top_k(others, ["term"], [F.desc("similarity"), F.asc("related_term")], nearest)
+
+    # Nested, the function travels by value: executors need not have this package.
+    def best_in_bucket(members: pa.Table) -> pa.Table:
+        members = members.sort_by("term")
+        owners = pc.list_parent_indices(members["axis"].combine_chunks()).to_numpy()
+        axes, columns = np.unique(pc.list_flatten(members["axis"]).to_numpy(), return_inverse=True)
+        matrix = np.zeros((len(members), len(axes)))
+        matrix[owners, columns] = pc.list_flatten(members["value"]).to_numpy()
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-300)
+        scores = (matrix @ matrix.T).round(9)
+        np.fill_diagonal(scores, 0)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :nearest]
+        rows, places = np.nonzero(np.take_along_axis(scores, best, axis=1) > 0)
+        others = best[rows, places]
+        columns = [members["term"].take(rows), members["term"].take(others), scores[rows, others]]
+        return pa.table(columns, ["term", "related_term", "similarity"])
+
+    found = (
+        _into_buckets(vectors, probes, bucket_size)
+        .repartition(shuffle_tasks(vectors), "bucket")
+        .groupBy("bucket")
+        .applyInArrow(best_in_bucket, "term string, related_term string, similarity double")
+        .groupBy("term", "related_term")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    ranked = top_k(found, ["term"], [F.desc("similarity"), F.asc("related_term")], nearest)
     return ranked.select("term", "rank", "related_term", "similarity")
+
+
+def related_terms(
+    posts: DataFrame, tags: Lookup, *, nearest: int = 10, min_count: int = 3, dimensions: int = 2048
+) -> DataFrame:
+    """The ``nearest_terms`` of every noun or adjective that is used ``min_count`` times or more."""
+    vectors = term_vectors(posts, tags, min_count=min_count, dimensions=dimensions)
+    return nearest_terms(materialize(vectors), nearest)

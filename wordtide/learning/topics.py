@@ -3,6 +3,8 @@
 A post has too few nouns to learn topics from. Each noun therefore gets a document of its own, made
 of the nouns that it shares posts with, and latent Dirichlet allocation runs on those (Zuo, Zhao
 and Xu, 2016). The training set is then bounded by the vocabulary, however many posts there are.
+The model sees nouns by their hashes, so its size is fixed while every noun takes part. Topics are
+assigned and named by joins over the nouns themselves.
 """
 
 from __future__ import annotations
@@ -10,17 +12,18 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.arrays import once
+from wordtide.functions.arrays import collect_in_order
 from wordtide.functions.clock import MINUTE
 from wordtide.operators.annotate import distinct_nouns
 from wordtide.operators.windows import in_windows
-from wordtide.scaling.baskets import both_ways, frequent_pairs, members, merge_equal
-from wordtide.scaling.joins import Lookup
+from wordtide.scaling.baskets import both_ways, frequent_pairs, merge_equal, with_support
+from wordtide.scaling.groups import first_by, top_k
+from wordtide.scaling.joins import Lookup, fits_broadcast, salted_join, shuffled
 from wordtide.scratch import literal_rows, materialize
 
 # Nouns are company for each other as far as they meet more than this many times as often as chance.
@@ -28,31 +31,47 @@ MIN_LIFT = 2
 # The fit tunes this prior as it goes. Starting from Spark's much sparser one, documents settle on
 # a topic in the first pass, by chance, and unrelated themes stay merged.
 INITIAL_CONCENTRATION = 0.7
+# Far more slots than nouns would mostly stay empty, and their prior would drown the data.
+SLOTS_PER_NOUN = 4
 
 TOPIC_SHARES = "window_start timestamp, topic int, leading_nouns string, posts bigint, share double"
 
 
-def _company(bags: DataFrame, vocabulary: int, min_shared: int) -> DataFrame:
-    """For each of the commonest nouns, the ``items`` that go with it, repeated by how strongly.
+def _company(bags: DataFrame, min_shared: int) -> DataFrame:
+    """For each noun, the ``items`` that go with it, repeated by how strongly.
 
     Posts with the same nouns count once, so that a flood of copies doesn't buy a topic.
     """
     baskets = merge_equal(bags).withColumn("weight", F.lit(1))
-    common = members(baskets).groupBy("item").count().orderBy(F.desc("count"), "item")
-    common = Lookup.measured(materialize(common.limit(vocabulary)), "item")
-    pairs = frequent_pairs(baskets, min_shared)
-    for side in "ab":
-        pairs = common.attach(pairs, F.col(side), "inner").withColumnRenamed("count", f"n_{side}")
-    by_chance = F.col("n_a") / baskets.agg(F.count("*")).scalar() * F.col("n_b")
+    pairs = frequent_pairs(with_support(baskets, min_shared), min_shared)
+    by_chance = F.col("a.support") / baskets.agg(F.count("*")).scalar() * F.col("b.support")
     excess = F.col("weight") - MIN_LIFT * by_chance
-    repeated = F.array_repeat("partner", F.ceil(F.log2(1 + F.col("excess"))).cast("int"))
+    repeated = F.array_repeat("partner.item", F.ceil(F.log2(1 + F.col("excess"))).cast("int"))
     return (
         both_ways(pairs.withColumn("excess", excess).where("excess > 0"), "noun", "partner")
-        .groupBy("noun")
+        .groupBy(F.col("noun.item").alias("noun"))
         .agg(F.flatten(F.collect_list(repeated)).alias("items"))
     )
 
 
+def _likeliest(bags: DataFrame, leanings: DataFrame) -> DataFrame:
+    """Give each bag the ``topic`` that its nouns lean to most; null if none leans to any."""
+    leanings = materialize(leanings.select("noun", "topic", "leaning"))
+    held = bags.select("bag", F.explode("items").alias("noun"))
+    votes = salted_join(held, leanings, "noun", spread_by="bag", small=fits_broadcast(leanings))
+    totals = votes.groupBy("bag", "topic").agg(F.round(F.sum("leaning"), 9).alias("total"))
+    best = first_by(totals, ["bag"], [F.desc("total"), F.asc("topic")]).drop("total")
+    return materialize(bags.drop("topic").join(shuffled(best), "bag", "left"))
+
+
+def _usage(assigned: DataFrame) -> DataFrame:
+    """In how many bags of each ``topic`` each ``noun`` is, and that share of all, ``leaning``."""
+    held = assigned.dropna(subset="topic").select("topic", F.explode("items").alias("noun"))
+    # A noun has one row per topic, so a plain window function is safe here.
+    leaning = F.col("count") / F.sum("count").over(Window.partitionBy("noun"))
+    return held.groupBy("noun", "topic").count().withColumn("leaning", leaning)
+
+
 def discover_topics(
     posts: DataFrame,
     tags: Lookup,
@@ -60,15 +79,16 @@ def discover_topics(
     topics: int = 30,
     size: timedelta = 10 * MINUTE,
     name_length: int = 5,
-    vocabulary: int = 20_000,
+    width: int = 2**16,
     min_shared: int = 3,
     iterations: int = 10,
     seed: int = 0,
 ) -> DataFrame:
     """Per window and ``topic``: its ``leading_nouns``, and its ``posts`` and their ``share``.
 
-    Topics are made of the ``vocabulary`` commonest nouns, in lower case. Every post with a noun
-    counts for its likeliest topic, or for a null topic if none of its nouns belongs to any.
+    Nouns are taken in lower case and hashed into at most ``width`` slots. Every post with a noun
+    counts for its likeliest topic. Nouns too rare to keep company take the topics of the posts they
+    are in, and a post whose nouns lead to no topic even so counts for a null one.
     """
     nouns = distinct_nouns(in_windows(posts, size, "delivery_id", "text"), tags)
     bags = materialize(
@@ -76,13 +96,16 @@ def discover_topics(
         .agg(F.sort_array(F.collect_set(F.lower("noun"))).alias("items"))
         .groupBy("items", "window_start")
         .agg(F.count("*").alias("posts"))
+        .withColumn("bag", F.monotonically_increasing_id())
     )
     # A fixed order of the documents makes the fit repeatable.
-    company = materialize(_company(bags, vocabulary, min_shared).sortWithinPartitions("noun"))
-    if company.isEmpty():
+    company = materialize(_company(bags, min_shared).sortWithinPartitions("noun"))
+    slots = min(SLOTS_PER_NOUN * company.count(), width)
+    if not slots:
         return literal_rows(posts.sparkSession, [], TOPIC_SHARES)
 
-    vectorizer = CountVectorizer(inputCol="items", outputCol="features").fit(company)
+    hashing = HashingTF(inputCol="items", outputCol="features", numFeatures=slots)
+    documents = hashing.transform(company)
     model = LDA(
         k=topics,
         maxIter=iterations,
@@ -90,25 +113,23 @@ def discover_topics(
         subsamplingRate=1.0,
         learningOffset=1.0,
         docConcentration=[INITIAL_CONCENTRATION],
-    ).fit(vectorizer.transform(company))
-    known, described = vectorizer.vocabulary, sorted(model.describeTopics(name_length).collect())
-    names = [" ".join(known[index] for index in row.termIndices) for row in described]
-
-    mixture = F.col("mixture")
-    likeliest = F.array_position(mixture, F.array_max(mixture)) - 1
-    topic = F.when(F.array_max(mixture) > 0, likeliest.cast("int"))
-    # A window has one row per topic, so a plain window function is safe here.
+    ).fit(documents)
+    mixture = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "leaning")
+    leanings = model.transform(documents).select("noun", mixture)
+    direct = _likeliest(bags, leanings.where(F.col("leaning") >= 1 / topics))
+    usage = materialize(_usage(direct))
+    assigned = direct.dropna(subset="topic").unionByName(
+        _likeliest(direct.where(F.col("topic").isNull()), usage)
+    )
+
+    telling = [(F.col("count") * F.col("leaning")).desc(), F.asc("noun")]
+    name = F.array_join(collect_in_order(F.col("noun"), F.col("rank")), " ").alias("leading_nouns")
+    names = top_k(usage, ["topic"], telling, name_length).groupBy("topic").agg(name)
     all_posts = F.sum("posts").over(Window.partitionBy("window_start"))
     return (
-        model.transform(vectorizer.transform(bags))
-        .withColumn("mixture", once(vector_to_array(F.col("topicDistribution"))))
-        .groupBy("window_start", topic.alias("topic"))
+        assigned.groupBy("window_start", "topic")
         .agg(F.sum("posts").alias("posts"))
-        .select(
-            "window_start",
-            "topic",
-            F.get(F.lit(names), "topic").alias("leading_nouns"),
-            "posts",
-            (F.col("posts") / all_posts).alias("share"),
-        )
+        .join(F.broadcast(names), "topic", "left")
+        .select("window_start", "topic", "leading_nouns", "posts")
+        .withColumn("share", F.col("posts") / all_posts)
     )

@@ -73,6 +73,6 @@ def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the thousand commonest nouns and adjectives, the ten used most like each."""
+    """For every noun or adjective that occurs at least three times, the ten used most like it."""
     data = DataFolder(spark, data_dir)
     return similarity.related_terms(data.posts(), data.tags())
