@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.arrays import collect_in_order, once
+from wordtide.functions.arrays import bind, collect_in_order, once
 
 PART = "struct<type:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>"
 
@@ -41,11 +41,16 @@ def _piece(kind: str, text: Column, tokens: Column, uri: Column | None = None) -
     return F.struct(
         F.lit(kind).alias("kind"),
         text.alias("text"),
+        F.length(text).alias("length"),
         tokens.cast("bigint").alias("tokens"),
         (F.lit(None) if uri is None else uri).cast("string").alias("uri"),
     )
 
 
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
 @dataclass(frozen=True)
 class PartVisitor:
     """Turns each type of part into its piece of the output and the tokens that it expands to.
@@ -103,66 +108,85 @@ def with_text_parts(turns: DataFrame) -> DataFrame:
     return turns.withColumn("parts", F.array(part))
 
 
+def _placed(pieces: Column) -> Column:
+    """Give each piece of a turn its ``start`` in code points and its ``token_start``."""
+
+    def before(sizes: Column, index: Column) -> Column:
+        return F.aggregate(F.slice(sizes, 1, index), F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+    def place(piece: Column, index: Column) -> Column:
+        placed = piece.withField("start", before(pieces["length"], index))
+        return placed.withField("token_start", before(pieces["tokens"], index))
+
+    return F.transform(pieces, place)
+
+
 def format_turns(turns: DataFrame, visitor: PartVisitor = PartVisitor()) -> DataFrame:
-    """Flatten turns of ``conv_id``, ``turn``, ``role`` and ``parts`` into one row per piece.
+    """Format each row of ``conv_id``, ``turn``, ``role`` and ``parts`` by itself, with no shuffle.
 
-    A piece has its ``turn_index`` and ``piece_index``, its ``kind`` ("marker" or a part's type),
-    ``text``, ``tokens`` and ``uri``, whether it is ``trained`` on, and where it starts in its
-    conversation in code points and in expanded tokens: ``start`` and ``token_start``.
+    A turn gets its ``formatted`` text, its ``n_tokens`` with attachments expanded, its
+    ``attachments`` in order, and the loss mask as ``loss_spans``: the code points of an assistant's
+    texts. A null role, text or list of parts is empty, null parts are skipped, and other columns
+    are ignored.
     """
-    role = _escape(F.col("role"), _ROLE_ESCAPES)
-    opening = F.concat(F.lit(TURN_START), role, F.lit("\n"))
+    opening = F.concat(F.lit(TURN_START), _escape(F.col("role"), _ROLE_ESCAPES), F.lit("\n"))
     parts = F.array_compact(F.coalesce("parts", F.array()))
     pieces = F.concat(
         F.array(_piece("marker", opening, visitor.text_tokens(F.col("role")) + 1)),
         F.transform(parts, lambda part: visitor.visit(part)),
         F.array(_piece("marker", F.lit(TURN_END), F.lit(1))),
     )
-    by_turn = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "pieces")
-    by_piece = Window.partitionBy("conv_id").orderBy("turn_index", "piece_index")
-
-    def before(size: Column) -> Column:
-        return F.sum(size).over(by_piece) - size
-
-    return (
-        turns.select("conv_id", "turn", "role", pieces.alias("pieces"))
-        .withColumn("turn_index", F.row_number().over(by_turn) - 1)
-        .select("conv_id", "turn_index", "role", F.posexplode_outer("pieces"))
-        .select("conv_id", "turn_index", "role", F.col("pos").alias("piece_index"), "col.*")
-        .withColumns(
-            {
-                "trained": F.col("role").eqNullSafe(TRAINED_ROLE) & (F.col("kind") == "text"),
-                "start": before(F.length("text")),
-                "token_start": before(F.col("tokens")),
-            }
-        )
+    attachments = F.transform(
+        F.filter("pieces", lambda piece: ~piece.kind.isin("marker", "text")),
+        lambda piece: piece.dropFields("text", "length"),
+    )
+    loss_spans = F.transform(
+        F.filter("pieces", lambda piece: (piece.kind == "text") & (F.col("role") == TRAINED_ROLE)),
+        lambda piece: _span(piece.start, piece.start + piece.length),
+    )
+    last = F.element_at("pieces", -1)
+    return turns.withColumn("pieces", once(bind(pieces, _placed))).select(
+        *("conv_id", "turn", "role"),
+        F.array_join("pieces.text", "").alias("formatted"),
+        (last.token_start + last.tokens).alias("n_tokens"),
+        attachments.alias("attachments"),
+        loss_spans.alias("loss_spans"),
     )
 
 
 def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor()) -> DataFrame:
-    """One training example per ``conv_id``, with one shuffle.
-
-    It has the ``formatted`` text, its ``n_tokens`` with attachments expanded, the ``attachments``
-    in order, and the loss mask as ``loss_spans``: the code points of the assistant's texts.
+    """Join the rows of ``format_turns`` into one example per ``conv_id``, with one shuffle.
 
     Turns are ordered by ``turn`` with nulls last, and ties by role and content. Repeated rows are
-    turns of their own. A null role, text or list of parts is empty, null parts are skipped, and
-    rows without a ``conv_id`` form one conversation. Other columns are ignored. An example is one
-    value, so for a conversation beyond any context length use the rows of ``format_turns``.
+    turns of their own, and rows without a ``conv_id`` form one conversation. An example is a single
+    value, so keep a conversation that is far beyond any context length as separate turns.
     """
-    place = F.struct("turn_index", "piece_index")
-    span = F.struct("start", (F.col("start") + F.length("text")).alias("end"))
-    attachment = F.struct("kind", "uri", "turn_index", "start", "token_start", "tokens")
-    is_attachment = ~F.col("kind").isin("marker", "text")
-    return (
-        format_turns(turns, visitor)
-        .groupBy("conv_id")
-        .agg(
-            F.array_join(collect_in_order(F.col("text"), place), "").alias("formatted"),
-            F.sum("tokens").alias("n_tokens"),
-            collect_in_order(attachment, place, is_attachment).alias("attachments"),
-            collect_in_order(span, place, F.col("trained")).alias("loss_spans"),
+    in_order = Window.partitionBy("conv_id").orderBy(
+        F.asc_nulls_last("turn"), "role", "formatted", "attachments", "loss_spans"
+    )
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    placed = format_turns(turns, visitor).withColumns(
+        {
+            "turn_index": F.row_number().over(in_order) - 1,
+            "chars_before": F.coalesce(F.sum(F.length("formatted")).over(earlier), F.lit(0)),
+            "tokens_before": F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)),
+        }
+    )
+    index, chars = F.col("turn_index"), F.col("chars_before")
+
+    def moved(attachment: Column) -> Column:
+        return (
+            attachment.withField("start", chars + attachment.start)
+            .withField("token_start", F.col("tokens_before") + attachment.token_start)
+            .withField("turn_index", index)
         )
+
+    spans = F.transform("loss_spans", lambda span: _span(chars + span.start, chars + span.end))
+    return placed.groupBy("conv_id").agg(
+        F.array_join(collect_in_order(F.col("formatted"), index), "").alias("formatted"),
+        F.sum("n_tokens").alias("n_tokens"),
+        F.flatten(collect_in_order(F.transform("attachments", moved), index)).alias("attachments"),
+        F.flatten(collect_in_order(spans, index)).alias("loss_spans"),
     )
 
 
