@@ -123,12 +123,13 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
 def _item_windows(benchmark: DataFrame, rule: MatchRule) -> tuple[DataFrame, list[int]]:
     """The benchmark's windows, and their widths: that of the rule and those of shorter items.
 
-    No names can be seen in a copy that is all in one case, so items also get a form without them.
+    A copy that is all in one case shows no names, and one in title case shows nothing else, so each
+    item is listed in those forms too.
     """
     items = benchmark.select(
         F.col("item_id").cast("bigint"),
         F.xxhash64("text").alias("item"),
-        F.posexplode(F.array("text", F.lower("text"))).alias("form", "text"),
+        F.posexplode(F.array("text", F.lower("text"), F.initcap("text"))).alias("form", "text"),
     )
     items = materialize(
         canonicalise(items.distinct())
