@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.storage import Store, interim_tables
-from wordtide.llm.vectorized import as_lists, flat
+from wordtide.llm.vectorized import as_lists, first_connected, flat
 from wordtide.scaling.graphs import connected_components
 from wordtide.scaling.joins import broadcast_if_small, salted_join, shuffled
 from wordtide.scratch import materialize
@@ -135,18 +135,6 @@ def _linked_pairs(tile: pa.Table, search: Search) -> tuple[np.ndarray, np.ndarra
     return left[at_left], right[at_right]
 
 
-def _tile_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each row of a tile, the first row that the linked pairs connect it to."""
-    roots = np.arange(size)
-    while len(left):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
-    return roots
-
-
 def _search_cuts(located: DataFrame, cuts: range, search: Search, part_size: int) -> DataFrame:
     """Per vector and ``root`` that it is connected to, the ``links`` that these cuts report.
 
@@ -161,7 +149,7 @@ def _search_cuts(located: DataFrame, cuts: range, search: Search, part_size: int
         links = np.zeros(len(tile), dtype=np.int64)
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
-        roots = ids[_tile_roots(len(tile), left, right)]
+        roots = ids[first_connected(len(tile), left, right)]
         return pa.table({"vec_id": ids, "root": roots, "links": links}).filter(pa.array(links > 0))
 
     cell = ["cut", "cell", "dimensions"]

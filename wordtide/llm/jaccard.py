@@ -5,8 +5,8 @@
 2. Equal sets are merged. Sets that share a signature form a bucket.
 3. Each bucket's members are compared with its most typical one, the pivot. That joins up a family
    of near copies, however large, with a linear number of comparisons.
-4. What remains are pairs that share a bucket but no group yet. All of them are compared, unless
-   their sizes or their distances to the pivot prove them too different.
+4. What remains are sets that have a pivot in common but no group yet. They are verified by their
+   differences from that pivot, in tiles of bounded size that return groups and never pairs.
 
 So the groups are those that comparing all pairs would give. Shingles are known by 64-bit hashes.
 """
@@ -14,11 +14,14 @@ So the groups are those that comparing all pairs would give. Shingles are known
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import permutations
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.blocks import WordBlock, corpus_size, map_answered_blocks, word_blocks
@@ -26,16 +29,30 @@ from wordtide.llm.count_min import SketchShape, estimate_counts, estimates_for
 from wordtide.llm.partenum import signatures
 from wordtide.llm.shards import shard_count
 from wordtide.llm.storage import Store, interim_tables
-from wordtide.llm.vectorized import as_lists, offsets_of, opens_run
+from wordtide.llm.vectorized import (
+    as_lists,
+    distinct_hashes,
+    first_connected,
+    flat,
+    offsets_of,
+    opens_run,
+)
 from wordtide.scaling.graphs import connected_components
-from wordtide.scaling.groups import first_by
+from wordtide.scaling.groups import first_by, with_group_total
 from wordtide.scaling.joins import broadcast_if_small, fits_broadcast, salted_join, shuffled
 from wordtide.scratch import materialize
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
+# None of these affects results: they bound the memory of a tile, which is made of two parts.
+SETS_PER_PART = 1024
+SHINGLES_PER_PART = 500_000
+COLUMNS_PER_PRODUCT = 2048
+
 ROUNDING_ALLOWANCE = 1e-9
 
 _SETS = (
-    "set_id bigint, doc_id bigint, size bigint, shared bigint, typicality double, digest binary, "
+    "set_id bigint, doc_id bigint, size bigint, typicality double, digest binary, "
     "shingles array<bigint>, holders array<int>"
 )
 
@@ -71,7 +88,6 @@ def _shingle_sets(texts: DataFrame, width: int, percent: int, store: Store) -> D
                 "set_id": block.id + np.arange(count),
                 "doc_id": block.documents.field("doc_id"),
                 "size": sizes,
-                "shared": shared,
                 "typicality": np.bincount(owners, np.log(holders), count) / np.maximum(sizes, 1),
                 "digest": pa.array(digests, pa.binary()),
                 "shingles": as_lists(shingles[kept], offsets),
@@ -88,9 +104,9 @@ def _shingle_sets(texts: DataFrame, width: int, percent: int, store: Store) -> D
         return store(map_answered_blocks(blocks, estimates, describe, _SETS))
 
 
-def _bucket_members(sets: DataFrame, percent: int, store: Store) -> DataFrame:
-    """Each ``set_id`` of each ``bucket`` of two or more sets, with the bucket's ``pivot``."""
-    described = ["set_id", "size", "shared", "typicality"]
+def _pivots(sets: DataFrame, percent: int, store: Store) -> DataFrame:
+    """Each ``set_id`` with every ``pivot`` that it shares a signature with."""
+    described = ["set_id", "typicality"]
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,69 +135,96 @@ def _bucket_members(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     )
     small = fits_broadcast(buckets)
     members = salted_join(members, buckets, "bucket", spread_by="set_id", small=small)
-    return store(members.drop("typicality"))
+    return members.where("set_id != pivot").select("set_id", "pivot").distinct()
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The exact ``similarity`` of the sets ``a`` and ``b``, and whether they are ``linked``.
+def _compare_with_pivots(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles in which a set and a pivot are ``different``, and whether they are ``linked``.
 
-    ``b`` may be hot. Nothing needs its rows together, so Spark splits that side of the join.
+    A pivot may be hot. Nothing needs its rows together, so Spark splits that join.
     """
-    for side in ("a", "b"):
-        columns = [F.col("doc_id").alias(f"doc_{side}"), F.col("shingles").alias(f"of_{side}")]
-        pairs = pairs.join(shuffled(sets.select(F.col("set_id").alias(side), *columns)), side)
-    common = F.size(F.array_intersect("of_a", "of_b")).cast("bigint")
-    union = F.size("of_a").cast("bigint") + F.size("of_b") - F.col("common")
-    return pairs.withColumn("common", common).select(
-        *("a", "b", "doc_a", "doc_b"),
-        (F.col("common") / union).alias("similarity"),
-        (100 * F.col("common") >= percent * union).alias("linked"),
+    own = sets.select("set_id", "doc_id", "size", "shingles")
+    of_pivot = own.toDF("pivot", "pivot_doc_id", "pivot_size", "pivot_shingles")
+    one_sided = (F.array_except(*sides) for sides in permutations(["shingles", "pivot_shingles"]))
+    both_sizes, differences = F.col("size") + F.col("pivot_size"), F.size("different")
+    return (
+        pairs.join(shuffled(own), "set_id")
+        .join(shuffled(of_pivot), "pivot")
+        .withColumn("different", F.concat(*one_sided))
+        .select(
+            *("set_id", "doc_id", "size", "pivot", "pivot_doc_id", "different"),
+            ((both_sizes - differences) / (both_sizes + differences)).alias("similarity"),
+            _is_similar(both_sizes, differences, percent).alias("linked"),
+        )
     )
 
 
-def _components(links: DataFrame, one: str, other: str) -> DataFrame:
-    ordered = links.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return connected_components(ordered.where("a < b"))
+def _is_similar(both_sizes: Counts, differences: Counts, percent: int) -> Counts:
+    return 100 * (both_sizes - differences) >= percent * (both_sizes + differences)
 
 
-def _undecided_pairs(
-    members: DataFrame, with_pivots: DataFrame, percent: int, store: Store
-) -> DataFrame:
-    """The pairs that could still join two of the groups that the links to pivots have formed."""
-    components = store(_components(with_pivots.where("linked"), "a", "b"))
-    small = fits_broadcast(with_pivots)
-    placed = with_pivots.select("a", "b", "similarity")
-    for side, other, name in (("a", "b", "group"), ("b", "a", "pivot_group")):
-        known = components.toDF(side, name)
-        placed = salted_join(placed, known, side, spread_by=other, small=small, how="left")
-        placed = placed.withColumn(name, F.coalesce(name, side))
-    placed = placed.withColumnsRenamed({"a": "set_id", "b": "pivot"})
-    placed = F.broadcast(placed) if small else shuffled(placed)
-    members = store(members.join(placed, ["set_id", "pivot"]))
+def _groups(links: DataFrame) -> DataFrame:
+    """Each ``doc_id`` in either column of the links, with the smallest one of its ``group``."""
+    ordered = links.select(F.least(*links.columns), F.greatest(*links.columns)).toDF("a", "b")
+    return connected_components(ordered.where("a < b")).toDF("doc_id", "group")
 
-    # Jaccard distance is a metric, so linked sets are about equally similar to the pivot.
-    reach = 1 - percent / 100 + ROUNDING_ALLOWANCE
-    groups = members.groupBy("bucket", F.col("group").alias("other_group")).agg(
-        (F.min("similarity") - reach).alias("lowest"),
-        (F.max("similarity") + reach).alias("highest"),
-    )
-    others = members.select(
-        "bucket",
-        F.col("group").alias("other_group"),
-        F.struct("set_id", "size", "shared", "similarity").alias("other"),
+
+def _into_tiles(members: DataFrame, percent: int, store: Store) -> DataFrame:
+    """Cut each pivot's members into parts, and copy a part to every tile that needs it.
+
+    A large group gets parts of its own. Two parts need no tile if they hold a single group, or if
+    their similarities to the pivot are far apart, since Jaccard distance is a metric.
+    """
+    load = F.greatest(F.lit(SHINGLES_PER_PART // SETS_PER_PART), F.size("different"))
+    weighed = with_group_total(members, ["pivot", "group"], load, "load", spread_by="set_id")
+    lot = F.when(F.col("load") > SHINGLES_PER_PART, F.col("group"))
+    lots = store(weighed.withColumn("lot", lot).drop("load"))
+    lots = with_group_total(lots, ["pivot", "lot"], load, "load", spread_by="set_id")
+    share = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("load") / SHINGLES_PER_PART))
+    placed = store(lots.withColumn("part", F.xxhash64("pivot", "lot", share)).drop("lot", "load"))
+
+    ranges = (
+        bound(name).alias(f"{bound.__name__}_{name}")
+        for name in ("group", "similarity")
+        for bound in (F.min, F.max)
     )
-    both_sizes = F.col("size") + F.col("other.size")
-    return (
-        members.where("group != pivot_group")
-        .join(shuffled(groups), "bucket")
-        .where("other_group = pivot_group OR other_group < group")
-        .where("similarity BETWEEN lowest AND highest")
-        .join(shuffled(others), ["bucket", "other_group"])
-        .where(F.abs(F.col("similarity") - F.col("other.similarity")) <= reach)
-        .where((100 + percent) * F.least("shared", "other.shared") >= percent * both_sizes)
-        .select(F.col("set_id").alias("a"), F.col("other.set_id").alias("b"))
-        .distinct()
+    parts = placed.groupBy("pivot", "part").agg(*ranges)
+    reach = 1 - percent / 100 + ROUNDING_ALLOWANCE
+    tiles = (
+        parts.alias("a")
+        .join(shuffled(parts.alias("b")), "pivot")
+        .where("a.part <= b.part AND (a.min_group != b.max_group OR a.max_group != b.min_group)")
+        .where(F.col("a.min_similarity") - F.col("b.max_similarity") <= reach)
+        .where(F.col("b.min_similarity") - F.col("a.max_similarity") <= reach)
+        .select(F.col("a.part").alias("low"), F.col("b.part").alias("high"))
+        .withColumn("part", F.explode(F.array_distinct(F.array("low", "high"))))
     )
+    return placed.select("part", "doc_id", "size", "different").join(shuffled(tiles), "part")
+
+
+def _verify_tile(tile: pa.Table, percent: int) -> pa.Table:
+    """Each document of a tile with the first one that links within the tile connect it to."""
+    parts = tile["part"].to_numpy()
+    left, right = (np.flatnonzero(parts == tile[side][0].as_py()) for side in ("low", "high"))
+    lengths = pc.list_value_length(tile["different"]).to_numpy().astype(np.int64)
+    owners = np.repeat(np.arange(len(tile)), lengths)
+    shingles = distinct_hashes(flat(tile, "different"))[1]
+    is_repeated = np.bincount(shingles) > 1
+    kept = is_repeated[shingles]
+    owners, columns = owners[kept], (np.cumsum(is_repeated) - 1)[shingles[kept]]
+
+    # Two sets differ in the shingles in which just one of them differs from the pivot.
+    differences = lengths[left, None] + lengths[right]
+    products, columns = np.divmod(columns, COLUMNS_PER_PRODUCT)
+    for product in np.unique(products):
+        matrix = np.zeros((len(tile), COLUMNS_PER_PRODUCT), dtype=np.float32)
+        matrix[owners[products == product], columns[products == product]] = 1
+        differences -= 2 * (matrix[left] @ matrix[right].T).astype(np.int64)
+    sizes, ids = tile["size"].to_numpy(), tile["doc_id"].to_numpy()
+    linked = _is_similar(sizes[left, None] + sizes[right], differences, percent)
+    at_left, at_right = np.nonzero(linked)
+    roots = first_connected(len(tile), left[at_left], right[at_right])
+    return pa.table({"doc_id": ids, "root": ids[roots]}).filter(pa.array(ids != ids[roots]))
 
 
 def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -200,23 +243,25 @@ def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 75) ->
         linkable = sets.where(F.col("digest").isNotNull())
         distinct = store(first_by(linkable, ["digest"], [F.col("doc_id"), F.col("set_id")]))
 
-        members = _bucket_members(distinct, percent, store)
-        spokes = members.where("set_id != pivot").select("set_id", "pivot").toDF("a", "b")
-        with_pivots = store(_compare(spokes.distinct(), distinct, percent))
-        undecided = _undecided_pairs(members, with_pivots, percent, store)
-        compared = with_pivots.unionByName(store(_compare(undecided, distinct, percent)))
-
-        originals = distinct.select("digest", F.col("doc_id").alias("doc_a"))
-        copies = linkable.select("digest", F.col("doc_id").alias("doc_b"))
-        small = fits_broadcast(originals)
-        equal = salted_join(copies, originals, "digest", spread_by="doc_b", small=small)
-        links = compared.where("linked").select("doc_a", "doc_b").unionByName(equal.drop("digest"))
-        groups = store(_components(links, "doc_a", "doc_b")).toDF("doc_id", "component_id")
+        compared = store(_compare_with_pivots(_pivots(distinct, percent, store), distinct, percent))
+        so_far = store(_groups(compared.where("linked").select("doc_id", "pivot_doc_id")))
+        members = compared.join(broadcast_if_small(so_far), "doc_id", "left")
+        members = members.withColumn("group", F.coalesce("group", "doc_id"))
+        further = (
+            _into_tiles(members, percent, store)
+            .groupBy("low", "high")
+            .applyInArrow(lambda tile: _verify_tile(tile, percent), "doc_id bigint, root bigint")
+        )
+
+        originals = distinct.select("digest", F.col("doc_id").alias("original"))
+        copies, small = linkable.select("digest", "doc_id"), fits_broadcast(originals)
+        equal = salted_join(copies, originals, "digest", spread_by="doc_id", small=small)
+        groups = store(_groups(so_far.union(further.distinct()).union(equal.drop("digest"))))
         return materialize(
             sets.join(broadcast_if_small(groups), "doc_id", "left").select(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
-                F.coalesce("component_id", "doc_id").alias("component_id"),
+                F.coalesce("group", "doc_id").alias("component_id"),
             )
         )
 

@@ -44,6 +44,18 @@ def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[opens], inverse
 
 
+def first_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``size`` rows, the first row that the pairs of row numbers connect it to."""
+    roots = np.arange(size)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where pieces of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
