@@ -121,16 +121,18 @@ def _pivots(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     signed = store(sets.select(*described, "shingles", "holders").mapInArrow(sign, schema))
     members = signed.select(*described, F.explode("buckets").alias("bucket"))
     # Near copies share hundreds of signatures. Of the buckets with the same members, one will do.
+    # A retried task may break a tie for pivot another way, so the pivot must be no shuffle key.
     buckets = store(
         members.groupBy("bucket")
         .agg(
             F.count("*").alias("members"),
+            F.min("set_id").alias("first"),
             F.bit_xor(F.xxhash64("set_id")).alias("membership"),
             F.max_by("set_id", "typicality").alias("pivot"),
         )
         .where(F.col("members") > 1)
-        .groupBy("pivot", "members", "membership")
-        .agg(F.min("bucket").alias("bucket"))
+        .groupBy("first", "members", "membership")
+        .agg(F.min("bucket").alias("bucket"), F.min("pivot").alias("pivot"))
         .select("bucket", "pivot")
     )
     small = fits_broadcast(buckets)
