@@ -16,6 +16,7 @@ ITEMS = [
     (2, "What is the capital of France?"),
     (3, "1 2 3 4 5 6 7 8 9 10 11 12 13 14"),
     (4, "太郎は毎朝5個のりんごを食べてから学校へ行きます"),
+    *[(8, "why is the sky blue"), (9, "name a bird that cannot fly far")],
     *[(5, "yes or no"), (6, ""), (7, None)],
 ]
 
@@ -43,6 +44,7 @@ CASES = [
     (" ".join(map(str, range(20))), [(3, 0)]),
     (" ".join(map(str, range(0, 60, 3))), []),
     ("昔々、太郎は毎朝12個のりんごを食べてから学校へ行きます。", [(4, 1)]),
+    ("Why is the sky blue?", [(8, 0)]),
     ("yes or no", []),
     *((text, []) for text in ODD_TEXTS),
 ]

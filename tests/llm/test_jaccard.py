@@ -12,13 +12,18 @@ from wordtide.llm import blocks, jaccard
 from wordtide.llm.partenum import signatures
 
 
-def brute_force(documents, width, percent):
+def shingle_sets(documents, width):
     sets = []
     for doc_id, text in documents:
         words = words_of(text, lower_case=True)
         starts = range(max(len(words) - width + 1, bool(words)))
         if doc_id is not None:
             sets.append((doc_id, {tuple(words[at : at + width]) for at in starts}))
+    return sorted(sets, key=lambda row: row[0])
+
+
+def brute_force(documents, width, percent):
+    sets = shingle_sets(documents, width)
     links = [
         (one, other)
         for (one, a), (other, b) in itertools.combinations(sets, 2)
@@ -66,6 +71,18 @@ def test_groups_equal_those_of_comparing_all_pairs(
     assert_rows(groups, brute_force(documents, width, percent))
 
 
+def test_no_link_between_different_sets_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "SETS_PER_PART", 8)
+    documents, firsts, expected = families(), {}, set()
+    for doc_id, shingles in shingle_sets(documents, 5):
+        if shingles and (first := firsts.setdefault(frozenset(shingles), doc_id)) != doc_id:
+            expected.add((first, doc_id, 1.0))
+    for (a, one), (b, other) in itertools.combinations(firsts.items(), 2):
+        if (common := len(a & b)) >= 0.75 * (union := len(a) + len(b) - common):
+            expected.add((one, other, common / union))
+    assert_rows(jaccard.similar_pairs(frame(spark, documents)), list(expected))
+
+
 def test_a_large_family_takes_a_linear_number_of_comparisons(spark, monkeypatch):
     rng = random.Random(4)
     original = random_words(rng, 150)

@@ -14,6 +14,7 @@ So the groups are those that comparing all pairs would give. Shingles are known
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import permutations
 from typing import TypeVar
 
@@ -155,12 +156,16 @@ def _compare_with_pivots(pairs: DataFrame, sets: DataFrame, percent: int) -> Dat
         .withColumn("different", F.concat(*one_sided))
         .select(
             *("set_id", "doc_id", "size", "pivot", "pivot_doc_id", "different"),
-            ((both_sizes - differences) / (both_sizes + differences)).alias("similarity"),
+            _similarity(both_sizes, differences).alias("similarity"),
             _is_similar(both_sizes, differences, percent).alias("linked"),
         )
     )
 
 
+def _similarity(both_sizes: Counts, differences: Counts) -> Counts:
+    return (both_sizes - differences) / (both_sizes + differences)
+
+
 def _is_similar(both_sizes: Counts, differences: Counts, percent: int) -> Counts:
     return 100 * (both_sizes - differences) >= percent * (both_sizes + differences)
 
@@ -204,8 +209,8 @@ def _into_tiles(members: DataFrame, percent: int, store: Store) -> DataFrame:
     return placed.select("part", "doc_id", "size", "different").join(shuffled(tiles), "part")
 
 
-def _verify_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """Each document of a tile with the first one that links within the tile connect it to."""
+def _verify_tile(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row numbers and the similarity of the linked pairs between a tile's two parts."""
     parts = tile["part"].to_numpy()
     left, right = (np.flatnonzero(parts == tile[side][0].as_py()) for side in ("low", "high"))
     lengths = pc.list_value_length(tile["different"]).to_numpy().astype(np.int64)
@@ -222,11 +227,59 @@ def _verify_tile(tile: pa.Table, percent: int) -> pa.Table:
         matrix = np.zeros((len(tile), COLUMNS_PER_PRODUCT), dtype=np.float32)
         matrix[owners[products == product], columns[products == product]] = 1
         differences -= 2 * (matrix[left] @ matrix[right].T).astype(np.int64)
-    sizes, ids = tile["size"].to_numpy(), tile["doc_id"].to_numpy()
-    linked = _is_similar(sizes[left, None] + sizes[right], differences, percent)
-    at_left, at_right = np.nonzero(linked)
-    roots = first_connected(len(tile), left[at_left], right[at_right])
-    return pa.table({"doc_id": ids, "root": ids[roots]}).filter(pa.array(ids != ids[roots]))
+    sizes = tile["size"].to_numpy()
+    both_sizes = sizes[left, None] + sizes[right]
+    linked = np.nonzero(_is_similar(both_sizes, differences, percent))
+    return left[linked[0]], right[linked[1]], _similarity(both_sizes[linked], differences[linked])
+
+
+@dataclass(frozen=True)
+class _Candidates:
+    """Every document's set, each copy's ``original``, and the distinct sets beside their pivots."""
+
+    sets: DataFrame
+    copies: DataFrame
+    compared: DataFrame
+
+
+def _find_candidates(documents: DataFrame, width: int, percent: int, store: Store) -> _Candidates:
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be at least 1, and percent from 1 to 100")
+    texts = documents.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
+    sets = _shingle_sets(texts, width, percent, store)
+    linkable = sets.where(F.col("digest").isNotNull())
+    distinct = store(first_by(linkable, ["digest"], [F.col("doc_id"), F.col("set_id")]))
+    originals = distinct.select("digest", F.col("doc_id").alias("original"))
+    holders, small = linkable.select("digest", "doc_id"), fits_broadcast(originals)
+    copies = salted_join(holders, originals, "digest", spread_by="doc_id", small=small)
+    compared = store(_compare_with_pivots(_pivots(distinct, percent, store), distinct, percent))
+    return _Candidates(sets, copies.select("doc_id", "original"), compared)
+
+
+def similar_pairs(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """The links themselves: ``doc_id`` < ``other_id`` and their exact Jaccard ``similarity``.
+
+    Documents with equal sets are paired with the first of them, which stands for them all. A large
+    family of near copies has very many links, so prefer ``near_copy_groups`` if groups will do.
+    """
+
+    def listed(tile: pa.Table) -> pa.Table:
+        left, right, similarity = _verify_tile(tile, percent)
+        ids = tile["doc_id"].to_numpy()
+        return pa.table({"a": ids[left], "b": ids[right], "similarity": similarity})
+
+    with interim_tables(documents.sparkSession) as store:
+        found = _find_candidates(documents, width, percent, store)
+        return materialize(
+            _into_tiles(found.compared.withColumn("group", F.col("set_id")), percent, store)
+            .groupBy("low", "high")
+            .applyInArrow(listed, "a bigint, b bigint, similarity double")
+            .union(found.compared.where("linked").select("doc_id", "pivot_doc_id", "similarity"))
+            .union(found.copies.withColumn("similarity", F.lit(1.0)))
+            .where("a != b")
+            .groupBy(F.least("a", "b").alias("doc_id"), F.greatest("a", "b").alias("other_id"))
+            .agg(F.max("similarity").alias("similarity"))
+        )
 
 
 def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -237,30 +290,24 @@ def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 75) ->
     union, and a group is what links connect. Null texts and those without words link with nothing.
     Rows without a ``doc_id`` are left out. Rows with the same one are each returned, in one group.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be at least 1, and percent from 1 to 100")
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
+
+    def connected(tile: pa.Table) -> pa.Table:
+        ids = tile["doc_id"].to_numpy()
+        roots = ids[first_connected(len(tile), *_verify_tile(tile, percent)[:2])]
+        return pa.table({"doc_id": ids, "root": roots}).filter(pa.array(ids != roots))
+
     with interim_tables(documents.sparkSession) as store:
-        sets = _shingle_sets(texts, width, percent, store)
-        linkable = sets.where(F.col("digest").isNotNull())
-        distinct = store(first_by(linkable, ["digest"], [F.col("doc_id"), F.col("set_id")]))
-
-        compared = store(_compare_with_pivots(_pivots(distinct, percent, store), distinct, percent))
-        so_far = store(_groups(compared.where("linked").select("doc_id", "pivot_doc_id")))
-        members = compared.join(broadcast_if_small(so_far), "doc_id", "left")
-        members = members.withColumn("group", F.coalesce("group", "doc_id"))
+        found = _find_candidates(documents, width, percent, store)
+        so_far = store(_groups(found.compared.where("linked").select("doc_id", "pivot_doc_id")))
+        members = found.compared.join(broadcast_if_small(so_far), "doc_id", "left")
         further = (
-            _into_tiles(members, percent, store)
+            _into_tiles(members.withColumn("group", F.coalesce("group", "doc_id")), percent, store)
             .groupBy("low", "high")
-            .applyInArrow(lambda tile: _verify_tile(tile, percent), "doc_id bigint, root bigint")
+            .applyInArrow(connected, "doc_id bigint, root bigint")
         )
-
-        originals = distinct.select("digest", F.col("doc_id").alias("original"))
-        copies, small = linkable.select("digest", "doc_id"), fits_broadcast(originals)
-        equal = salted_join(copies, originals, "digest", spread_by="doc_id", small=small)
-        groups = store(_groups(so_far.union(further.distinct()).union(equal.drop("digest"))))
+        groups = store(_groups(so_far.union(further.distinct()).union(found.copies)))
         return materialize(
-            sets.join(broadcast_if_small(groups), "doc_id", "left").select(
+            found.sets.join(broadcast_if_small(groups), "doc_id", "left").select(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
                 F.coalesce("group", "doc_id").alias("component_id"),
