@@ -87,8 +87,8 @@ class _Part:
     token: str
 
     @classmethod
-    def parse(cls, path: str) -> _Part:
-        first, last, token = path.rpartition("/")[2].split("-")
+    def parse(cls, name: str) -> _Part:
+        first, last, token = name.split("-")
         return cls(int(first), int(last), token)
 
     def __str__(self) -> str:
@@ -116,7 +116,7 @@ class MergedTable:
     def add(self, rows: DataFrame, journal: Journal | None = None) -> None:
         """Merge in rows, one per key. With a ``journal``, a repeated batch adds nothing twice."""
         attempts = journal.notes(self.name) if journal else []
-        if not any(jvm.exists(self.spark, f"{self.folder}/{part}/{COMPLETE}") for part in attempts):
+        if not any(self._is_complete(_Part.parse(name)) for name in attempts):
             number = max((part.last for part in self._live_parts()), default=0) + 1
             part = _Part(number, number, uuid.uuid4().hex)
             if journal:
@@ -147,12 +147,15 @@ class MergedTable:
             stored = self.spark.read.parquet(f"{self.folder}/{part}").drop(HOUR_COLUMN)
             check_columns(self.name, stored.schema, self.layout.columns)
 
+    def _is_complete(self, part: _Part) -> bool:
+        return jvm.exists(self.spark, f"{self.folder}/{part}/{COMPLETE}")
+
     def _live_parts(self) -> list[_Part]:
         """The complete parts that no larger one has absorbed, oldest first."""
-        complete = map(_Part.parse, jvm.folders_holding(self.spark, self.folder, COMPLETE))
+        names = (name for name in jvm.names_in(self.spark, self.folder) if name[0].isdigit())
         live: list[_Part] = []
-        for part in sorted(complete, key=lambda part: (part.first, -part.last)):
-            if not live or part.last > live[-1].last:
+        for part in sorted(map(_Part.parse, names), key=lambda part: (part.first, -part.last)):
+            if (not live or part.last > live[-1].last) and self._is_complete(part):
                 live.append(part)
         return live
 

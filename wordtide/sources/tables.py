@@ -107,10 +107,15 @@ class Table:
         # A stream writes through a session of its own, whose changes this one doesn't notice.
         self.spark.catalog.refreshTable(self.name)
 
-    def append_once(self, rows: DataFrame, journal: Journal | None) -> None:
-        """Append a batch's rows, which hold no nulls. Only a repeated batch reads the table."""
+    def append_once(
+        self, rows: DataFrame, journal: Journal | None, keys: Sequence[str] | None = None
+    ) -> None:
+        """Append a batch's rows. Only a repeated batch reads the table, to skip what is there.
+
+        It goes by ``keys``, which are all columns by default and must hold no nulls.
+        """
         if journal and journal.notes(self.name):
-            self.append_missing(rows, self.columns)
+            self.append_missing(rows, keys or self.columns)
             return
         if journal:
             journal.note(self.name, "appending")

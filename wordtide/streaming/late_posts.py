@@ -73,7 +73,8 @@ class LatePostRouting:
         start = clock.window_start(F.col("publish_time"), self._size)
         received_late = F.col("receive_time") >= self._closing_time(start)
         is_late = received_late | self._published(start, journal)
-        self.late_posts.append_missing(post_messages(deliveries.where(is_late)), ["delivery_id"])
+        set_aside = post_messages(deliveries.where(is_late))
+        self.late_posts.append_once(set_aside, journal, ["delivery_id"])
 
         fresh = noun_counts(parse_posts(deliveries.where(~is_late)), self._tags, self._size)
         waiting = self.open_windows.snapshot(None, journal)

@@ -56,6 +56,6 @@ def start_model_trends(
         found = in_windows(answers, size, "terms").select("window_start", F.inline("terms"))
         counts = found.groupBy("window_start", "tag", F.col("token").alias("term")).count()
         tables.add(dated(counts, zone), journal)
-        failed.append_once(answers.where(has_failed), journal)
+        failed.append_once(answers.where(has_failed), journal, ["delivery_id"])
 
     return subscription.consume(spark, ["delivery_id", "publish_time", "value"], add)
