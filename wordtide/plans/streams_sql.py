@@ -10,7 +10,6 @@ from wordtide.plans.common_sql import (
     TREND_DATE,
     WORD,
     noun_counts,
-    seoul,
     string_at,
     utc,
     window,
