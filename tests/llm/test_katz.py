@@ -75,11 +75,11 @@ def test_scores_equal_those_of_a_model_that_sums_to_one(spark, work, monkeypatch
     unseen = list(enumerate(chain_texts(2, 40), 10_000))
     documents = [*training, *unseen, (None, "</s> w1"), (20_000, "w1 w8 new " * 20_000)]
     name = work.table("model")
-    model = katz.train_katz(frame(spark, training, "block", "row"), name, order)
+    others = frame(spark, documents[len(training) :], "score", "document")
+    model, scores = katz.train_and_score(frame(spark, training, "block"), others, name, order)
     assert katz.load_katz(spark, name) == model
 
     textbook = TextbookKatz([text for _, text in training], order)
-    scores = katz.score_texts(frame(spark, documents, "score", "document"), model)
     assert_rows(scores, [textbook.row(*document) for document in documents])
     assert all(math.isclose(sum(each.values()), 1) for each in textbook.distributions.values())
     assert all(factors[0] < 1 for factors in model.discounts)

@@ -20,21 +20,31 @@ from wordtide.llm.vectorized import as_lists, in_pieces, mix, offsets_of
 
 BLOCK_BYTES = 8 * 1024 * 1024
 
+# With more tasks than large groups, hashing seldom queues several for one Python worker. Besides
+# making stragglers, such a queue can fill the worker's socket in both directions and stall it.
+TASKS_PER_GROUP = 3
+
 # Odd multipliers of two independent polynomial hashes of word sequences.
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
 
 @dataclass(frozen=True)
 class WordBlock:
-    """Documents with their word counts, and the hashes of all their words end to end.
+    """Documents with their word counts, and all their words end to end.
 
-    ``id`` plus a document's index is unique in the corpus.
+    ``codes`` index the hashes of the block's ``vocabulary``. ``id`` plus a document's index is
+    unique in the corpus.
     """
 
     id: int
     documents: pa.StructArray
     lengths: np.ndarray
-    words: np.ndarray
+    vocabulary: np.ndarray
+    codes: np.ndarray
+
+    @property
+    def words(self) -> np.ndarray:
+        return self.vocabulary[self.codes]
 
     def windows(self, per_document: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The document index and the place in ``words`` of each document's first so many words."""
@@ -48,7 +58,7 @@ class WordBlock:
         """A hash of each stretch of ``words``, at a cost that doesn't depend on the widths."""
 
         def powers(of: int) -> np.ndarray:
-            return np.cumprod(np.full(len(self.words), of, dtype=np.uint64)).view(np.int64)
+            return np.cumprod(np.full(len(self.codes), of, dtype=np.uint64)).view(np.int64)
 
         sums = offsets_of(self.words * powers(base))
         return mix((sums[starts + widths] - sums[starts]) * powers(pow(base, -1, 2**64))[starts])
@@ -114,9 +124,9 @@ def _decode(rows: pa.Table | pa.RecordBatch, index: int) -> WordBlock:
     row = {name: rows[name][index] for name in rows.column_names}
     planes = pa.decompress(row["codes"].as_buffer(), 4 * row["n_words"].as_py(), "zstd")
     codes = np.stack(np.frombuffer(planes, np.uint8).reshape(4, -1), axis=1).view(np.int32)
-    words = np.frombuffer(row["vocabulary"].as_py(), np.int64)[codes.ravel()]
-    lengths = row["lengths"].values.to_numpy()
-    return WordBlock(row["block"].as_py(), row["documents"].values, lengths, words)
+    vocabulary = np.frombuffer(row["vocabulary"].as_py(), np.int64)
+    documents, lengths = row["documents"].values, row["lengths"].values.to_numpy()
+    return WordBlock(row["block"].as_py(), documents, lengths, vocabulary, codes.ravel())
 
 
 def map_blocks(
@@ -143,4 +153,6 @@ def map_answered_blocks(
     def apply(block: pa.Table, its_replies: pa.Table) -> pa.Table:
         return function(_decode(block, 0), its_replies)
 
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(apply, schema)
+    tasks = TASKS_PER_GROUP * blocks.count() or 1
+    left, right = (rows.repartition(tasks, "block").groupBy("block") for rows in (blocks, replies))
+    return left.cogroup(right).applyInArrow(apply, schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wordtide.llm.blocks import WordBlock, map_blocks
-from wordtide.llm.shards import ROUTE, gather, reply, scatter
+from wordtide.llm.shards import ROUTE, by_shard, gather, reply, scatter
 from wordtide.llm.vectorized import distinct_hashes, flat, mix
 
 MAX_ESTIMATE = 2**31 - 1
@@ -54,7 +54,7 @@ def estimate_counts(
         return reply(sketches, like="address", estimate=estimates.astype(np.int32))
 
     sketches = map_blocks(blocks, sketch, f"{ROUTE}, address array<int>, amount array<int>")
-    return sketches.groupBy("shard").applyInArrow(merge, f"{ROUTE}, estimate array<int>")
+    return by_shard(sketches, shards).applyInArrow(merge, f"{ROUTE}, estimate array<int>")
 
 
 def estimates_for(keys: np.ndarray, replies: pa.Table) -> np.ndarray:

@@ -15,8 +15,8 @@ block of text sends its distinct n-grams to the shards and applies the recursion
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import astuple, dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import astuple, dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -25,27 +25,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.llm.blocks import (
+    TASKS_PER_GROUP,
     WordBlock,
     corpus_size,
     map_answered_blocks,
     map_blocks,
     word_blocks,
 )
-from wordtide.llm.shards import ROUTE, gather, reply, scatter, shard_count
-from wordtide.llm.storage import interim_tables, save_bucketed
-from wordtide.llm.vectorized import as_lists, distinct_hashes, flat, mix, offsets_of, opens_run
+from wordtide.llm.shards import ROUTE, by_shard, gather, reply, scatter, shard_count
+from wordtide.llm.storage import Store, interim_tables, save_bucketed
+from wordtide.llm.vectorized import as_lists, distinct_hashes, flat, mix, offsets_of
 from wordtide.scratch import literal_rows, materialize
 
 SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
+BASE_SMOOTHING = 0.1
 KEYS_PER_ROW = 65_536
 
+# Blocks meet their replies in this many instalments, each of which frees its shuffle files.
+INSTALMENTS = 2
+
 _PARAMETERS = (
     "shards bigint, train_tokens bigint, vocabulary_size bigint, unigram_total bigint, "
     "unknown_probability double, discounts array<array<double>>"
 )
 
-# Stand-ins for word hashes.
-_START, _END = 1, 2
+# In place of a word hash: the token that ends a text, and the context in which one starts.
+_BOUNDARY = 1
 
 
 @dataclass(frozen=True)
@@ -59,13 +64,31 @@ class _Part:
     def name(self) -> str:
         return f"{self.kind}_{self.order}"
 
-    def keys(self, block: WordBlock) -> np.ndarray:
-        """This table's key for every token of the block."""
-        tokens = np.insert(block.words, np.cumsum(block.lengths), _END)
+    def index(self, block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
+        """The block's distinct keys for this table, in order, and which one each token has."""
+        if not self._holds_single_words:
+            return distinct_hashes(self._keys(block))
+        distinct, places = distinct_hashes(np.append(block.vocabulary, _BOUNDARY))
+        places = np.insert(places[block.codes], np.cumsum(block.lengths), places[-1])
+        return distinct, places if self.kind == "ngrams" else np.roll(places, 1)
+
+    def count(self, block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
+        """The same keys, and how many tokens have each."""
+        if not self._holds_single_words:
+            return np.unique(self._keys(block), return_counts=True)
+        distinct, places = self.index(block)
+        return distinct, np.bincount(places)
+
+    @property
+    def _holds_single_words(self) -> bool:
+        return self.order == (1 if self.kind == "ngrams" else 2)
+
+    def _keys(self, block: WordBlock) -> np.ndarray:
+        tokens = np.insert(block.words, np.cumsum(block.lengths), _BOUNDARY)
         ngrams = contexts = tokens
         for _ in range(1, self.order):
             contexts = np.roll(ngrams, 1)
-            contexts[offsets_of(block.lengths + 1)[:-1]] = _START
+            contexts[offsets_of(block.lengths + 1)[:-1]] = _BOUNDARY
             ngrams = mix(contexts) + tokens
         return ngrams if self.kind == "ngrams" else contexts
 
@@ -88,8 +111,9 @@ class _Answers:
 
     def get(self, part: _Part, column: str) -> np.ndarray:
         if part.name not in self._places:
-            self._places[part.name] = distinct_hashes(part.keys(self._block))[1]
-        replies = self._replies.filter(pc.equal(self._replies["part"], part.name))
+            self._places[part.name] = part.index(self._block)[1]
+        of_part = pc.equal(self._replies["part"], part.name)
+        replies = self._replies.select(["shard", column]).filter(of_part)
         return gather(replies, column)[self._places[part.name]]
 
 
@@ -155,8 +179,9 @@ def _reserve(seen: np.ndarray | int, freed: np.ndarray | float) -> tuple:
     return seen + assumed, (freed + assumed) / (seen + assumed)
 
 
-def _sum_by_key(keys: np.ndarray, **columns: np.ndarray) -> dict[str, np.ndarray]:
-    distinct, places = distinct_hashes(keys)
+def _sum_by_key(
+    distinct: np.ndarray, places: np.ndarray, **columns: np.ndarray
+) -> dict[str, np.ndarray]:
     sums = {name: np.zeros(len(distinct), values.dtype) for name, values in columns.items()}
     for name, values in columns.items():
         np.add.at(sums[name], places, values)
@@ -174,15 +199,16 @@ def _table_rows(received: pa.Table, **columns: np.ndarray) -> pa.Table:
 
 def _count_ngrams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     def count(block: WordBlock) -> pa.Table:
-        keys, counts = np.unique(_ngrams(order).keys(block), return_counts=True)
+        keys, counts = _ngrams(order).count(block)
         return scatter(block.id, keys, shards, key=keys, count=counts)
 
     def merge(parts: pa.Table) -> pa.Table:
-        return _table_rows(parts, **_sum_by_key(flat(parts, "key"), count=flat(parts, "count")))
+        sums = _sum_by_key(*distinct_hashes(flat(parts, "key")), count=flat(parts, "count"))
+        return _table_rows(parts, **sums)
 
     columns = "key array<bigint>, count array<bigint>"
-    counted = map_blocks(blocks, count, f"{ROUTE}, {columns}").groupBy("shard")
-    return counted.applyInArrow(merge, f"shard bigint, start bigint, {columns}")
+    counted = by_shard(map_blocks(blocks, count, f"{ROUTE}, {columns}"), shards)
+    return counted.applyInArrow(merge, f"shard int, start bigint, {columns}")
 
 
 def _count_frequencies(ngrams: DataFrame, up_to: int) -> dict[int, int]:
@@ -191,7 +217,36 @@ def _count_frequencies(ngrams: DataFrame, up_to: int) -> dict[int, int]:
     return dict(counts.groupBy(F.least("seen", F.lit(up_to + 1))).count().collect())
 
 
-def _weigh_contexts(blocks: DataFrame, replies: DataFrame, model: KatzModel) -> DataFrame:
+def _together(tables: Iterable[DataFrame]) -> DataFrame:
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+@dataclass
+class _Corpus:
+    """Stored blocks of text, and the replies that they have had from a model's tables so far."""
+
+    blocks: DataFrame
+    store: Store
+    replies: list[DataFrame] = field(default_factory=list)
+
+    @classmethod
+    def of(cls, documents: DataFrame, store: Store) -> _Corpus:
+        return cls(store(word_blocks(documents.select("doc_id", "text"), lower_case=True)), store)
+
+    def look_up(self, model: KatzModel, parts: Sequence[_Part]) -> None:
+        missing = parts[len(self.replies) :]
+        self.replies += [self.store(_look_up(self.blocks, model, part)) for part in missing]
+
+    def apply(self, function: Callable[[WordBlock, pa.Table], pa.Table], schema: str) -> DataFrame:
+        replies, results = _together(self.replies), []
+        for instalment in range(INSTALMENTS):
+            now = F.pmod(F.xxhash64("block"), F.lit(INSTALMENTS)) == instalment
+            rows = map_answered_blocks(self.blocks.where(now), replies.where(now), function, schema)
+            results.append(self.store(rows))
+        return _together(results)
+
+
+def _weigh_contexts(corpus: _Corpus, model: KatzModel) -> DataFrame:
     """The total and the backoff weight of each context of the model's highest order.
 
     The weight needs a sum over the distinct words seen after the context. Each of an n-gram's c
@@ -203,7 +258,7 @@ def _weigh_contexts(blocks: DataFrame, replies: DataFrame, model: KatzModel) ->
         answers = _Answers(block, replies)
         counts = answers.get(_ngrams(order), "count")
         sums = _sum_by_key(
-            _contexts(order).keys(block),
+            *_contexts(order).index(block),
             seen=np.ones_like(counts),
             freed=1 - model.discount(order, counts),
             covered=model.probabilities(answers, order - 1) / counts,
@@ -212,15 +267,15 @@ def _weigh_contexts(blocks: DataFrame, replies: DataFrame, model: KatzModel) ->
 
     def normalise(parts: pa.Table) -> pa.Table:
         columns = {name: flat(parts, name) for name in ("seen", "freed", "covered")}
-        sums = _sum_by_key(flat(parts, "key"), **columns)
+        sums = _sum_by_key(*distinct_hashes(flat(parts, "key")), **columns)
         totals, left_over = _reserve(sums["seen"], sums["freed"])
         backoffs = left_over / (1 - sums["covered"])
         return _table_rows(parts, key=sums["key"], total=totals, backoff=backoffs)
 
     partial = "key array<bigint>, seen array<bigint>, freed array<double>, covered array<double>"
     weights = "key array<bigint>, total array<bigint>, backoff array<double>"
-    sums = map_answered_blocks(blocks, replies, add_up, f"{ROUTE}, {partial}").groupBy("shard")
-    return sums.applyInArrow(normalise, f"shard bigint, start bigint, {weights}")
+    sums = by_shard(corpus.apply(add_up, f"{ROUTE}, {partial}"), model.shards)
+    return sums.applyInArrow(normalise, f"shard int, start bigint, {weights}")
 
 
 def _look_up(blocks: DataFrame, model: KatzModel, part: _Part) -> DataFrame:
@@ -229,8 +284,7 @@ def _look_up(blocks: DataFrame, model: KatzModel, part: _Part) -> DataFrame:
     values = table.drop("shard", "start", "key").schema
 
     def ask(block: WordBlock) -> pa.Table:
-        keys = np.sort(part.keys(block))
-        keys = keys[opens_run(keys)]
+        keys, _ = part.count(block)
         return scatter(block.id, keys, model.shards, key=keys)
 
     def answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
@@ -250,10 +304,6 @@ def _look_up(blocks: DataFrame, model: KatzModel, part: _Part) -> DataFrame:
     )
 
 
-def _together(replies: Iterable[DataFrame]) -> DataFrame:
-    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), replies)
-
-
 def _parts(order: int) -> Iterator[_Part]:
     """A model's tables. Training needs all earlier ones to make a table of contexts."""
     yield _ngrams(1)
@@ -261,39 +311,27 @@ def _parts(order: int) -> Iterator[_Part]:
         yield from (_ngrams(longer), _contexts(longer))
 
 
-def train_katz(
-    documents: DataFrame, name: str, order: int = 2, reliable_above: int = 5
-) -> KatzModel:
-    """Count every n-gram of ``text`` up to ``order``, and save the model in new tables.
-
-    The tables are ``<name>_ngrams_<n>``, ``<name>_contexts_<n>`` and, written last,
-    ``<name>_parameters``. Counts up to ``reliable_above`` are discounted. A null text is empty and
-    repeated rows count again. A model of no rows knows no word and gives every text probability 1.
-    """
+def _train(corpus: _Corpus, name: str, order: int, reliable_above: int) -> KatzModel:
     if order < 1 or reliable_above < 1:
         raise ValueError("order and reliable_above must be at least 1")
-    spark = documents.sparkSession
-    texts = documents.select(F.lit(0).alias("doc_id"), "text")
-    with interim_tables(spark) as store:
-        blocks = store(word_blocks(texts, lower_case=True))
-        tokens = corpus_size(blocks)
-        shards = shard_count(spark, tokens)
-
-        def save(part: _Part, rows: DataFrame) -> DataFrame:
-            return save_bucketed(rows, f"{name}_{part.name}", "shard", shards)
-
-        tables = [save(_ngrams(n), _count_ngrams(blocks, n, shards)) for n in range(1, order + 1)]
-        frequencies = [_count_frequencies(table, reliable_above + 1) for table in tables]
-        discounts = [good_turing_discounts(found, reliable_above) for found in frequencies]
-        freed = sum((1 - d) * c * frequencies[0].get(c, 0) for c, d in enumerate(discounts[0], 1))
-        scalars = (name, shards, tokens, sum(frequencies[0].values()), *_reserve(tokens, freed))
-
-        replies: list[DataFrame] = []
-        for n in range(2, order + 1):
-            so_far = KatzModel(*scalars, discounts[:n])
-            *earlier, contexts = _parts(n)
-            replies += [store(_look_up(blocks, so_far, part)) for part in earlier[len(replies) :]]
-            save(contexts, _weigh_contexts(blocks, _together(replies), so_far))
+    spark, tokens = corpus.blocks.sparkSession, corpus_size(corpus.blocks)
+    shards = shard_count(spark, tokens)
+
+    def save(part: _Part, rows: DataFrame) -> DataFrame:
+        return save_bucketed(rows, f"{name}_{part.name}", "shard", TASKS_PER_GROUP * shards)
+
+    orders = range(1, order + 1)
+    tables = [save(_ngrams(n), _count_ngrams(corpus.blocks, n, shards)) for n in orders]
+    frequencies = [_count_frequencies(table, reliable_above + 1) for table in tables]
+    discounts = [good_turing_discounts(found, reliable_above) for found in frequencies]
+    freed = sum((1 - d) * c * frequencies[0].get(c, 0) for c, d in enumerate(discounts[0], 1))
+    scalars = (name, shards, tokens, sum(frequencies[0].values()), *_reserve(tokens, freed))
+
+    for n in orders[1:]:
+        so_far = KatzModel(*scalars, discounts[:n])
+        *earlier, contexts = _parts(n)
+        corpus.look_up(so_far, earlier)
+        save(contexts, _weigh_contexts(corpus, so_far))
 
     model = KatzModel(*scalars, discounts)
     parameters = literal_rows(spark, [astuple(model)[1:]], _PARAMETERS)
@@ -301,20 +339,8 @@ def train_katz(
     return model
 
 
-def load_katz(spark: SparkSession, name: str) -> KatzModel:
-    """The model that ``train_katz`` saved under that name."""
-    return KatzModel(name, **spark.table(f"{name}_parameters").first().asDict())
-
-
-def score_texts(documents: DataFrame, model: KatzModel, smoothing: float = 0.1) -> DataFrame:
-    """One row per input row: ``doc_id`` and the log10 probability of its ``text``, ``score``.
-
-    There are also ``n_tokens``, how many of them were seen in training, ``n_known``, and as a
-    yardstick ``base_score``, the log10 probability under single-word counts that are each raised
-    by ``smoothing``. A null text is scored as an empty one, by its end token.
-    """
-    texts = documents.select("doc_id", "text")
-    smoothed_total = model.train_tokens + smoothing * (model.vocabulary_size + 1)
+def _score(corpus: _Corpus, model: KatzModel) -> DataFrame:
+    smoothed_total = model.train_tokens + BASE_SMOOTHING * (model.vocabulary_size + 1)
 
     def score(block: WordBlock, replies: pa.Table) -> pa.Table:
         answers = _Answers(block, replies)
@@ -322,15 +348,53 @@ def score_texts(documents: DataFrame, model: KatzModel, smoothing: float = 0.1)
         starts = offsets_of(block.lengths + 1)[:-1]
         per_token = {
             "n_known": np.minimum(counts, 1),
-            "base_score": np.log10((counts + smoothing) / smoothed_total),
+            "base_score": np.log10((counts + BASE_SMOOTHING) / smoothed_total),
             "score": np.log10(model.probabilities(answers, model.order)),
         }
         sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
         ids = block.documents.field("doc_id")
         return pa.table({"doc_id": ids, "n_tokens": block.lengths + 1, **sums})
 
+    corpus.look_up(model, list(_parts(model.order)))
+    carried = corpus.blocks.schema["documents"].dataType.elementType
+    return corpus.apply(score, f"{carried.toDDL()}, {SCORES}")
+
+
+def train_katz(
+    documents: DataFrame, name: str, order: int = 2, reliable_above: int = 5
+) -> KatzModel:
+    """Count every n-gram of ``text`` up to ``order``, and save the model in new tables.
+
+    The tables are ``<name>_ngrams_<n>``, ``<name>_contexts_<n>`` and, written last,
+    ``<name>_parameters``. Counts up to ``reliable_above`` are discounted. A null text is empty and
+    repeated rows count again. A model of no rows knows no word and gives every text probability 1.
+    """
+    with interim_tables(documents.sparkSession) as store:
+        return _train(_Corpus.of(documents, store), name, order, reliable_above)
+
+
+def load_katz(spark: SparkSession, name: str) -> KatzModel:
+    """The model that ``train_katz`` saved under that name."""
+    return KatzModel(name, **spark.table(f"{name}_parameters").first().asDict())
+
+
+def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
+    """One row per input row: ``doc_id`` and the log10 probability of its ``text``, ``score``.
+
+    There are also ``n_tokens``, how many of them were seen in training, ``n_known``, and as a
+    yardstick ``base_score``, the log10 probability under single-word counts that are each raised
+    by ``BASE_SMOOTHING``. A null text is scored as an empty one, by its end token.
+    """
     with interim_tables(documents.sparkSession) as store:
-        blocks = store(word_blocks(texts, lower_case=True))
-        replies = _together(store(_look_up(blocks, model, part)) for part in _parts(model.order))
-        schema = f"{texts.select('doc_id').schema.toDDL()}, {SCORES}"
-        return materialize(map_answered_blocks(blocks, replies, score, schema))
+        return materialize(_score(_Corpus.of(documents, store), model))
+
+
+def train_and_score(
+    training: DataFrame, held_out: DataFrame, name: str, order: int = 2, reliable_above: int = 5
+) -> tuple[KatzModel, DataFrame]:
+    """``train_katz`` and ``score_texts`` in one, which splits and looks up no text twice."""
+    with interim_tables(training.sparkSession) as store:
+        corpus = _Corpus.of(training, store)
+        model = _train(corpus, name, order, reliable_above)
+        scores = materialize(_score(corpus, model))
+    return model, scores.unionByName(score_texts(held_out, model))

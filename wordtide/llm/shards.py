@@ -11,13 +11,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from wordtide.llm.vectorized import as_lists, flat, offsets_of, opens_run
 
 KEYS_PER_SHARD = 2_000_000
 
-ROUTE = "shard bigint, block bigint"
+ROUTE = "shard int, block bigint"
 
 
 def shard_count(spark: SparkSession, keys: int) -> int:
@@ -27,13 +27,18 @@ def shard_count(spark: SparkSession, keys: int) -> int:
 
 def scatter(block: int, sorted_keys: np.ndarray, shards: int, **columns: np.ndarray) -> pa.Table:
     """Cut columns that lie parallel to the keys into one row per shard."""
-    shard = ((sorted_keys >> 32) + 2**31) * shards >> 32
+    shard = (((sorted_keys >> 32) + 2**31) * shards >> 32).astype(np.int32)
     starts = np.flatnonzero(opens_run(shard))
     offsets = np.append(starts, len(shard))
     slices = {name: as_lists(values, offsets) for name, values in columns.items()}
     return pa.table({"shard": shard[starts], "block": np.full(len(starts), block), **slices})
 
 
+def by_shard(rows: DataFrame, shards: int) -> GroupedData:
+    """Give every shard a task of its own. Hashing would leave some tasks with several."""
+    return rows.repartitionById(shards, "shard").groupBy("shard")
+
+
 def reply(requests: pa.Table, like: str, **columns: np.ndarray) -> pa.Table:
     """Cut a shard's answers, which lie parallel to the requests' column ``like``, up by block."""
     offsets = offsets_of(pc.list_value_length(requests[like]).to_numpy())
