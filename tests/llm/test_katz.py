@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparison import assert_rows
 from tests.llm.corpora import frame, numbered, plan_of, words_of
-from wordtide.llm import blocks, katz
+from wordtide.llm import blocks, katz, shards
 from wordtide.scratch import materialize
 
 START, END, UNKNOWN = object(), object(), object()
@@ -70,6 +70,7 @@ def chain_texts(seed, count):
 def test_scores_equal_those_of_a_model_that_sums_to_one(spark, work, monkeypatch, order):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 2000)
     monkeypatch.setattr(katz, "KEYS_PER_ROW", 64)
+    monkeypatch.setattr(shards, "KEYS_PER_SHARD", 20_000)
     training = numbered(chain_texts(1, 150))
     training += training[:3]
     unseen = list(enumerate(chain_texts(2, 40), 10_000))

@@ -8,13 +8,14 @@ every distribution sums to one. Words never seen in training share one class, wh
 freed among single words. Nothing is pruned. Tokens are a text's words with A-Z lower-cased, then
 one end token. N-grams are known by 64-bit hashes.
 
-The model is a set of tables bucketed by shard. It is never broadcast, collected or shuffled: each
-block of text sends its distinct n-grams to the shards and applies the recursion to the replies.
+The model is a set of tables bucketed by shard, and is never broadcast or collected. Each block of
+text sends its distinct n-grams to the shards and applies the recursion to the replies.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass, field
 
@@ -279,7 +280,11 @@ def _weigh_contexts(corpus: _Corpus, model: KatzModel) -> DataFrame:
 
 
 def _look_up(blocks: DataFrame, model: KatzModel, part: _Part) -> DataFrame:
-    """The replies of one of the model's tables to the distinct keys of each block."""
+    """The replies of one of the model's tables to the distinct keys of each block.
+
+    The table stays where it is, unless the corpus needs more shards than the model has. Then it is
+    copied as often as that takes, and each block asks one of the copies.
+    """
     table = blocks.sparkSession.table(f"{model.name}_{part.name}")
     values = table.drop("shard", "start", "key").schema
 
@@ -296,9 +301,17 @@ def _look_up(blocks: DataFrame, model: KatzModel, part: _Part) -> DataFrame:
         return reply(requests, like="key", **found)
 
     requests = map_blocks(blocks, ask, f"{ROUTE}, key array<bigint>")
+    address = ["shard"]
+    copies = math.ceil(shard_count(blocks.sparkSession, corpus_size(blocks)) / model.shards)
+    if copies > 1:
+        address.append("copy")
+        requests = requests.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
+        table = table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        tasks = TASKS_PER_GROUP * model.shards * copies
+        requests, table = (rows.repartition(tasks, *address) for rows in (requests, table))
     return (
-        requests.groupBy("shard")
-        .cogroup(table.groupBy("shard"))
+        requests.groupBy(*address)
+        .cogroup(table.groupBy(*address))
         .applyInArrow(answer, f"{ROUTE}, {values.toDDL()}")
         .withColumn("part", F.lit(part.name))
     )

@@ -106,8 +106,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds items of ``benchmark``, verbatim or with other values."""
-    benchmark = read_table(spark, data_dir, "benchmark")
-    return decontamination.flag_contamination(_texts(spark, data_dir), benchmark).select(
+    tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contamination(*tables).select(
         "doc_id",
         "contaminated",
         F.size("matches").alias("n_items"),
