@@ -66,8 +66,9 @@ def chain_texts(seed, count):
         yield " ".join(rng.choice("wW") + str(word) for word in words)
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_scores_equal_those_of_a_model_that_sums_to_one(spark, work, monkeypatch, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 9), (2, 1), (4, 9)])
+def test_scores_equal_those_of_a_model_that_sums_to_one(spark, work, monkeypatch, order, fan_out):
+    monkeypatch.setattr(shards, "FAN_OUT", fan_out)
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 2000)
     monkeypatch.setattr(katz, "KEYS_PER_ROW", 64)
     monkeypatch.setattr(shards, "KEYS_PER_SHARD", 20_000)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.comparison import assert_rows, assert_same_rows
 from tests.llm.corpora import frame, numbered, random_words, words_of
-from wordtide.llm import blocks
+from wordtide.llm import blocks, shards
 from wordtide.llm.count_min import SketchShape, estimate_counts, estimates_for
 from wordtide.llm.substrings import remove_repeated_substrings
 from wordtide.llm.vectorized import distinct_hashes
@@ -59,6 +59,15 @@ def test_equals_brute_force_however_much_the_sketch_overestimates(
     assert_same_rows(found, list(brute_force(documents, width)))
 
 
+def test_slices_for_ranges_of_shards_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 5000)
+    monkeypatch.setattr(shards, "KEYS_PER_SHARD", 20_000)
+    monkeypatch.setattr(shards, "FAN_OUT", 3)
+    documents = corpus(50)
+    result = remove_repeated_substrings(frame(spark, documents)).select("doc_id", "n_removed")
+    assert_rows(result, [(doc_id, removed) for doc_id, _, removed in brute_force(documents, 50)])
+
+
 def test_keeps_other_columns_and_the_white_space_of_kept_words(spark, as_if_large):
     documents = [(1, "a b c"), (2, "x\n\ny  a b\tc z "), (3, None), (4, " a b ")]
     result = remove_repeated_substrings(frame(spark, documents, "spans", "n_removed"), width=3)

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.vectorized import as_lists, in_pieces, mix, offsets_of
+from wordtide.scaling.joins import shuffle_tasks
 
 BLOCK_BYTES = 8 * 1024 * 1024
 
 # With more tasks than large groups, hashing seldom queues several for one Python worker. Besides
 # making stragglers, such a queue can fill the worker's socket in both directions and stall it.
 TASKS_PER_GROUP = 3
+MAX_TASKS_PER_SHUFFLE_PARTITION = 16
 
 # Odd multipliers of two independent polynomial hashes of word sequences.
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
@@ -115,6 +117,11 @@ def word_blocks(documents: DataFrame, *, lower_case: bool) -> DataFrame:
     )
 
 
+def task_count(rows: DataFrame, wanted: int) -> int:
+    """As many tasks as wanted, within a bound that follows the session's shuffle partitions."""
+    return max(1, min(wanted, MAX_TASKS_PER_SHUFFLE_PARTITION * shuffle_tasks(rows)))
+
+
 def corpus_size(blocks: DataFrame) -> int:
     """Words and documents together, which bounds the number of windows of any width."""
     return blocks.agg(F.sum(F.col("n_words") + F.col("n_documents"))).first()[0] or 0
@@ -153,6 +160,6 @@ def map_answered_blocks(
     def apply(block: pa.Table, its_replies: pa.Table) -> pa.Table:
         return function(_decode(block, 0), its_replies)
 
-    tasks = TASKS_PER_GROUP * blocks.count() or 1
+    tasks = task_count(blocks, TASKS_PER_GROUP * blocks.count())
     left, right = (rows.repartition(tasks, "block").groupBy("block") for rows in (blocks, replies))
     return left.cogroup(right).applyInArrow(apply, schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wordtide.llm.blocks import WordBlock, map_blocks
-from wordtide.llm.shards import ROUTE, by_shard, gather, reply, scatter
+from wordtide.llm.shards import REPLIED, SENT, ask, by_shard, gather, reply, scatter
 from wordtide.llm.vectorized import distinct_hashes, flat, mix
 
 MAX_ESTIMATE = 2**31 - 1
@@ -53,8 +53,11 @@ def estimate_counts(
             np.minimum(estimates, counters[columns], out=estimates)
         return reply(sketches, like="address", estimate=estimates.astype(np.int32))
 
-    sketches = map_blocks(blocks, sketch, f"{ROUTE}, address array<int>, amount array<int>")
-    return by_shard(sketches, shards).applyInArrow(merge, f"{ROUTE}, estimate array<int>")
+    def answer(sketches: DataFrame) -> DataFrame:
+        return by_shard(sketches, shards).applyInArrow(merge, f"{REPLIED}, estimate array<int>")
+
+    sent = map_blocks(blocks, sketch, f"{SENT}, address array<int>, amount array<int>")
+    return ask(sent, shards, answer)
 
 
 def estimates_for(keys: np.ndarray, replies: pa.Table) -> np.ndarray:

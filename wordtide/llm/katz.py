@@ -31,9 +31,20 @@ from wordtide.llm.blocks import (
     corpus_size,
     map_answered_blocks,
     map_blocks,
+    task_count,
     word_blocks,
 )
-from wordtide.llm.shards import ROUTE, by_shard, gather, reply, scatter, shard_count
+from wordtide.llm.shards import (
+    REPLIED,
+    SENT,
+    ask,
+    by_shard,
+    deliver,
+    gather,
+    reply,
+    scatter,
+    shard_count,
+)
 from wordtide.llm.storage import Store, interim_tables, save_bucketed
 from wordtide.llm.vectorized import as_lists, distinct_hashes, flat, mix, offsets_of
 from wordtide.scratch import literal_rows, materialize
@@ -208,7 +219,7 @@ def _count_ngrams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
         return _table_rows(parts, **sums)
 
     columns = "key array<bigint>, count array<bigint>"
-    counted = by_shard(map_blocks(blocks, count, f"{ROUTE}, {columns}"), shards)
+    counted = by_shard(deliver(map_blocks(blocks, count, f"{SENT}, {columns}"), shards), shards)
     return counted.applyInArrow(merge, f"shard int, start bigint, {columns}")
 
 
@@ -275,7 +286,7 @@ def _weigh_contexts(corpus: _Corpus, model: KatzModel) -> DataFrame:
 
     partial = "key array<bigint>, seen array<bigint>, freed array<double>, covered array<double>"
     weights = "key array<bigint>, total array<bigint>, backoff array<double>"
-    sums = by_shard(corpus.apply(add_up, f"{ROUTE}, {partial}"), model.shards)
+    sums = by_shard(deliver(corpus.apply(add_up, f"{SENT}, {partial}"), model.shards), model.shards)
     return sums.applyInArrow(normalise, f"shard int, start bigint, {weights}")
 
 
@@ -287,12 +298,13 @@ def _look_up(blocks: DataFrame, model: KatzModel, part: _Part) -> DataFrame:
     """
     table = blocks.sparkSession.table(f"{model.name}_{part.name}")
     values = table.drop("shard", "start", "key").schema
+    copies = math.ceil(shard_count(blocks.sparkSession, corpus_size(blocks)) / model.shards)
 
-    def ask(block: WordBlock) -> pa.Table:
+    def request(block: WordBlock) -> pa.Table:
         keys, _ = part.count(block)
         return scatter(block.id, keys, model.shards, key=keys)
 
-    def answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
+    def search(requests: pa.Table, stored: pa.Table) -> pa.Table:
         stored = stored.sort_by("start")
         asked, known = flat(requests, "key"), flat(stored, "key")
         places = np.searchsorted(known, asked)
@@ -300,21 +312,18 @@ def _look_up(blocks: DataFrame, model: KatzModel, part: _Part) -> DataFrame:
         found = {name: np.append(flat(stored, name), 0)[places] for name in values.names}
         return reply(requests, like="key", **found)
 
-    requests = map_blocks(blocks, ask, f"{ROUTE}, key array<bigint>")
-    address = ["shard"]
-    copies = math.ceil(shard_count(blocks.sparkSession, corpus_size(blocks)) / model.shards)
-    if copies > 1:
-        address.append("copy")
-        requests = requests.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
-        table = table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        tasks = TASKS_PER_GROUP * model.shards * copies
-        requests, table = (rows.repartition(tasks, *address) for rows in (requests, table))
-    return (
-        requests.groupBy(*address)
-        .cogroup(table.groupBy(*address))
-        .applyInArrow(answer, f"{ROUTE}, {values.toDDL()}")
-        .withColumn("part", F.lit(part.name))
-    )
+    def answer(requests: DataFrame) -> DataFrame:
+        sides = [requests.groupBy("shard"), table.groupBy("shard")]
+        if copies > 1:
+            chosen = requests.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
+            copied = table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+            keys = ["shard", "copy"]
+            tasks = task_count(table, TASKS_PER_GROUP * model.shards * copies)
+            sides = [rows.repartition(tasks, *keys).groupBy(keys) for rows in (chosen, copied)]
+        return sides[0].cogroup(sides[1]).applyInArrow(search, f"{REPLIED}, {values.toDDL()}")
+
+    sent = map_blocks(blocks, request, f"{SENT}, key array<bigint>")
+    return ask(sent, model.shards, answer, copies).withColumn("part", F.lit(part.name))
 
 
 def _parts(order: int) -> Iterator[_Part]:

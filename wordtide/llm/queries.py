@@ -44,8 +44,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all ``documents`` under a Katz model of nine tenths of them."""
     texts, held_out = _texts(spark, data_dir), _in_fold(0, of=10)
-    name = Workspace(spark).table("katz")
-    model, scores = katz.train_and_score(texts.where(~held_out), texts.where(held_out), name)
+    name, learned = Workspace(spark).table("katz"), held_out.eqNullSafe(False)
+    model, scores = katz.train_and_score(texts.where(learned), texts.where(~learned), name)
     return scores.select(
         "doc_id",
         held_out.alias("held_out"),

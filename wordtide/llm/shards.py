@@ -2,22 +2,34 @@
 
 A row per n-gram would cost several times the corpus in shuffle files. Here a block sums up its
 own keys, sorts them and sends each shard its slice. A shard that answers does so in the order in
-which it was asked, so replies carry no keys. Shards are even ranges of hash values and the
-commonest key arrives once per block, so none of them is hot.
+which it was asked, so replies carry no keys. Shards are even ranges of hash values, and even the
+commonest key arrives only once per block.
+
+With very many shards the slices would shrink to single keys. So a block cuts at most ``FAN_OUT``,
+each for a range of shards, and a second shuffle pools the slices of many blocks and cuts them anew.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
+from wordtide.llm.blocks import TASKS_PER_GROUP, task_count
 from wordtide.llm.vectorized import as_lists, flat, offsets_of, opens_run
 
 KEYS_PER_SHARD = 2_000_000
+FAN_OUT = 4096
 
-ROUTE = "shard int, block bigint"
+# The first columns of what ``scatter`` and ``reply`` return. In a slice for a range of shards,
+# ``onward`` has each key's own shard.
+SENT = "shard int, block bigint, onward array<int>"
+REPLIED = "shard int, block bigint"
 
 
 def shard_count(spark: SparkSession, keys: int) -> int:
@@ -25,27 +37,83 @@ def shard_count(spark: SparkSession, keys: int) -> int:
     return max(spark.sparkContext.defaultParallelism, keys // KEYS_PER_SHARD + 1)
 
 
-def scatter(block: int, sorted_keys: np.ndarray, shards: int, **columns: np.ndarray) -> pa.Table:
-    """Cut columns that lie parallel to the keys into one row per shard."""
-    shard = (((sorted_keys >> 32) + 2**31) * shards >> 32).astype(np.int32)
+def _shards_per_slice(shards: int) -> int:
+    return math.ceil(shards / FAN_OUT)
+
+
+def _slices(sender: int, shard: np.ndarray, columns: dict[str, np.ndarray | None]) -> pa.Table:
     starts = np.flatnonzero(opens_run(shard))
     offsets = np.append(starts, len(shard))
-    slices = {name: as_lists(values, offsets) for name, values in columns.items()}
-    return pa.table({"shard": shard[starts], "block": np.full(len(starts), block), **slices})
+    nothing = pa.nulls(len(starts), pa.list_(pa.int32()))
+    lists = {
+        name: nothing if values is None else as_lists(values, offsets)
+        for name, values in columns.items()
+    }
+    return pa.table({"shard": shard[starts], "block": np.full(len(starts), sender), **lists})
 
 
-def by_shard(rows: DataFrame, shards: int) -> GroupedData:
-    """Give every shard a task of its own. Hashing would leave some tasks with several."""
-    return rows.repartitionById(shards, "shard").groupBy("shard")
+def scatter(block: int, sorted_keys: np.ndarray, shards: int, **columns: np.ndarray) -> pa.Table:
+    """Cut columns that lie parallel to the keys into one row per shard or range of shards."""
+    shard = (((sorted_keys >> 32) + 2**31) * shards >> 32).astype(np.int32)
+    width = _shards_per_slice(shards)
+    return _slices(block, shard // width, {"onward": shard if width > 1 else None, **columns})
 
 
 def reply(requests: pa.Table, like: str, **columns: np.ndarray) -> pa.Table:
-    """Cut a shard's answers, which lie parallel to the requests' column ``like``, up by block."""
+    """Cut a shard's answers, which lie parallel to the requests' column ``like``, up by sender."""
     offsets = offsets_of(pc.list_value_length(requests[like]).to_numpy())
     slices = {name: as_lists(values, offsets) for name, values in columns.items()}
     return pa.table({"shard": requests["shard"], "block": requests["block"], **slices})
 
 
 def gather(replies: pa.Table, column: str) -> np.ndarray:
-    """The answers to one block, parallel to the keys that it scattered."""
+    """The answers to one sender, parallel to the keys that it scattered."""
     return flat(replies.select(["shard", column]).sort_by("shard"), column)
+
+
+def _pooled(sent: DataFrame, shards: int, load: int) -> DataFrame:
+    """Give each slice a ``pool`` for its range of shards, which gets about one shard's keys."""
+    pools = _shards_per_slice(shards) * load
+    pool = F.col("shard").cast("bigint") * pools + F.pmod(F.xxhash64("block"), F.lit(pools))
+    tasks = task_count(sent, TASKS_PER_GROUP * shards * load)
+    return sent.withColumn("pool", pool).repartition(tasks, "pool")
+
+
+def deliver(sent: DataFrame, shards: int, load: int = 1) -> DataFrame:
+    """Scattered rows as rows for single shards. ``load`` is how many times their fill they get."""
+    direct = sent.drop("onward")
+    if _shards_per_slice(shards) == 1:
+        return direct
+    payload = direct.drop("shard", "block").columns
+
+    def cut_anew(pool: pa.Table) -> pa.Table:
+        pool = pool.sort_by("block")
+        order = np.argsort(flat(pool, "onward"), kind="stable")
+        columns = {name: flat(pool, name)[order] for name in payload}
+        return _slices(pool["pool"][0].as_py(), flat(pool, "onward")[order], columns)
+
+    return _pooled(sent, shards, load).groupBy("pool").applyInArrow(cut_anew, direct.schema)
+
+
+def ask(
+    sent: DataFrame, shards: int, answer: Callable[[DataFrame], DataFrame], load: int = 1
+) -> DataFrame:
+    """``deliver`` scattered rows to ``answer``, and bring its replies back to the blocks."""
+    replies = answer(deliver(sent, shards, load))
+    if _shards_per_slice(shards) == 1:
+        return replies
+    payload = replies.drop("shard", "block").columns
+
+    def hand_back(pool: pa.Table, its_replies: pa.Table) -> pa.Table:
+        pool = pool.sort_by("block")
+        places = np.argsort(np.argsort(flat(pool, "onward"), kind="stable"))
+        answers = {name: gather(its_replies, name)[places] for name in payload}
+        return reply(pool, like="onward", **answers)
+
+    pools = _pooled(sent, shards, load).groupBy("pool")
+    return pools.cogroup(replies.groupBy("block")).applyInArrow(hand_back, replies.schema)
+
+
+def by_shard(delivered: DataFrame, shards: int) -> GroupedData:
+    """Deal the shards out evenly, one to a task if it can be. Hashing would crowd some tasks."""
+    return delivered.repartitionById(task_count(delivered, shards), "shard").groupBy("shard")

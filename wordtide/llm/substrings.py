@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wordtide.llm.blocks import BASES, WordBlock, corpus_size, map_answered_blocks, word_blocks
 from wordtide.llm.count_min import SketchShape, estimate_counts, estimates_for
 from wordtide.llm.findings import SPANS, apply_findings, keyed_texts, total_length, without_spans
-from wordtide.llm.shards import ROUTE, by_shard, gather, reply, scatter, shard_count
+from wordtide.llm.shards import REPLIED, SENT, ask, by_shard, gather, reply, scatter, shard_count
 from wordtide.llm.storage import interim_tables
 from wordtide.llm.vectorized import as_lists, flat, offsets_of, opens_run
 from wordtide.scratch import materialize
@@ -91,6 +91,9 @@ def repeated_spans(
         groups = _group_exactly(*(flat(announced, name) for name in ("high", "low", "first_id")))
         return reply(announced, like="high", first_id=groups.first_id[groups.of_window])
 
+    def answer(rows: DataFrame) -> DataFrame:
+        return by_shard(rows, shards).applyInArrow(find_firsts, f"{REPLIED}, first_id array<long>")
+
     def mark_later(block: WordBlock, replies: pa.Table) -> pa.Table:
         owners, starts, groups = _suspects(block, replies, width)
         ids = block.documents.field("doc_id").to_numpy()[owners]
@@ -104,9 +107,9 @@ def repeated_spans(
         estimates = store(
             estimate_counts(blocks, lambda block: _windows(block, width)[2], shards, sketch)
         )
-        fingerprints = f"{ROUTE}, high array<bigint>, low array<bigint>, first_id array<bigint>"
-        announced = by_shard(map_answered_blocks(blocks, estimates, announce, fingerprints), shards)
-        firsts = store(announced.applyInArrow(find_firsts, f"{ROUTE}, first_id array<bigint>"))
+        fingerprints = f"{SENT}, high array<bigint>, low array<bigint>, first_id array<bigint>"
+        announced = map_answered_blocks(blocks, estimates, announce, fingerprints)
+        firsts = store(ask(announced, shards, answer))
         replies = estimates.unionByName(firsts, allowMissingColumns=True)
         schema = f"doc_id bigint, text_hash bigint, spans {SPANS}"
         return materialize(map_answered_blocks(blocks, replies, mark_later, schema).distinct())
