@@ -202,8 +202,19 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def masked_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under the loss mask, unescaped and end to end."""
-    pieces = F.transform(loss_spans, lambda s: formatted.substr(s.start + 1, s.end - s.start))
+    """All text under the loss mask, unescaped and end to end.
+
+    Finding a code point means scanning from the start, so the text is first cut into pages.
+    """
+    page = 1024
+
+    def covered(pages: Column, span: Column) -> Column:
+        first, last = ((span[bound] / page).cast("int") for bound in ("start", "end"))
+        around = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+        return around.substr(span.start % page + 1, span.end - span.start)
+
+    paged = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{page}}}+"), 0)
+    pieces = bind(paged, lambda pages: F.transform(loss_spans, lambda span: covered(pages, span)))
     return unescape(F.array_join(pieces, ""))
 
 
