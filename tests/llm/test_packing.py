@@ -54,7 +54,7 @@ def test_batches_are_full_and_within_budget_despite_a_hot_length(spark, as_if_la
 def test_padded_batches_decode_to_the_texts(spark):
     rng = random.Random(13)
     texts = [" ".join(random_words(rng, rng.randint(1, 90))) for _ in range(50)]
-    documents = numbered([*texts, "<|endoftext|>", "long " * 20_000])
+    documents = numbered([*texts, "<|endoftext|>", "long " * 20_000, "a" * 9000 + "\n" * 5000])
     packed = pack_by_length(tokenize(frame(spark, documents, "n_tokens")), 100, 400, buckets=3)
     matrices = {row.batch_id: row for row in padded_batches(packed, pad_id=-1).collect()}
     tokens = defaultdict(list)

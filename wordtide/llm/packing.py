@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
@@ -28,6 +29,20 @@ PIECE_BYTES = 2 * 1024 * 1024
 # How byte-level BPE vocabularies expect a text to be split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Merging takes quadratic time in the length of a word, so endless runs are encoded in pieces.
+LONGEST_RUN = 2048
+_RUN = re.compile(rf"\S{{{LONGEST_RUN}}}|\s{{{LONGEST_RUN}}}")
+
+
+def _encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    tokens, start = [], 0
+    for end in range(LONGEST_RUN, len(text), LONGEST_RUN):
+        if _RUN.match(text, end - LONGEST_RUN):
+            tokens += encoding.encode_ordinary(text[start:end])
+            start = end
+    rest = encoding.encode_ordinary(text[start:])
+    return tokens + rest if tokens else rest
+
 
 def tokenize(documents: DataFrame, vocabulary: str | None = None, *, ids: bool = True) -> DataFrame:
     """Each row's ``doc_id`` and ``n_tokens``, and unless ``ids`` is off its ``token_ids``.
@@ -48,7 +63,7 @@ def tokenize(documents: DataFrame, vocabulary: str | None = None, *, ids: bool =
                 "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={}
             )
             texts = piece["text"].fill_null("").to_pylist()
-            encoded = [encoding.encode_ordinary(text) for text in texts]
+            encoded = [_encode(encoding, text) for text in texts]
             columns = {"doc_id": piece["doc_id"], "n_tokens": pa.array(map(len, encoded))}
             if ids:
                 columns["token_ids"] = pa.array(encoded, pa.list_(pa.int32()))
