@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.vectorized import as_lists, in_pieces, mix, offsets_of
+from wordtide.llm.vectorized import as_lists, in_pieces, mix, offsets_of, release_memory
 from wordtide.scaling.joins import shuffle_tasks
 
 BLOCK_BYTES = 8 * 1024 * 1024
@@ -128,6 +128,7 @@ def corpus_size(blocks: DataFrame) -> int:
 
 
 def _decode(rows: pa.Table | pa.RecordBatch, index: int) -> WordBlock:
+    release_memory()
     row = {name: rows[name][index] for name in rows.column_names}
     planes = pa.decompress(row["codes"].as_buffer(), 4 * row["n_words"].as_py(), "zstd")
     codes = np.stack(np.frombuffer(planes, np.uint8).reshape(4, -1), axis=1).view(np.int32)

@@ -3,7 +3,8 @@
 The counters are cut into shards, and all counters of one key lie in the same shard. A block
 touches very few of them, so its sketch travels in sparse form: the 32-bit address that picks one
 counter in each row, and the amount to add. Each shard adds up the blocks' sketches and tells every
-block the smallest counter of each of its addresses. That estimate is never below the true count.
+block the smallest counter of each of its addresses. Up to ``MAX_ESTIMATE``, that is never below the
+true count.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from pyspark.sql import DataFrame
 
 from wordtide.llm.blocks import WordBlock, map_blocks
 from wordtide.llm.shards import REPLIED, SENT, ask, by_shard, gather, reply, scatter
-from wordtide.llm.vectorized import distinct_hashes, flat, mix
+from wordtide.llm.vectorized import distinct_hashes, flat, mix, release_memory
 
-MAX_ESTIMATE = 2**31 - 1
+# Counters are 32-bit floats, which are exact up to here and saturate instead of overflowing.
+MAX_ESTIMATE = 2**24
 
 
 @dataclass(frozen=True)
@@ -41,11 +43,12 @@ def estimate_counts(
         return scatter(block.id, keys, shards, **sparse)
 
     def merge(sketches: pa.Table) -> pa.Table:
+        release_memory()
         addresses = flat(sketches, "address").astype(np.int64)
-        amounts = flat(sketches, "amount").astype(np.int64)
+        amounts = flat(sketches, "amount").astype(np.float32)
         width = int(shape.width_per_key * len(addresses)) + 1
-        counters = np.empty(width, dtype=np.int64)
-        estimates = np.full(len(addresses), MAX_ESTIMATE)
+        counters = np.empty(width, dtype=np.float32)
+        estimates = np.full(len(addresses), MAX_ESTIMATE, dtype=np.float32)
         for row in range(shape.depth):
             columns = (mix(addresses + (row << 32)) & 0xFFFFFFFF) * width >> 32
             counters.fill(0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -9,6 +11,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Workers are reused, and Arrow's allocator and the C library's each keep the most they have ever
+    held. Left alone, a worker grows to the sum of the peaks of all its different tasks.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the finalizer of SplitMix64."""
     bits = values.view(np.uint64)
@@ -81,3 +94,4 @@ def in_pieces(
         cuts = np.unique(np.searchsorted(starts, marks))
         for start, end in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(start, end - start)
+            release_memory()
