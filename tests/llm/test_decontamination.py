@@ -17,6 +17,7 @@ ITEMS = [
     (3, "1 2 3 4 5 6 7 8 9 10 11 12 13 14"),
     (4, "太郎は毎朝5個のりんごを食べてから学校へ行きます"),
     *[(8, "why is the sky blue"), (9, "name a bird that cannot fly far")],
+    (10, "Did Ben, Kim or Lou Park bake twenty-one pies?"),
     *[(5, "yes or no"), (6, ""), (7, None)],
 ]
 
@@ -33,6 +34,16 @@ CASES = [
     (asked().lower().replace(" ", " \n").replace(".", ";"), [(1, 0)]),
     (asked(x="1,250.5", y="seven"), [(1, 2)]),
     (asked(a="Éva", c="Éva", b="Raj", d="Raj", unit="km"), [(1, 3)]),
+    (asked(a="Mary Lou", c="Mary Lou", b="Jean-Luc Roy", d="Jean-Luc\nRoy"), [(1, 2)]),
+    (asked(a="Jo Lee", c="Jo Lee", b="Al Lee", d="Al Lee"), [(1, 2)]),
+    (asked(x="two hundred and five", y="Twenty-one"), [(1, 2)]),
+    (asked(x=3, y=2, a="Mary Lou", c="Eva Roy"), []),
+    ("Morning Quiz\n" + QUESTION.format(**ORIGINAL), [(1, 0)]),
+    ("Morning Quiz\n" + QUESTION.format(**ORIGINAL | {"x": 3, "y": 2}), [(1, 2)]),
+    ("Did Ben Kim or Lou Park bake twenty one pies", [(10, 0)]),
+    ("Did Eva, Raj or Sam bake 7 pies?", [(10, 4)]),
+    ("Why Is The Sky Blue?", [(8, 0)]),
+    ("Why is the Old Mill closed? Name A Film That Won Big Prizes.", []),
     ("filler " * 100_000 + asked(), [(1, 0)]),
     (asked()[:95], [(1, 0)]),
     (asked()[:65], []),
@@ -67,7 +78,7 @@ def test_flags_consistent_variants_and_leaves_the_rest(spark, request, large):
         for row in flagged.collect()
     ]
     expected = [(n, bool(matches), matches) for n, (_, matches) in enumerate(CASES)]
-    assert_same_rows(found, [*expected, expected[0], (0, False, []), (None, False, [])])
+    assert_same_rows(found, [*expected, expected[0], (0, False, []), (None, True, [(1, 0)])])
 
 
 def test_templates_have_typed_placeholders(spark):

@@ -4,11 +4,13 @@ Both sides are reduced to templates: "Tom runs 5 km" becomes ``<name> runs <numb
 Windows of the templates are joined by hash. The windows in which a document and an item agree at
 the same offset form an alignment, which counts if it is long enough and its slots are consistent:
 a value of the item is replaced by the same value throughout, and different names stay different.
-Case, punctuation and white space don't matter. Everything is a built-in expression.
+A slot may be filled by several words, as in "Mary Ann" or "two hundred and five". Case, punctuation
+and white space don't matter. Everything is a built-in expression.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,20 +23,12 @@ from wordtide.scratch import materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
-# A run of letters, a number, or alone a kana, an ideograph or the sign of a unit.
-_UNSPACED = r"\x{3040}-\x{9FFF}"
-TOKEN = (
-    rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+"
-    r"|\p{N}++(?:[.,]\p{N}++){0,8}"
-    rf"|[{_UNSPACED}\p{{Sc}}%°]"
-)
-
 # English numbers that are written as words.
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen
-""".split()
+ONES = "zero one two three four five six seven eight nine".split()
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+SCALES = "dozen hundred thousand million billion".split()
+NUMBER_WORDS = [*ONES, *TEENS, *TENS, *SCALES]
 
 # Units of length, mass, volume, time and money that form their plural with an "s".
 UNIT_NOUNS = """
@@ -59,6 +53,8 @@ SENTENCE_OPENERS = """
     find compute calculate solve let suppose given
 """.split()
 
+MAX_NAME_WORDS = 3
+
 MATCHES = "array<struct<item_id:bigint,matched_tokens:int,item_tokens:int,changed_slots:int>>"
 
 
@@ -67,7 +63,8 @@ class MatchRule:
     """When a document counts as holding a benchmark item.
 
     Windows of ``window`` tokens must cover ``min_tokens`` of the item, or all of a shorter one.
-    Items of fewer than ``min_item_tokens`` are ordinary phrases and identify nothing.
+    Items of fewer than ``min_item_tokens`` are ordinary phrases and identify nothing. In both
+    bounds a slot counts for as many tokens as it has words in the item.
     """
 
     window: int = 8
@@ -75,10 +72,37 @@ class MatchRule:
     min_item_tokens: int = 5
 
 
+def _token_pattern() -> str:
+    """A number, a full name, a run of letters, or alone a kana, an ideograph or a unit's sign.
+
+    A longer run of capitalised words than a name has is a title, and its words stay apart.
+    """
+    unspaced = r"\x{3040}-\x{9FFF}"
+    letter = rf"[\p{{L}}\p{{M}}&&[^{unspaced}]]"
+
+    def one_of(*words: str) -> str:
+        return f"(?i:{'|'.join(map(re.escape, words))})(?!{letter})"
+
+    below_100 = f"(?:{one_of(*TENS)}(?: {one_of(*ONES)})?|{one_of(*ONES, *TEENS)})"
+    spelled = f"{below_100}(?: {one_of(*SCALES)}(?:(?i: and)? {below_100})?){{0,8}}"
+    digits = r"\p{N}++(?:[.,]\p{N}++){0,8}"
+
+    no_name = one_of(*SENTENCE_OPENERS, *NUMBER_WORDS, *UNITS)
+    capitalised = rf"(?!{no_name})\p{{Lu}}\p{{Ll}}{{1,30}}(?!{letter})"
+    # The first test is cheap, and spares nearly all words the others.
+    full_name = (
+        r"(?=\p{Lu}\p{Ll}++ \p{Lu})"
+        f"(?<!{capitalised} ){capitalised}(?: {capitalised}){{1,{MAX_NAME_WORDS - 1}}}"
+        f"(?! {capitalised})"
+    )
+    return rf"(?={letter})(?:{spelled}|{full_name}|{letter}+)|{digits}|[{unspaced}\p{{Sc}}%°]"
+
+
 def _placeholder(written: Column, word: Column) -> Column:
+    is_spelled = F.substring_index(word, " ", 1).isin(NUMBER_WORDS)
     is_name = (written != word) & written.rlike(r"^\p{Lu}\p{Ll}") & ~word.isin(SENTENCE_OPENERS)
     return (
-        F.when((word >= "0") & (word < ":") | word.isin(NUMBER_WORDS), NUMBER)
+        F.when((word >= "0") & (word < ":") | is_spelled, NUMBER)
         .when(word.isin(UNITS), UNIT)
         .when(is_name, NAME)
         .otherwise(word)
@@ -87,7 +111,8 @@ def _placeholder(written: Column, word: Column) -> Column:
 
 def canonicalise(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by its lower-cased tokens, ``words``, and the ``template`` beside them."""
-    tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TOKEN), 0)
+    single_spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\s-]+", " ")
+    tokens = F.regexp_extract_all(single_spaced, F.lit(_token_pattern()), 0)
     return (
         texts.withColumn("text", once(tokens))
         .withColumn("words", once(F.transform("text", lambda token: F.lower(token))))
@@ -123,19 +148,26 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
 def _item_windows(benchmark: DataFrame, rule: MatchRule) -> tuple[DataFrame, list[int]]:
     """The benchmark's windows, and their widths: that of the rule and those of shorter items.
 
-    A copy that is all in one case shows no names, and one in title case shows nothing else, so each
-    item is listed in those forms too.
+    A copy that is all in one case shows no names, one in title case shows nothing else, and without
+    punctuation names run together. So each item is listed in those forms too.
     """
+    forms = {
+        "original": F.col("text"),
+        "lower": F.lower("text"),
+        "title": F.initcap("text"),
+        "unpunctuated": F.regexp_replace("text", r"(?<=\p{L})[\p{P}&&[^%]]+", " "),
+    }
+    by_name = F.map_from_arrays(F.lit(list(forms)), F.array(*forms.values()))
     items = benchmark.select(
         F.col("item_id").cast("bigint"),
         F.xxhash64("text").alias("item"),
-        F.posexplode(F.array("text", F.lower("text"), F.initcap("text"))).alias("form", "text"),
-    )
+        F.explode(by_name).alias("form", "text"),
+    ).where((F.col("form") == "original") | (F.xxhash64("text") != F.col("item")))
     items = materialize(
         canonicalise(items.distinct())
-        .withColumn("item_tokens", F.size("words"))
+        .withColumn("item_tokens", F.regexp_count(F.array_join("words", " "), F.lit("[^ ]+")))
         .where(F.col("item_tokens") >= rule.min_item_tokens)
-        .withColumn("width", F.least("item_tokens", F.lit(rule.window)))
+        .withColumn("width", F.least(F.size("words"), F.lit(rule.window)))
     )
     widths = sorted({rule.window, *(row[0] for row in items.select("width").distinct().collect())})
     renamed = {"start": "item_start", "words": "item_words"}
@@ -146,13 +178,28 @@ def _distinct_count(values: Column) -> Column:
     return F.size(F.array_distinct(values))
 
 
+def _core_values(slot: Column) -> Column:
+    """A slot with its names cut to their last words, as a heading may have run into a name."""
+    cut = slot
+    for side in ("item_words", "words"):
+        cut = cut.withField(side, F.substring_index(slot[side], " ", -1))
+    return F.when(slot["template"] == NAME, cut).otherwise(slot)
+
+
+def _word_places(token: Column, offset: Column) -> Column:
+    """Where each word of a window's token is in the item."""
+    place = F.col("item_start") + offset
+    return F.transform(F.split(token, " "), lambda _, within: F.array(place, within))
+
+
 def _judge_alignments(hits: DataFrame, rule: MatchRule) -> DataFrame:
     """The alignments that count. Each has at most as many windows as its item."""
     tokens = F.arrays_zip("template", "item_words", "words")
-    covered = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
+    covered = F.flatten(F.transform("item_words", _word_places))
     unchanged = F.when(F.col("words") == F.col("item_words"), covered)
     shift = (F.col("start") - F.col("item_start")).alias("shift")
-    alignments = hits.groupBy(*DOCUMENT_KEY, "item_id", "item", "form", "item_tokens", shift).agg(
+    item = ["item_id", "item", "form", "item_tokens", "width"]
+    alignments = hits.groupBy(*DOCUMENT_KEY, *item, shift).agg(
         _distinct_count(F.flatten(F.collect_set(covered))).alias("matched_tokens"),
         _distinct_count(F.flatten(F.collect_set(unchanged))).alias("verbatim_tokens"),
         F.array_distinct(
@@ -160,14 +207,20 @@ def _judge_alignments(hits: DataFrame, rule: MatchRule) -> DataFrame:
         ).alias("slots"),
     )
     names = F.filter("slots", lambda slot: slot["template"] == NAME)
-    consistent = (_distinct_count(F.col("slots.item_words")) == F.size("slots")) & (
-        _distinct_count(names["words"]) == F.size(names)
+    cores = F.transform("slots", _core_values)
+    replacements = F.arrays_zip(F.col("slots.item_words"), cores["words"])
+    changed = F.array_distinct(F.filter(cores, lambda slot: slot["words"] != slot["item_words"]))
+    consistent = (
+        (_distinct_count(F.col("slots.item_words")) == _distinct_count(replacements))
+        & (_distinct_count(names["words"]) == F.size(names))
+        & (F.col("width") >= rule.min_item_tokens)
+        # In title case ordinary words look like names, and other words make another question.
+        & ((F.col("form") != "title") | ~F.array_contains(changed["template"], NAME))
     )
     needed = F.least("item_tokens", F.lit(rule.min_tokens))
-    changed = F.size(F.filter("slots", lambda slot: slot["words"] != slot["item_words"]))
     return alignments.where(
         (F.col("verbatim_tokens") >= needed) | (F.col("matched_tokens") >= needed) & consistent
-    ).withColumn("changed_slots", changed)
+    ).withColumn("changed_slots", F.size(changed))
 
 
 def find_contamination(
@@ -182,8 +235,8 @@ def find_contamination(
     if not 1 <= rule.min_item_tokens <= rule.window:
         raise ValueError("min_item_tokens must be from 1 to the window's width")
     items, widths = _item_windows(benchmark, rule)
-    templates = canonicalise(keyed_texts(documents)).withColumn("width", F.explode(F.lit(widths)))
-    windows = _windows(templates, widths)
+    templates = canonicalise(keyed_texts(documents, nameless=True))
+    windows = _windows(templates.withColumn("width", F.explode(F.lit(widths))), widths)
     if fits_broadcast(items):
         hits = windows.join(F.broadcast(items), "key")
     else:
@@ -209,8 +262,8 @@ def flag_contamination(
     """Add to every row whether it is ``contaminated``, and its ``matches`` in order of item.
 
     They replace columns of those names. Null and empty texts match nothing on either side, an
-    empty benchmark flags nothing, and repeated items count once. Rows without a ``doc_id`` are not
-    examined; rows that are equal in id and text fare alike.
+    empty benchmark flags nothing, and repeated items count once. Rows without a ``doc_id`` are
+    examined like any others; rows that are equal in id and text fare alike.
     """
     match = F.struct("item_id", "matched_tokens", "item_tokens", "changed_slots")
     found = find_contamination(documents, benchmark, rule).groupBy(*DOCUMENT_KEY)

@@ -15,9 +15,12 @@ DOCUMENT_KEY = ("doc_id", "text_hash")
 SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
-def keyed_texts(documents: DataFrame) -> DataFrame:
-    """The texts that have an id. ``text_hash`` tells apart different texts under the same one."""
-    return documents.where(F.col("doc_id").isNotNull()).select(
+def keyed_texts(documents: DataFrame, *, nameless: bool = False) -> DataFrame:
+    """The texts that have an id, and if asked the ``nameless`` ones too.
+
+    ``text_hash`` tells apart different texts under the same id.
+    """
+    return documents.where(F.col("doc_id").isNotNull() | F.lit(nameless)).select(
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text"
     )
 
@@ -34,7 +37,7 @@ def apply_findings(
     found = F.col(name)
     packed = findings.select(F.struct("*").alias(name))
     packed = F.broadcast(packed) if fits_broadcast(findings) else shuffled(packed)
-    same = (F.col("doc_id") == found["doc_id"]) & (F.xxhash64("text") == found["text_hash"])
+    same = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.xxhash64("text") == found["text_hash"])
     return use(documents.join(packed, same, "left"), found).drop(name)
 
 
