@@ -92,3 +92,26 @@ def test_one_shuffle_no_python_and_no_rows_from_none(spark):
     assert plan_of(digests).count("Exchange") == 1 and not runs_python(digests)
     assert "Exchange" not in plan_of(chat.format_turns(turns))
     assert chat.format_conversations(typed_turns(spark)).isEmpty()
+
+
+def test_segments_are_bounded_and_add_up_to_their_conversations(spark, as_if_large):
+    rng = random.Random(3)
+    lengths = {None: 40, 1: 3000, 2: 1, 3: 25}
+    rows = [
+        (conv_id, turn // 2, rng.choice(["user", "assistant"]), "a < b " * rng.randrange(6))
+        for conv_id, length in lengths.items()
+        for turn in range(length)
+    ]
+    turns = chat.with_text_parts(literal_rows(spark, rows, PLAIN).repartition(3))
+    trained = chat.masked_text(F.col("formatted"), F.col("loss_spans"))
+    cut = chat.format_segments(turns, segment_tokens=100)
+    assert not runs_python(cut)
+    segments = cut.withColumn("trained", trained).orderBy("segment").collect()
+    assert max(segment.n_tokens for segment in segments) < 100 + 18
+    for whole in chat.format_conversations(turns).withColumn("trained", trained).collect():
+        own = [segment for segment in segments if segment.conv_id == whole.conv_id]
+        assert [segment.segment for segment in own] == list(range(len(own)))
+        assert "".join(segment.formatted for segment in own) == whole.formatted
+        assert "".join(segment.trained for segment in own) == whole.trained
+        assert sum(segment.n_tokens for segment in own) == whole.n_tokens
+    assert chat.format_segments(typed_turns(spark)).isEmpty()

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.arrays import bind, collect_in_order, once
+from wordtide.scaling.joins import salted_join
+from wordtide.scaling.ordering import running_sum, with_running
 
 PART = "struct<type:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>"
 
@@ -154,18 +156,16 @@ def format_turns(turns: DataFrame, visitor: PartVisitor = PartVisitor()) -> Data
     )
 
 
-def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor()) -> DataFrame:
-    """Join the rows of ``format_turns`` into one example per ``conv_id``, with one shuffle.
+def _turn_order() -> list[Column]:
+    ties = ("role", "formatted", "attachments", "loss_spans", "n_tokens")
+    return [F.asc_nulls_last("turn"), *map(F.col, ties)]
 
-    Turns are ordered by ``turn`` with nulls last, and ties by role and content. Repeated rows are
-    turns of their own, and rows without a ``conv_id`` form one conversation. An example is a single
-    value, so keep a conversation that is far beyond any context length as separate turns.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy(
-        F.asc_nulls_last("turn"), "role", "formatted", "attachments", "loss_spans"
-    )
+
+def _join_turns(formatted: DataFrame, *keys: str) -> DataFrame:
+    """One example per key, with all offsets counted from its start."""
+    in_order = Window.partitionBy(*keys).orderBy(*_turn_order())
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    placed = format_turns(turns, visitor).withColumns(
+    placed = formatted.withColumns(
         {
             "turn_index": F.row_number().over(in_order) - 1,
             "chars_before": F.coalesce(F.sum(F.length("formatted")).over(earlier), F.lit(0)),
@@ -182,7 +182,7 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor())
         )
 
     spans = F.transform("loss_spans", lambda span: _span(chars + span.start, chars + span.end))
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy(*keys).agg(
         F.array_join(collect_in_order(F.col("formatted"), index), "").alias("formatted"),
         F.sum("n_tokens").alias("n_tokens"),
         F.flatten(collect_in_order(F.transform("attachments", moved), index)).alias("attachments"),
@@ -190,6 +190,42 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor())
     )
 
 
+def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor()) -> DataFrame:
+    """Join the rows of ``format_turns`` into one example per ``conv_id``, with one shuffle.
+
+    Turns are ordered by ``turn`` with nulls last, and ties by role and content. Repeated rows are
+    turns of their own, and rows without a ``conv_id`` form one conversation. An example is a single
+    value, so use ``format_segments`` if a conversation may be far beyond any context length.
+    """
+    return _join_turns(format_turns(turns, visitor), "conv_id")
+
+
+def format_segments(
+    turns: DataFrame, segment_tokens: int = 8192, visitor: PartVisitor = PartVisitor()
+) -> DataFrame:
+    """Like ``format_conversations``, but with one example per ``conv_id`` and ``segment``.
+
+    Segment n has the turns that start in the conversation's nth stretch of ``segment_tokens``
+    tokens, counted from 0. No turn is cut, so a segment exceeds that size by its last turn at most,
+    and a very long turn leaves a gap in the numbers. End to end, the segments are the whole
+    conversation. A conversation is spread over as many tasks as its size calls for.
+    """
+    if segment_tokens < 1:
+        raise ValueError("A segment holds at least one token")
+    placed = with_running(
+        format_turns(turns, visitor),
+        [F.col("conv_id"), *_turn_order()],
+        reached=running_sum(F.col("n_tokens")),
+    ).withColumns(
+        # Inside a struct, a missing id joins like any other.
+        {"offset": F.col("reached") - F.col("n_tokens"), "conversation": F.struct("conv_id")}
+    )
+    origins = placed.groupBy("conversation").agg(F.min("offset").alias("origin"))
+    placed = salted_join(placed, origins, "conversation", spread_by="offset", small=False)
+    segment = F.call_function("div", F.col("offset") - F.col("origin"), F.lit(segment_tokens))
+    return _join_turns(placed.withColumn("segment", segment), "conv_id", "segment")
+
+
 def parse_turns(formatted: Column) -> Column:
     """Read a formatted conversation back as an array of ``role`` and ``text``."""
 
