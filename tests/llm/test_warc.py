@@ -8,9 +8,10 @@ import tracemalloc
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.comparison import assert_rows
-from wordtide.llm.warc import page_records, read_archives, write_archives
+from wordtide.llm.warc import page_records, read_archives, write_archives, write_records
 from wordtide.llm.warc_format import RecordWriter, read_chunks
 from wordtide.scratch import literal_rows
 
@@ -72,6 +73,32 @@ def test_round_trip(spark, request, tmp_path, min_revisit_bytes, large):
         assert gzip.decompress(archive.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo")
 
 
+def test_a_chunk_table_in_any_order_is_written_back_whole(spark, work):
+    write_archives(pages(spark), work.path("first"))
+    chunks = read_archives(spark, work.path("first"), chunk_bytes=4096)
+    wanted = chunks.where("warc_fields IS NULL OR warc_fields['warc-type'] != 'warcinfo'")
+    assert write_records(wanted.union(wanted).repartition(5), work.path("second")) == len(PAGES)
+    copies = page_records(read_archives(spark, work.path("second"), chunk_bytes=4096))
+    assert_rows(copies.drop("archive"), page_records(chunks).drop("archive").collect())
+
+    assert write_records(chunks.limit(0), work.path("none")) == 0
+    with pytest.raises(PythonException, match="missing or changed"):
+        write_records(chunks.where("chunk_no != 3"), work.path("holed"))
+
+
+def test_rewriting_keeps_foreign_headers_and_leaves_out_a_cut_off_record(spark, tmp_path):
+    block = b"GET /A?b=C HTTP/1.1\r\nAccept: a\r\nAccept: b\r\n\r\n"
+    request = (
+        b"WARC/1.1\r\nWARC-Type: request\r\nWARC-Record-ID: <urn:x:1>\r\n"
+        b"Content-Type: application/http\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n"
+    ) % (len(block), block)
+    (tmp_path / "damaged.warc").write_bytes(request + PLAIN_RECORD[:-6])
+    chunks = read_archives(spark, str(tmp_path / "damaged.warc"), chunk_bytes=2)
+    assert write_records(chunks, str(tmp_path / "repaired")) == 1
+    (archive,) = (tmp_path / "repaired").glob("*.warc.gz")
+    assert gzip.decompress(archive.read_bytes()).endswith(request)
+
+
 def test_no_pages_give_no_records_and_a_folder_is_never_written_twice(spark, work):
     assert write_archives(pages(spark, []), work.path("none")) == 0
     assert page_records(read_archives(spark, work.path("none"))).isEmpty()

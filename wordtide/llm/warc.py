@@ -8,9 +8,11 @@ a whole record. Each task writes or reads files of its own, on any store that Py
 from __future__ import annotations
 
 import datetime
+import itertools
 import string
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from operator import itemgetter
 from typing import Any
 from urllib.parse import quote
 
@@ -23,10 +25,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from wordtide import jvm
-from wordtide.llm.warc_format import RecordWriter, base32, header_block, read_chunks
+from wordtide.llm.warc_format import RecordWriter, base32, copy_record, header_block, read_chunks
 from wordtide.scaling.joins import fits_broadcast, salted_join, shuffled
 from wordtide.scratch import materialize
 
+# Writes a task's rows as records, and returns how many.
+TaskWriter = Callable[[RecordWriter, Iterable[pa.RecordBatch]], int]
+
 CHUNK_BYTES = 64 * 1024
 BATCH_BYTES = 4 * 1024 * 1024
 BATCH_ROWS = 2048
@@ -150,6 +155,39 @@ def _begin_record(writer: RecordWriter, page: dict[str, Any], date: str) -> None
     writer.write(response)
 
 
+def _new_folder(spark: SparkSession, folder: str) -> str:
+    if jvm.exists(spark, folder):
+        raise FileExistsError(folder)
+    jvm.make_folder(spark, folder)
+    return jvm.as_uri(spark, folder)
+
+
+def _warc_date(moment: datetime.datetime | None = None) -> str:
+    in_utc = (moment or datetime.datetime.now()).astimezone(datetime.timezone.utc)
+    return f"{in_utc:%Y-%m-%dT%H:%M:%SZ}"
+
+
+def _write_files(rows: DataFrame, folder: str, date: str, write_rows: TaskWriter) -> int:
+    """Have each task write an archive, which gets its name when it is complete."""
+    uri = jvm.as_uri(rows.sparkSession, folder)
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = _open_store(uri)
+        name = f"pages-{TaskContext.get().partitionId():06}.warc.gz"
+        unfinished = f"{path}/_{uuid.uuid4().hex}"
+        with store.open_output_stream(unfinished, None, buffer_size=BATCH_BYTES) as sink:
+            writer = RecordWriter(sink)
+            _write_info(writer, name, date)
+            records = write_rows(writer, batches)
+            writer.finish()
+        store.move(unfinished, f"{path}/{name}")
+        yield pa.record_batch({"records": [records]})
+
+    records = rows.mapInArrow(write, "records bigint").agg(F.sum("records")).first()[0]
+    jvm.make_file(rows.sparkSession, f"{folder}/_SUCCESS")
+    return records or 0
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -166,35 +204,65 @@ def write_archives(
     A file gets its name when it is complete, and a retried task replaces it, so a lost executor
     neither loses nor doubles records. ``_SUCCESS`` is written last.
     """
-    spark = pages.sparkSession
-    if jvm.exists(spark, folder):
-        raise FileExistsError(folder)
-    jvm.make_folder(spark, folder)
-    uri = jvm.as_uri(spark, folder)
-    moment = (fetched_at or datetime.datetime.now()).astimezone(datetime.timezone.utc)
-    date = f"{moment:%Y-%m-%dT%H:%M:%SZ}"
-
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _open_store(uri)
-        name = f"pages-{TaskContext.get().partitionId():06}.warc.gz"
-        unfinished, records = f"{path}/_{uuid.uuid4().hex}", 0
-        with store.open_output_stream(unfinished, None, buffer_size=BATCH_BYTES) as sink:
-            writer = RecordWriter(sink)
-            _write_info(writer, name, date)
-            for batch in batches:
-                for header, data in zip(batch["header"].to_pylist(), batch["data"]):
-                    if header is not None:
-                        _begin_record(writer, header, date)
-                        records += 1
-                    writer.write(data.as_buffer())
-            writer.finish()
-        store.move(unfinished, f"{path}/{name}")
-        yield pa.record_batch({"records": [records]})
+    uri, date = _new_folder(pages.sparkSession, folder), _warc_date(fetched_at)
+
+    def write_rows(writer: RecordWriter, batches: Iterable[pa.RecordBatch]) -> int:
+        records = 0
+        for batch in batches:
+            for header, data in zip(batch["header"].to_pylist(), batch["data"]):
+                if header is not None:
+                    _begin_record(writer, header, date)
+                    records += 1
+                writer.write(data.as_buffer())
+        return records
 
     chunks = _chunks_to_write(pages, uri, min_revisit_bytes, chunk_bytes)
-    records = chunks.mapInArrow(write, "records bigint").agg(F.sum("records")).first()[0]
-    jvm.make_file(spark, f"{folder}/_SUCCESS")
-    return records or 0
+    return _write_files(chunks, folder, date, write_rows)
+
+
+def _copy_records(writer: RecordWriter, batches: Iterable[pa.RecordBatch]) -> int:
+    """Write ordered rows of ``record``, ``place``, ``header`` and ``data``, each place once."""
+    rows = (
+        (record.as_py(), place.as_py(), header, data)
+        for batch in batches
+        for record, place, header, data in zip(*batch.columns)
+    )
+    distinct = (next(repeats) for _, repeats in itertools.groupby(rows, itemgetter(0, 1)))
+    records = 0
+    for _, of_record in itertools.groupby(distinct, itemgetter(0)):
+        _, _, header, _ = next(of_record)
+        if header.is_valid:
+            payload = (data.as_py() or b"" for *_, data in of_record)
+            copy_record(writer, payload, **header.as_py(maps_as_pydicts="strict"))
+            records += 1
+    return records
+
+
+def write_records(chunks: DataFrame, folder: str) -> int:
+    """Write the records of a chunk table to new archives, and count them.
+
+    With ``read_archives`` this filters, merges or repairs archives whose records are larger than
+    any task's memory. The rows may come in any order, and repeated ones count once. A record is
+    left out if it lacks its last chunk, the one with its fields: that is what becomes of a record
+    that was cut off, and dropping that row is enough to filter one out. If other chunks are missing
+    or changed, the job fails. Files are committed as in ``write_archives``.
+    """
+    _new_folder(chunks.sparkSession, folder)
+    header = F.struct(
+        *("warc_fields", "http_fields"),
+        (F.col("payload_offset") + F.length("data")).alias("payload_bytes"),
+        F.col("running_digest").alias("payload_digest"),
+    )
+    # The last chunk also supplies the header, which sorts before the first.
+    places = F.array(F.when(F.col("warc_fields").isNotNull(), -1), "chunk_no")
+    rows = chunks.withColumn("place", F.explode(F.array_compact(places))).select(
+        F.struct("archive", "record_no").alias("record"),
+        "place",
+        F.when(F.col("place") < 0, header).alias("header"),
+        F.when(F.col("place") >= 0, F.col("data")).alias("data"),
+    )
+    in_order = rows.repartition("record").sortWithinPartitions("record", "place")
+    return _write_files(in_order, folder, _warc_date(), _copy_records)
 
 
 def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

@@ -7,8 +7,9 @@ import gzip
 import hashlib
 import io
 import itertools
+import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import Any, BinaryIO
 
 MAX_HEADER_BYTES = 1024 * 1024
@@ -16,6 +17,9 @@ COMPRESSION_LEVEL = 3
 RECORD_END = b"\r\n\r\n"
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_HTTP_START_LINE = re.compile(r"HTTP/|[A-Z]+ \S+ HTTP/")
+# The parts of field names that the format writes in capitals.
+_ACRONYMS = {"warc", "id", "ip", "uri"}
 
 
 class DamagedArchive(ValueError):
@@ -27,8 +31,9 @@ def base32(digest: bytes) -> str:
 
 
 def header_block(first_line: str, fields: Mapping[str, Any]) -> bytes:
-    """A header of the fields that are not None."""
-    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    """A header of the fields that are not None. A value of several lines repeats its field."""
+    given = ((name, str(value)) for name, value in fields.items() if value is not None)
+    lines = (f"{name}: {line}" for name, value in given for line in value.split("\n"))
     return "\r\n".join([first_line, *lines, "", ""]).encode()
 
 
@@ -54,7 +59,10 @@ class RecordWriter:
 
 
 def _read_fields(stream: BinaryIO, available: int) -> tuple[dict[str, str], int]:
-    """The fields up to a blank line, by lower-case name, and how many bytes they took."""
+    """The fields up to a blank line, by lower-case name, and how many bytes they took.
+
+    The values of a repeated field become the lines of one value.
+    """
     fields, name, used = {}, None, 0
     while used < available:
         raw = stream.readline(min(available, MAX_HEADER_BYTES) - used)
@@ -66,22 +74,26 @@ def _read_fields(stream: BinaryIO, available: int) -> tuple[dict[str, str], int]
             break
         if line[0] in " \t" and name is not None:
             fields[name] += f" {line.strip()}"
-        elif line.startswith("HTTP/"):
+        elif not fields and _HTTP_START_LINE.match(line):
             fields["status-line"] = line.strip()
         else:
             name, _, value = line.partition(":")
             name = name.strip().lower()
-            fields[name] = value.strip()
+            fields[name] = f"{fields[name]}\n{value.strip()}" if name in fields else value.strip()
     return fields, used
 
 
+def _holds_http(fields: Mapping[str, str]) -> bool:
+    return fields.get("content-type", "").startswith("application/http")
+
+
 def _record_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict[str, Any]]:
     """The chunks of the record whose first line was just read. An empty payload has one."""
     fields, _ = _read_fields(stream, MAX_HEADER_BYTES + 1)
     if not fields.get("content-length", "").isdecimal():
         raise DamagedArchive("a record has no length")
     remaining, http_fields = int(fields["content-length"]), {}
-    if fields.get("content-type", "").startswith("application/http"):
+    if _holds_http(fields):
         http_fields, used = _read_fields(stream, remaining)
         remaining -= used
     digest, offset = hashlib.sha1(), 0
@@ -121,3 +133,41 @@ def read_chunks(source: BinaryIO, chunk_bytes: int) -> Iterator[dict[str, Any]]:
                 raise DamagedArchive("a record doesn't start with its version")
     except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as error:
         yield {"record_no": record_no, "error": str(error)}
+
+
+def _spelled_out(fields: Mapping[str, str], *left_out: str) -> dict[str, str]:
+    """The fields under the customary spelling of their lower-case names."""
+
+    def spell(name: str) -> str:
+        parts = name.split("-")
+        return "-".join(part.upper() if part in _ACRONYMS else part.capitalize() for part in parts)
+
+    return {spell(name): value for name, value in fields.items() if name not in left_out}
+
+
+def copy_record(
+    writer: RecordWriter,
+    payload: Iterable[bytes],
+    *,
+    warc_fields: Mapping[str, str],
+    http_fields: Mapping[str, str],
+    payload_bytes: int,
+    payload_digest: str,
+) -> None:
+    """Write a record as it was read, and fail unless the chunks are exactly its payload.
+
+    The HTTP header is written anew from its fields, so a digest of the whole block is dropped.
+    """
+    http_header = b""
+    if _holds_http(warc_fields):
+        first_line = http_fields.get("status-line", "HTTP/1.1 200 OK")
+        http_header = header_block(first_line, _spelled_out(http_fields, "status-line"))
+    fields = _spelled_out(warc_fields, "content-length", "warc-block-digest")
+    writer.begin(fields, len(http_header) + payload_bytes)
+    writer.write(http_header)
+    digest = hashlib.sha1()
+    for data in payload:
+        digest.update(data)
+        writer.write(data)
+    if base32(digest.digest()) != payload_digest:
+        raise DamagedArchive(f"chunks of {fields.get('WARC-Record-ID')} are missing or changed")
