@@ -280,4 +280,9 @@ def test_published_counts_never_change(spark, tags, work, tmp_path):
     assert receive((2, 40), (31, 41)) == [2]
     assert receive((3, 4)) == [2]
     late = [(got, got, 1, at(sent), at(got), [], post("tea")) for sent, got in ((2, 40), (3, 4))]
-    assert_rows(routing.late_posts.read(), late)
+    assert_rows(spark.table(work.table("late")), late)
+    assert spark.table(work.table("trends")).columns == ["date", "noun", "count"]
+
+    routing.close_open_windows()
+    assert receive((32, 42), (61, 62)) == [1, 2]
+    assert routing.late_posts.read().count() == 3

@@ -80,10 +80,11 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return np.fromiter(hashes, np.uint64, len(words)).view(np.int64)
 
 
-def word_blocks(documents: DataFrame, *, lower_case: bool) -> DataFrame:
+def word_blocks(documents: DataFrame, *, lower_case: bool, load: int = 1) -> DataFrame:
     """One row per block of ``text``, with A-Z lower-cased if asked. Other columns ride along.
 
-    Block ids depend on how the input is split, so store the result before using it.
+    Block ids depend on how the input is split, so store the result before using it. Passes that need
+    ``load`` times the usual memory per word get blocks that are that much smaller.
     """
     carried = F.struct(*(name for name in documents.columns if name != "text"))
     rows = documents.select(
@@ -91,7 +92,7 @@ def word_blocks(documents: DataFrame, *, lower_case: bool) -> DataFrame:
     )
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in in_pieces(batches, "text", BLOCK_BYTES):
+        for piece in in_pieces(batches, "text", BLOCK_BYTES // load):
             texts = pc.ascii_lower(piece["text"]) if lower_case else piece["text"]
             lengths, words = split_words(texts)
             # Bytes of equal significance are put together, as the high ones are mostly zero.

@@ -37,6 +37,7 @@ from wordtide.llm.vectorized import (
     flat,
     offsets_of,
     opens_run,
+    release_memory,
 )
 from wordtide.scaling.graphs import connected_components
 from wordtide.scaling.groups import first_by, with_group_total
@@ -50,6 +51,9 @@ SETS_PER_PART = 1024
 SHINGLES_PER_PART = 500_000
 COLUMNS_PER_PRODUCT = 2048
 
+# Building sets takes more memory per word than counting does, so blocks and shards are smaller.
+MEMORY_LOAD = 2
+
 ROUNDING_ALLOWANCE = 1e-9
 
 _SETS = (
@@ -97,8 +101,8 @@ def _shingle_sets(texts: DataFrame, width: int, percent: int, store: Store) -> D
         )
 
     with interim_tables(texts.sparkSession) as briefly:
-        blocks = briefly(word_blocks(texts, lower_case=True))
-        shards = shard_count(texts.sparkSession, corpus_size(blocks))
+        blocks = briefly(word_blocks(texts, lower_case=True, load=MEMORY_LOAD))
+        shards = shard_count(texts.sparkSession, MEMORY_LOAD * corpus_size(blocks))
         estimates = briefly(
             estimate_counts(blocks, lambda block: _shingles(block, width)[1], shards, SketchShape())
         )
@@ -209,28 +213,41 @@ def _into_tiles(members: DataFrame, percent: int, store: Store) -> DataFrame:
     return placed.select("part", "doc_id", "size", "different").join(shuffled(tiles), "part")
 
 
-def _verify_tile(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row numbers and the similarity of the linked pairs between a tile's two parts."""
-    parts = tile["part"].to_numpy()
-    left, right = (np.flatnonzero(parts == tile[side][0].as_py()) for side in ("low", "high"))
-    lengths = pc.list_value_length(tile["different"]).to_numpy().astype(np.int64)
-    owners = np.repeat(np.arange(len(tile)), lengths)
+def _shared_shingles(tile: pa.Table, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and a column number of each ``different`` shingle that several rows have."""
     shingles = distinct_hashes(flat(tile, "different"))[1]
     is_repeated = np.bincount(shingles) > 1
     kept = is_repeated[shingles]
-    owners, columns = owners[kept], (np.cumsum(is_repeated) - 1)[shingles[kept]]
+    owners = np.repeat(np.arange(len(tile), dtype=np.int32), lengths)
+    return owners[kept], (np.cumsum(is_repeated, dtype=np.int32) - 1)[shingles[kept]]
+
+
+def _verify_tile(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row numbers and the similarity of the linked pairs between a tile's two parts."""
+    release_memory()
+    parts, rows = tile["part"].to_numpy(), np.arange(len(tile), dtype=np.int32)
+    left, right = (rows[parts == tile[side][0].as_py()] for side in ("low", "high"))
+    lengths = pc.list_value_length(tile["different"]).to_numpy().astype(np.int64)
+    owners, columns = _shared_shingles(tile, lengths)
 
     # Two sets differ in the shingles in which just one of them differs from the pivot.
     differences = lengths[left, None] + lengths[right]
     products, columns = np.divmod(columns, COLUMNS_PER_PRODUCT)
+    matrix = np.empty((len(tile), COLUMNS_PER_PRODUCT), dtype=np.float32)
     for product in np.unique(products):
-        matrix = np.zeros((len(tile), COLUMNS_PER_PRODUCT), dtype=np.float32)
+        matrix.fill(0)
         matrix[owners[products == product], columns[products == product]] = 1
-        differences -= 2 * (matrix[left] @ matrix[right].T).astype(np.int64)
+        differences -= (2 * (matrix[left] @ matrix[right].T)).astype(np.int32)
+    del matrix
+
     sizes = tile["size"].to_numpy()
-    both_sizes = sizes[left, None] + sizes[right]
-    linked = np.nonzero(_is_similar(both_sizes, differences, percent))
-    return left[linked[0]], right[linked[1]], _similarity(both_sizes[linked], differences[linked])
+    similarity = np.zeros(differences.shape)
+    for row, both_sizes in enumerate(size + sizes[right] for size in sizes[left]):
+        is_linked = _is_similar(both_sizes, differences[row], percent)
+        similarity[row] = is_linked * _similarity(both_sizes, differences[row])
+    linked = similarity > 0
+    pairs = np.broadcast_arrays(left[:, None], right)
+    return pairs[0][linked], pairs[1][linked], similarity[linked]
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ text is compared with all of them in blocks. Scoring reads the texts once and sh
 
 from __future__ import annotations
 
+import itertools
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -21,10 +22,11 @@ from pyspark.sql.types import DataType, StructType
 
 from wordtide.llm.blocks import hash_words, split_words
 from wordtide.llm.storage import interim_tables
-from wordtide.llm.vectorized import as_lists, distinct_hashes, flat, in_pieces, mix
+from wordtide.llm.vectorized import as_lists, distinct_hashes, flat, in_pieces, mix, offsets_of
 from wordtide.scaling.joins import shuffled
 
 PIECE_BYTES = 1024 * 1024
+TEXTS_PER_PIECE = 512
 TEXTS_PER_BLOCK = 128
 FITTING_TASKS = 4
 
@@ -56,23 +58,28 @@ class QualityModel:
     labels: np.ndarray
 
 
-def _weigh(owners: np.ndarray, terms: np.ndarray, texts: int, size: int) -> np.ndarray:
+def _tally(owners: np.ndarray, terms: np.ndarray, texts: int, size: int) -> np.ndarray:
+    return np.bincount(owners * size + terms, minlength=texts * size).reshape(texts, size)
+
+
+def _weigh(counts: np.ndarray) -> np.ndarray:
     """The root of each term's share in its text: a unit vector, whatever the text's length."""
-    counts = np.bincount(owners * size + terms, minlength=texts * size).reshape(texts, size)
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1), dtype=np.float32)
 
 
-def _shape_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text index and the class triple of every byte. Texts start as if on a new paragraph."""
+def _shape_counts(texts: pa.Array) -> np.ndarray:
+    """How often each text has each triple of byte classes. Texts start as if on a new paragraph."""
     padded = pc.binary_join_element_wise("\n\n", texts.cast(pa.string()), "")
     class_of = np.full(256, len(BYTE_CLASSES), dtype=np.int16)
     for index, members in enumerate(BYTE_CLASSES):
         class_of[list(members)] = index
-    sizes = pc.binary_length(padded).to_numpy()
-    classes = class_of[np.frombuffer(padded.buffers()[2], np.uint8, sizes.sum())]
-    triples = (np.roll(classes, 2) * _CLASSES + np.roll(classes, 1)) * _CLASSES + classes
-    starts = np.cumsum(sizes) - sizes
-    return np.repeat(np.arange(len(texts)), sizes - 2), np.delete(triples, [starts, starts + 1])
+    bounds = offsets_of(pc.binary_length(padded).to_numpy())
+    classes = class_of[np.frombuffer(padded.buffers()[2], np.uint8, bounds[-1])]
+    triples = (classes[:-2] * _CLASSES + classes[1:-1]) * _CLASSES + classes[2:]
+    counts = np.zeros((len(texts), SHAPE_TERMS), dtype=np.int64)
+    for text, (start, end) in enumerate(itertools.pairwise(bounds)):
+        counts[text] = np.bincount(triples[start : end - 2], minlength=SHAPE_TERMS)
+    return counts
 
 
 def _echo_terms(owners: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -92,11 +99,18 @@ def term_vectors(texts: pa.Array) -> np.ndarray:
     owners = np.repeat(np.arange(len(texts)), lengths)
     hashes = hash_words(words.dictionary)[words.indices.to_numpy()]
     families = [
-        _weigh(owners, hashes % WORD_TERMS, len(texts), WORD_TERMS),
-        _weigh(*_shape_terms(texts), len(texts), SHAPE_TERMS),
-        _weigh(owners, _echo_terms(owners, hashes), len(texts), ECHO_TERMS),
+        _tally(owners, hashes % WORD_TERMS, len(texts), WORD_TERMS),
+        _shape_counts(texts),
+        _tally(owners, _echo_terms(owners, hashes), len(texts), ECHO_TERMS),
     ]
-    return np.hstack(families) * (lengths > 0)[:, None]
+    return np.hstack([_weigh(counts) for counts in families]) * (lengths > 0)[:, None]
+
+
+def _in_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces of few bytes and few texts, as even an empty text takes a whole row of terms."""
+    for piece in in_pieces(batches, "text", PIECE_BYTES):
+        for start in range(0, len(piece), TEXTS_PER_PIECE):
+            yield piece.slice(start, TEXTS_PER_PIECE)
 
 
 def _embed(terms: np.ndarray, origin: np.ndarray, axes: np.ndarray) -> np.ndarray:
@@ -142,7 +156,7 @@ def _example_terms(documents: DataFrame, labels: DataFrame, max_examples: int) -
     )
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in in_pieces(batches, "text", PIECE_BYTES):
+        for piece in _in_pieces(batches):
             terms = _as_rows(term_vectors(piece["text"]))
             yield piece.drop_columns("text").append_column("terms", terms)
 
@@ -207,7 +221,7 @@ def score_quality(documents: DataFrame, model: QualityModel, neighbours: int = 1
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = QualityModel(**shared.value)
-        for piece in in_pieces(batches, "text", PIECE_BYTES):
+        for piece in _in_pieces(batches):
             terms = term_vectors(piece["text"])
             vectors = _embed(terms, known.origin, known.axes).astype(np.float32)
             scores = vote(vectors, known.examples, known.labels, neighbours) * terms.any(axis=1)

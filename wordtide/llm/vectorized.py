@@ -59,7 +59,7 @@ def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def first_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``size`` rows, the first row that the pairs of row numbers connect it to."""
-    roots = np.arange(size)
+    roots = np.arange(size, dtype=left.dtype)
     while len(left):
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(roots, roots[roots]):

@@ -122,10 +122,18 @@ class Table:
         self.append(rows)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose key is not in their partition yet, so that a rerun adds nothing."""
+        """Append the rows whose key is not in their partition yet, so that a rerun adds nothing.
+
+        Only stored rows within the range of the first key are compared, so name a time or a rising
+        id first.
+        """
         rows, touched = self._touched_by(rows)
+        if touched is None:
+            rows = materialize(rows)
         if touched != []:
-            rows = rows.join(shuffled(self.read(touched)), list(keys), "left_anti")
+            low, high = (rows.agg(bound(keys[0])).scalar() for bound in (F.min, F.max))
+            nearby = self.read(touched).where(F.col(keys[0]).between(low, high))
+            rows = rows.join(shuffled(nearby), list(keys), "left_anti")
         self.append(rows)
 
     def overwrite(self, rows: DataFrame) -> None:

@@ -18,12 +18,14 @@ from wordtide.scaling.groups import sum_by
 from wordtide.scaling.joins import Lookup
 from wordtide.scratch import materialize
 from wordtide.sources.journal import Journal
-from wordtide.sources.tables import Layout, by_hour
+from wordtide.sources.tables import Layout
 from wordtide.sources.trend_tables import NOUN_TRENDS
 from wordtide.streaming.runner import Subscription
 
-PUBLISHED_TRENDS = Layout(NOUN_TRENDS.columns, NOUN_TRENDS.hours)
-LATE_POSTS = Layout(schemas.DELIVERY, by_hour("publish_time"))
+PUBLISHED_TRENDS = Layout(NOUN_TRENDS.columns)
+LATE_POSTS = Layout(schemas.DELIVERY)
+
+# Beside the counts there is one row without a noun, for the newest window that was published.
 OPEN_WINDOWS = Layout("window_start timestamp, noun string, count bigint")
 
 
@@ -59,8 +61,8 @@ class LatePostRouting:
     def close_open_windows(self) -> None:
         """Publish the last windows. Call this when the feed has ended and the query has stopped."""
         waiting = self.open_windows.read()
-        self.trends.append_missing(dated(waiting), ["date", "noun"])
-        self.open_windows.overwrite(waiting.where(F.lit(False)))
+        self.trends.append_missing(dated(waiting.dropna(subset="noun")), ["date", "noun"])
+        self._keep_open(waiting, is_closed=F.lit(True))
 
     def summary(self) -> DataFrame:
         """Per ``date`` and ``noun``: the published ``on_time_count`` and the ``late_count``."""
@@ -70,27 +72,27 @@ class LatePostRouting:
         return sum_by(both.fillna(0), "date", "noun")
 
     def _route(self, deliveries: DataFrame, journal: Journal) -> None:
+        waiting = self.open_windows.snapshot(None, journal)
+        newest_published = waiting.where(F.col("noun").isNull()).select("window_start").scalar()
         start = clock.window_start(F.col("publish_time"), self._size)
         received_late = F.col("receive_time") >= self._closing_time(start)
-        is_late = received_late | self._published(start, journal)
+        is_late = received_late | (start <= newest_published).eqNullSafe(True)
         set_aside = post_messages(deliveries.where(is_late))
         self.late_posts.append_once(set_aside, journal, ["delivery_id"])
 
         fresh = noun_counts(parse_posts(deliveries.where(~is_late)), self._tags, self._size)
-        waiting = self.open_windows.snapshot(None, journal)
         counts = materialize(sum_by(waiting.unionByName(fresh), "window_start", "noun"))
         now = deliveries.agg(F.max(F.unix_micros("receive_time"))).first()[0]
         if now is not None:
-            is_closed = F.unix_micros(self._closing_time(F.col("window_start"))) <= now
-            self.trends.append_once(dated(counts.where(is_closed)), journal)
-            self.open_windows.overwrite(counts.where(~is_closed))
+            is_due = F.unix_micros(self._closing_time(F.col("window_start"))) <= now
+            self.trends.append_once(dated(counts.dropna(subset="noun").where(is_due)), journal)
+            self._keep_open(counts, is_closed=is_due | F.col("noun").isNull())
 
     def _closing_time(self, window_start: Column) -> Column:
         return clock.shift(window_start, self._size + self._grace)
 
-    def _published(self, window_start: Column, journal: Journal) -> Column:
-        """Whether the window is no newer than the last one published before this batch."""
-        newest_hour = self.trends.partitions()[-1:]
-        newest = self.trends.read(newest_hour).agg(F.max("date").alias("date"))
-        date = journal.keep("published", newest, empty=not newest_hour).scalar()
-        return F.coalesce(clock.wall_clock(window_start) <= date, F.lit(False))
+    def _keep_open(self, counts: DataFrame, is_closed: Column) -> None:
+        """Store the counts of the open windows, and of the closed ones only the newest start."""
+        newest = counts.where(is_closed).agg(F.max("window_start").alias("window_start"))
+        still_open = counts.where(~is_closed)
+        self.open_windows.overwrite(still_open.unionByName(newest, allowMissingColumns=True))
