@@ -1,7 +1,7 @@
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, frame, runs_python
+from tests.llm.corpora import ODD_TEXTS, frame, plan_of, runs_python
 from wordtide.llm.decontamination import canonicalise, find_contamination, flag_contamination
 from wordtide.scratch import literal_rows
 
@@ -87,6 +87,20 @@ def test_templates_have_typed_placeholders(spark):
     assert rows.first().template == expected.split()
 
 
+def test_any_gap_inside_a_name_or_number_is_one_space(spark):
+    gaps = [" ", "-", "\n", "  ", " - ", "\r\n\t", "\x0b\x0c"]
+    texts = [f"so, Mary{gap}Lou ate{gap}ninety{gap}NINE tenths." for gap in gaps]
+    for row in canonicalise(frame(spark, list(enumerate(texts)))).collect():
+        assert row.words == ["so", "mary lou", "ate", "ninety nine", "tenths"]
+        assert row.template == ["so", "<name>", "ate", "<number>", "tenths"]
+
+
+def test_no_filter_hashes_the_windows_a_second_time(spark):
+    plan = plan_of(find_contamination(frame(spark, [(1, asked())]), benchmark(spark)))
+    hashing = [line for line in plan.splitlines() if "xxhash64(template" in line]
+    assert hashing and not any("Filter" in line for line in hashing)
+
+
 def test_empty_tables(spark):
     assert flag_contamination(frame(spark, []), benchmark(spark)).isEmpty()
     flagged = flag_contamination(frame(spark, [(1, asked())]), benchmark(spark, []))

@@ -10,6 +10,7 @@ and white space don't matter. Everything is a built-in expression.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -55,6 +56,9 @@ SENTENCE_OPENERS = """
 
 MAX_NAME_WORDS = 3
 
+# A run of white space and hyphens that is not a single space already.
+_OTHER_GAP = r"[\t-\r -](?:[\t-\r -]++|(?<! ))"
+
 MATCHES = "array<struct<item_id:bigint,matched_tokens:int,item_tokens:int,changed_slots:int>>"
 
 
@@ -75,7 +79,8 @@ class MatchRule:
 def _token_pattern() -> str:
     """A number, a full name, a run of letters, or alone a kana, an ideograph or a unit's sign.
 
-    A longer run of capitalised words than a name has is a title, and its words stay apart.
+    A longer run of capitalised words than a name has is a title, and its words stay apart. The
+    token is the first group. Taking the gap before it along saves a failed attempt per word.
     """
     unspaced = r"\x{3040}-\x{9FFF}"
     letter = rf"[\p{{L}}\p{{M}}&&[^{unspaced}]]"
@@ -84,7 +89,10 @@ def _token_pattern() -> str:
         return f"(?i:{'|'.join(map(re.escape, words))})(?!{letter})"
 
     below_100 = f"(?:{one_of(*TENS)}(?: {one_of(*ONES)})?|{one_of(*ONES, *TEENS)})"
-    spelled = f"{below_100}(?: {one_of(*SCALES)}(?:(?i: and)? {below_100})?){{0,8}}"
+    # Few words begin like a number, and the rest need not be compared with each of them.
+    beginning = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*NUMBER_WORDS))
+    scaled = f"(?: {one_of(*SCALES)}(?:(?i: and)? {below_100})?){{0,8}}"
+    spelled = f"(?=(?i:{beginning})){below_100}{scaled}"
     digits = r"\p{N}++(?:[.,]\p{N}++){0,8}"
 
     no_name = one_of(*SENTENCE_OPENERS, *NUMBER_WORDS, *UNITS)
@@ -95,14 +103,18 @@ def _token_pattern() -> str:
         f"(?<!{capitalised} ){capitalised}(?: {capitalised}){{1,{MAX_NAME_WORDS - 1}}}"
         f"(?! {capitalised})"
     )
-    return rf"(?={letter})(?:{spelled}|{full_name}|{letter}+)|{digits}|[{unspaced}\p{{Sc}}%°]"
+    # The commonest kind of word comes early, as a range is tested faster than a Unicode category.
+    words = f"{spelled}|[a-z]++(?=[ .,])|{full_name}|{letter}+"
+    return rf"[ .,]{{0,2}}+({words}|{digits}|[{unspaced}\p{{Sc}}%°])"
 
 
 def _placeholder(written: Column, word: Column) -> Column:
-    is_spelled = F.substring_index(word, " ", 1).isin(NUMBER_WORDS)
+    first = F.substring_index(word, " ", 1)
+    is_ordinary = (written == word) & (word >= ":") & ~first.isin(*NUMBER_WORDS, *UNITS)
     is_name = (written != word) & written.rlike(r"^\p{Lu}\p{Ll}") & ~word.isin(SENTENCE_OPENERS)
     return (
-        F.when((word >= "0") & (word < ":") | is_spelled, NUMBER)
+        F.when(is_ordinary, word)
+        .when((word >= "0") & (word < ":") | first.isin(NUMBER_WORDS), NUMBER)
         .when(word.isin(UNITS), UNIT)
         .when(is_name, NAME)
         .otherwise(word)
@@ -111,8 +123,8 @@ def _placeholder(written: Column, word: Column) -> Column:
 
 def canonicalise(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by its lower-cased tokens, ``words``, and the ``template`` beside them."""
-    single_spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\s-]+", " ")
-    tokens = F.regexp_extract_all(single_spaced, F.lit(_token_pattern()), 0)
+    single_spaced = F.regexp_replace(F.coalesce("text", F.lit("")), _OTHER_GAP, " ")
+    tokens = F.regexp_extract_all(single_spaced, F.lit(_token_pattern()), 1)
     return (
         texts.withColumn("text", once(tokens))
         .withColumn("words", once(F.transform("text", lambda token: F.lower(token))))
@@ -130,10 +142,12 @@ def _window_key(width: int) -> Column:
 
     As a template, any row of numbers or list of names would match every other.
     """
-    template = [F.col("template")[F.col("start") + offset] for offset in range(width)]
-    words = [F.col("words")[F.col("start") + offset] for offset in range(width)]
-    slots = sum(_is_slot(token).cast("int") for token in template)
-    return F.when(4 * slots <= 3 * width, F.xxhash64(*template)).otherwise(F.xxhash64(*words))
+    template = [F.get("template", F.col("start") + offset) for offset in range(width)]
+    slots = [_is_slot(token).cast("int") for token in template]
+    # Without a slot in the first quarter, as in most windows, the others need not be counted.
+    nearly_all = (sum(slots[: math.ceil(width / 4)]) > 0) & (4 * sum(slots) > 3 * width)
+    words = F.slice("words", F.col("start") + 1, width)
+    return F.when(nearly_all, F.xxhash64(words)).otherwise(F.xxhash64(*template))
 
 
 def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
@@ -142,7 +156,9 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
     starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
     keys = (F.when(F.col("width") == width, _window_key(width)) for width in widths)
     cut = {name: F.slice(name, F.col("start") + 1, "width") for name in ("words", "template")}
-    return templates.withColumn("start", starts).withColumns({"key": F.coalesce(*keys), **cut})
+    # If the key could be null, a join would compute it a second time just to rule that out.
+    key = F.coalesce(*keys, F.lit(0))
+    return templates.withColumn("start", starts).withColumns({"key": key, **cut})
 
 
 def _item_windows(benchmark: DataFrame, rule: MatchRule) -> tuple[DataFrame, list[int]]:
