@@ -83,8 +83,8 @@ def hash_words(words: pa.Array) -> np.ndarray:
 def word_blocks(documents: DataFrame, *, lower_case: bool, load: int = 1) -> DataFrame:
     """One row per block of ``text``, with A-Z lower-cased if asked. Other columns ride along.
 
-    Block ids depend on how the input is split, so store the result before using it. Passes that need
-    ``load`` times the usual memory per word get blocks that are that much smaller.
+    Block ids depend on how the input is split, so store the result before using it. Passes that
+    need ``load`` times the usual memory per word get blocks that are that much smaller.
     """
     carried = F.struct(*(name for name in documents.columns if name != "text"))
     rows = documents.select(
