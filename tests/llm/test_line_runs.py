@@ -1,5 +1,6 @@
 import os.path
 import random
+from collections import Counter
 
 import pytest
 
@@ -18,10 +19,13 @@ def lines_of(text):
 
 def brute_force(documents, min_lines, min_chars):
     seen, kept = set(), {}
-    for doc_id, text in sorted({row for row in documents if row[0] is not None}):
+    distinct = sorted({row for row in documents if row[0] is not None})
+    holders = Counter(line for _, text in distinct for line in set(lines_of(text)))
+    for doc_id, text in distinct:
         lines, gone = lines_of(text), set()
         for at, line in enumerate(lines):
-            for length in {min_lines, 1 if len(line) >= min_chars else min_lines}:
+            counts_alone = len(line) >= min_chars or (len(line) >= 10 and holders[line] > 1)
+            for length in {min_lines, 1 if counts_alone else min_lines}:
                 run = tuple(lines[at : at + length])
                 if len(run) == length and run in seen:
                     gone.update(range(at, at + length))
@@ -78,5 +82,20 @@ def test_reports_maximal_runs_and_keeps_layout_and_other_columns(spark):
     )
 
 
+def test_a_short_footer_between_unique_lines_stays_only_in_the_first_document(spark):
+    # All pages are made up for the test.
+    def page(n, *footer):
+        refrain = f"the refrain of page {n}"
+        return "\n".join([refrain, f"top {n}", *footer, f"body {n}", "}", f"end {n}", refrain])
+
+    footers = ["All rights reserved."] * 40 + ["Back to top"] * 2
+    documents = [(n, page(n, footer)) for n, footer in enumerate(footers)]
+    expected = [
+        (n, text, []) if n in (0, 40) else (n, page(n), [{"start": 2, "end": 3}])
+        for n, text in documents
+    ]
+    assert_rows(remove_repeated_lines(frame(spark, documents * 2)), expected * 2)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(frame(spark, [])).isEmpty()

@@ -59,29 +59,38 @@ def _line_sequences(documents: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def _later_copies(suffixes: DataFrame, min_lines: int, min_chars: int, store: Store) -> DataFrame:
+def _later_copies(
+    suffixes: DataFrame, min_lines: int, min_chars: int, min_shared_chars: int, store: Store
+) -> DataFrame:
     """Every occurrence of a run but the first, with its ``line`` and its ``length`` in lines."""
 
     def interval_start(depth: int) -> Running:
         return Running(F.max(F.when(F.col("lcp") < depth, F.col("rank"))), max, F.greatest)
 
-    def membership(depth: int, start: Column, shared: Column) -> Column:
+    def membership(depth: int, start: Column, shared: Column, is_long: Column) -> Column:
         inside = F.when(F.col("rank") > start, shared).alias("shared")
-        return F.struct(F.lit(depth).alias("depth"), start.alias("interval"), inside)
+        return F.struct(
+            F.lit(depth).alias("depth"), start.alias("interval"), inside, is_long.alias("is_long")
+        )
 
     starts = {"of_run": interval_start(min_lines), "of_line": interval_start(1)}
+    of_line = F.when(F.col("chars") >= min(min_chars, min_shared_chars), F.col("of_line"))
     intervals = F.array(
-        membership(min_lines, F.col("of_run"), F.col("lcp")),
-        membership(1, F.when(F.col("chars") >= min_chars, F.col("of_line")), F.lit(1)),
+        membership(min_lines, F.col("of_run"), F.col("lcp"), F.lit(True)),
+        membership(1, of_line, F.lit(1), F.col("chars") >= min_chars),
     )
     members = store(
         with_running(suffixes, [F.col("rank")], **starts)
         .select(*DOCUMENT_KEY, "line", "position", F.inline(intervals))
         .where(F.col("interval").isNotNull())
     )
+    in_several_documents = F.greatest(*(F.min(name) != F.max(name) for name in DOCUMENT_KEY))
     runs = (
         members.groupBy("depth", "interval")
-        .agg(F.min("position").alias("first"), F.min("shared").alias("length"))
+        .agg(
+            F.min("position").alias("first"),
+            F.when(F.bool_or("is_long") | in_several_documents, F.min("shared")).alias("length"),
+        )
         .where(F.col("length").isNotNull())
     )
     # Written out, the runs are shuffled anew, which lets Spark split the join for a common one.
@@ -102,13 +111,17 @@ def _merge_overlaps(copies: DataFrame) -> DataFrame:
     )
 
 
-def repeated_line_runs(documents: DataFrame, min_lines: int = 2, min_chars: int = 200) -> DataFrame:
+def repeated_line_runs(
+    documents: DataFrame, min_lines: int = 2, min_chars: int = 200, min_shared_chars: int = 10
+) -> DataFrame:
     """The maximal stretches of lines that repeat earlier ones, for each document that has any.
 
     A line is a later copy if it lies in a run of at least ``min_lines`` lines that also starts at
-    an earlier place, or if it has ``min_chars`` characters and occurs earlier. Earlier means in a
-    smaller ``doc_id`` or further up in the same text. Returns ``doc_id``, ``text_hash`` and
-    ``spans``, the ordered half-open ranges among the document's non-blank lines.
+    an earlier place. So is a single line that occurs earlier, if it has ``min_chars`` characters,
+    or has ``min_shared_chars`` and is in more than one document. That takes footers and notices,
+    and spares closing braces and a text's own refrain. Earlier means in a smaller ``doc_id`` or
+    further up in the same text. Returns ``doc_id``, ``text_hash`` and ``spans``, the ordered
+    half-open ranges among the document's non-blank lines.
     """
     if min_lines < 1:
         raise ValueError("A run has at least one line")
@@ -116,7 +129,8 @@ def repeated_line_runs(documents: DataFrame, min_lines: int = 2, min_chars: int
         symbols = _line_sequences(documents, store)
         places = symbols.select(*DOCUMENT_KEY, "line", "chars", "position")
         suffixes = suffix_array(symbols, store).join(shuffled(places), "position")
-        return materialize(_merge_overlaps(_later_copies(suffixes, min_lines, min_chars, store)))
+        copies = _later_copies(suffixes, min_lines, min_chars, min_shared_chars, store)
+        return materialize(_merge_overlaps(copies))
 
 
 def _without_runs(lines: Column, runs: Column) -> Column:
@@ -134,7 +148,12 @@ def _without_runs(lines: Column, runs: Column) -> Column:
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_lines: int = 2, min_chars: int = 200, *, drop_emptied: bool = False
+    documents: DataFrame,
+    min_lines: int = 2,
+    min_chars: int = 200,
+    min_shared_chars: int = 10,
+    *,
+    drop_emptied: bool = False,
 ) -> DataFrame:
     """Delete the ``repeated_line_runs`` from ``text``, and list them in ``removed_runs``.
 
@@ -154,4 +173,5 @@ def remove_repeated_lines(
         text = F.when(found.isNull(), F.col("text")).otherwise(kept)
         return rows.withColumns({"text": text, "removed_runs": runs})
 
-    return apply_findings(documents, repeated_line_runs(documents, min_lines, min_chars), cut)
+    repeated = repeated_line_runs(documents, min_lines, min_chars, min_shared_chars)
+    return apply_findings(documents, repeated, cut)
