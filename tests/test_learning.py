@@ -216,6 +216,16 @@ def test_every_frequent_term_finds_most_of_its_true_neighbours(data):
     assert right >= 0.9 * np.minimum((cosines > 1e-8).sum(axis=1), 10).sum()
 
 
+def test_the_size_of_a_bucket_changes_no_neighbour(spark):
+    rng = random.Random(1)
+    values = [[(axis, rng.uniform(-0.5, 1)) for axis in rng.sample(range(6), 3)] for _ in range(70)]
+    rows = [(f"term{n}", vector) for n, vector in enumerate([*values, *[values[0]] * 15])]
+    vectors = literal_rows(spark, rows, "term string, vector array<struct<axis:long,value:double>>")
+    whole = similarity.nearest_terms(vectors, bucket_size=10**6).collect()
+    assert len(whole) == 10 * len(rows)
+    assert sorted(similarity.nearest_terms(vectors, bucket_size=3).collect()) == sorted(whole)
+
+
 def test_related_terms_equal_a_brute_force_search(spark, awkward, as_if_large):
     themed = posts(spark, themed_texts(100))
     related = similarity.related_terms(themed, awkward.tags(), nearest=7).collect()

@@ -24,6 +24,8 @@ CONTEXT_OFFSETS = (-2, -1, 1, 2)
 # Raising context frequencies to this power keeps rare contexts from looking informative.
 CONTEXT_SMOOTHING = 0.75
 
+_TILE = ("bucket", "low", "high")
+
 
 def term_vectors(posts: DataFrame, tags: Lookup, *, min_count: int, dimensions: int) -> DataFrame:
     """Each lower-cased noun or adjective with its ``count`` and a sparse ``vector`` of contexts.
@@ -65,11 +67,11 @@ def term_vectors(posts: DataFrame, tags: Lookup, *, min_count: int, dimensions:
     )
 
 
-def _into_buckets(vectors: DataFrame, probes: int, bucket_size: int) -> DataFrame:
+def _into_tiles(vectors: DataFrame, probes: int, bucket_size: int) -> DataFrame:
     """Put each vector into a ``bucket`` for each of its ``probes`` heaviest axes.
 
-    A crowded bucket is split by its members' heaviest other axis, which keeps like with like, and
-    whatever is crowded even then is split evenly.
+    A crowded bucket is split into parts of about ``bucket_size``. Each two parts, ``low`` and
+    ``high``, make a tile, as does each part with itself, so any two members meet in one tile.
     """
 
     def by_weight(entry: Column) -> Column:
@@ -77,18 +79,17 @@ def _into_buckets(vectors: DataFrame, probes: int, bucket_size: int) -> DataFram
         return F.struct(F.abs(entry["value"]).alias("weight"), half_axis.alias("half_axis"))
 
     entries = F.sort_array(F.transform("vector", by_weight), asc=False)
-    other = F.get("heaviest", (F.col("place") == 0).cast("int"))
-    places = (
-        vectors.select("term", F.slice(entries["half_axis"], 1, probes).alias("heaviest"))
-        .select("term", "heaviest", F.posexplode("heaviest").alias("place", "bucket"))
-        .select("term", "bucket", other.alias("other"))
+    heaviest = F.slice(entries["half_axis"], 1, probes)
+    places = materialize(vectors.select("term", F.explode(heaviest).alias("bucket")))
+    return (
+        with_group_total(places, ["bucket"], F.lit(1), "size", spread_by="term")
+        .join(shuffled(vectors.repartition(shuffle_tasks(vectors), "term")), "term")
+        .withColumn("parts", F.ceil(F.col("size") / bucket_size))
+        .withColumn("part", F.pmod(F.xxhash64("term", "bucket"), "parts"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+        .select(*_TILE, "part", "term", "vector.axis", "vector.value")
     )
-    for splitter in ("other", "term"):
-        sized = with_group_total(places, ["bucket"], F.lit(1), "size", spread_by="term")
-        part = F.pmod(F.xxhash64(splitter, "bucket"), F.ceil(F.col("size") / bucket_size))
-        places = materialize(sized.withColumn("bucket", F.xxhash64("bucket", part)).drop("size"))
-    members = places.join(shuffled(vectors), "term")
-    return members.select("bucket", "term", "vector.axis", "vector.value")
 
 
 def nearest_terms(
@@ -96,32 +97,42 @@ def nearest_terms(
 ) -> DataFrame:
     """For every row of ``term_vectors``, the ``nearest`` others by cosine ``similarity``.
 
-    Similar vectors are heavy on the same axes, so only those that share a bucket are compared, and
-    the work grows in step with the vocabulary. Similarities are exact, but a neighbour may be
+    Similar vectors are heavy on the same axes, so all that share a bucket are compared. That takes
+    quadratic work in a crowded bucket; ``bucket_size`` bounds how much of it is done at once, and
+    doesn't change the result. Similarities are exact, but a neighbour that shares no bucket is
     missed; more ``probes`` miss fewer. The vectors are read more than once.
     """
 
     # Nested, the function travels by value: executors need not have this package.
-    def best_in_bucket(members: pa.Table) -> pa.Table:
+    def best_in_tile(members: pa.Table) -> pa.Table:
         members = members.sort_by("term")
         owners = pc.list_parent_indices(members["axis"].combine_chunks()).to_numpy()
         axes, columns = np.unique(pc.list_flatten(members["axis"]).to_numpy(), return_inverse=True)
         matrix = np.zeros((len(members), len(axes)))
         matrix[owners, columns] = pc.list_flatten(members["value"]).to_numpy()
         matrix /= np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-300)
-        scores = (matrix @ matrix.T).round(9)
-        np.fill_diagonal(scores, 0)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :nearest]
-        rows, places = np.nonzero(np.take_along_axis(scores, best, axis=1) > 0)
-        others = best[rows, places]
-        columns = [members["term"].take(rows), members["term"].take(others), scores[rows, others]]
-        return pa.table(columns, ["term", "related_term", "similarity"])
+
+        def best_among(own: np.ndarray, others: np.ndarray, scores: np.ndarray) -> pa.Table:
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :nearest]
+            rows, places = np.nonzero(np.take_along_axis(scores, best, axis=1) > 0)
+            chosen = best[rows, places]
+            terms = [members["term"].take(own[rows]), members["term"].take(others[chosen])]
+            return pa.table([*terms, scores[rows, chosen]], ["term", "related_term", "similarity"])
+
+        low, high = (members[name][0].as_py() for name in ("low", "high"))
+        left, right = (np.flatnonzero(members["part"].to_numpy() == part) for part in (low, high))
+        scores = (matrix[left] @ matrix[right].T).round(9)
+        if low == high:
+            np.fill_diagonal(scores, 0)
+            return best_among(left, right, scores)
+        both_ways = [best_among(left, right, scores), best_among(right, left, scores.T)]
+        return pa.concat_tables(both_ways)
 
     found = (
-        _into_buckets(vectors, probes, bucket_size)
-        .repartition(shuffle_tasks(vectors), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(best_in_bucket, "term string, related_term string, similarity double")
+        _into_tiles(vectors, probes, bucket_size)
+        .repartition(shuffle_tasks(vectors), *_TILE)
+        .groupBy(*_TILE)
+        .applyInArrow(best_in_tile, "term string, related_term string, similarity double")
         .groupBy("term", "related_term")
         .agg(F.max("similarity").alias("similarity"))
     )
