@@ -81,6 +81,40 @@ def test_flags_consistent_variants_and_leaves_the_rest(spark, request, large):
     assert_same_rows(found, [*expected, expected[0], (0, False, []), (None, True, [(1, 0)])])
 
 
+def test_a_copy_is_found_across_inserted_and_dropped_words(spark):
+    words = [f"word{letter}" for letter in "abcdefghijklmnopqrst"]
+    question = (
+        "On the long road {} carries a very heavy basket {}"
+        "and in the town {} sells every ripe apple by noon"
+    )
+    texts = [" ".join([*words[:at], "really", *words[at:]]) for at in range(1, 20)]
+    texts += [" ".join(words[:10] + words[11:]), question.format("Eva", "slowly ", "Eva")]
+    harmless = [" ".join(words[:10] + ["filler"] * 50 + words[10:]), " ".join(words[:10] * 2)]
+    # Each half is consistent by itself, but the halves put different names for the same one.
+    harmless.append(question.format("Eva", "slowly ", "Raj"))
+    items = benchmark(spark, [(1, " ".join(words)), (2, question.format("Tom", "", "Tom"))])
+    found = find_contamination(frame(spark, list(enumerate(texts + harmless))), items).collect()
+    matches = {row.doc_id: (row.matched_tokens, row.changed_slots) for row in found}
+    assert sorted(matches) == list(range(len(texts)))
+    assert [matches[9], matches[19], matches[20]] == [(20, 0), (19, 0), (21, 1)]
+
+
+def test_a_short_item_is_found_wherever_a_word_is_inserted(spark):
+    letters = "abcdefghijklmnopqrst"
+    items = {size: [f"word{letters[size]}{end}" for end in letters[:size]] for size in range(9, 20)}
+    copies = [
+        (100 * size + at, " ".join([*words[:at], "really", *words[at:]]))
+        for size, words in items.items()
+        for at in range(1, size)
+    ]
+    questions = benchmark(spark, [(size, " ".join(words)) for size, words in items.items()])
+    found = find_contamination(frame(spark, copies), questions).collect()
+    assert_same_rows(
+        [(row.doc_id, row.item_id, row.matched_tokens) for row in found],
+        [(doc_id, doc_id // 100, doc_id // 100) for doc_id, _ in copies],
+    )
+
+
 def test_templates_have_typed_placeholders(spark):
     rows = canonicalise(frame(spark, [(1, "If Zoë pays $3.50 for two kg, WHAT is left?")]))
     expected = "if <name> pays <unit> <number> for <number> <unit> what is left"

@@ -4,6 +4,7 @@ Both sides are reduced to templates: "Tom runs 5 km" becomes ``<name> runs <numb
 Windows of the templates are joined by hash. The windows in which a document and an item agree at
 the same offset form an alignment, which counts if it is long enough and its slots are consistent:
 a value of the item is replaced by the same value throughout, and different names stay different.
+Inserted and dropped words change the offset, so alignments at close offsets are also judged as one.
 A slot may be filled by several words, as in "Mary Ann" or "two hundred and five". Case, punctuation
 and white space don't matter. Everything is a built-in expression.
 """
@@ -14,7 +15,7 @@ import math
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.arrays import once
@@ -68,12 +69,14 @@ class MatchRule:
 
     Windows of ``window`` tokens must cover ``min_tokens`` of the item, or all of a shorter one.
     Items of fewer than ``min_item_tokens`` are ordinary phrases and identify nothing. In both
-    bounds a slot counts for as many tokens as it has words in the item.
+    bounds a slot counts for as many tokens as it has words in the item. A copy may be interrupted
+    by up to ``max_gap`` inserted or dropped tokens at a time.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_item_tokens: int = 5
+    max_gap: int = 4
 
 
 def _token_pattern() -> str:
@@ -150,22 +153,29 @@ def _window_key(width: int) -> Column:
     return F.when(nearly_all, F.xxhash64(words)).otherwise(F.xxhash64(*template))
 
 
-def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
-    """One row per window of a row's ``width``: its ``start``, ``key``, ``words``, ``template``."""
+def _windows(templates: DataFrame, widths: list[int], rule: MatchRule) -> DataFrame:
+    """One row per window of a row's ``width``: its ``start`` and ``key``.
+
+    ``words`` and ``template`` are cut to the window's surroundings, from ``lead`` tokens before it.
+    """
     last = F.size("words") - F.col("width")
     starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
     keys = (F.when(F.col("width") == width, _window_key(width)) for width in widths)
-    cut = {name: F.slice(name, F.col("start") + 1, "width") for name in ("words", "template")}
+    reach = rule.window + rule.max_gap
+    lead = F.least("start", F.lit(reach))
+    first, length = F.col("start") - lead + 1, lead + F.col("width") + reach
+    cut = {name: F.slice(name, first, length) for name in ("words", "template")}
     # If the key could be null, a join would compute it a second time just to rule that out.
     key = F.coalesce(*keys, F.lit(0))
-    return templates.withColumn("start", starts).withColumns({"key": key, **cut})
+    return templates.withColumn("start", starts).withColumns({"key": key, "lead": lead, **cut})
 
 
 def _item_windows(benchmark: DataFrame, rule: MatchRule) -> tuple[DataFrame, list[int]]:
     """The benchmark's windows, and their widths: that of the rule and those of shorter items.
 
     A copy that is all in one case shows no names, one in title case shows nothing else, and without
-    punctuation names run together. So each item is listed in those forms too.
+    punctuation names run together. So each item is listed in those forms too. An item that one
+    inserted word could leave without a whole window also gets windows of ``min_item_tokens``.
     """
     forms = {
         "original": F.col("text"),
@@ -179,15 +189,61 @@ def _item_windows(benchmark: DataFrame, rule: MatchRule) -> tuple[DataFrame, lis
         F.xxhash64("text").alias("item"),
         F.explode(by_name).alias("form", "text"),
     ).where((F.col("form") == "original") | (F.xxhash64("text") != F.col("item")))
+    size = F.size("words")
+    narrow = F.when(size.between(rule.min_item_tokens, 2 * rule.window - 2), rule.min_item_tokens)
+    own_widths = F.array_compact(F.array(F.least(size, F.lit(rule.window)), narrow))
     items = materialize(
         canonicalise(items.distinct())
         .withColumn("item_tokens", F.regexp_count(F.array_join("words", " "), F.lit("[^ ]+")))
         .where(F.col("item_tokens") >= rule.min_item_tokens)
-        .withColumn("width", F.least(F.size("words"), F.lit(rule.window)))
+        .withColumn("width", F.explode(F.array_distinct(own_widths)))
     )
     widths = sorted({rule.window, *(row[0] for row in items.select("width").distinct().collect())})
-    renamed = {"start": "item_start", "words": "item_words"}
-    return _windows(items, widths).drop("template", "width").withColumnsRenamed(renamed), widths
+    renamed = {name: f"item_{name}" for name in ("start", "lead", "words", "template")}
+    return _windows(items, widths, rule).drop("width").withColumnsRenamed(renamed), widths
+
+
+def _matching_pieces(hits: DataFrame, rule: MatchRule) -> DataFrame:
+    """Each hit's window, and the ends of the item that the document has a small gap away from it.
+
+    An end may be shorter than a window, so that the join can't find it.
+    """
+    side, offset, length, gap, width = map(F.col, ("side", "offset", "length", "gap", "width"))
+
+    def cut(name: str, first: Column) -> Column:
+        return F.when((first >= 0) & (length > 0), F.slice(name, first + 1, length))
+
+    piece = {}
+    for name in ("words", "template"):
+        piece[name] = cut(name, F.col("lead") + offset + side * gap)
+        piece[f"item_{name}"] = cut(f"item_{name}", F.col("item_lead") + offset)
+    same_template = F.coalesce(piece["template"] == piece["item_template"], F.lit(False))
+    # As in a window's key, a row of numbers or a list of names has to keep its values.
+    slots = F.regexp_count(F.array_join("item_template", ""), F.lit("<"))
+    telling = (4 * slots <= 3 * F.size("item_template")) | (piece["words"] == piece["item_words"])
+
+    before = F.col("item_lead")
+    after = F.size("item_words") - before - width
+    sides = [(-1, -before, before), (0, F.lit(0), width), (1, width, after)]
+    spans = [
+        F.struct(F.lit(sign).alias("side"), at.alias("offset"), size.alias("length"))
+        for sign, at, size in sides
+    ]
+    gaps = F.sequence(-side * rule.max_gap, side * rule.max_gap)
+    dropped = F.greatest(-gap, F.lit(0))
+    starts = {
+        "start": F.col("start") + offset + side * gap,
+        "item_start": F.col("item_start") + offset,
+    }
+    return (
+        hits.select("*", F.inline(F.array(*spans)), F.lit(0).alias("gap"))
+        .where((side == 0) | (length > 0) & ~same_template)
+        .withColumn("gap", F.explode(gaps))
+        .withColumn("offset", F.when(side > 0, offset + dropped).otherwise(offset))
+        .withColumn("length", length - dropped)
+        .where((side == 0) | same_template & telling)
+        .withColumns(starts | piece)
+    )
 
 
 def _distinct_count(values: Column) -> Column:
@@ -208,20 +264,38 @@ def _word_places(token: Column, offset: Column) -> Column:
     return F.transform(F.split(token, " "), lambda _, within: F.array(place, within))
 
 
-def _judge_alignments(hits: DataFrame, rule: MatchRule) -> DataFrame:
-    """The alignments that count. Each has at most as many windows as its item."""
+def _alignments(pieces: DataFrame, rule: MatchRule) -> DataFrame:
+    """What the pieces cover at each shift, and together in each chain of close shifts.
+
+    The single shifts are kept, so that an inconsistent neighbour can't hide a copy.
+    """
     tokens = F.arrays_zip("template", "item_words", "words")
     covered = F.flatten(F.transform("item_words", _word_places))
-    unchanged = F.when(F.col("words") == F.col("item_words"), covered)
-    shift = (F.col("start") - F.col("item_start")).alias("shift")
-    item = ["item_id", "item", "form", "item_tokens", "width"]
-    alignments = hits.groupBy(*DOCUMENT_KEY, *item, shift).agg(
-        _distinct_count(F.flatten(F.collect_set(covered))).alias("matched_tokens"),
-        _distinct_count(F.flatten(F.collect_set(unchanged))).alias("verbatim_tokens"),
-        F.array_distinct(
-            F.flatten(F.collect_set(F.filter(tokens, lambda token: _is_slot(token["template"]))))
-        ).alias("slots"),
+    contents = {
+        "covered": covered,
+        "unchanged": F.when(F.col("words") == F.col("item_words"), covered),
+        "slots": F.filter(tokens, lambda token: _is_slot(token["template"])),
+    }
+    united = [F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in contents]
+    pair = [*DOCUMENT_KEY, "item_id", "item", "form", "item_tokens", "width"]
+    by_shift = Window.partitionBy(*pair).orderBy("shift")
+    return (
+        pieces.withColumns(contents)
+        .groupBy(*pair, (F.col("start") - F.col("item_start")).alias("shift"))
+        .agg(*united)
+        .withColumn("apart", F.col("shift") - F.lag("shift").over(by_shift) > rule.max_gap)
+        .withColumn("chain", F.count_if("apart").over(by_shift))
+        # A null shift stands for the whole chain.
+        .withColumn("shift", F.explode(F.array("shift", F.lit(None))))
+        .groupBy(*pair, "chain", "shift")
+        .agg(*united)
+        .withColumns({"matched_tokens": F.size("covered"), "verbatim_tokens": F.size("unchanged")})
     )
+
+
+def _judge_alignments(hits: DataFrame, rule: MatchRule) -> DataFrame:
+    """The alignments that count."""
+    alignments = _alignments(_matching_pieces(hits, rule), rule)
     names = F.filter("slots", lambda slot: slot["template"] == NAME)
     cores = F.transform("slots", _core_values)
     replacements = F.arrays_zip(F.col("slots.item_words"), cores["words"])
@@ -250,9 +324,11 @@ def find_contamination(
     """
     if not 1 <= rule.min_item_tokens <= rule.window:
         raise ValueError("min_item_tokens must be from 1 to the window's width")
+    if rule.max_gap < 0:
+        raise ValueError("max_gap can't be negative")
     items, widths = _item_windows(benchmark, rule)
     templates = canonicalise(keyed_texts(documents, nameless=True))
-    windows = _windows(templates.withColumn("width", F.explode(F.lit(widths))), widths)
+    windows = _windows(templates.withColumn("width", F.explode(F.lit(widths))), widths, rule)
     if fits_broadcast(items):
         hits = windows.join(F.broadcast(items), "key")
     else:
