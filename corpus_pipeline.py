@@ -65,8 +65,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into sequences, and give each its bucket, batch and slot."""
-    return packing.pack_by_length(packing.tokenize(use_all_cores(docs, "doc_id"), ids=False))
+    """Cut the documents' token ids into sequences, and give each its bucket, batch and slot."""
+    return packing.pack_by_length(packing.tokenize(use_all_cores(docs, "doc_id")))
 
 
 STAGES = [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, frame
-from wordtide.llm import queries, queries_sql
+from wordtide.llm import packing, queries, queries_sql
 from wordtide.scratch import materialize
 
 
@@ -84,6 +84,22 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, data_d
     assert len(ids(clean)) > 0.95 * len(ids(distinct))
 
 
+def test_packed_sequences_carry_every_token_of_their_documents(spark, tmp_path):
+    documents = frame(spark, [(1, "a short text"), (2, "one two three " * 2000), (3, None)])
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = {row.doc_id: row.token_ids for row in packing.tokenize(documents).collect()}
+    for packed in (
+        queries.length_bucket_batches(spark, str(tmp_path)),
+        corpus_pipeline.pack_batches(spark, documents, str(tmp_path)),
+    ):
+        joined = {}
+        for row in packed.orderBy("start").collect():
+            joined.setdefault(row.doc_id, []).extend(row.token_ids)
+        assert joined == expected
+        batches = packing.padded_batches(packed, pad_id=0).collect()
+        assert sum(sum(row.lengths) for row in batches) == sum(map(len, expected.values()))
+
+
 def test_the_pipeline_turns_no_documents_into_no_batches(spark, data_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         empty = queries.read_table(spark, data_dir, name).limit(0)

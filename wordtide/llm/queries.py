@@ -86,8 +86,8 @@ def shingle_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan the training batches for all tokens of all ``documents``."""
-    return packing.pack_by_length(packing.tokenize(_texts(spark, data_dir), ids=False))
+    """The token ids of all ``documents`` as sequences, each with its place in a training batch."""
+    return packing.pack_by_length(packing.tokenize(_texts(spark, data_dir)))
 
 
 def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
