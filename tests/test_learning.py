@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from tests.awkward import at
@@ -117,6 +118,17 @@ def test_the_rarest_of_very_many_clues_still_counts(spark):
     assert_rows(model.predict(rare).select("label", "predicted"), [("a", "a"), ("b", "b")])
 
 
+def test_predictions_equal_the_fitted_model_without_its_scan_of_all_weights(spark, monkeypatch):
+    rows = [([f"word{n}", f"ending{n % 7}"], "abc"[n % 3]) for n in range(60)]
+    rows += [([], None), (["unseen"], None), (["word1", "word1"], None)]
+    examples = literal_rows(spark, rows, "clues array<string>, label string")
+    classifier = Classifier.train(examples, penalty=0.1, iterations=3)
+    expected = [row["_probabilities"] for row in classifier.model.transform(examples).collect()]
+    monkeypatch.setattr(LogisticRegressionModel, "transform", lambda *_: pytest.fail("full scan"))
+    found = [row.probabilities for row in classifier.predict(examples).collect()]
+    np.testing.assert_allclose(found, [vector.toArray() for vector in expected], rtol=1e-12)
+
+
 def test_spans_must_agree_in_start_end_and_type(spark):
     truth = ["B-A", "I-A", "B-A", "O", "B-B", "I-B", "I-A"]
     guess = ["B-A", "I-A", "B-B", "O", "B-B", "O", "B-A"]

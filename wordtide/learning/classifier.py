@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,13 +117,39 @@ class Classifier:
         fitted = regression.fit(hashing.transform(labelled.withColumn("label", number)))
         return cls(labels, PipelineModel([hashing, fitted]))
 
+    @cached_property
+    def _score(self) -> Callable[[Column], Column]:
+        """From the slots of a row's clues to its probabilities, reading only those slots' weights.
+
+        The fitted model's own ``transform`` walks through all weights for every row when they are
+        stored sparsely, so more training data would make every prediction slower.
+        """
+        fitted = self.model.stages[-1]
+        weights = SparkSession.active().sparkContext.broadcast(fitted.coefficientMatrix.toArray())
+        intercepts = fitted.interceptVector.toArray()
+
+        # Nested, the function travels by value: executors need not have this package.
+        def softmax(slots: pa.Array) -> pa.Array:
+            owners = pc.list_parent_indices(slots).to_numpy()
+            chosen = weights.value[:, pc.list_flatten(slots).to_numpy()]
+            sums = [np.bincount(owners, of_label, len(slots)) for of_label in chosen]
+            margins = np.stack(sums, axis=1) + intercepts
+            odds = np.exp(margins - margins.max(axis=1, keepdims=True))
+            shares = odds / odds.sum(axis=1, keepdims=True)
+            starts = np.arange(0, shares.size + 1, len(intercepts), dtype=np.int32)
+            return pa.ListArray.from_arrays(starts, shares.ravel())
+
+        return F.arrow_udf(softmax, "array<double>")
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``clues`` by ``probabilities``, in the order of ``labels``, and ``predicted``."""
         if self.model is None:
             scored = rows.withColumn("probabilities", F.array_repeat(F.lit(1.0), len(self.labels)))
         else:
-            probabilities = once(vector_to_array(F.col("_probabilities")))
-            scored = self.model.transform(rows).withColumn("probabilities", probabilities)
+            hashed = self.model.stages[0].transform(rows)
+            # Settled first, so that rows don't wait for their scores with what the clues came from.
+            slots = hashed.withColumn("_slots", once(F.unwrap_udt("_vector")["indices"]))
+            scored = slots.withColumn("probabilities", once(self._score(F.col("_slots"))))
         best = F.array_position("probabilities", F.array_max("probabilities")).cast("int") - 1
         predicted = F.get(F.lit(self.labels).cast("array<string>"), best)
         kept = [name for name in rows.columns if name != "clues"]

@@ -43,15 +43,22 @@ def _shapes(*offsets: int) -> Column:
 
 def _tokens_with(sentences: DataFrame, features: Column) -> DataFrame:
     """One row per non-null token, with its ``pos``, its labels and the features as ``clues``."""
+
+    # Once per token, and not again for every neighbour that looks at it.
+    def describe(entry: Column) -> Column:
+        token = entry["token"]
+        return entry.withField("_word", F.lower(token)).withField("_shape", _shape(token))
+
     around = {}
     for offset in range(-REACH, REACH + 1):
-        token = neighbour(offset)["token"]
-        around[f"word_{offset + REACH}"] = F.lower(token)
-        around[f"shape_{offset + REACH}"] = _shape(token)
+        entry = neighbour(offset)
+        around[f"word_{offset + REACH}"] = entry["_word"]
+        around[f"shape_{offset + REACH}"] = entry["_shape"]
+    described = sentences.withColumn("tokens", F.transform("tokens", describe))
     return (
-        in_context(sentences, "tokens", **around)
+        in_context(described, "tokens", **around)
         .select("*", "element.*", features.alias("clues"))
-        .drop("element", *around)
+        .drop("element", "_word", "_shape", *around)
         .dropna(subset="token")
     )
 

@@ -38,14 +38,16 @@ def _gaps(documents: DataFrame, **columns: Column) -> DataFrame:
     described = F.transform(
         characters(F.col("text")), lambda c: F.struct(c.alias("letter"), _script(c).alias("script"))
     )
+    around = {f"_at{offset}": neighbour(offset) for offset in range(-REACH, REACH)}
     features = {
-        f"{part}{start}+{length}": F.concat(*(neighbour(start + i)[part] for i in range(length)))
+        f"{part}{start}+{length}": F.concat(*(f"_at{start + i}.{part}" for i in range(length)))
         for part in ("letter", "script")
         for length in (1, 2, 3)
         for start in range(-REACH, REACH - length + 1)
     }
     sequences = documents.withColumn("text", described)
-    return in_context(sequences, "text", clues=clues(**features), **columns)
+    gaps = in_context(sequences, "text", **around, **columns)
+    return gaps.withColumn("clues", clues(**features)).drop(*around)
 
 
 def _break_positions(words: Column) -> Column:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,10 +55,12 @@ def learned_term_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed trend tables, with a word breaker and a tagger trained on all sentences."""
     sentences = _sentences(spark, data_dir)
     unspaced = sentences.where(F.col("lang") == training.UNSPACED_LANGUAGE)
-    breaker = word_breaks.train_word_breaker(word_breaks.unspaced_sentences(unspaced))
-    tagger = tagging.train_tagger(sentences)
     run = StreamRun(spark, data_dir, "post_messages")
-    return run.trends_of(start_learned_term_trends, breaker, tagger)
+    # A fit leaves the executors idle between its passes, so the two are run side by side.
+    with ThreadPoolExecutor(1) as pool:
+        tagger = pool.submit(inheritable_thread_target(spark)(tagging.train_tagger), sentences)
+        breaker = word_breaks.train_word_breaker(word_breaks.unspaced_sentences(unspaced))
+    return run.trends_of(start_learned_term_trends, breaker, tagger.result())
 
 
 def forecast_noun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
