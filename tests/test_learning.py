@@ -238,6 +238,32 @@ def test_the_size_of_a_bucket_changes_no_neighbour(spark):
     assert sorted(similarity.nearest_terms(vectors, bucket_size=3).collect()) == sorted(whole)
 
 
+def test_crowded_buckets_make_no_more_copies_of_a_vector(spark):
+    vector = F.expr("transform(sequence(0L, 15L), n -> struct(n AS axis, 1D + id AS value))")
+
+    def copies(terms):
+        vectors = spark.range(terms).select(F.hex("id").alias("term"), vector.alias("vector"))
+        return similarity._into_tiles(vectors, 16, 10**6).count() / terms
+
+    assert copies(5000) == copies(50) < 16
+
+
+def test_parts_keep_exactly_the_neighbours_that_share_a_bucket(spark):
+    matrix = np.random.default_rng(2).normal(size=(60, 8))
+    matrix = np.vstack([matrix, matrix[[0] * 6], np.zeros((1, 8))])
+    rows = [(f"term{n:02}", list(enumerate(values))) for n, values in enumerate(matrix.tolist())]
+    buckets = [{(axis, v[axis] > 0) for axis in np.argsort(abs(v))[-2:]} for v in matrix]
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-300)
+    expected = []
+    for own, cosines in enumerate((unit @ unit.T).round(9)):
+        met = [n for n in np.flatnonzero(cosines > 0) if n != own and buckets[n] & buckets[own]]
+        best = sorted(met, key=(-cosines).item)[:4]
+        expected += [(rows[own][0], rank, rows[n][0]) for rank, n in enumerate(best, 1)]
+    vectors = literal_rows(spark, rows, "term string, vector array<struct<axis:long,value:double>>")
+    found = similarity.nearest_terms(vectors, 4, probes=2, bucket_size=2, part_entries=150)
+    assert_rows(found.drop("similarity"), expected)
+
+
 def test_related_terms_equal_a_brute_force_search(spark, awkward, as_if_large):
     themed = posts(spark, themed_texts(100))
     related = similarity.related_terms(themed, awkward.tags(), nearest=7).collect()

@@ -7,6 +7,10 @@ has to fit on one machine.
 
 from __future__ import annotations
 
+import itertools
+import math
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,14 +21,17 @@ from wordtide.functions import text
 from wordtide.learning.context import in_context, neighbour
 from wordtide.operators.trends import keep_terms
 from wordtide.scaling.groups import top_k, with_group_total
-from wordtide.scaling.joins import Lookup, fits_broadcast, salted_join, shuffle_tasks, shuffled
+from wordtide.scaling.joins import Lookup, fits_broadcast, salted_join
 from wordtide.scratch import materialize
 
 CONTEXT_OFFSETS = (-2, -1, 1, 2)
 # Raising context frequencies to this power keeps rare contexts from looking informative.
 CONTEXT_SMOOTHING = 0.75
 
-_TILE = ("bucket", "low", "high")
+# About 64 MB of sparse vectors.
+PART_ENTRIES = 4_000_000
+# Similarities are rounded to nine decimals.
+SIMILARITY_STEPS = 10**9
 
 
 def term_vectors(posts: DataFrame, tags: Lookup, *, min_count: int, dimensions: int) -> DataFrame:
@@ -67,11 +74,12 @@ def term_vectors(posts: DataFrame, tags: Lookup, *, min_count: int, dimensions:
     )
 
 
-def _into_tiles(vectors: DataFrame, probes: int, bucket_size: int) -> DataFrame:
-    """Put each vector into a ``bucket`` for each of its ``probes`` heaviest axes.
+def _into_tiles(vectors: DataFrame, probes: int, part_entries: int) -> DataFrame:
+    """Split the vectors into parts, and make a ``tile`` of each two and of each with itself.
 
-    A crowded bucket is split into parts of about ``bucket_size``. Each two parts, ``low`` and
-    ``high``, make a tile, as does each part with itself, so any two members meet in one tile.
+    Any two vectors meet in exactly one tile. A vector carries its ``buckets``, one for each of its
+    ``probes`` heaviest axes, so it is copied once per part however many and crowded they are.
+    There are just enough parts to occupy all cores and to keep each to about ``part_entries``.
     """
 
     def by_weight(entry: Column) -> Column:
@@ -80,61 +88,128 @@ def _into_tiles(vectors: DataFrame, probes: int, bucket_size: int) -> DataFrame:
 
     entries = F.sort_array(F.transform("vector", by_weight), asc=False)
     heaviest = F.slice(entries["half_axis"], 1, probes)
-    places = materialize(vectors.select("term", F.explode(heaviest).alias("bucket")))
+    vectors = vectors.where(F.col("term").isNotNull() & (F.size("vector") > 0))
+    total = vectors.agg(F.sum(F.size("vector") + probes)).first()[0] or 0
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    parts = math.ceil(max(math.sqrt(2 * cores), total / part_entries))
+    low, high = F.least("part", "other"), F.greatest("part", "other")
     return (
-        with_group_total(places, ["bucket"], F.lit(1), "size", spread_by="term")
-        .join(shuffled(vectors.repartition(shuffle_tasks(vectors), "term")), "term")
-        .withColumn("parts", F.ceil(F.col("size") / bucket_size))
-        .withColumn("part", F.pmod(F.xxhash64("term", "bucket"), "parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .select(*_TILE, "part", "term", "vector.axis", "vector.value")
+        vectors.select("term", "vector.axis", "vector.value", heaviest.alias("buckets"))
+        .withColumn("part", F.pmod(F.xxhash64("term"), F.lit(parts)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        .withColumn("tile", (high * (high + 1) / 2 + low).cast("int"))
+        .repartitionById(parts * (parts + 1) // 2, "tile")
     )
 
 
+def _tile_search(nearest: int, bucket_size: int) -> Callable[[pa.Table], pa.Table]:
+    """A function from a tile to each member's ``nearest`` among those that share a bucket with it.
+
+    Nested, the functions travel by value: executors need not have this package.
+    """
+
+    def blocks_by_bucket(members: pa.Table, part: int) -> dict[int, list[np.ndarray]]:
+        owners = pc.list_parent_indices(members["buckets"]).to_numpy()
+        inside = members["part"].to_numpy()[owners] == part
+        buckets = pc.list_flatten(members["buckets"]).to_numpy()[inside]
+        order = np.argsort(buckets, kind="stable")
+        names, starts = np.unique(buckets[order], return_index=True)
+        return {
+            name: np.split(rows, range(bucket_size, len(rows), bucket_size))
+            for name, rows in zip(names, np.split(owners[inside][order], starts[1:]))
+        }
+
+    def block_pairs(members: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        part, other = (members[name][0].as_py() for name in ("part", "other"))
+        opposite = blocks_by_bucket(members, other)
+        for bucket, blocks in blocks_by_bucket(members, part).items():
+            if part == other:
+                yield from itertools.combinations_with_replacement(blocks, 2)
+            else:
+                yield from itertools.product(blocks, opposite.get(bucket, []))
+
+    def cosines_among(members: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        sizes = pc.list_value_length(members["axis"]).to_numpy()
+        ends = np.cumsum(sizes)
+        axes = pc.list_flatten(members["axis"]).combine_chunks().dictionary_encode()
+        columns, values = axes.indices.to_numpy(), pc.list_flatten(members["value"]).to_numpy()
+        norms = np.sqrt(np.add.reduceat(values**2, ends - sizes)).clip(min=1e-300)
+        values = values / np.repeat(norms, sizes)
+
+        def entries_of(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            owners = np.repeat(np.arange(len(block)), sizes[block])
+            return owners, np.arange(len(owners)) + (ends[block] - np.cumsum(sizes[block]))[owners]
+
+        def cosines(*blocks: np.ndarray) -> np.ndarray:
+            entries = [entries_of(block) for block in blocks]
+            used = np.zeros((2, len(axes.dictionary)), dtype=bool)
+            for side, (_, at) in zip(used, entries):
+                side[columns[at]] = True
+            # Axes that only one side uses add nothing. They all go to column 0, which is left out.
+            shared = used.all(axis=0)
+            places = np.cumsum(shared) * shared
+            left, right = (np.zeros((len(block), shared.sum() + 1)) for block in blocks)
+            for matrix, (owners, at) in zip((left, right), entries):
+                matrix[owners, places[columns[at]]] = values[at]
+            return left[:, 1:] @ right[:, 1:].T
+
+        return cosines
+
+    def best_in_tile(members: pa.Table) -> pa.Table:
+        members = members.sort_by([("term", "descending")]).combine_chunks()
+        cosines, count = cosines_among(members), len(members)
+        # A match is one integer, score * count + row, so ties go to the alphabetically first term.
+        best = np.zeros((count, nearest), dtype=np.int64)
+
+        def keep_best(own: np.ndarray, others: np.ndarray, scores: np.ndarray) -> None:
+            matches = scores * count + others
+            better = matches.max(axis=1) > best[own, 0]
+            own, matches = own[better], matches[better]
+            if len(others) > nearest:
+                matches = np.partition(matches, -nearest)[:, -nearest:]
+            merged = np.sort(np.hstack([best[own], matches]))
+            # Two terms meet once in every bucket that they share.
+            merged[:, :-1][np.diff(merged) % count == 0] = 0
+            best[own] = np.sort(merged)[:, -nearest:]
+
+        for left, right in block_pairs(members):
+            scores = np.rint(cosines(left, right) * SIMILARITY_STEPS).astype(np.int64)
+            if left is right:
+                np.fill_diagonal(scores, 0)
+            else:
+                keep_best(right, left, scores.T)
+            keep_best(left, right, scores)
+
+        rows, places = np.nonzero(best >= count)
+        scores, chosen = np.divmod(best[rows, places], count)
+        terms = [members["term"].take(rows), members["term"].take(chosen)]
+        return pa.table([*terms, scores / SIMILARITY_STEPS], ["term", "related_term", "similarity"])
+
+    return best_in_tile
+
+
 def nearest_terms(
-    vectors: DataFrame, nearest: int = 10, probes: int = 16, bucket_size: int = 1024
+    vectors: DataFrame,
+    nearest: int = 10,
+    probes: int = 16,
+    bucket_size: int = 1024,
+    part_entries: int = PART_ENTRIES,
 ) -> DataFrame:
     """For every row of ``term_vectors``, the ``nearest`` others by cosine ``similarity``.
 
     Similar vectors are heavy on the same axes, so all that share a bucket are compared. That takes
-    quadratic work in a crowded bucket; ``bucket_size`` bounds how much of it is done at once, and
-    doesn't change the result. Similarities are exact, but a neighbour that shares no bucket is
-    missed; more ``probes`` miss fewer. The vectors are read more than once.
+    quadratic work in a crowded bucket. A task holds two parts of about ``part_entries`` vector
+    entries and compares ``bucket_size`` members of each at once; neither changes the result.
+    Similarities are exact, but a neighbour that shares no bucket is missed; more ``probes`` miss
+    fewer. The vectors are read more than once.
     """
-
-    # Nested, the function travels by value: executors need not have this package.
-    def best_in_tile(members: pa.Table) -> pa.Table:
-        members = members.sort_by("term")
-        owners = pc.list_parent_indices(members["axis"].combine_chunks()).to_numpy()
-        axes, columns = np.unique(pc.list_flatten(members["axis"]).to_numpy(), return_inverse=True)
-        matrix = np.zeros((len(members), len(axes)))
-        matrix[owners, columns] = pc.list_flatten(members["value"]).to_numpy()
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-300)
-
-        def best_among(own: np.ndarray, others: np.ndarray, scores: np.ndarray) -> pa.Table:
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :nearest]
-            rows, places = np.nonzero(np.take_along_axis(scores, best, axis=1) > 0)
-            chosen = best[rows, places]
-            terms = [members["term"].take(own[rows]), members["term"].take(others[chosen])]
-            return pa.table([*terms, scores[rows, chosen]], ["term", "related_term", "similarity"])
-
-        low, high = (members[name][0].as_py() for name in ("low", "high"))
-        left, right = (np.flatnonzero(members["part"].to_numpy() == part) for part in (low, high))
-        scores = (matrix[left] @ matrix[right].T).round(9)
-        if low == high:
-            np.fill_diagonal(scores, 0)
-            return best_among(left, right, scores)
-        both_ways = [best_among(left, right, scores), best_among(right, left, scores.T)]
-        return pa.concat_tables(both_ways)
-
     found = (
-        _into_tiles(vectors, probes, bucket_size)
-        .repartition(shuffle_tasks(vectors), *_TILE)
-        .groupBy(*_TILE)
-        .applyInArrow(best_in_tile, "term string, related_term string, similarity double")
-        .groupBy("term", "related_term")
-        .agg(F.max("similarity").alias("similarity"))
+        _into_tiles(vectors, probes, part_entries)
+        .groupBy("tile")
+        .applyInArrow(
+            _tile_search(nearest, bucket_size),
+            "term string, related_term string, similarity double",
+        )
     )
     ranked = top_k(found, ["term"], [F.desc("similarity"), F.asc("related_term")], nearest)
     return ranked.select("term", "rank", "related_term", "similarity")
