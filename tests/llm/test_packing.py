@@ -2,14 +2,17 @@ import itertools
 import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tests.comparison import AS_IF_LARGE
 from tests.llm.corpora import frame, numbered, random_words
 from wordtide.llm.packing import optimal_bounds, pack_by_length, padded_batches, tokenize
-from wordtide.scratch import literal_rows
+from wordtide.scratch import literal_rows, shared_folder
 
 
 def padded_total(histogram, bounds):
@@ -68,5 +71,25 @@ def test_padded_batches_decode_to_the_texts(spark):
     assert all(decoder.decode(tokens[doc_id]) == (text or "") for doc_id, text in documents)
 
 
+@pytest.mark.parametrize("session_settings", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_token_ids_are_stored_once_and_compactly(spark, settings, session_settings):
+    settings(session_settings)
+    rng = random.Random(14)
+    ids = [*range(200), 7, 7, None, None]
+    rows = [(doc_id, 1000, rng.choices(range(5000), k=1000)) for doc_id in ids]
+    tokenized = literal_rows(spark, rows, "doc_id long, n_tokens long, token_ids array<int>")
+    folder = Path(shared_folder(spark))
+    earlier = set(folder.rglob("*"))
+    packed = pack_by_length(tokenized)
+    written = sum(path.stat().st_size for path in set(folder.rglob("*")) - earlier)
+    assert written < 3 * 1000 * len(rows)
+
+    found = packed.collect()
+    assert len({(row.batch_id, row.slot) for row in found}) == len(rows)
+    assert Counter((row.doc_id, *row.token_ids) for row in found) == Counter(
+        (doc_id, *tokens) for doc_id, _, tokens in rows
+    )
+
+
 def test_an_empty_table_stays_empty(spark):
     assert pack_by_length(tokenize(frame(spark, []))).isEmpty()

@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.arrays import collect_in_order
+from wordtide.llm.storage import write_and_read
 from wordtide.llm.vectorized import in_pieces
+from wordtide.scaling.joins import broadcast_if_small
 from wordtide.scaling.ordering import with_row_number
-from wordtide.scratch import literal_rows, materialize
+from wordtide.scratch import Workspace, literal_rows
 
 VOCABULARY_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -130,11 +132,17 @@ def pack_by_length(
 
     A document without tokens gets one row that is in no bucket or batch. Repeated rows and those
     without an id are packed like any others.
+
+    The sequences are written once, to a new folder under the shared one that the result reads from
+    and that stays. Their places are worked out from the lengths alone and then joined to them.
     """
     if not 1 <= max_length <= token_budget or buckets < 1:
         raise ValueError("max_length must be from 1 to token_budget, and buckets at least 1")
-    sequences = materialize(_split_long(tokenized, max_length))
-    histogram = dict(sequences.groupBy("n_tokens").count().collect())
+    sequences = _split_long(tokenized, max_length)
+    # Document ids may repeat or be null, so each sequence gets a key, which storing makes final.
+    keyed = sequences.withColumn("sequence", F.monotonically_increasing_id())
+    stored = write_and_read(keyed, Workspace(tokenized.sparkSession).path("sequences"))
+    histogram = dict(stored.groupBy("n_tokens").count().collect())
     plan = literal_rows(
         tokenized.sparkSession,
         _bucket_plan(histogram, buckets, token_budget),
@@ -144,9 +152,11 @@ def pack_by_length(
     # The hash spreads a bucket that holds most of the sequences over as many tasks as it needs.
     mixed = F.xxhash64(F.lit(seed), "doc_id", "start")
     order = [F.col("bucket"), mixed, F.col("doc_id"), F.col("start"), F.col("n_tokens")]
-    placed = sequences.join(F.broadcast(plan), "n_tokens", "left")
+    placed = stored.join(F.broadcast(plan), "n_tokens", "left")
+    lengths = placed.select("sequence", "bucket", "doc_id", "start", "n_tokens")
+    numbers = with_row_number(lengths, order, "number").select("sequence", "number")
     place = F.col("number") - 1 - F.col("sequences_before")
-    return with_row_number(placed, order, "number").select(
+    return placed.join(broadcast_if_small(numbers), "sequence").select(
         *sequences.columns,
         *("bucket", "padded_length"),
         (F.col("batches_before") + F.call_function("div", place, F.col("size"))).alias("batch_id"),

@@ -43,16 +43,20 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_FREE_SHUFFLES_SETTING, previous)
 
 
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows compactly into a new folder, and return them as read from there."""
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def interim_tables(spark: SparkSession) -> Iterator[Store]:
     """Yield a function that writes rows and reads them back. Its tables go when the block ends."""
     folder = f"{shared_folder(spark)}/interim_{uuid.uuid4().hex}"
 
     def store(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{uuid.uuid4().hex}"
-        with _freeing_shuffles(spark):
-            rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
+        return write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
 
     try:
         yield store
