@@ -56,6 +56,11 @@ def test_offsets_count_utf16_units(evaluate):
     check(evaluate, text.token_offsets, cases)
 
 
+def test_offsets_of_null_blank_and_indented_texts(evaluate):
+    cases = {None: None, "\t": [], "\r\n\t a": [4], "\u00a0a": [0, 1], "\n!!!!!": [1, 2, 3, 4, 5]}
+    check(evaluate, text.token_offsets, cases)
+
+
 def test_extreme_texts_neither_overflow_the_stack_nor_take_quadratic_time(evaluate):
     texts = ["a'" * 100_000 + "a", "a" + " " * 300_000, "ab " * 100_000]
     last_offsets = evaluate(lambda x: F.element_at(text.token_offsets(x), -1), texts)
@@ -82,6 +87,20 @@ def test_pieces_start_where_those_before_them_end(evaluate):
     assert evaluate(arrays.start_positions, lists, "array<int>") == expected
 
 
+def test_starts_are_right_for_any_number_of_pieces(evaluate):
+    sizes = [*range(70), 255, 256, 257, 1023, 1024, 1025]
+    lists = [random.Random(size).choices(range(1, 9), k=size) for size in sizes]
+    expected = [[0, *accumulate(lengths)][:-1] for lengths in lists]
+    assert evaluate(arrays.start_positions, [*lists, None], "array<int>") == [*expected, None]
+
+
+def test_starts_are_found_without_listing_every_unit(evaluate):
+    """No array can have as many elements as the first piece has units."""
+    lengths = [2**31 - 10, 1, 2, 3, 1]
+    expected = [0, *accumulate(lengths)][:-1]
+    assert evaluate(arrays.start_positions, [lengths], "array<int>") == [expected]
+
+
 def test_bisection_finds_every_place(evaluate):
     lists = [[0] * low + [1] * high for low in range(10) for high in range(10)]
     counts = evaluate(lambda x: arrays.count_leading(x, lambda v: v < 1), lists, "array<int>")

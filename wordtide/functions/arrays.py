@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NEIGHBOURS = 4
+
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once; named inside a lambda, it would be recomputed per element."""
@@ -24,14 +29,35 @@ def once(value: Column) -> Column:
 def start_positions(lengths: Column) -> Column:
     """Where each piece starts, from 0, when pieces of these positive lengths are laid end to end.
 
-    Every unit is numbered within its piece and the firsts are picked out. Building up a running
-    sum instead would copy the result once per piece.
+    A few neighbours at a time are joined into longer pieces, level by level, until one group is
+    left. On the way back down, each group's members are added on from the group's start. Building
+    up a running sum instead would copy the result once per piece.
     """
 
-    def firsts(places: Column) -> Column:
-        return F.filter(F.sequence(F.lit(0), F.size(places)), lambda at: F.get(places, at) == 1)
+    def firsts(level: Column) -> Column:
+        return F.sequence(F.lit(0), F.greatest(F.size(level) - 1, F.lit(0)), F.lit(NEIGHBOURS))
+
+    def group(level: Column, first: Column) -> list[Column]:
+        return [F.get(level, first + step if step else first) for step in range(NEIGHBOURS)]
+
+    def up(levels: Column, _: Column) -> Column:
+        # An incomplete last group gets a null length, on which no start depends.
+        top = levels[0]
+        joined = F.transform(firsts(top), lambda first: reduce(operator.add, group(top, first)))
+        return F.concat(F.array(joined), levels)
+
+    def down(starts: Column, level: Column) -> Column:
+        def members(first: Column, start: Column) -> Column:
+            return F.array(*accumulate(group(level, first)[:-1], initial=start))
+
+        return F.slice(F.flatten(F.zip_with(firsts(level), starts, members)), 1, F.size(level))
+
+    def up_and_down(lengths: Column) -> Column:
+        depth = F.length(F.conv(F.array_size(lengths).cast("string"), 10, NEIGHBOURS))
+        levels = F.aggregate(F.array_repeat(F.lit(0), depth - 1), F.array(lengths), up)
+        return F.aggregate(levels, F.array(F.lit(0)), down)
 
-    return bind(F.flatten(F.transform(lengths, lambda n: F.sequence(F.lit(1), n))), firsts)
+    return bind(lengths, up_and_down)
 
 
 def count_leading(values: Column, holds: Callable[[Column], Column]) -> Column:

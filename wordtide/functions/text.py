@@ -66,11 +66,11 @@ def utf16_length(text: Column) -> Column:
 
 def token_offsets(text: Column) -> Column:
     """Where each of ``tokens(text)`` begins, in UTF-16 code units from 0."""
-    # One space is put in front, so that the first piece is always the leading white space.
-    piece = rf"\A[{SPACE_CHARACTERS}]+|(?:{TOKEN_PATTERN})[{SPACE_CHARACTERS}]*"
-    pieces = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(piece), 0)
-    starts = F.array_remove(start_positions(F.transform(pieces, utf16_length)), 0)
-    return F.transform(starts, lambda start: start - 1)
+    # Each token is a piece with the white space after it. Leading white space is one of its own.
+    indent = rf"\A[{SPACE_CHARACTERS}]+"
+    piece = rf"{indent}|(?:{TOKEN_PATTERN})[{SPACE_CHARACTERS}]*"
+    starts = start_positions(F.transform(F.regexp_extract_all(text, F.lit(piece), 0), utf16_length))
+    return F.slice(starts, F.when(text.rlike(indent), 2).otherwise(1), F.octet_length(text))
 
 
 def hashtags(text: Column) -> Column:
