@@ -86,6 +86,26 @@ def test_the_longest_match_wins_at_each_start_and_overlaps_count(spark, gazettee
     assert_rows(found, [(0, *entity, 1, third) for entity in expected])
 
 
+def test_full_annotation_merges_repeated_ids_and_keeps_null_ones(spark, tags, weights, gazetteer):
+    def tokens(*listed):
+        return [dict(zip(("token", "tag", "begin_offset"), token)) for token in listed]
+
+    rows = [(1, "good York"), (1, "  New York"), (None, "bad"), (2, None), (3, ""), (3, " \n")]
+    texts = literal_rows(spark, rows, "id int, text string")
+    both = tokens(("New", "NOUN", 2), ("good", "ADJ", 0), ("York", "NOUN", 5), ("York", "NOUN", 6))
+    # Both texts have "York" as their second token, and one match counts at each start.
+    named = [{"name": name, "type": "LOCATION", "mentions": 1} for name in ("NY", "York")]
+    assert_rows(
+        entities.annotate(texts, tags, weights, gazetteer),
+        [
+            (1, both, 1.0, 0.5, 0.5, named),
+            (None, tokens(("bad", "ADJ", 0)), -1.0, -1.0, 1.0, []),
+            (2, [], 0.0, 0.0, 0.0, []),
+            (3, [], 0.0, 0.0, 0.0, []),
+        ],
+    )
+
+
 def test_trends_across_midnight_in_seoul(spark, tags):
     rows = [
         (datetime(2024, 1, 1, 14, 59, 31), "good phone phone # http://x.test"),

@@ -42,6 +42,14 @@ def test_full_annotation_scans_and_shuffles_the_documents_once(data, plan_of):
     assert "SortMergeJoin" not in plan and "Python" not in plan
 
 
+def test_full_annotation_builds_its_records_before_it_collects_them(data, plan_of):
+    documents = data.table("documents")
+    plan = plan_of(entities.annotate(documents, data.tags(), data.weights(), data.gazetteer()))
+    for record in ("struct(token,", "struct(pos,"):
+        (step,) = (line for line in plan.splitlines() if record in line)
+        assert "Project" in step
+
+
 @pytest.fixture(scope="module")
 def many_files(data, tmp_path_factory):
     """The tables in more files than there are cores, so that no query spreads its input first."""

@@ -47,10 +47,18 @@ def match_phrases(
     )
 
 
-def collect_mentions() -> Column:
-    """Aggregate over ``match_phrases``: ``mentions``, each a ``pos``, ``length`` and ``entity``."""
+def _match() -> Column:
+    """What a row of ``match_phrases`` has matched, or null."""
     match = F.struct("pos", "length", F.struct("name", "type").alias("entity"))
-    matches = F.sort_array(F.collect_list(F.when(F.col("name").isNotNull(), match)))
+    return F.when(F.col("name").isNotNull(), match)
+
+
+def collect_mentions(match: Column | None = None) -> Column:
+    """Aggregate over ``match_phrases``: ``mentions``, each a ``pos``, ``length`` and ``entity``.
+
+    Pass ``match`` if the rows already have those three in one column.
+    """
+    matches = F.sort_array(F.collect_list(_match() if match is None else match))
 
     def longest_per_start(ordered: Column) -> Column:
         return F.filter(ordered, lambda m, i: ~m["pos"].eqNullSafe(F.get(ordered, i + 1)["pos"]))
@@ -97,12 +105,14 @@ def annotate(
     keys = document_keys(documents)
     rows = match_phrases(by_document(documents), gazetteer, offsets=True)
     rows = weigh_tokens(tag_tokens(rows, tags), weights)
-    token = F.struct("token", "tag", "begin_offset")
+    token = F.when(F.col("token").isNotNull(), F.struct("token", "tag", "begin_offset"))
     return (
-        rows.groupBy(*keys)
+        # Built here, the structs come from generated code. An aggregate would interpret them.
+        rows.select(*keys, _match().alias("_match"), "weight", token.alias("token"), "pos")
+        .groupBy(*keys)
         .agg(
-            collect_in_order(token, F.col("pos"), F.col("token").isNotNull()).alias("tokens"),
-            collect_mentions(),
+            collect_in_order(F.col("token"), F.col("pos"), F.isnotnull("token")).alias("tokens"),
+            collect_mentions(F.col("_match")),
             *measures.weight_sums(F.col("weight")),
         )
         .select(
