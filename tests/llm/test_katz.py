@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparison import assert_rows
 from tests.llm.corpora import frame, numbered, plan_of, words_of
-from wordtide.llm import blocks, katz, shards
+from wordtide.llm import blocks, katz, shards, storage
 from wordtide.scratch import materialize
 
 START, END, UNKNOWN = object(), object(), object()
@@ -112,3 +112,36 @@ def test_lookups_shuffle_the_requests_but_not_the_model(spark, work):
     stored = materialize(blocks.word_blocks(documents, lower_case=True))
     plan = plan_of(katz._look_up(stored, model, katz._ngrams(1)))
     assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of everything that is stored between passes from now on."""
+    plans, write_and_read = [], storage.write_and_read
+
+    def recording(rows, path):
+        plans.append(plan_of(rows))
+        return write_and_read(rows, path)
+
+    monkeypatch.setattr(storage, "write_and_read", recording)
+    return plans
+
+
+def test_passes_over_the_training_text_shuffle_nothing(spark, work, written_plans):
+    name = work.table("model")
+    katz.train_katz(frame(spark, numbered(chain_texts(3, 20))), name, order=3)
+    passes = [plan for plan in written_plans if "FlatMapCoGroupsInArrow [block" in plan]
+    assert len(passes) == 2 and not any("Exchange" in plan for plan in passes)
+    left = spark.catalog.listTables(name.partition(".")[0])
+    assert len(left) == 6 and not any("interim" in table.name for table in left)
+
+
+@pytest.mark.parametrize("max_buckets", [1, storage.MAX_BUCKETS])
+def test_null_empty_and_repeated_rows_are_trained_on(spark, work, monkeypatch, max_buckets):
+    monkeypatch.setattr(katz, "MAX_BUCKETS", max_buckets)
+    odd = [(None, "w0 w1"), (None, None), (1, ""), (1, " \n"), (2, "w0 W0"), (2, "w0 W0")]
+    training = [*odd, *enumerate(chain_texts(4, 30), 3)]
+    _, scores = katz.train_and_score(frame(spark, training), frame(spark, odd), work.table("odd"))
+    textbook = TextbookKatz([text for _, text in training], 2)
+    expected = [textbook.row(*document) for document in training + odd]
+    assert_rows(scores, expected)

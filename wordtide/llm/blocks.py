language_model_scores: keep the training text in buckets between passes

Symptom: Training and scoring a Katz model shuffled 845 MB for 0.10 GB of documents.
Evidence: Stage counters showed that weighing the contexts and scoring each shuffled every block of text and all replies so far, together 38% of the shuffle on 0.51 GB.
Fix: Copy the training blocks once into a table bucketed by block and store each reply the same way, so the passes need no exchange; these tables are dropped when training ends.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 983 -> 929 s, shuffle 4.78 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 5.20 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 6276 -> 5760 s, shuffle 45.86 -> 21.49 GB, spill 0.00 -> 0.00 GB, read 70.29 -> 50.96 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 336 -> 370 MB; with hot keys, at 0.6 GB of input CPU 549 -> 526 s, shuffle 1.37 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 1.56 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -156,12 +156,16 @@ def map_answered_blocks(
     replies: DataFrame,
     function: Callable[[WordBlock, pa.Table], pa.Table],
     schema: str,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Apply a function to every block and the replies that shards have sent it."""
+    """Apply a function to every block and the replies that shards have sent it.
+
+    If both are stored in that many ``buckets`` by block, neither is shuffled.
+    """
 
     def apply(block: pa.Table, its_replies: pa.Table) -> pa.Table:
         return function(_decode(block, 0), its_replies)
 
-    tasks = task_count(blocks, TASKS_PER_GROUP * blocks.count())
+    tasks = buckets or task_count(blocks, TASKS_PER_GROUP * blocks.count())
     left, right = (rows.repartition(tasks, "block").groupBy("block") for rows in (blocks, replies))
     return left.cogroup(right).applyInArrow(apply, schema)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import functools
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import astuple, dataclass, field
 
 import numpy as np
@@ -45,7 +46,7 @@ from wordtide.llm.shards import (
     scatter,
     shard_count,
 )
-from wordtide.llm.storage import Store, interim_tables, save_bucketed
+from wordtide.llm.storage import MAX_BUCKETS, Store, interim_buckets, interim_tables, save_bucketed
 from wordtide.llm.vectorized import as_lists, distinct_hashes, flat, mix, offsets_of
 from wordtide.scratch import literal_rows, materialize
 
@@ -245,9 +246,15 @@ class _Corpus:
     def of(cls, documents: DataFrame, store: Store) -> _Corpus:
         return cls(store(word_blocks(documents.select("doc_id", "text"), lower_case=True)), store)
 
+    def keep(self, replies: DataFrame) -> DataFrame:
+        return self.store(replies)
+
+    def receive(self, part: _Part, replies: DataFrame) -> None:
+        self.replies.append(self.keep(replies).withColumn("part", F.lit(part.name)))
+
     def look_up(self, model: KatzModel, parts: Sequence[_Part]) -> None:
-        missing = parts[len(self.replies) :]
-        self.replies += [self.store(_look_up(self.blocks, model, part)) for part in missing]
+        for part in parts[len(self.replies) :]:
+            self.receive(part, _look_up(self.blocks, model, part))
 
     def apply(self, function: Callable[[WordBlock, pa.Table], pa.Table], schema: str) -> DataFrame:
         replies, results = _together(self.replies), []
@@ -258,6 +265,39 @@ class _Corpus:
         return _together(results)
 
 
+@dataclass(kw_only=True)
+class _BucketedCorpus(_Corpus):
+    """A corpus for several passes: its blocks stay put, and each reply is shuffled to them once."""
+
+    store_bucketed: Callable[[DataFrame, int], DataFrame]
+    buckets: int
+
+    def keep(self, replies: DataFrame) -> DataFrame:
+        return self.store_bucketed(replies.repartition(self.buckets, "block"), self.buckets)
+
+    def apply(self, function: Callable[[WordBlock, pa.Table], pa.Table], schema: str) -> DataFrame:
+        replies = _together(self.replies)
+        return self.store(map_answered_blocks(self.blocks, replies, function, schema, self.buckets))
+
+
+@contextmanager
+def _training_corpus(documents: DataFrame, name: str) -> Iterator[_Corpus]:
+    """The documents in a bucket for each task of a pass, if Spark allows that many buckets."""
+    spark = documents.sparkSession
+    with interim_buckets(spark, name, "block") as store_bucketed:
+        # The number of blocks is only known once they are stored.
+        with interim_tables(spark) as store:
+            loose = _Corpus.of(documents, store)
+            per_instalment = math.ceil(loose.blocks.count() / INSTALMENTS)
+            buckets = INSTALMENTS * task_count(documents, TASKS_PER_GROUP * per_instalment)
+            if buckets > MAX_BUCKETS:
+                yield loose
+                return
+            blocks = store_bucketed(loose.blocks, buckets)
+        with interim_tables(spark) as store:
+            yield _BucketedCorpus(blocks, store, store_bucketed=store_bucketed, buckets=buckets)
+
+
 def _weigh_contexts(corpus: _Corpus, model: KatzModel) -> DataFrame:
     """The total and the backoff weight of each context of the model's highest order.
 
@@ -323,7 +363,7 @@ def _look_up(blocks: DataFrame, model: KatzModel, part: _Part) -> DataFrame:
         return sides[0].cogroup(sides[1]).applyInArrow(search, f"{REPLIED}, {values.toDDL()}")
 
     sent = map_blocks(blocks, request, f"{SENT}, key array<bigint>")
-    return ask(sent, model.shards, answer, copies).withColumn("part", F.lit(part.name))
+    return ask(sent, model.shards, answer, copies)
 
 
 def _parts(order: int) -> Iterator[_Part]:
@@ -390,9 +430,10 @@ def train_katz(
     The tables are ``<name>_ngrams_<n>``, ``<name>_contexts_<n>`` and, written last,
     ``<name>_parameters``. Counts up to ``reliable_above`` are discounted. A null text is empty and
     repeated rows count again. A model of no rows knows no word and gives every text probability 1.
+    Tables called ``<name>_interim_*`` exist only while training runs.
     """
-    with interim_tables(documents.sparkSession) as store:
-        return _train(_Corpus.of(documents, store), name, order, reliable_above)
+    with _training_corpus(documents, name) as corpus:
+        return _train(corpus, name, order, reliable_above)
 
 
 def load_katz(spark: SparkSession, name: str) -> KatzModel:
@@ -415,8 +456,7 @@ def train_and_score(
     training: DataFrame, held_out: DataFrame, name: str, order: int = 2, reliable_above: int = 5
 ) -> tuple[KatzModel, DataFrame]:
     """``train_katz`` and ``score_texts`` in one, which splits and looks up no text twice."""
-    with interim_tables(training.sparkSession) as store:
-        corpus = _Corpus.of(training, store)
+    with _training_corpus(training, name) as corpus:
         model = _train(corpus, name, order, reliable_above)
         scores = materialize(_score(corpus, model))
     return model, scores.unionByName(score_texts(held_out, model))

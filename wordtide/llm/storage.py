@@ -70,3 +70,26 @@ def save_bucketed(rows: DataFrame, table: str, column: str, buckets: int) -> Dat
     with _freeing_shuffles(rows.sparkSession):
         writer.bucketBy(min(buckets, MAX_BUCKETS), column).saveAsTable(table)
     return rows.sparkSession.table(table)
+
+
+@contextmanager
+def interim_buckets(
+    spark: SparkSession, prefix: str, column: str
+) -> Iterator[Callable[[DataFrame, int], DataFrame]]:
+    """Yield a function that stores rows in so many buckets by ``column``, and reads them back.
+
+    Only the catalog remembers buckets, so these are tables in it, with new names that start with
+    ``prefix``. They go when the block ends.
+    """
+    tables = []
+
+    def store(rows: DataFrame, buckets: int) -> DataFrame:
+        tables.append(f"{prefix}_interim_{uuid.uuid4().hex}")
+        # A union forgets the buckets of columns that are still qualified by their table's name.
+        return save_bucketed(rows, tables[-1], column, buckets).toDF(*rows.columns)
+
+    try:
+        yield store
+    finally:
+        for table in tables:
+            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table) PURGE", {"table": table})
