@@ -136,6 +136,21 @@ def test_passes_over_the_training_text_shuffle_nothing(spark, work, written_plan
     assert len(left) == 6 and not any("interim" in table.name for table in left)
 
 
+def test_training_text_sends_its_keys_to_the_shards_only_once(spark, work, monkeypatch):
+    looked_up, look_up = [], katz._look_up
+
+    def recording(stored, model, part):
+        looked_up.append(blocks.corpus_size(stored))
+        return look_up(stored, model, part)
+
+    monkeypatch.setattr(katz, "_look_up", recording)
+    training, name = frame(spark, numbered(chain_texts(5, 20))), work.table("model")
+    katz.train_and_score(training, frame(spark, [(99, "w0 w1")]), name)
+    assert looked_up == [3, 3, 3]
+    assert spark.table(f"{name}_ngrams_2").columns == ["shard", "start", "key", "count"]
+    assert spark.table(f"{name}_contexts_2").columns[2:] == ["key", "total", "backoff"]
+
+
 @pytest.mark.parametrize("max_buckets", [1, storage.MAX_BUCKETS])
 def test_null_empty_and_repeated_rows_are_trained_on(spark, work, monkeypatch, max_buckets):
     monkeypatch.setattr(katz, "MAX_BUCKETS", max_buckets)

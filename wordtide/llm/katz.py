language_model_scores: answer the training text while it is counted

Symptom: Training and scoring a Katz model still shuffled 636 MB for 0.10 GB of documents.
Evidence: Stage counters showed each training block sending its keys to the shards twice, to be counted and to be looked up, and receiving backoff weights that text the model has seen never uses.
Fix: Let a shard reply with counts and totals as it sums up its keys; the saved tables and the scoring of other text are as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 983 -> 929 s, shuffle 4.78 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 5.20 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 6276 -> 5760 s, shuffle 45.86 -> 21.49 GB, spill 0.00 -> 0.00 GB, read 70.29 -> 50.96 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 336 -> 370 MB; with hot keys, at 0.6 GB of input CPU 549 -> 526 s, shuffle 1.37 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 1.56 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -9,7 +9,8 @@ freed among single words. Nothing is pruned. Tokens are a text's words with A-Z
 one end token. N-grams are known by 64-bit hashes.
 
 The model is a set of tables bucketed by shard, and is never broadcast or collected. Each block of
-text sends its distinct n-grams to the shards and applies the recursion to the replies.
+text sends its distinct n-grams to the shards and applies the recursion to the replies. Blocks of
+training text get their replies while they are counted.
 """
 
 from __future__ import annotations
@@ -62,6 +63,9 @@ _PARAMETERS = (
     "unknown_probability double, discounts array<array<double>>"
 )
 
+# A table's own columns, between those that place its rows and those of the replies.
+_MERGED = "shard int, start bigint, {}, block bigint, answer array<bigint>"
+
 # In place of a word hash: the token that ends a text, and the context in which one starts.
 _BOUNDARY = 1
 
@@ -77,6 +81,11 @@ class _Part:
     def name(self) -> str:
         return f"{self.kind}_{self.order}"
 
+    @property
+    def tally(self) -> str:
+        """The table's column of occurrences."""
+        return "count" if self.kind == "ngrams" else "total"
+
     def index(self, block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
         """The block's distinct keys for this table, in order, and which one each token has."""
         if not self._holds_single_words:
@@ -159,8 +168,11 @@ class KatzModel:
         discounted = self.discount(order, counts) * counts
         if order == 1:
             return np.where(counts > 0, discounted / self.unigram_total, self.unknown_probability)
-        shorter = self.probabilities(answers, order - 1)
         totals = answers.get(_contexts(order), "total")
+        if counts.all():
+            # This always holds for training text, which is therefore sent no backoff weights.
+            return discounted / np.maximum(totals, 1)
+        shorter = self.probabilities(answers, order - 1)
         backoffs = np.where(totals > 0, answers.get(_contexts(order), "backoff"), 1.0)
         return np.where(counts > 0, discounted / np.maximum(totals, 1), backoffs * shorter)
 
@@ -210,18 +222,15 @@ def _table_rows(received: pa.Table, **columns: np.ndarray) -> pa.Table:
     return pa.table({"shard": shard, "start": starts, **slices})
 
 
-def _count_ngrams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    def count(block: WordBlock) -> pa.Table:
-        keys, counts = _ngrams(order).count(block)
-        return scatter(block.id, keys, shards, key=keys, count=counts)
-
-    def merge(parts: pa.Table) -> pa.Table:
-        sums = _sum_by_key(*distinct_hashes(flat(parts, "key")), count=flat(parts, "count"))
-        return _table_rows(parts, **sums)
+def _entries_and_replies(
+    part: _Part, received: pa.Table, places: np.ndarray, **columns: np.ndarray
+) -> pa.Table:
+    """A shard's table rows, followed by a reply to each sender, whose keys are at ``places``.
 
-    columns = "key array<bigint>, count array<bigint>"
-    counted = by_shard(deliver(map_blocks(blocks, count, f"{SENT}, {columns}"), shards), shards)
-    return counted.applyInArrow(merge, f"shard int, start bigint, {columns}")
+    Answering while the keys are at hand spares the training text from sending them a second time.
+    """
+    replies = reply(received, like="key", answer=columns[part.tally][places])
+    return pa.concat_tables([_table_rows(received, **columns), replies], promote_options="default")
 
 
 def _count_frequencies(ngrams: DataFrame, up_to: int) -> dict[int, int]:
@@ -298,36 +307,73 @@ def _training_corpus(documents: DataFrame, name: str) -> Iterator[_Corpus]:
             yield _BucketedCorpus(blocks, store, store_bucketed=store_bucketed, buckets=buckets)
 
 
+def _save_and_answer(
+    corpus: _Corpus, name: str, shards: int, part: _Part, sent: DataFrame, merged: DataFrame
+) -> DataFrame:
+    """Save the entries among the rows of ``_entries_and_replies``, and hand the replies back."""
+    with interim_tables(sent.sparkSession) as store:
+        merged, is_reply = store(merged), F.col("block").isNotNull()
+        entries = merged.where(~is_reply).drop("block", "answer")
+        table = save_bucketed(entries, f"{name}_{part.name}", "shard", TASKS_PER_GROUP * shards)
+        replies = merged.where(is_reply).select("shard", "block", F.col("answer").alias(part.tally))
+        # The replies exist already, so of what was sent only the way back is needed.
+        routes = sent.select("shard", "block", "onward")
+        corpus.receive(part, ask(routes, shards, lambda _: replies))
+    return table
+
+
+def _count_ngrams(corpus: _Corpus, name: str, shards: int, order: int) -> DataFrame:
+    """Save how often each n-gram of an order occurs."""
+    part = _ngrams(order)
+
+    def count(block: WordBlock) -> pa.Table:
+        keys, counts = part.count(block)
+        return scatter(block.id, keys, shards, key=keys, count=counts)
+
+    def merge(parts: pa.Table) -> pa.Table:
+        keys, places = distinct_hashes(flat(parts, "key"))
+        sums = _sum_by_key(keys, places, count=flat(parts, "count"))
+        return _entries_and_replies(part, parts, places, **sums)
+
+    columns = "key array<bigint>, count array<bigint>"
+    sent = map_blocks(corpus.blocks, count, f"{SENT}, {columns}")
+    merged = by_shard(deliver(sent, shards), shards).applyInArrow(merge, _MERGED.format(columns))
+    return _save_and_answer(corpus, name, shards, part, sent, merged)
+
+
 def _weigh_contexts(corpus: _Corpus, model: KatzModel) -> DataFrame:
-    """The total and the backoff weight of each context of the model's highest order.
+    """Save the total and the backoff weight of each context of the model's highest order.
 
     The weight needs a sum over the distinct words seen after the context. Each of an n-gram's c
     occurrences adds a c-th of its term, so blocks sum up on their own however hot the context is.
     """
-    order = model.order
+    order, shards, part = model.order, model.shards, _contexts(model.order)
 
     def add_up(block: WordBlock, replies: pa.Table) -> pa.Table:
         answers = _Answers(block, replies)
         counts = answers.get(_ngrams(order), "count")
         sums = _sum_by_key(
-            *_contexts(order).index(block),
+            *part.index(block),
             seen=np.ones_like(counts),
             freed=1 - model.discount(order, counts),
             covered=model.probabilities(answers, order - 1) / counts,
         )
-        return scatter(block.id, sums["key"], model.shards, **sums)
+        return scatter(block.id, sums["key"], shards, **sums)
 
     def normalise(parts: pa.Table) -> pa.Table:
         columns = {name: flat(parts, name) for name in ("seen", "freed", "covered")}
-        sums = _sum_by_key(*distinct_hashes(flat(parts, "key")), **columns)
+        keys, places = distinct_hashes(flat(parts, "key"))
+        sums = _sum_by_key(keys, places, **columns)
         totals, left_over = _reserve(sums["seen"], sums["freed"])
         backoffs = left_over / (1 - sums["covered"])
-        return _table_rows(parts, key=sums["key"], total=totals, backoff=backoffs)
+        return _entries_and_replies(part, parts, places, key=keys, total=totals, backoff=backoffs)
 
     partial = "key array<bigint>, seen array<bigint>, freed array<double>, covered array<double>"
     weights = "key array<bigint>, total array<bigint>, backoff array<double>"
-    sums = by_shard(deliver(corpus.apply(add_up, f"{SENT}, {partial}"), model.shards), model.shards)
-    return sums.applyInArrow(normalise, f"shard int, start bigint, {weights}")
+    sent = corpus.apply(add_up, f"{SENT}, {partial}")
+    received = by_shard(deliver(sent, shards), shards)
+    merged = received.applyInArrow(normalise, _MERGED.format(weights))
+    return _save_and_answer(corpus, model.name, shards, part, sent, merged)
 
 
 def _look_up(blocks: DataFrame, model: KatzModel, part: _Part) -> DataFrame:
@@ -379,21 +425,15 @@ def _train(corpus: _Corpus, name: str, order: int, reliable_above: int) -> KatzM
     spark, tokens = corpus.blocks.sparkSession, corpus_size(corpus.blocks)
     shards = shard_count(spark, tokens)
 
-    def save(part: _Part, rows: DataFrame) -> DataFrame:
-        return save_bucketed(rows, f"{name}_{part.name}", "shard", TASKS_PER_GROUP * shards)
-
     orders = range(1, order + 1)
-    tables = [save(_ngrams(n), _count_ngrams(corpus.blocks, n, shards)) for n in orders]
+    tables = [_count_ngrams(corpus, name, shards, n) for n in orders]
     frequencies = [_count_frequencies(table, reliable_above + 1) for table in tables]
     discounts = [good_turing_discounts(found, reliable_above) for found in frequencies]
     freed = sum((1 - d) * c * frequencies[0].get(c, 0) for c, d in enumerate(discounts[0], 1))
     scalars = (name, shards, tokens, sum(frequencies[0].values()), *_reserve(tokens, freed))
 
     for n in orders[1:]:
-        so_far = KatzModel(*scalars, discounts[:n])
-        *earlier, contexts = _parts(n)
-        corpus.look_up(so_far, earlier)
-        save(contexts, _weigh_contexts(corpus, so_far))
+        _weigh_contexts(corpus, KatzModel(*scalars, discounts[:n]))
 
     model = KatzModel(*scalars, discounts)
     parameters = literal_rows(spark, [astuple(model)[1:]], _PARAMETERS)
