@@ -7,7 +7,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_rows
+from tests.comparison import AS_IF_LARGE, assert_rows
 from wordtide.scaling import baskets, graphs, groups, ordering
 from wordtide.scaling.joins import BROADCAST_LIMIT_SETTING, Lookup, fits_broadcast, salted_join
 from wordtide.scratch import literal_rows
@@ -94,6 +94,19 @@ def test_rare_items_are_left_out_before_any_pair_is_formed(spark):
     assert_rows(kept, [(1, [1, 2], [4, 3]), (2, [1, 2], [4, 3])])
 
 
+@pytest.mark.parametrize("changed", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_pairs_counted_by_number_equal_those_counted_by_item(spark, item_sets, settings, changed):
+    settings(changed)
+    counts = Counter(pair for items in item_sets for pair in combinations(items, 2))
+    support = Counter(item for items in item_sets for item in items)
+    expected = [(a, b, support[a], support[b], n) for (a, b), n in counts.items() if n >= 3]
+    distinct = merged(spark, item_sets)
+    numbers = baskets.number_items(distinct, 3)
+    pairs = baskets.frequent_pairs(baskets.with_support(distinct, 3, numbers), 3, 5)
+    spelled = baskets.spell_out(pairs, numbers)
+    assert_rows(spelled.select("a.item", "b.item", "a.support", "b.support", "weight"), expected)
+
+
 def test_a_giant_basket_is_probed_instead_of_expanded(spark):
     """Its five billion pairs would never finish."""
     sets = [list(range(100_000)), [1, 2, 3], [1, 2], [2, 99_999, 100_000], [99_999, 100_000]]

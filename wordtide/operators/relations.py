noun_cooccurrence: count pairs by noun number instead of by spelling

Symptom: Finding the nouns that share posts shuffled 282 MB for 0.07 GB of messages.
Evidence: 173 MB were candidate pairs, each carrying both nouns' text and support as structs through two shuffles, though only about one in nine reaches the threshold.
Fix: Number the frequent nouns, count pairs of numbers, and join text and support back to the pairs that qualify, with no new broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 790 -> 831 s, shuffle 2.87 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 2464 -> 2466 s, shuffle 15.81 -> 8.23 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.91 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 604 -> 336 MB; with hot keys, at 1 GB of input CPU 728 -> 829 s, shuffle 2.87 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -20,7 +20,9 @@ from wordtide.scaling.baskets import (
     frequent_pairs,
     members,
     merge_equal,
+    number_items,
     partner_counts,
+    spell_out,
     with_support,
 )
 from wordtide.scaling.groups import first_by, with_group_total, with_share
@@ -62,7 +64,9 @@ def noun_cooccurrence(posts: DataFrame, tags: Lookup, min_shared: int = 3) -> Da
     baskets = _noun_baskets(posts, tags)
     all_posts = baskets.agg(F.sum("weight")).scalar()
     expected = F.col("a.support").cast("double") * F.col("b.support")
-    return frequent_pairs(with_support(baskets, min_shared), min_shared).select(
+    nouns = number_items(baskets, min_shared)
+    pairs = frequent_pairs(with_support(baskets, min_shared, nouns), min_shared)
+    return spell_out(pairs, nouns).select(
         F.col("a.item").alias("noun_a"),
         F.col("b.item").alias("noun_b"),
         F.col("weight").alias("shared_posts"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.scaling.groups import sum_by, with_group_total
-from wordtide.scaling.joins import fits_broadcast, salted_join, shuffle_tasks
+from wordtide.scaling.joins import fits_broadcast, salted_join, shuffle_tasks, shuffled
 from wordtide.scaling.ordering import with_row_number
 from wordtide.scratch import materialize
 
@@ -34,21 +34,54 @@ def members(baskets: DataFrame) -> DataFrame:
     return sized.select("basket", "weight", "size", F.explode("items").alias("item"))
 
 
-def with_support(baskets: DataFrame, min_support: int) -> DataFrame:
+def _support(baskets: DataFrame, min_support: int) -> DataFrame:
+    support = members(baskets).groupBy("item").agg(F.sum("weight").alias("support"))
+    return support.where(F.col("support") >= min_support)
+
+
+def number_items(baskets: DataFrame, min_support: int) -> DataFrame:
+    """One row per ``item`` that reaches ``min_support``, with its ``support`` and a ``number``."""
+    support = _support(baskets, min_support)
+    return materialize(support.withColumn("number", F.monotonically_increasing_id()))
+
+
+def with_support(
+    baskets: DataFrame, min_support: int, numbers: DataFrame | None = None
+) -> DataFrame:
     """Turn the ``items`` into structs of ``item`` and ``support``, the weight of all its baskets.
 
     Items below ``min_support`` are left out. They can be in no pair that weighs that much, so for
-    ``frequent_pairs`` this changes nothing but the work.
+    ``frequent_pairs`` this changes nothing but the work. Given the ``numbers`` of ``number_items``,
+    a number, which is far lighter to shuffle, takes each struct's place until ``spell_out``.
     """
+    if numbers is None:
+        support, entry = materialize(_support(baskets, min_support)), F.struct("item", "support")
+    else:
+        support, entry = numbers.where(F.col("support") >= min_support).drop("support"), "number"
     held = members(baskets)
-    support = held.groupBy("item").agg(F.sum("weight").alias("support"))
-    support = materialize(support.where(F.col("support") >= min_support))
-    return materialize(
+    kept = (
         salted_join(held, support, "item", spread_by="basket", small=fits_broadcast(support))
         .groupBy("basket", "weight")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "support"))).alias("items"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("items"))
         .where(F.size("items") > 1)
     )
+    if numbers is not None:
+        # No further shuffle: it only keeps Spark from merging partitions that will become pairs.
+        kept = kept.repartition(shuffle_tasks(kept), "basket", "weight")
+    return materialize(kept)
+
+
+def spell_out(pairs: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Turn distinct pairs of numbers into pairs ``a`` < ``b`` of their ``item`` and ``support``.
+
+    The numbers grow with the data, so they are not broadcast. Even the commonest item is in only
+    one pair with each of the others.
+    """
+    entry = F.struct("item", "support").alias("_entry")
+    for side in "ab":
+        entries = shuffled(numbers.select(F.col("number").alias(side), entry))
+        pairs = pairs.join(entries, side).withColumn(side, F.col("_entry")).drop("_entry")
+    return pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
 
 
 def _pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
