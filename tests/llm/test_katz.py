@@ -136,6 +136,12 @@ def test_passes_over_the_training_text_shuffle_nothing(spark, work, written_plan
     assert len(left) == 6 and not any("interim" in table.name for table in left)
 
 
+def test_counting_does_not_take_a_task_for_every_bucket(spark, work, written_plans):
+    katz.train_katz(frame(spark, numbered(chain_texts(3, 20))), work.table("model"), order=1)
+    (counting,) = (plan for plan in written_plans if "FlatMapGroupsInArrow" in plan)
+    assert "Coalesce" in counting and counting.count("Exchange") == 1
+
+
 def test_training_text_sends_its_keys_to_the_shards_only_once(spark, work, monkeypatch):
     looked_up, look_up = [], katz._look_up
 

language_model_scores: count n-grams without a task per empty bucket

Symptom: With the training text in buckets, 0.51 GB took 855 CPU seconds a GB instead of 763.
Evidence: Both counting scans ran 336 tasks for 112 blocks, each task through a Python worker, and took 65 task seconds instead of 23.
Fix: Coalesce the buckets for these scans to twice the number of splits of the stored blocks, which grows with the data and needs no shuffle.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 983 -> 929 s, shuffle 4.78 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 5.20 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 6276 -> 5760 s, shuffle 45.86 -> 21.49 GB, spill 0.00 -> 0.00 GB, read 70.29 -> 50.96 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 336 -> 370 MB; with hot keys, at 0.6 GB of input CPU 549 -> 526 s, shuffle 1.37 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 1.56 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -255,6 +255,10 @@ class _Corpus:
     def of(cls, documents: DataFrame, store: Store) -> _Corpus:
         return cls(store(word_blocks(documents.select("doc_id", "text"), lower_case=True)), store)
 
+    def scan(self) -> DataFrame:
+        """The blocks, for a pass that needs no replies."""
+        return self.blocks
+
     def keep(self, replies: DataFrame) -> DataFrame:
         return self.store(replies)
 
@@ -280,6 +284,11 @@ class _BucketedCorpus(_Corpus):
 
     store_bucketed: Callable[[DataFrame, int], DataFrame]
     buckets: int
+    splits: int
+
+    def scan(self) -> DataFrame:
+        # Most buckets are empty and not worth a task. They fill unevenly, hence twice the splits.
+        return self.blocks.coalesce(2 * self.splits)
 
     def keep(self, replies: DataFrame) -> DataFrame:
         return self.store_bucketed(replies.repartition(self.buckets, "block"), self.buckets)
@@ -303,8 +312,11 @@ def _training_corpus(documents: DataFrame, name: str) -> Iterator[_Corpus]:
                 yield loose
                 return
             blocks = store_bucketed(loose.blocks, buckets)
+            splits = max(1, loose.blocks.rdd.getNumPartitions())
         with interim_tables(spark) as store:
-            yield _BucketedCorpus(blocks, store, store_bucketed=store_bucketed, buckets=buckets)
+            yield _BucketedCorpus(
+                blocks, store, store_bucketed=store_bucketed, buckets=buckets, splits=splits
+            )
 
 
 def _save_and_answer(
@@ -336,7 +348,7 @@ def _count_ngrams(corpus: _Corpus, name: str, shards: int, order: int) -> DataFr
         return _entries_and_replies(part, parts, places, **sums)
 
     columns = "key array<bigint>, count array<bigint>"
-    sent = map_blocks(corpus.blocks, count, f"{SENT}, {columns}")
+    sent = map_blocks(corpus.scan(), count, f"{SENT}, {columns}")
     merged = by_shard(deliver(sent, shards), shards).applyInArrow(merge, _MERGED.format(columns))
     return _save_and_answer(corpus, name, shards, part, sent, merged)
 
